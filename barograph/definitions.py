@@ -1,7 +1,7 @@
 """What the stress index is made of: the publishers' labels and codes, the signs and the weights."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 
@@ -44,6 +44,10 @@ class IndexDefinition:
     def members(self, group: str) -> list[Component]:
         return [component for component in self.components if component.group == group]
 
+    def without(self, name: str) -> "IndexDefinition":
+        """The same index with one component left out; the rest of its group shares the group's weight."""
+        return replace(self, components=tuple(part for part in self.components if part.name != name))
+
     def weight(self, component: Component) -> float:
         """The weight that a component's z-score has in the index itself."""
         return self.group_weights[component.group] / len(self.members(component.group))

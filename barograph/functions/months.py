@@ -15,3 +15,9 @@ def month_number(day: ColumnOrName) -> Column:
     """A count of months, such that consecutive calendar months differ by one."""
     day = column(day)
     return F.year(day) * 12 + F.month(day)
+
+
+def month_date(number: ColumnOrName) -> Column:
+    """The first day of the month with this ``month_number``."""
+    elapsed = column(number) - 1
+    return F.make_date(F.floor(elapsed / 12).cast("int"), elapsed % 12 + 1, F.lit(1))

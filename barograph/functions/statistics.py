@@ -29,10 +29,12 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     return F.when(~(is_constant(x) | is_constant(y)), within_bounds)
 
 
-def standardised(value: ColumnOrName, frame: WindowSpec) -> Column:
+def standardised(value: ColumnOrName, frame: WindowSpec, among: Column | None = None) -> Column:
     """A value's z-score within a window frame; null if the frame's values are all equal.
 
-    A window adds its rows one by one, which leaves the deviation of equal values at exactly zero.
+    With ``among``, only the rows that meet it set the mean and the deviation. A window adds its rows one
+    by one, which leaves the deviation of equal values at exactly zero.
     """
     value = column(value)
-    return F.try_divide(value - F.avg(value).over(frame), F.stddev_pop(value).over(frame))
+    basis = value if among is None else F.when(among, value)
+    return F.try_divide(value - F.avg(basis).over(frame), F.stddev_pop(basis).over(frame))

@@ -89,8 +89,8 @@ def build_indicators(
     return {indicator.name: series for indicator, series in zip(wanted, built)}
 
 
-def build_panel(sources: Mapping[str, DataFrame], options: Options | None = None) -> DataFrame:
-    """One row per geo and month that all seven indicators have, partitioned by geo.
+def panel_parts(sources: Mapping[str, DataFrame], options: Options | None = None) -> dict[str, DataFrame]:
+    """What the panel is aligned from: each statistic by name, and the three market series as ``markets``.
 
     Statistics cover many areas that have no market and so cannot reach the panel. The market series are
     therefore computed first, and if their list of geos is small enough to broadcast, the rows of all
@@ -105,5 +105,10 @@ def build_panel(sources: Mapping[str, DataFrame], options: Options | None = None
     (market, quoted_geos), *selections = run_together(sources[VOLATILITY.table].sparkSession, [market_panel, *selects])
     if quoted_geos.is_small:
         selections = [selection.within(quoted_geos) for selection in selections]
-    statistics = [each.from_levels(selection.levels()) for each, selection in zip(STATISTICS, selections)]
-    return align_inner([*statistics, market], GEO)
+    statistics = {each.name: each.from_levels(selection.levels()) for each, selection in zip(STATISTICS, selections)}
+    return {**statistics, "markets": market}
+
+
+def build_panel(sources: Mapping[str, DataFrame], options: Options | None = None) -> DataFrame:
+    """One row per geo and month that all seven indicators have, partitioned by geo."""
+    return align_inner(list(panel_parts(sources, options).values()), GEO)

@@ -41,16 +41,22 @@ def headline_labels(
 
 
 def select_unemployment(
-    cube: DataFrame, seasonal_column: str | None = None, rules: Mapping[str, LabelRule] = LABOUR_LABELS
+    cube: DataFrame,
+    seasonal_column: str | None = None,
+    rules: Mapping[str, LabelRule] = LABOUR_LABELS,
+    labels: DataFrame | None = None,
 ) -> Selection:
     """The adjusted rate under each geo's headline labels.
 
     A geo that has none falls back to its rates for ages from 15, adjusted or not. The chosen cells say
-    which happened in ``tier``. Name the ``seasonal_column`` if ``cube`` is only a part of the table.
+    which happened in ``tier``. Name the ``seasonal_column`` if ``cube`` is only a part of the table,
+    and pass ``labels`` shaped like ``headline_labels`` to reuse or overrule the picks.
     """
     rates = _rate_rows(cube, seasonal_column)
     dimensions = present_columns(rates, rules)
-    picks = pick_labels(rates.where("is_adjusted"), rules, GEO).select("geo", F.struct(*dimensions).alias("picked"))
+    if labels is None:
+        labels = pick_labels(rates.where("is_adjusted"), rules, GEO)
+    picks = labels.select("geo", F.struct(*dimensions).alias("picked"))
     rows = rates.select("geo", "ref_date", "obs_value", "is_adjusted", *dimensions)
     labelled = Lookup(picks, GEO).join(rows, "left", spread_by=["ref_date", "obs_value"])
     as_picked = labelled.where(" AND ".join(f"(picked.{name} IS NULL OR picked.{name} = {name})" for name in dimensions))

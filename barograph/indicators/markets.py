@@ -4,13 +4,14 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barograph.definitions import HISTORY_START, POLICY_RATE_ALIASES
 from barograph.functions.arithmetic import spread
 from barograph.functions.parsing import parse_date, safe_numeric
 from barograph.indicators.observations import GEO, daily_observations
 from barograph.operators.resample import month_end_aligned, month_end_last, resample_last, resample_mean
-from barograph.operators.reshape import union_all, unpivot_long
+from barograph.operators.reshape import union_all, union_tagged, unpivot_long
 from barograph.operators.schema import require_columns, resolve_column, select_parsed
 from barograph.operators.selection import drop_missing, filter_since
 from barograph.sources.tables import FEED_SERIES
@@ -45,6 +46,12 @@ def long_quotes(feeds: Mapping[str, DataFrame], *kept: str) -> DataFrame:
     return drop_missing(union_all(quotes(feed, FEED_SERIES[name]) for name, feed in feeds.items()), ["date", "value"])
 
 
+def undated_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The feeds' rows without a real day, unchanged, with their ``feed`` and the ``reason``."""
+    rows = union_tagged(feeds, "feed")
+    return rows.where(parse_date("obs_date").isNull()).withColumn("reason", F.lit("bad_date"))
+
+
 def monthly_policy_rate(feed: DataFrame, start: date | None = HISTORY_START) -> DataFrame:
     """The policy rate on each month's last quoted day."""
     return month_end_last(policy_quotes(feed, start), "value", GEO)

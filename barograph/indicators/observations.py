@@ -44,6 +44,16 @@ def cube_observations(cubes: Mapping[str, DataFrame]) -> DataFrame:
     return union_tagged({name: series_months(cube, "n_rows") for name, cube in cubes.items()}, "cube_name")
 
 
+def rejected_cube_rows(cubes: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that ``cube_observations`` leaves out, unchanged, with their ``cube_name`` and the ``reason``."""
+    reason = (
+        F.when(parse_month("ref_date").isNull(), "bad_month")
+        .when(F.isnull("obs_value"), "missing_value")
+        .when(safe_numeric("obs_value").isNull(), "bad_value")
+    )
+    return drop_missing(select_parsed(union_tagged(cubes, "cube_name"), "*", reason=reason), ["reason"])
+
+
 @dataclass(frozen=True)
 class Selection:
     """The choice of each geo's one series among the candidate rows of a monthly table.

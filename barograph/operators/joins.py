@@ -1,10 +1,12 @@
 """Bringing series together, and joins that stand up to a key with a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barograph.functions.columns import column
 from barograph.operators.reshape import by_entity, union_all
 from barograph.operators.selection import drop_missing
 from barograph.runtime import materialize
@@ -25,7 +27,7 @@ def align_outer(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return (
         by_entity(stacked, keys)
         .groupBy(*keys, "date")
-        .agg(*(F.max(name).alias(name) for name in values), F.bit_or("present").alias("present"))
+        .agg(*(F.max(column(name)).alias(name) for name in values), F.bit_or("present").alias("present"))
     )
 
 
@@ -89,6 +91,12 @@ class Lookup:
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
         self.is_small = (size or 0) <= max_bytes
 
+    def where(self, condition: Column | str) -> "Lookup":
+        """A part of the table. It can be no larger, so it is not measured again."""
+        part = copy(self)
+        part.table = self.table.where(condition)
+        return part
+
     def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] | None = None) -> DataFrame:
         """Join ``rows`` to the table: by broadcast if it is small, else salted by ``spread_by``."""
         if self.is_small:

@@ -1,0 +1,33 @@
+"""The intermediate results that many jobs start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barograph.indicators.catalog import UNEMPLOYMENT, Indicator, build_panel, panel_parts, read_sources
+from barograph.indicators.observations import GEO
+from barograph.indicators.scoring import index_rows, score
+from barograph.operators.joins import align_inner
+from barograph.runtime import materialize
+from barograph.sources.tables import read_table
+
+
+def load_indicator(spark: SparkSession, data_dir: str, indicator: Indicator) -> DataFrame:
+    return indicator.build(read_table(spark, data_dir, indicator.table))
+
+
+def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_panel(read_sources(spark, data_dir))
+
+
+def load_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score(load_panel(spark, data_dir))
+
+
+def load_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return index_rows(load_scored(spark, data_dir))
+
+
+def load_index_and_unemployment(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The index, and the whole unemployment series of its geos, from one reading of the labour cube."""
+    parts = panel_parts(read_sources(spark, data_dir))
+    parts[UNEMPLOYMENT.name] = materialize(parts[UNEMPLOYMENT.name])
+    return index_rows(score(align_inner(list(parts.values()), GEO))), parts[UNEMPLOYMENT.name]

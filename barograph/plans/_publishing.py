@@ -1,0 +1,81 @@
+"""Saving indicators, the panel and everything derived from it into a run's folder."""
+
+import json
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barograph.analysis import charts
+from barograph.analysis.lead_lag import index_against_target
+from barograph.analysis.quality import indicator_findings
+from barograph.indicators.catalog import INDICATORS, Indicator, Options, options_for
+from barograph.indicators.observations import GEO
+from barograph.indicators.scoring import index_rows, score
+from barograph.operators.joins import align_inner
+from barograph.runtime import materialize, run_together
+from barograph.sources.tables import table_path
+from barograph.storage.files import Location
+from barograph.storage.outputs import RunFolder
+
+PANEL = "indicator_panel"
+INDEX = "overall_index"
+EXPORT = "index_export"
+
+# The outputs made from the scored panel, with the order of their rows within a geo.
+DERIVED_OUTPUTS = {
+    INDEX: (index_rows, ["date"]),
+    EXPORT: (charts.long_export, ["date", "series"]),
+    "lead_lag_validation": (index_against_target, ["lag_months"]),
+    "recession_shaded_indices": (charts.shaded_indices, ["date", "series"]),
+    "component_contributions": (charts.contributions, ["date", "stack_order"]),
+}
+
+
+def open_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None, options: Options | None = None, resume: bool = False
+) -> RunFolder:
+    """The folder of a full run. It can be resumed only while the source tables and options stay the same."""
+    tables = [Location(spark, table_path(data_dir, indicator.table)) for indicator in INDICATORS]
+    state = [[table.path, table.size(), table.modified_at()] for table in tables]
+    return RunFolder(spark, output_dir, json.dumps([state, options], default=repr, sort_keys=True), resume)
+
+
+def save_indicators(
+    run: RunFolder,
+    sources: Mapping[str, DataFrame],
+    wanted: Sequence[Indicator] = INDICATORS,
+    options: Options | None = None,
+) -> list[DataFrame]:
+    """Save each unfinished indicator with its ``<name>_findings``, and return all as read back.
+
+    Every plan is built, and so every source checked, before the first file is replaced.
+    """
+
+    def plan(indicator: Indicator) -> DataFrame | None:
+        if run.is_finished(indicator.name) and run.is_finished(f"{indicator.name}_findings"):
+            return None
+        return indicator.levels(sources[indicator.table], **options_for(indicator, options))
+
+    def save(indicator: Indicator, levels: DataFrame | None) -> DataFrame:
+        if levels is None:
+            return run.read(indicator.name)
+        levels = materialize(levels)
+        series = indicator.from_levels(levels)
+        findings = partial(indicator_findings, sources[indicator.table], levels, series)
+        writes = [partial(run.save, indicator.name, lambda: series), partial(run.save, f"{indicator.name}_findings", findings)]
+        return run_together(run.spark, writes)[0]
+
+    plans = run_together(run.spark, (partial(plan, indicator) for indicator in wanted))
+    return run_together(run.spark, (partial(save, indicator, levels) for indicator, levels in zip(wanted, plans)))
+
+
+def publish(run: RunFolder, sources: Mapping[str, DataFrame], options: Options | None = None) -> None:
+    """Save every output that is not finished yet. Each stage reads what the one before it saved."""
+    indicators = save_indicators(run, sources, options=options)
+    panel = run.save(PANEL, lambda: align_inner(indicators, GEO))
+    unfinished = {name: output for name, output in DERIVED_OUTPUTS.items() if not run.is_finished(name)}
+    if unfinished:
+        scored = materialize(score(panel))
+        writes = (partial(run.save, name, partial(derive, scored), order) for name, (derive, order) in unfinished.items())
+        run_together(run.spark, writes)

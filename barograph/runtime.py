@@ -3,12 +3,16 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
@@ -56,13 +60,36 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_table(df: DataFrame) -> DataFrame:
+def materialize_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers prune columns and the planner sees true sizes."""
     path = output_folder(df.sparkSession)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` cached for the length of a block. A lost executor's share is simply recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows, such as fitted parameters, as a table that Spark can use without a Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def use_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that has too few splits to occupy the cluster. A large one is left where it is."""
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n_cores, key) if df.rdd.getNumPartitions() < n_cores else df
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent actions at once, so that one's tail does not leave the cluster idle."""
     inherit = inheritable_thread_target(spark)
