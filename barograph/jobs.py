@@ -16,6 +16,7 @@ from barograph.plans import (
     models,
     quality,
     revisions,
+    steps,
     validation,
 )
 from barograph.streaming import downloads as download_streams
@@ -37,6 +38,7 @@ _MODULES = (
     market_streams,
     revision_streams,
     download_streams,
+    steps,
 )
 
 # The public functions of the modules above are the jobs.
