@@ -27,7 +27,8 @@ def has_plain_sql(name: str) -> bool:
     return name in _statements()
 
 
-def plain_sql(name: str) -> str:
-    """One self-contained query, with the statements that it uses as common table expressions."""
-    parts = (f"{each} AS (\n{_statements()[each]})" for each in _with_foundations(name))
+def plain_sql(name: str, **replaced: str) -> str:
+    """One self-contained query, with the statements that it uses, or their replacements, in front."""
+    statements = _statements() | replaced
+    parts = (f"{each} AS (\n{statements[each]})" for each in _with_foundations(name))
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

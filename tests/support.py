@@ -51,5 +51,6 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
     names, rows = run_sql(data_dir, statement)
+    assert rows, "an empty result would prove nothing"
     assert df.columns == names
     assert_same_rows(df, rows)
