@@ -88,7 +88,7 @@ def stress_regimes(index: DataFrame, k: int = 4, tolerance: float = 0.005) -> tu
     labels = sorted(regimes, key=regimes.get)
     ordered = [regimes[label] for label in labels]
     regime = F.array_position(F.lit(labels).cast("array<int>"), F.expr(rule)).cast("int")
-    distance = F.expr(f"sqrt(element_at({_squared_distances(ordered)}, regime))")
+    distance = F.expr(f"sqrt(get({_squared_distances(ordered)}, regime - 1))")
     assigned = points.withColumn("regime", regime).select("geo", "date", OVERALL, "regime", distance.alias("distance"))
 
     rows = [(number, each.n_points, each.mean_index, *each.centre) for number, each in enumerate(ordered, start=1)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barograph.analysis.recessions import label_upcoming
 from barograph.definitions import MIN_MONTHS, OVERALL, STRESS_INDEX
+from barograph.functions.arithmetic import denoised
 from barograph.indicators.observations import GEO
 from barograph.indicators.scoring import score_as_known
 from barograph.operators.ranking import roc_summary
@@ -42,7 +43,7 @@ def examples(
         "date",
         F.when(day < F.lit(train_before), "train").when(day < F.lit(test_from), "gap").otherwise("test").alias("split"),
         F.array(*levels, *changes).alias("inputs"),
-        F.coalesce(F.when(is_settled, F.col(OVERALL)), F.lit(0.0)).alias("index_as_known"),
+        F.coalesce(F.when(is_settled, denoised(OVERALL)), F.lit(0.0)).alias("index_as_known"),
     )
     return label_upcoming(rows, recessions, HORIZON)
 

@@ -92,11 +92,11 @@ def pick_labels(df: DataFrame, rules: Mapping[str, LabelRule], keys: Sequence[st
         *keys, "count", *(F.when(is_eligible(name, rule), column(name)).alias(name) for name, rule in rules.items())
     )
     label_counts = (
-        unpivot_long(eligible, [*keys, "count"], list(rules), "dimension", "label")
-        .groupBy(*keys, "dimension", "label")
+        unpivot_long(eligible, [*keys, "count"], list(rules), "_dimension", "_label")
+        .groupBy(*keys, "_dimension", "_label")
         .agg(F.sum("count").alias("n_rows"))
     )
-    dimension, label, n_rows = F.col("dimension"), F.col("label"), F.col("n_rows")
+    dimension, label, n_rows = F.col("_dimension"), F.col("_label"), F.col("n_rows")
 
     def pick(name: str, rule: LabelRule) -> Column:
         ranks = (F.when(label == preferred, rank) for rank, preferred in enumerate(rule.preferred))
