@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from barograph.indicators import confidence, labour, markets, output, prices
 from barograph.indicators.observations import GEO, Selection
 from barograph.operators.joins import Lookup, align_inner
+from barograph.operators.schema import require_columns
 from barograph.operators.timeseries import pct_change
-from barograph.runtime import materialize, run_together
+from barograph.runtime import in_background, materialize, run_together
 from barograph.sources.tables import read_tables
 
 # Keyword arguments for the indicators' ``select`` or ``resample`` functions, by indicator name.
@@ -90,23 +91,26 @@ def build_indicators(
 
 
 def panel_parts(sources: Mapping[str, DataFrame], options: Options | None = None) -> dict[str, DataFrame]:
-    """What the panel is aligned from: each statistic by name, and the three market series as ``markets``.
+    """The seven indicators by name, computed side by side, for at least the geos that can reach the panel.
 
-    Statistics cover many areas that have no market and so cannot reach the panel. The market series are
-    therefore computed first, and if their list of geos is small enough to broadcast, the rows of all
-    other geos are dropped as the statistics are scanned.
+    Each is kept in the shared folder, so nothing that follows ever goes back to the raw tables. Statistics
+    cover many areas that have no market. If the list of geos with one is small enough to broadcast, the
+    rows of all others are dropped as the statistics are scanned.
     """
-
-    def market_panel() -> tuple[DataFrame, Lookup]:
-        aligned = materialize(align_inner(list(build_indicators(sources, options, MARKET_INDICATORS).values()), GEO))
-        return aligned, Lookup(aligned.select("geo").distinct(), GEO)
-
-    selects = [partial(each.select, sources[each.table], **options_for(each, options)) for each in STATISTICS]
-    (market, quoted_geos), *selections = run_together(sources[VOLATILITY.table].sparkSession, [market_panel, *selects])
-    if quoted_geos.is_small:
-        selections = [selection.within(quoted_geos) for selection in selections]
-    statistics = {each.name: each.from_levels(selection.levels()) for each, selection in zip(STATISTICS, selections)}
-    return {**statistics, "markets": market}
+    feed = require_columns(sources[VOLATILITY.table], GEO)
+    quoted_geos = in_background(feed.sparkSession, lambda: Lookup(feed.select("geo").distinct(), GEO))
+
+    def compute(indicator: Indicator) -> DataFrame:
+        source, chosen = sources[indicator.table], options_for(indicator, options)
+        if not indicator.select:
+            return materialize(indicator.build(source, **chosen))
+        selection = indicator.select(source, **chosen)
+        if quoted_geos.result().is_small:
+            selection = selection.within(quoted_geos.result())
+        return materialize(indicator.from_levels(selection.levels()))
+
+    computed = run_together(feed.sparkSession, (partial(compute, indicator) for indicator in INDICATORS))
+    return {indicator.name: series for indicator, series in zip(INDICATORS, computed)}
 
 
 def build_panel(sources: Mapping[str, DataFrame], options: Options | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from barograph.indicators.catalog import UNEMPLOYMENT, Indicator, build_panel, p
 from barograph.indicators.observations import GEO
 from barograph.indicators.scoring import index_rows, score
 from barograph.operators.joins import align_inner
-from barograph.runtime import materialize
 from barograph.sources.tables import read_table
 
 
@@ -29,5 +28,4 @@ def load_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_index_and_unemployment(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The index, and the whole unemployment series of its geos, from one reading of the labour cube."""
     parts = panel_parts(read_sources(spark, data_dir))
-    parts[UNEMPLOYMENT.name] = materialize(parts[UNEMPLOYMENT.name])
     return index_rows(score(align_inner(list(parts.values()), GEO))), parts[UNEMPLOYMENT.name]

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -90,10 +90,20 @@ def use_all_cores(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(n_cores, key) if df.rdd.getNumPartitions() < n_cores else df
 
 
+def in_background(spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:
+    """Start an action in a thread of its own that shares the caller's job group and tags."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    try:
+        return pool.submit(inheritable_thread_target(spark)(action))
+    finally:
+        pool.shutdown(wait=False)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run a few independent actions at once, so that one's tail does not leave the cluster idle."""
-    inherit = inheritable_thread_target(spark)
-    targets = [inherit(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
-        futures = [pool.submit(target) for target in targets]
-        return [future.result() for future in futures]
+    """Run a few independent actions at once, so that one's tail does not leave the cluster idle.
+
+    All of them have ended when this returns or raises.
+    """
+    futures = [in_background(spark, action) for action in actions]
+    wait(futures)
+    return [future.result() for future in futures]
