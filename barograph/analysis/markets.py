@@ -21,17 +21,25 @@ BASELINE_DAYS = 20
 
 
 def monthly_summary(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """First, last, low, high and mean of each quoted series per month, each day counting once."""
+    """First, last, low, high and mean of each quoted series per month, each day counting once.
+
+    A month's row has a slot for each day's highest quote, so single days are never shuffled.
+    """
     series = ["geo", "series_name"]
-    months = by_month(dedupe_max(long_quotes(feeds), "value", series).withColumn("day", F.col("date")), series).agg(
-        F.count("*").alias("n_days"),
-        F.min_by("value", "day").alias("first_value"),
-        F.max_by("value", "day").alias("last_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
+    slots = ", ".join(f"max(if(day = {day}, value, NULL))" for day in range(1, 32))
+    quotes = long_quotes(feeds).withColumn("day", F.dayofmonth("date"))
+    months = by_month(quotes, series).agg(F.expr(f"array_compact(array({slots}))").alias("days"))
+    summary = months.selectExpr(
+        *series,
+        "date",
+        "bigint(size(days)) AS n_days",
+        "element_at(days, 1) AS first_value",
+        "element_at(days, -1) AS last_value",
+        "array_min(days) AS min_value",
+        "array_max(days) AS max_value",
+        "aggregate(days, 0D, (total, value) -> total + value) / size(days) AS mean_value",
     )
-    return fill_calendar(months, series).fillna({"n_days": 0})
+    return fill_calendar(summary, series).fillna({"n_days": 0})
 
 
 def rate_changes(policy: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from barograph.functions.parsing import parse_date, parse_month, period_form, sa
 from barograph.functions.text import normalize_text, strip
 from barograph.indicators.catalog import INDICATORS, STATISTICS
 from barograph.indicators.confidence import standard_sdmx, with_geo
-from barograph.indicators.observations import GEO, monthly_observations
+from barograph.indicators.observations import GEO, valid_cube_rows
 from barograph.operators.joins import align_outer
 from barograph.operators.reshape import by_entity, union_all, union_tagged, unpivot_long
 from barograph.operators.schema import lost_keys, require_columns, select_parsed
@@ -99,9 +99,9 @@ def series_gaps(cubes: Mapping[str, DataFrame]) -> DataFrame:
     edge of a run are spelled out again.
     """
     series = ["cube_name", "geo", "vector_id"]
-    months = union_tagged({name: monthly_observations(cube, "vector_id") for name, cube in cubes.items()}, "cube_name")
     masks = (
-        months.withColumn("month", month_number("date"))
+        valid_cube_rows(cubes)
+        .withColumn("month", month_number("date"))
         .withColumn("bit", F.col("month") % _MONTHS_PER_MASK)
         .groupBy(*series, F.expr("month - bit").alias("origin"))
         .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("had"))
@@ -189,7 +189,7 @@ def cube_cardinality(cubes: Mapping[str, DataFrame]) -> DataFrame:
         "approx_series": ["geo", "vector_id"],
         "approx_observations": ["geo", "vector_id", "date"],
     }
-    rows = union_tagged({name: monthly_observations(cube, "vector_id") for name, cube in cubes.items()}, "cube_name")
+    rows = valid_cube_rows(cubes)
     years = rows.groupBy("cube_name", F.year("date").alias("year")).agg(
         F.count("*").alias("n_rows"),
         *(F.theta_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias(name) for name, key in counted.items()),

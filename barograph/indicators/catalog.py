@@ -8,11 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barograph.functions.arithmetic import percent_change
 from barograph.indicators import confidence, labour, markets, output, prices
 from barograph.indicators.observations import GEO, Selection
 from barograph.operators.joins import Lookup, align_inner
 from barograph.operators.schema import require_columns
-from barograph.operators.timeseries import pct_change
+from barograph.operators.selection import drop_missing
+from barograph.operators.timeseries import shift
 from barograph.runtime import in_background, materialize, run_together
 from barograph.sources.tables import read_tables
 
@@ -38,14 +40,19 @@ class Indicator:
         """``value`` per geo and month; a selected indicator also has the ``n_rows`` behind it."""
         return self.select(source, **options).levels() if self.select else self.resample(source, **options)
 
-    def from_levels(self, levels: DataFrame) -> DataFrame:
-        """The indicator as ``geo``, ``date`` and its own column."""
-        values = pct_change(levels, "value", self.growth_over, GEO) if self.growth_over else levels
-        return values.select("geo", "date", F.col("value").alias(self.column))
+    def derive(self, levels: DataFrame) -> DataFrame:
+        """Add the indicator's own column to its levels."""
+        if self.growth_over:
+            return levels.withColumn(self.column, percent_change("value", shift("value", self.growth_over, GEO)))
+        return levels.withColumn(self.column, F.col("value"))
+
+    def finish(self, derived: DataFrame) -> DataFrame:
+        """Only ``geo``, ``date`` and that column, without the months in which growth is undefined."""
+        return drop_missing(derived, [self.column] if self.growth_over else []).select("geo", "date", self.column)
 
     def build(self, source: DataFrame, **options: Any) -> DataFrame:
         """The indicator, straight from its raw table."""
-        return self.from_levels(self.levels(source, **options))
+        return self.finish(self.derive(self.levels(source, **options)))
 
 
 INFLATION = Indicator(
@@ -107,7 +114,7 @@ def panel_parts(sources: Mapping[str, DataFrame], options: Options | None = None
         selection = indicator.select(source, **chosen)
         if quoted_geos.result().is_small:
             selection = selection.within(quoted_geos.result())
-        return materialize(indicator.from_levels(selection.levels()))
+        return materialize(indicator.finish(indicator.derive(selection.levels())))
 
     computed = run_together(feed.sparkSession, (partial(compute, indicator) for indicator in INDICATORS))
     return {indicator.name: series for indicator, series in zip(INDICATORS, computed)}

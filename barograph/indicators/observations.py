@@ -34,14 +34,19 @@ def daily_observations(feed: DataFrame, *kept: str, **series: str) -> DataFrame:
     return drop_missing(select_parsed(feed, "geo", *kept, date=parse_date("obs_date"), **numbers), ["date", *series])
 
 
-def series_months(cube: DataFrame, count: str | None = None) -> DataFrame:
+def series_months(cube: DataFrame) -> DataFrame:
     """One row per series of a cube and month, with the month's highest ``value``."""
-    return dedupe_max(monthly_observations(cube, "vector_id"), "value", SERIES, count)
+    return dedupe_max(monthly_observations(cube, "vector_id"), "value", SERIES)
+
+
+def valid_cube_rows(cubes: Mapping[str, DataFrame]) -> DataFrame:
+    """The valid rows of all cubes as ``cube_name``, ``geo``, ``vector_id``, ``date`` and ``value``."""
+    return union_tagged({name: monthly_observations(cube, "vector_id") for name, cube in cubes.items()}, "cube_name")
 
 
 def cube_observations(cubes: Mapping[str, DataFrame]) -> DataFrame:
     """All cubes as one table of series and months, with ``cube_name``, ``value`` and ``n_rows``."""
-    return union_tagged({name: series_months(cube, "n_rows") for name, cube in cubes.items()}, "cube_name")
+    return dedupe_max(valid_cube_rows(cubes), "value", ["cube_name", *SERIES], "n_rows")
 
 
 def rejected_cube_rows(cubes: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,23 +5,26 @@ Of the revisions to one observation, the winner has the latest ``released_at``,
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.parsing import parse_month, safe_numeric
-from barograph.indicators.catalog import UNEMPLOYMENT, build_panel
-from barograph.indicators.confidence import with_geo
-from barograph.indicators.observations import SERIES
+from barograph.indicators.catalog import GROWTH, INFLATION, UNEMPLOYMENT, Indicator, options_for
+from barograph.indicators.observations import GEO, SERIES
 from barograph.indicators.scoring import headline_rows, score
-from barograph.operators.joins import Lookup
+from barograph.operators.joins import Lookup, align_inner
 from barograph.operators.reshape import union_all
 from barograph.operators.schema import require_columns
 from barograph.operators.selection import drop_missing
-from barograph.sources.tables import CUBE_TABLES
+from barograph.runtime import materialize, run_together
 
 OBSERVATION = ("cube_name", "geo", "vector_id", "date")
 
+# The indicator that each cube feeds.
+REVISABLE = {"cpi": INFLATION, "labour": UNEMPLOYMENT, "gdp": GROWTH}
+
 # The columns of a cube that describe one row rather than its series.
 _ROW_COLUMNS = ("ref_date", "obs_value", "obs_status")
 
@@ -54,17 +57,22 @@ def winners(versions: DataFrame, keys: Sequence[str] = OBSERVATION, summed: Sequ
 
 
 def vintage_history(observations: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Every version of each observation, valid from its release until the next; the first has no start."""
-    releases = winners(typed_revisions(revisions), [*OBSERVATION, "released_at"])
-    versions = union_all([observations.select(*OBSERVATION, "value"), releases.select(*OBSERVATION, "value", "released_at")])
+    """Every version of each observation, valid from its release until the next; the first has no start.
+
+    Only the releases are put in order. The far more numerous observations meet them in one join.
+    """
     in_order = Window.partitionBy(*OBSERVATION).orderBy("released_at")
-    return versions.select(
-        *OBSERVATION,
-        F.row_number().over(in_order).alias("version_no"),
-        "value",
-        F.col("released_at").alias("valid_from"),
-        F.lead("released_at").over(in_order).alias("valid_to"),
+    releases = winners(typed_revisions(revisions), [*OBSERVATION, "released_at"]).withColumns(
+        {"release_no": F.row_number().over(in_order), "superseded_at": F.lead("released_at").over(in_order)}
     )
+    originals = observations.select(*OBSERVATION, F.col("value").alias("original"))
+    versions = """stack(
+        2,
+        if(original IS NOT NULL AND coalesce(release_no, 1) = 1, 1, NULL), original, NULL, released_at,
+        release_no + int(original IS NOT NULL), value, released_at, superseded_at
+    ) AS (version_no, value, valid_from, valid_to)"""
+    both = originals.join(releases, list(OBSERVATION), "full")
+    return drop_missing(both.selectExpr(*OBSERVATION, versions), ["version_no"])
 
 
 def revised_cube(cube: DataFrame, won: DataFrame) -> DataFrame:
@@ -81,13 +89,22 @@ def revised_cube(cube: DataFrame, won: DataFrame) -> DataFrame:
     return union_all([kept, restated.join(cube.drop(*_ROW_COLUMNS).distinct(), list(SERIES))])
 
 
-def rescore(sources: Mapping[str, DataFrame], won: DataFrame, geos: Lookup, seasonal_column: str) -> DataFrame:
+def rescore(
+    sources: Mapping[str, DataFrame], unrevised: DataFrame, won: DataFrame, geos: Lookup, seasonal_column: str
+) -> DataFrame:
     """The whole index history of the given geos, with label choices, growth and moments all redone.
 
-    ``won`` holds the winning revisions of those geos. The ``seasonal_column`` belongs to the layout of the
-    whole labour cube, so it is not looked for again among these geos' rows.
+    ``won`` has the winning revisions and ``unrevised`` the aligned indicators that no cube feeds, for at
+    least those geos. The ``seasonal_column`` belongs to the layout of the whole labour cube, so it is not
+    looked for again among these geos' rows.
     """
-    affected = {name: geos.join(with_geo(table), "left_semi") for name, table in sources.items()}
-    for cube_name, table in CUBE_TABLES.items():
-        affected[table] = revised_cube(affected[table], won.where(F.col("cube_name") == cube_name))
-    return headline_rows(score(build_panel(affected, {UNEMPLOYMENT.name: {"seasonal_column": seasonal_column}})))
+    options = {UNEMPLOYMENT.name: {"seasonal_column": seasonal_column}}
+    won = materialize(geos.join(won, "left_semi"))
+
+    def rebuild(cube_name: str, indicator: Indicator) -> DataFrame:
+        cube = geos.join(sources[indicator.table], "left_semi")
+        revised = revised_cube(cube, won.where(F.col("cube_name") == cube_name))
+        return materialize(indicator.build(revised, **options_for(indicator, options)))
+
+    rebuilt = run_together(won.sparkSession, (partial(rebuild, *pair) for pair in REVISABLE.items()))
+    return headline_rows(score(align_inner([*rebuilt, geos.join(unrevised, "left_semi")], GEO)))

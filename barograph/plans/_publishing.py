@@ -1,7 +1,8 @@
 """Saving indicators, the panel and everything derived from it into a run's folder."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from barograph.analysis import charts
 from barograph.analysis.lead_lag import index_against_target
 from barograph.analysis.quality import indicator_findings
-from barograph.indicators.catalog import INDICATORS, Indicator, Options, options_for
+from barograph.indicators.catalog import INDICATORS, PANEL_COLUMNS, Indicator, Options, options_for
 from barograph.indicators.observations import GEO
 from barograph.indicators.scoring import index_rows, score
 from barograph.operators.joins import align_inner
-from barograph.runtime import materialize, run_together
+from barograph.operators.reshape import sort_by_time
+from barograph.runtime import in_background, materialize, results_of, run_together
 from barograph.sources.tables import table_path
 from barograph.storage.files import Location
 from barograph.storage.outputs import RunFolder
@@ -23,7 +25,8 @@ INDEX = "overall_index"
 EXPORT = "index_export"
 
 # The outputs made from the scored panel, with the order of their rows within a geo.
-DERIVED_OUTPUTS = {
+SCORED_OUTPUTS = {
+    PANEL: (lambda scored: scored.select("geo", "date", *PANEL_COLUMNS), ["date"]),
     INDEX: (index_rows, ["date"]),
     EXPORT: (charts.long_export, ["date", "series"]),
     "lead_lag_validation": (index_against_target, ["lag_months"]),
@@ -41,41 +44,50 @@ def open_run(
     return RunFolder(spark, output_dir, json.dumps([state, options], default=repr, sort_keys=True), resume)
 
 
-def save_indicators(
+def _findings_name(indicator: Indicator) -> str:
+    return f"{indicator.name}_findings"
+
+
+@contextmanager
+def saving_indicators(
     run: RunFolder,
     sources: Mapping[str, DataFrame],
     wanted: Sequence[Indicator] = INDICATORS,
     options: Options | None = None,
-) -> list[DataFrame]:
-    """Save each unfinished indicator with its ``<name>_findings``, and return all as read back.
+) -> Iterator[list[DataFrame]]:
+    """Hand over the wanted indicators, while the unfinished ones are saved with their ``<name>_findings``.
 
-    Every plan is built, and so every source checked, before the first file is replaced.
+    No file is replaced until every source has passed its checks, and all are saved when the block ends.
     """
+    plans = {
+        each: in_background(run.spark, partial(each.levels, sources[each.table], **options_for(each, options)))
+        for each in wanted
+        if not (run.is_finished(each.name) and run.is_finished(_findings_name(each)))
+    }
+    writes = []
 
-    def plan(indicator: Indicator) -> DataFrame | None:
-        if run.is_finished(indicator.name) and run.is_finished(f"{indicator.name}_findings"):
-            return None
-        return indicator.levels(sources[indicator.table], **options_for(indicator, options))
-
-    def save(indicator: Indicator, levels: DataFrame | None) -> DataFrame:
-        if levels is None:
+    def compute(indicator: Indicator) -> DataFrame:
+        if indicator not in plans:
             return run.read(indicator.name)
-        levels = materialize(levels)
-        series = indicator.from_levels(levels)
-        findings = partial(indicator_findings, sources[indicator.table], levels, series)
-        writes = [partial(run.save, indicator.name, lambda: series), partial(run.save, f"{indicator.name}_findings", findings)]
-        return run_together(run.spark, writes)[0]
+        months = materialize(sort_by_time(indicator.derive(plans[indicator].result()), GEO))
+        series = indicator.finish(months)
+        findings = partial(indicator_findings, sources[indicator.table], months, series)
+        results_of(plans.values())
+        writes.append(in_background(run.spark, partial(run.save, indicator.name, lambda: series, order=None)))
+        writes.append(in_background(run.spark, partial(run.save, _findings_name(indicator), findings)))
+        return series
 
-    plans = run_together(run.spark, (partial(plan, indicator) for indicator in wanted))
-    return run_together(run.spark, (partial(save, indicator, levels) for indicator, levels in zip(wanted, plans)))
+    try:
+        yield run_together(run.spark, (partial(compute, indicator) for indicator in wanted))
+    finally:
+        results_of(writes)
 
 
 def publish(run: RunFolder, sources: Mapping[str, DataFrame], options: Options | None = None) -> None:
-    """Save every output that is not finished yet. Each stage reads what the one before it saved."""
-    indicators = save_indicators(run, sources, options=options)
-    panel = run.save(PANEL, lambda: align_inner(indicators, GEO))
-    unfinished = {name: output for name, output in DERIVED_OUTPUTS.items() if not run.is_finished(name)}
-    if unfinished:
-        scored = materialize(score(panel))
-        writes = (partial(run.save, name, partial(derive, scored), order) for name, (derive, order) in unfinished.items())
-        run_together(run.spark, writes)
+    """Save every output that is not finished yet. A finished indicator is read back, not computed again."""
+    unfinished = {name: output for name, output in SCORED_OUTPUTS.items() if not run.is_finished(name)}
+    with saving_indicators(run, sources, options=options) as indicators:
+        if unfinished:
+            scored = materialize(score(align_inner(indicators, GEO)))
+            saves = [partial(run.save, name, partial(make, scored), order) for name, (make, order) in unfinished.items()]
+            run_together(run.spark, saves)

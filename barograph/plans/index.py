@@ -6,7 +6,7 @@ from barograph.analysis import charts, components
 from barograph.definitions import FINANCIAL, MACRO
 from barograph.indicators.scoring import headline_rows, score_as_known, sub_index
 from barograph.plans._inputs import load_index, load_panel, load_scored
-from barograph.plans._publishing import DERIVED_OUTPUTS, EXPORT
+from barograph.plans._publishing import EXPORT, SCORED_OUTPUTS
 from barograph.sources.tables import read_table
 from barograph.storage.outputs import RunFolder
 
@@ -28,7 +28,7 @@ def financial_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three indices as one long CSV of geo, date, series and value for dashboards, as read back."""
-    derive, order = DERIVED_OUTPUTS[EXPORT]
+    derive, order = SCORED_OUTPUTS[EXPORT]
     return RunFolder(spark, output_dir).save(EXPORT, lambda: derive(load_scored(spark, data_dir)), order)
 
 

@@ -2,7 +2,7 @@
 
 Each indicator job saves its series as CSV, in date order per geo, next to a ``<name>_findings`` list of the
 geos that came out empty and the months that were repeated. It returns ``geo``, ``date`` and one value
-column, as read back. A repeated month counts once, at its highest value.
+column. A repeated month counts once, at its highest value.
 """
 
 from dataclasses import replace
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barograph.indicators import catalog
 from barograph.plans._inputs import load_panel
-from barograph.plans._publishing import PANEL, save_indicators
+from barograph.plans._publishing import PANEL, saving_indicators
 from barograph.sources.tables import read_table
 from barograph.storage.outputs import RunFolder
 
@@ -21,7 +21,8 @@ def _save(
     spark: SparkSession, data_dir: str, output_dir: str | None, indicator: catalog.Indicator, **options: Any
 ) -> DataFrame:
     sources = {indicator.table: read_table(spark, data_dir, indicator.table)}
-    return save_indicators(RunFolder(spark, output_dir), sources, [indicator], {indicator.name: options})[0]
+    with saving_indicators(RunFolder(spark, output_dir), sources, [indicator], {indicator.name: options}) as built:
+        return built[0]
 
 
 def inflation_yoy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

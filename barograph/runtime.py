@@ -99,11 +99,13 @@ def in_background(spark: SparkSession, action: Callable[[], Result]) -> Future[R
         pool.shutdown(wait=False)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run a few independent actions at once, so that one's tail does not leave the cluster idle.
-
-    All of them have ended when this returns or raises.
-    """
-    futures = [in_background(spark, action) for action in actions]
+def results_of(futures: Iterable[Future[Result]]) -> list[Result]:
+    """Wait for all the actions, even if one fails; then return their results or raise the first failure."""
+    futures = list(futures)
     wait(futures)
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent actions at once, so that one's tail does not leave the cluster idle."""
+    return results_of(in_background(spark, action) for action in actions)

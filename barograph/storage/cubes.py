@@ -1,20 +1,20 @@
 """Stored cube observations, kept up by revisions or by whole new downloads, and the index built on them."""
 
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Iterable, Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.definitions import STRESS_INDEX
-from barograph.indicators.catalog import UNEMPLOYMENT, build_panel
+from barograph.indicators.catalog import INDICATORS, UNEMPLOYMENT, panel_parts
 from barograph.indicators.labour import find_seasonal_column
 from barograph.indicators.observations import GEO, cube_observations
-from barograph.indicators.revisions import OBSERVATION, rescore, typed_revisions, undated_revisions, winners
+from barograph.indicators.revisions import OBSERVATION, REVISABLE, rescore, typed_revisions, undated_revisions, winners
 from barograph.indicators.scoring import headline_rows, score
-from barograph.operators.joins import Lookup
+from barograph.operators.joins import Lookup, align_inner
 from barograph.operators.reshape import union_all
-from barograph.runtime import materialize, run_together
+from barograph.runtime import run_together
 from barograph.storage.table import BY_GEO, BY_YEAR, StoredTable, add_new_rows
 
 REVISION_SCHEMA = (
@@ -22,6 +22,8 @@ REVISION_SCHEMA = (
     "revision_id bigint, released_at timestamp_ntz, is_deleted boolean, value double"
 )
 
+_UNREVISED = [indicator for indicator in INDICATORS if indicator not in REVISABLE.values()]
+
 
 class ObservationStore:
     """The cubes' observations under revisions that come in any batches and order.
@@ -51,18 +53,24 @@ class ObservationStore:
         return self.table.read().where(F.isnotnull("value")).select(*OBSERVATION, "value", "revision_id")
 
 
+def _monthly_schema(values: Iterable[str]) -> str:
+    return ", ".join(["geo string", "date date", *(f"{name} double" for name in values)])
+
+
 class IndexStore:
     """The published indices, refreshed as revisions to fixed source tables come in.
 
     One revised month moves a geo's means and deviations, and so its whole history. A refresh therefore
-    rescores the geos that a batch touches from scratch, under all their revisions so far, and no others.
+    rescores the geos that a batch touches, under all their revisions so far, and no others. Confidence
+    and the market series are never revised; they are stored once and their raw tables are not read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sources: Mapping[str, DataFrame]):
-        self.sources = sources
-        schema = ", ".join(["geo string", "date date", *(f"{name} double" for name in STRESS_INDEX.index_columns)])
-        self.index = StoredTable(spark, f"{folder}/index", schema, BY_GEO)
+        self.spark, self.sources = spark, sources
+        self.index = StoredTable(spark, f"{folder}/index", _monthly_schema(STRESS_INDEX.index_columns), BY_GEO)
         self.revisions = StoredTable(spark, f"{folder}/winning_revisions", REVISION_SCHEMA, BY_GEO)
+        schema = _monthly_schema(indicator.column for indicator in _UNREVISED)
+        self.unrevised = StoredTable(spark, f"{folder}/unrevised_indicators", schema, BY_GEO)
 
     @cached_property
     def _seasonal_column(self) -> str:
@@ -70,17 +78,21 @@ class IndexStore:
 
     def publish_unrevised(self) -> None:
         """Store the index of the original tables, unless an index has been published already."""
-        if not self.index.exists:
-            self.index.append(headline_rows(score(build_panel(self.sources))))
+        if self.index.exists and self.unrevised.exists:
+            return
+        parts = panel_parts(self.sources)
+        contents = {
+            self.index: headline_rows(score(align_inner(list(parts.values()), GEO))),
+            self.unrevised: align_inner([parts[indicator.name] for indicator in _UNREVISED], GEO),
+        }
+        run_together(self.spark, [partial(table.append, rows) for table, rows in contents.items() if not table.exists])
 
     def refresh(self, revisions: DataFrame, batch_id: int | None = None) -> None:
         """Replace the history of every geo in a batch of raw revisions. Repeating a batch changes nothing."""
         if self.index.has_applied(batch_id):
             return
-        fresh = materialize(typed_revisions(revisions))
-        geos, _ = run_together(
-            self.index.spark,
-            [lambda: Lookup(fresh.select("geo").distinct(), GEO), lambda: self.revisions.merge(fresh, winners, batch_id)],
-        )
-        won = geos.join(self.revisions.read(near=geos.table), "left_semi")
-        self.index.replace(geos, rescore(self.sources, won, geos, self._seasonal_column), batch_id)
+        fresh = typed_revisions(revisions)
+        find_geos = partial(Lookup, fresh.select("geo").distinct(), GEO)
+        geos, _ = run_together(self.spark, [find_geos, partial(self.revisions.merge, fresh, winners, batch_id)])
+        unrevised, won = self.unrevised.read(near=geos.table), self.revisions.read(near=geos.table)
+        self.index.replace(geos, rescore(self.sources, unrevised, won, geos, self._seasonal_column), batch_id)

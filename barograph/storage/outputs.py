@@ -74,12 +74,16 @@ class RunFolder:
         """A finished output."""
         return read_csv(self.spark, self.path, name, StructType.fromJson(self._receipt(name).read_json()["schema"]))
 
-    def save(self, name: str, build: Callable[[], DataFrame], order: Sequence[str] = ("date",)) -> DataFrame:
-        """Build and write an output, in ``order`` per geo, unless it is finished. Returns it as read back."""
+    def save(self, name: str, build: Callable[[], DataFrame], order: Sequence[str] | None = ("date",)) -> DataFrame:
+        """Build and write an output, unless it is finished, and return it as read back.
+
+        Each geo's rows are put in ``order``; pass ``None`` if they already are.
+        """
         if self.is_finished(name):
             log.info("Keeping %s/%s", self.path, name)
             return self.read(name)
-        saved = write_csv(sort_by_time(build(), ["geo"], order), self.path, name)
+        rows = build()
+        saved = write_csv(rows if order is None else sort_by_time(rows, ["geo"], order), self.path, name)
         size = (self._folder / name).size()
         self._receipt(name).write_json({"run": self._run["id"], "size": size, "schema": saved.schema.jsonValue()})
         log.info("Saved %s/%s", self.path, name)

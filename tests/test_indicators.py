@@ -172,7 +172,7 @@ def test_a_stopped_run_resumes_and_a_changed_source_starts_over(spark, awkward_d
     resumed = parts_by_output(out)
     assert {name for name in stopped if resumed[name] != stopped[name]} == {"consumer_confidence", "volatility_monthly"}
     run = _publishing.open_run(spark, data_dir, out, resume=True)
-    for name in [*(each.name for each in catalog.INDICATORS), _publishing.PANEL, *_publishing.DERIVED_OUTPUTS]:
+    for name in [*(each.name for each in catalog.INDICATORS), *_publishing.SCORED_OUTPUTS]:
         assert_matches_sql(run.read(name), awkward_dir, plain_sql(name))
 
     full_run.resume_full_run(spark, data_dir, out)
