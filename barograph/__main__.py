@@ -22,7 +22,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="folder of raw Parquet tables, or a landing folder")
-    parser.add_argument("output_dir", metavar="OUTPUT_DIR", nargs="?", help="where to save; if left out, show some rows")
+    parser.add_argument(
+        "output_dir", metavar="OUTPUT_DIR", nargs="?", help="where to save; if left out, show some rows"
+    )
     return parser
 
 

@@ -56,7 +56,10 @@ def rolled_unemployment(unemployment: DataFrame, areas: DataFrame) -> DataFrame:
     links = areas.where(F.isnotnull("parent_geo")).selectExpr("geo AS node", "parent_geo AS target")
     rates, ancestry = run_together(
         areas.sparkSession,
-        [lambda: materialize(unemployment.withColumnRenamed(UNEMPLOYMENT.column, "rate")), lambda: leaf_ancestors(links)],
+        [
+            lambda: materialize(unemployment.withColumnRenamed(UNEMPLOYMENT.column, "rate")),
+            lambda: leaf_ancestors(links),
+        ],
     )
     weights = ancestry.selectExpr("node AS geo", "target AS ancestor").join(
         areas.where("population > 0").select("geo", "population"), "geo"

@@ -77,5 +77,7 @@ def seasonal_adjustment(cube: DataFrame) -> DataFrame:
         .withColumns({"month": F.month("date"), "detrended": value - F.col("trend")})
         .withColumn("raw_effects", F.array(*raw_effects))
         .withColumn("seasonal_effect", effect)
-        .select(*SERIES, "date", value, "trend", "seasonal_effect", spread(value, "seasonal_effect").alias("adjusted_value"))
+        .select(
+            *SERIES, "date", value, "trend", "seasonal_effect", spread(value, "seasonal_effect").alias("adjusted_value")
+        )
     )

@@ -14,12 +14,16 @@ from barograph.operators.selection import filter_active, filter_equals, latest_b
 from barograph.operators.timeseries import shift
 
 
+def base_spans(cube: DataFrame) -> DataFrame:
+    """The first month, last month and number of months of each current base of the headline index."""
+    months = monthly_observations(select_headline_prices(cube).candidates, "uom").select("geo", "uom", "date")
+    return latest_by_group(months.distinct(), ["geo", "uom"])
+
+
 def ranked_bases(cube: DataFrame) -> DataFrame:
     """Each geo's current bases of the headline index, freshest first. Inflation uses rank 1."""
-    months = monthly_observations(select_headline_prices(cube).candidates, "uom").select("geo", "uom", "date")
     by_freshness = Window.partitionBy("geo").orderBy(F.desc("last_date"), "uom")
-    bases = latest_by_group(months.distinct(), ["geo", "uom"])
-    return bases.withColumn("freshness_rank", F.row_number().over(by_freshness))
+    return base_spans(cube).withColumn("freshness_rank", F.row_number().over(by_freshness))
 
 
 def calendar_inflation(cube: DataFrame) -> DataFrame:

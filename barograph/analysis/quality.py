@@ -35,7 +35,8 @@ def indicator_findings(source: DataFrame, levels: DataFrame, series: DataFrame)
     )
     if "n_rows" not in levels.columns:
         return empty
-    return union_all([empty, levels.where("n_rows > 1").selectExpr("geo", "'repeated_month' AS finding", "date", "n_rows")])
+    repeated = levels.where("n_rows > 1").selectExpr("geo", "'repeated_month' AS finding", "date", "n_rows")
+    return union_all([empty, repeated])
 
 
 def _audit(table: DataFrame, day: Column, values: Sequence[str]) -> DataFrame:
@@ -44,7 +45,9 @@ def _audit(table: DataFrame, day: Column, values: Sequence[str]) -> DataFrame:
         return F.when(safe_numeric(name).isNotNull(), "valid").when(is_empty, "empty").otherwise("unparseable")
 
     def counts(name: str) -> Column:
-        by_verdict = (f"count_if(is_dated AND {name} = '{kind}') AS n_{kind}" for kind in ("empty", "unparseable", "valid"))
+        by_verdict = (
+            f"count_if(is_dated AND {name} = '{kind}') AS n_{kind}" for kind in ("empty", "unparseable", "valid")
+        )
         totals = [f"'{name}' AS value_column", "count(*) AS n_rows", "count_if(NOT is_dated) AS n_bad_date"]
         return F.expr(f"struct({', '.join([*totals, *by_verdict])})")
 
@@ -69,7 +72,9 @@ def value_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
 def missing_series(sources: Mapping[str, DataFrame], indicators: Mapping[str, DataFrame]) -> DataFrame:
     """Each indicator that comes out empty for a geo known to any source, and whether the source had rows."""
     supplied = {each.name: with_geo(sources[each.table]).groupBy("geo").count() for each in INDICATORS}
-    built = {name: series.select("geo", F.lit(True).alias("is_built")).distinct() for name, series in indicators.items()}
+    built = {
+        name: series.select("geo", F.lit(True).alias("is_built")).distinct() for name, series in indicators.items()
+    }
     facts = union_all([union_tagged(supplied, "indicator"), union_tagged(built, "indicator")])
     per_geo = facts.groupBy("geo").agg(
         F.expr("map_from_entries(collect_list(struct(indicator, count)) FILTER (WHERE count > 0))").alias("supplied"),

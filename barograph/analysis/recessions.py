@@ -24,7 +24,8 @@ def stress_by_recession(index: DataFrame, recessions: DataFrame, lead_in: int =
     """
     span = ["geo", "start_date", "end_date"]
     dated = proper_intervals(recessions).withColumn("end_date", interval_end())
-    months = join_intervals(dated.select(*span).distinct(), materialize(index.select("geo", "date", OVERALL)), GEO, lead_in)
+    readings = materialize(index.select("geo", "date", OVERALL))
+    months = join_intervals(dated.select(*span).distinct(), readings, GEO, lead_in)
 
     during = F.when(F.col("date") >= F.col("start_date"), F.col(OVERALL))
     months_before = month_number("start_date") - month_number("date")

@@ -81,7 +81,8 @@ def _fit_cells(paths: DataFrame, n_cells: int) -> _Cells:
     seeds = _drawn(paths, min(n_cells, _CENTRE_VALUES // len(calendar)), "centres")
     cells = _Cells(calendar, path_matrix(seeds, calendar, 0.0))
     for _ in range(_REFINEMENTS):
-        points = paths.withColumn("cell", cells.nearest(1)[0]).select("cell", F.inline(F.arrays_zip("months", "values")))
+        assigned = paths.withColumn("cell", cells.nearest(1)[0])
+        points = assigned.select("cell", F.inline(F.arrays_zip("months", "values")))
         sums = points.groupBy("cell", "months").agg(F.sum("values").alias("total"))
         packed = sums.groupBy("cell").agg(F.collect_list(F.struct("months", "total")).alias("points"))
         rows = sorted(packed.select("cell", "points.months", "points.total").collect())

@@ -14,6 +14,7 @@ from barograph.definitions import (
     UNEMPLOYMENT_RATE,
     LabelRule,
 )
+from barograph.functions.columns import all_of
 from barograph.functions.text import contains_phrase
 from barograph.indicators.observations import GEO, Selection
 from barograph.operators.joins import Lookup
@@ -59,7 +60,8 @@ def select_unemployment(
     picks = labels.select("geo", F.struct(*dimensions).alias("picked"))
     rows = rates.select("geo", "ref_date", "obs_value", "is_adjusted", *dimensions)
     labelled = Lookup(picks, GEO).join(rows, "left", spread_by=["ref_date", "obs_value"])
-    as_picked = labelled.where(" AND ".join(f"(picked.{name} IS NULL OR picked.{name} = {name})" for name in dimensions))
+    follows_picks = (F.expr(f"picked.{name} IS NULL OR picked.{name} = {name}") for name in dimensions)
+    as_picked = labelled.where(all_of(follows_picks))
 
     may_stand_in = is_eligible("age_group", rules["age_group"]) if "age_group" in dimensions else F.lit(True)
     tiers = {"adjusted": F.col("is_adjusted"), "fallback": F.col("may_stand_in")}

@@ -47,7 +47,8 @@ def _summarise(points: DataFrame, rule: str, earlier_rule: str) -> tuple[dict[in
         .agg(F.avg(OVERALL), F.array(*map(F.avg, _AXES)), F.count("*"), F.expr("count_if(label <> earlier_label)"))
         .collect()
     )
-    return {label: Regime(mean, tuple(centre), n) for label, mean, centre, n, _ in sorted(rows)}, sum(row[-1] for row in rows)
+    regimes = {label: Regime(mean, tuple(centre), size) for label, mean, centre, size, _ in sorted(rows)}
+    return regimes, sum(n_moved for *_, n_moved in rows)
 
 
 def _with_spare_centre(points: DataFrame, regimes: list[Regime]) -> list[Regime]:

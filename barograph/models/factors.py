@@ -48,7 +48,8 @@ def principal_index(index: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame
     """An index whose weights are each geo's first principal component; null where that is ambiguous."""
     long_enough = index.withColumn("n", F.count("*").over(Window.partitionBy("geo"))).where(F.col("n") >= min_months)
     outputs = ["pc_index", "explained_share"]
-    return map_series(long_enough, GEO, STRESS_INDEX.z_columns, first_component, outputs).select("geo", "date", *outputs)
+    fitted = map_series(long_enough, GEO, STRESS_INDEX.z_columns, first_component, outputs)
+    return fitted.select("geo", "date", *outputs)
 
 
 def fill_from_factor(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -113,4 +114,6 @@ def nowcast(indicators: Mapping[str, DataFrame]) -> DataFrame:
         .where("months_ahead > 0 AND n_observed > 0")
         .withColumns({name: F.col(estimate) for name, estimate in zip(z_columns, estimates)})
     )
-    return combine(edge).select("geo", "date", "months_ahead", "n_observed", *STRESS_INDEX.index_columns, "standard_error")
+    return combine(edge).select(
+        "geo", "date", "months_ahead", "n_observed", *STRESS_INDEX.index_columns, "standard_error"
+    )

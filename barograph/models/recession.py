@@ -35,7 +35,9 @@ def examples(
     Nothing in a row depends on a later month.
     """
     levels = [F.coalesce(name, F.lit(0.0)) for name in STRESS_INDEX.z_columns]
-    changes = [F.coalesce(F.col(name) - shift(name, _MOMENTUM_ROWS, GEO), F.lit(0.0)) for name in STRESS_INDEX.z_columns]
+    changes = [
+        F.coalesce(F.col(name) - shift(name, _MOMENTUM_ROWS, GEO), F.lit(0.0)) for name in STRESS_INDEX.z_columns
+    ]
     is_settled = F.count("vix_monthly").over(in_date_order(GEO)) >= MIN_MONTHS
     day = F.col("date")
     rows = score_as_known(panel, min_months=_WARM_UP_MONTHS).select(
@@ -57,7 +59,8 @@ def fit(rows: DataFrame, penalty: float = 0.01) -> LogisticRegressionModel:
     neutral = F.array_repeat(F.lit(0.0), 2 * len(STRESS_INDEX.components)).alias("inputs")
     prior = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"), neutral)
     training = union_all([rows.where("split = 'train'").select("label", "inputs"), prior])
-    return LogisticRegression(regParam=penalty, tol=1e-5).fit(training.withColumn("features", array_to_vector("inputs")))
+    learner = LogisticRegression(regParam=penalty, tol=1e-5)
+    return learner.fit(training.withColumn("features", array_to_vector("inputs")))
 
 
 def predict(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

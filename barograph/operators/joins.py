@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from barograph.functions.columns import column
 from barograph.operators.reshape import by_entity, union_all
 from barograph.operators.selection import drop_missing
-from barograph.runtime import materialize
+from barograph.runtime import materialize, setting
 
-# The largest lookup table, measured as JSON text, that is sent to every executor.
-BROADCAST_BYTES = 32 * 1024 * 1024
+_MOST_HOT_KEYS = 20_000
+_MOST_SALTS = 100_000
 
 
 def align_outer(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -70,26 +70,33 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_date
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` with few rows per key, splitting each key over many tasks.
+    """Join many ``rows`` to a ``lookup`` with few rows per key, splitting each hot key over many tasks.
 
-    Rows are salted by a hash of ``spread_by``. A lookup row is copied only to the salts that its key
-    really has, so rare keys cost nothing extra. ``rows`` is read twice and should be a stored table.
+    The rows of a hot key are salted by a hash of ``spread_by``, the more finely the more there are, and only
+    that key's lookup rows are copied. The list of hot keys is broadcast, and has a fixed greatest length; a
+    key that misses it has too small a share to matter and is joined whole. ``rows`` is read twice.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    n_salts = rows.sparkSession.sparkContext.defaultParallelism
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    keys, rows_per_salt = list(keys), setting(rows.sparkSession, "rowsPerSalt")
+    largest = rows.groupBy(*keys).count().where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), *keys)
+    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MOST_SALTS))
+    hot_keys = F.broadcast(largest.limit(_MOST_HOT_KEYS).select(*keys, n_salts.alias("_salt")))
+
+    own_salt = F.coalesce(F.pmod(F.xxhash64(*map(column, spread_by)), "_salt"), F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salt", F.lit(1)) - 1))
+    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", own_salt)
+    copies = lookup.join(hot_keys, keys, "left").withColumn("_salt", every_salt)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 class Lookup:
     """A table with few rows per key, computed once and measured to decide how rows are joined to it."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = materialize(table)
         self.keys = list(keys)
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        self.is_small = (size or 0) <= max_bytes
+        self.is_small = (size or 0) <= setting(table.sparkSession, "broadcastBytes")
 
     def where(self, condition: Column | str) -> "Lookup":
         """A part of the table. It can be no larger, so it is not measured again."""

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.months import month_number
@@ -25,7 +25,8 @@ SCORE_DECIMALS = 12
 def monthly_paths(df: DataFrame, value: str) -> DataFrame:
     """One path per geo, from a table with one row per geo and month."""
     months = F.transform("points.date", lambda day: month_number(day))
-    return pack_series(df, ["geo"], [value]).select("geo", months.alias("months"), F.col("points")[value].alias("values"))
+    values = F.col("points")[value]
+    return pack_series(df, ["geo"], [value]).select("geo", months.alias("months"), values.alias("values"))
 
 
 def path_matrix(paths: pd.DataFrame, calendar: np.ndarray, absent: float) -> np.ndarray:
@@ -77,7 +78,7 @@ def compare_in_tiles(
     )
     sized = Lookup(n_blocks.where("n_down > 0 AND n_across > 0"), [group]).join(paths, spread_by=["geo"])
 
-    def blocks(is_own_side, count: str):
+    def blocks(is_own_side: Column, count: str) -> Column:
         own = F.array(F.pmod(F.xxhash64("geo"), F.col(count)))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0).cast("long"), F.col(count) - 1)))
 

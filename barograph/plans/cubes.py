@@ -13,11 +13,15 @@ from barograph.storage.outputs import write_parquet
 def typed_cube_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the three cubes into one typed table with one value per series and month.
 
-    Saves ``observations`` and a ``quarantine`` of all other rows with the reason; a rerun replaces both.
+    Saves ``typed_observations``, and all other rows with the reason as ``quarantined_rows``. A rerun
+    replaces both.
     """
     cubes, folder = read_cubes(spark, data_dir), output_folder(spark, output_dir)
     valid, rejected = cube_observations(cubes), rejected_cube_rows(cubes)
-    writes = [lambda: write_parquet(valid, folder, "observations"), lambda: write_parquet(rejected, folder, "quarantine")]
+    writes = [
+        lambda: write_parquet(valid, folder, "typed_observations"),
+        lambda: write_parquet(rejected, folder, "quarantined_rows"),
+    ]
     return run_together(spark, writes)[0]
 
 

@@ -24,7 +24,8 @@ from barograph.storage.table import StoredTable, add_new_rows
 def route_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort downloads into failures, JSON envelopes, archives and plain CSV, by content type and leading bytes."""
     n_bytes = F.octet_length("payload").cast("bigint").alias("n_bytes")
-    return read_downloads(spark, data_dir).select("file_id", "geo", "dataset", payload_kind().alias("payload_kind"), n_bytes)
+    files = read_downloads(spark, data_dir)
+    return files.select("file_id", "geo", "dataset", payload_kind().alias("payload_kind"), n_bytes)
 
 
 def follow_download_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +34,13 @@ def follow_download_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The header and record count of every archive and CSV download, or why it went to ``quarantine``."""
+    """The header and record count of every archive and CSV download, or why it is unreadable.
+
+    The unreadable ones are quarantined in ``unreadable_files``.
+    """
     decoded = downloads.inspect_downloads(read_downloads(spark, data_dir)).where(F.isnotnull("outcome"))
     unreadable = downloads.rejected_files(decoded.where("outcome <> 'ok'"))
-    write_parquet(unreadable, output_folder(spark, output_dir), "quarantine")
+    write_parquet(unreadable, output_folder(spark, output_dir), "unreadable_files")
     return decoded.select("file_id", "outcome", "member_name", "header", "n_records")
 
 

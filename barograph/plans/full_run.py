@@ -9,7 +9,7 @@ from barograph.indicators.observations import GEO
 from barograph.indicators.scoring import headline_rows
 from barograph.operators.joins import join_derived
 from barograph.operators.reshape import union_tagged
-from barograph.plans._publishing import EXPORT, INDEX, PANEL, open_run, publish
+from barograph.plans.publishing import EXPORT, INDEX, PANEL, open_run, publish
 from barograph.runtime import run_together
 from barograph.sources import downloads
 from barograph.sources.landing import read_downloads
@@ -63,8 +63,8 @@ def _geos_without_index(verdicts: DataFrame, index: DataFrame) -> DataFrame:
 def stress_index_from_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run everything from raw downloads, using each geo's newest usable file of each dataset.
 
-    Saves what the full run saves, and also a ``quarantine`` of the files that could not be used and a list
-    of the ``geos_without_index``, both with reasons. Returns the three indices per geo and month.
+    Saves what the full run saves, and also the ``quarantined_files`` that could not be used and the
+    ``geos_without_index``, both with reasons. Returns the three indices per geo and month.
     """
     files = read_downloads(spark, data_dir)
     run = RunFolder(spark, output_dir)
@@ -73,7 +73,7 @@ def stress_index_from_landed_files(spark: SparkSession, data_dir: str, output_di
         spark,
         [
             lambda: downloads.source_tables(files, downloads.newest_usable(verdicts)),
-            lambda: write_parquet(downloads.rejected_files(verdicts), run.path, "quarantine"),
+            lambda: write_parquet(downloads.rejected_files(verdicts), run.path, "quarantined_files"),
         ],
     )
     publish(run, sources, {UNEMPLOYMENT.name: {"seasonal_column": "seasonal_adjustment"}})

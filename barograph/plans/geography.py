@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barograph.analysis import areas, comovement, similarity, stress
 from barograph.indicators.catalog import UNEMPLOYMENT, build_indicators, read_sources
 from barograph.indicators.scoring import headline_rows, score
-from barograph.plans._inputs import load_index, load_indicator
+from barograph.plans.inputs import load_index, load_indicator
 from barograph.sources.tables import read_table
 
 

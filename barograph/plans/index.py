@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barograph.analysis import charts, components
 from barograph.definitions import FINANCIAL, MACRO
 from barograph.indicators.scoring import headline_rows, score_as_known, sub_index
-from barograph.plans._inputs import load_index, load_panel, load_scored
-from barograph.plans._publishing import EXPORT, SCORED_OUTPUTS
+from barograph.plans.inputs import load_index, load_panel, load_scored
+from barograph.plans.publishing import EXPORT, SCORED_OUTPUTS
 from barograph.sources.tables import read_table
 from barograph.storage.outputs import RunFolder
 

@@ -11,8 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph.indicators import catalog
-from barograph.plans._inputs import load_panel
-from barograph.plans._publishing import PANEL, saving_indicators
+from barograph.plans.inputs import load_panel
+from barograph.plans.publishing import PANEL, saving_indicators
 from barograph.sources.tables import read_table
 from barograph.storage.outputs import RunFolder
 

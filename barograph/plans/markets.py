@@ -34,7 +34,9 @@ def approx_volatility_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     return markets.volatility_percentiles(read_table(spark, data_dir, "volatility_daily"))
 
 
-def upsert_daily_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_loads: int = 2) -> DataFrame:
+def upsert_daily_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_loads: int = 2
+) -> DataFrame:
     """Keep one current value per geo, series and day, merging the feeds in by order of arrival.
 
     Run it on the same ``output_dir`` with each new data folder; data that it has seen changes nothing.

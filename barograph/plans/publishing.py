@@ -89,5 +89,7 @@ def publish(run: RunFolder, sources: Mapping[str, DataFrame], options: Options |
     with saving_indicators(run, sources, options=options) as indicators:
         if unfinished:
             scored = materialize(score(align_inner(indicators, GEO)))
-            saves = [partial(run.save, name, partial(make, scored), order) for name, (make, order) in unfinished.items()]
+            saves = [
+                partial(run.save, name, partial(make, scored), order) for name, (make, order) in unfinished.items()
+            ]
             run_together(run.spark, saves)

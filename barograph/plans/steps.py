@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph import definitions
+from barograph.analysis.prices import base_spans
 from barograph.definitions import FINANCIAL, MACRO, OVERALL, STRESS_INDEX
 from barograph.functions.arithmetic import row_mean, spread, weighted_sum
 from barograph.functions.months import month_start
 from barograph.functions.parsing import parse_date, parse_month, safe_numeric
 from barograph.functions.text import normalize_text
 from barograph.indicators import catalog, labour, markets, output, prices
-from barograph.indicators.observations import GEO, SERIES, monthly_observations, series_months
+from barograph.indicators.observations import GEO, SERIES, series_months
 from barograph.indicators.scoring import signed_components, sub_index
 from barograph.operators import correlation, intervals, joins, resample, reshape, schema, selection, timeseries
-from barograph.plans._inputs import load_index, load_indicator, load_panel, load_scored
+from barograph.plans.inputs import load_index, load_indicator, load_panel, load_scored
 from barograph.runtime import materialize, output_folder
 from barograph.sources.tables import read_feeds, read_table
 from barograph.storage.outputs import write_csv
@@ -142,8 +143,7 @@ def output_series_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_base_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and latest month of each current base of the headline price index."""
-    rows = monthly_observations(prices.select_headline_prices(read_table(spark, data_dir, "cpi_cube")).candidates, "uom")
-    return selection.latest_by_group(rows.select("geo", "uom", "date").distinct(), ["geo", "uom"])
+    return base_spans(read_table(spark, data_dir, "cpi_cube"))
 
 
 def freshest_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:

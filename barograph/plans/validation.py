@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph.analysis import lead_lag, recessions
-from barograph.plans._inputs import load_index, load_index_and_unemployment, load_scored
+from barograph.plans.inputs import load_index, load_index_and_unemployment, load_scored
 from barograph.sources.tables import read_table
 
 

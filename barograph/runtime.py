@@ -23,9 +23,21 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The library's own settings, each of which a session can override as ``spark.barograph.<name>``.
+DEFAULTS = {
+    # The largest lookup table, measured as JSON text, that is sent to every executor.
+    "broadcastBytes": 32 * 1024 * 1024,
+    # A join key with more rows than this is hot, and is split into parts of about this size.
+    "rowsPerSalt": 10_000,
+    # How finely a new stored table is partitioned, by time or by geo.
+    "monthsPerPartition": 12,
+    "geoBuckets": 16,
+}
+
 _FOLDER_LOCK = threading.Lock()
 
 
@@ -34,6 +46,11 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("barograph").config(map=SESSION_SETTINGS)
 
 
+def setting(spark: SparkSession, name: str) -> int:
+    """The session's value for one of ``DEFAULTS``."""
+    return int(spark.conf.get(f"spark.barograph.{name}", str(DEFAULTS[name])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -92,9 +109,11 @@ def use_all_cores(df: DataFrame, key: str) -> DataFrame:
 
 def in_background(spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:
     """Start an action in a thread of its own that shares the caller's job group and tags."""
+    # A session without pinned threads, as in some notebooks, offers no decorator.
+    inherit = inheritable_thread_target(spark)
     pool = ThreadPoolExecutor(max_workers=1)
     try:
-        return pool.submit(inheritable_thread_target(spark)(action))
+        return pool.submit(inherit(action) if callable(inherit) else action)
     finally:
         pool.shutdown(wait=False)
 

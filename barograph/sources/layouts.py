@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.definitions import (
@@ -87,7 +87,7 @@ def check_layout(described: DataFrame) -> DataFrame:
         .when(is_labour & F.isnull("seasonal_column"), "no_seasonal_column")
     )
 
-    def first_present(aliases):
+    def first_present(aliases: Column) -> Column:
         return F.get(F.array_intersect(aliases, header), 0)
 
     is_usable = F.isnull("reason")

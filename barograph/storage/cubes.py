@@ -15,7 +15,7 @@ from barograph.indicators.scoring import headline_rows, score
 from barograph.operators.joins import Lookup, align_inner
 from barograph.operators.reshape import union_all
 from barograph.runtime import run_together
-from barograph.storage.table import BY_GEO, BY_YEAR, StoredTable, add_new_rows
+from barograph.storage.table import BY_GEO, BY_PERIOD, StoredTable, add_new_rows
 
 REVISION_SCHEMA = (
     "cube_name string, geo string, vector_id bigint, date date, "
@@ -33,7 +33,7 @@ class ObservationStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.table = StoredTable(spark, f"{folder}/observations", REVISION_SCHEMA, BY_YEAR)
+        self.table = StoredTable(spark, f"{folder}/observations", REVISION_SCHEMA, BY_PERIOD)
 
     def start_from(self, cubes: Mapping[str, DataFrame]) -> None:
         """Write the cubes as first published, unless the table has been started already."""
@@ -41,10 +41,10 @@ class ObservationStore:
             self.table.append(union_all([self.table.read(), cube_observations(cubes)]))
 
     def merge(self, revisions: DataFrame) -> None:
-        """Apply a batch of raw revisions; those without a real month go to ``quarantine``."""
+        """Apply a batch of raw revisions; those without a real month go to ``quarantined_revisions``."""
         writes = [
             lambda: self.table.merge(typed_revisions(revisions), winners),
-            lambda: add_new_rows(undated_revisions(revisions), f"{self.folder}/quarantine", ["revision_id"]),
+            lambda: add_new_rows(undated_revisions(revisions), f"{self.folder}/quarantined_revisions", ["revision_id"]),
         ]
         run_together(self.spark, writes)
 

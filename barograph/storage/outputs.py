@@ -4,7 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from barograph.operators.reshape import sort_by_time
@@ -25,6 +25,16 @@ def _inside(folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of an output, once it is certain that writing there replaces nothing but an earlier output."""
+    path, mark = _inside(folder, name), Location(spark, f"{folder}/_outputs/{name}")
+    if not mark.exists():
+        if Location(spark, path).exists():
+            raise FileExistsError(f"{path} exists and is not an earlier output, so it is left alone.")
+        mark.make_folder()
+    return path
+
+
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """A CSV output, with the types that it was written with."""
     saved = spark.read.schema(schema).options(**_OUTPUT_OPTIONS, multiLine=True).csv(_inside(folder, name))
@@ -32,16 +42,20 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) ->
     return saved.fillna("", subset=[name for name in schema.names if name == "geo"]).select(*schema.names)
 
 
+def _replacing(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+
+
 def write_csv(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV files with a header and no row numbers, and return the rows as read back."""
-    df.write.mode("overwrite").options(**_OUTPUT_OPTIONS).partitionBy(*partition_by).csv(_inside(folder, name))
+    _replacing(df, partition_by).options(**_OUTPUT_OPTIONS).csv(claim(df.sparkSession, folder, name))
     return read_csv(df.sparkSession, folder, name, df.schema)
 
 
 def write_parquet(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, and return the rows as read back."""
-    path = _inside(folder, name)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    path = claim(df.sparkSession, folder, name)
+    _replacing(df, partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barograph.indicators.markets import long_quotes, undated_rows
 from barograph.runtime import run_together
-from barograph.storage.table import BY_YEAR, StoredTable, add_new_rows
+from barograph.storage.table import BY_PERIOD, StoredTable, add_new_rows
 
 
 def _latest(quotes: DataFrame) -> DataFrame:
@@ -20,18 +20,19 @@ def _latest(quotes: DataFrame) -> DataFrame:
 class QuoteStore:
     """``quotes`` has the last-received valid value per geo, series and day; of several, the highest.
 
-    Batches may come in any order and any number of times. Rows without a real day go to ``quarantine``.
+    Batches may come in any order and any number of times. Rows without a real day are kept in
+    ``quarantined_quotes``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         schema = "geo string, series_name string, date date, value double, received_at timestamp_ntz"
-        self.quotes = StoredTable(spark, f"{folder}/quotes", schema, BY_YEAR)
+        self.quotes = StoredTable(spark, f"{folder}/quotes", schema, BY_PERIOD)
 
     def upsert(self, feeds: Mapping[str, DataFrame]) -> None:
         """Merge one batch of raw rows, given by feed name."""
         writes = [
             lambda: self.quotes.merge(long_quotes(feeds, "received_at"), _latest),
-            lambda: add_new_rows(undated_rows(feeds), f"{self.folder}/quarantine"),
+            lambda: add_new_rows(undated_rows(feeds), f"{self.folder}/quarantined_quotes"),
         ]
         run_together(self.spark, writes)

@@ -37,7 +37,12 @@ def change_log(sequence: DataFrame, observations: DataFrame) -> DataFrame:
     sides = observations.join(drop_missing(successors, ["file_id"]), "file_id", "left").selectExpr(
         "vector", "date", "stack(2, file_id, value, NULL, next_file_id, NULL, value) AS (file_id, new, old)"
     )
-    tests = {"n_inserted": "old IS NULL", "n_updated": "old <> new", "n_deleted": "new IS NULL", "n_unchanged": "old = new"}
+    tests = {
+        "n_inserted": "old IS NULL",
+        "n_updated": "old <> new",
+        "n_deleted": "new IS NULL",
+        "n_unchanged": "old = new",
+    }
     counts = (
         drop_missing(sides, ["file_id"])
         .groupBy("file_id", "vector", "date")
@@ -49,14 +54,14 @@ def change_log(sequence: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def keep_newest(folder: str, usable: DataFrame, observations: DataFrame) -> StoredTable:
-    """Make the folder's table ``observations`` hold the newest snapshot of each geo and dataset.
+    """Make the folder's table ``snapshots`` hold the newest download of each geo and dataset.
 
-    The table ``downloads`` lists the snapshots applied, and one that is no newer than those changes nothing.
+    ``snapshots_applied`` lists the downloads taken, and one that is no newer than those changes nothing.
     """
     spark = usable.sparkSession
-    schema = "geo string, dataset string, file_id bigint, fetched_at timestamp_ntz, vector string, date date, value double"
-    table = StoredTable(spark, f"{folder}/observations", schema, BY_GEO)
-    applied = StoredTable(spark, f"{folder}/downloads", "geo string, dataset string, file_id bigint, fetched_at timestamp_ntz")
+    download = "geo string, dataset string, file_id bigint, fetched_at timestamp_ntz"
+    table = StoredTable(spark, f"{folder}/snapshots", f"{download}, vector string, date date, value double", BY_GEO)
+    applied = StoredTable(spark, f"{folder}/snapshots_applied", download)
 
     age = F.struct("fetched_at", "file_id")
     stored = applied.read().groupBy(*_CUBE).agg(F.max(age).alias("stored"))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barograph.operators.joins import Lookup
-from barograph.runtime import cached
+from barograph.runtime import DEFAULTS, cached, setting
 from barograph.storage.files import Location
 
-# Partitionings. Fresh data falls in few years; a geo's whole history falls in one bucket.
-BY_YEAR = "year(date)"
-BY_GEO = "pmod(xxhash64(geo), 16)"
+# Partitionings. Fresh data falls in few periods; a geo's whole history falls in one bucket.
+BY_PERIOD = "(year(date) * 12 + month(date) - 1) div {monthsPerPartition}"
+BY_GEO = "pmod(xxhash64(geo), {geoBuckets})"
 
 
 class StoredTable:
@@ -25,17 +25,23 @@ class StoredTable:
     There must be only one writer at a time.
 
     ``partitioning`` is an SQL expression that gives a whole number from the key columns. It should
-    have a few thousand values at most; an existing table keeps the one that it was created with.
+    have a few thousand values at most; an existing table keeps the one that it was created with,
+    and needs no ``schema`` to be read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partitioning: str = "0"):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, partitioning: str = "0"):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Location(spark, path)
-        self._manifest = {"version": 0, "batch_id": None, "partitioning": partitioning, "folders": {}}
         published = [name for name in (self._folder / "_manifests").names() if name.endswith(".json")]
         if published:
             self._manifest = (self._folder / f"_manifests/{published[-1]}").read_json()
+        elif schema is None:
+            raise FileNotFoundError(f"There is no stored table at {path}.")
+        else:
+            partitioning = partitioning.format_map({name: setting(spark, name) for name in DEFAULTS})
+            self._manifest = {"version": 0, "batch_id": None, "partitioning": partitioning, "folders": {}}
+        schema = schema or StructType.fromJson(self._manifest["schema"])
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     @property
     def exists(self) -> bool:
@@ -82,6 +88,10 @@ class StoredTable:
         kept = groups.join(self._read(touched), "left_anti")
         self._publish(kept.unionByName(rows.select(*self.schema.names)), touched, batch_id)
 
+    def compact(self) -> None:
+        """Rewrite a table that many appends have left in many small folders."""
+        self._publish(self.read(), set(self._manifest["folders"].values()), None)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while no writer runs."""
         data = self._folder / "data"
@@ -121,7 +131,8 @@ class StoredTable:
             if name.startswith("part="):
                 folders[f"{write}/{name}"] = int(name.removeprefix("part="))
         last_batch = current["batch_id"] if batch_id is None else batch_id
-        manifest = {**current, "version": version, "batch_id": last_batch, "folders": folders}
+        changed = {"version": version, "batch_id": last_batch, "schema": self.schema.jsonValue(), "folders": folders}
+        manifest = current | changed
         self._manifest_file(version).publish_json(manifest)
         self._manifest = manifest
 

@@ -15,7 +15,9 @@ from barograph.storage.files import Location
 from barograph.storage.outputs import write_parquet
 
 SCHEMAS = {
-    "policy_daily": "geo string, obs_date string, static_atable_v39079 string, v39079 string, received_at timestamp_ntz",
+    "policy_daily": (
+        "geo string, obs_date string, static_atable_v39079 string, v39079 string, received_at timestamp_ntz"
+    ),
     "yields_daily": "geo string, obs_date string, yld_2y string, yld_10y string, received_at timestamp_ntz",
     "volatility_daily": "geo string, obs_date string, vix string, received_at timestamp_ntz",
     "cube_revisions": (

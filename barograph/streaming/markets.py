@@ -8,13 +8,12 @@ from barograph.functions.months import month_start
 from barograph.functions.parsing import parse_date
 from barograph.indicators.catalog import POLICY_RATE, VOLATILITY, YIELD_SLOPE
 from barograph.indicators.markets import policy_quotes, volatility_quotes, yield_quotes
-from barograph.indicators.observations import GEO
 from barograph.operators.joins import Lookup
 from barograph.operators.resample import dedupe_max
 from barograph.operators.reshape import union_all
-from barograph.runtime import cached
+from barograph.runtime import cached, run_together
 from barograph.sources.tables import FEED_SERIES
-from barograph.storage.table import BY_YEAR, StoredTable
+from barograph.storage.table import BY_PERIOD, StoredTable
 from barograph.streaming.job import StreamJob
 
 
@@ -31,7 +30,9 @@ def _fold_months(months: DataFrame) -> DataFrame:
     """Combine partial facts about a month: counts and sums add up, and the latest quote stands."""
     additive = ("n_closes", "vix_sum")
     facts = [name for name in months.columns if name not in ("geo", "date")]
-    return months.groupBy("geo", "date").agg(*((F.sum if name in additive else F.max)(name).alias(name) for name in facts))
+    return months.groupBy("geo", "date").agg(
+        *((F.sum if name in additive else F.max)(name).alias(name) for name in facts)
+    )
 
 
 class VolatilityMonthly(StreamJob):
@@ -42,7 +43,7 @@ class VolatilityMonthly(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = "geo string, date date, n_closes bigint, vix_sum double, closing struct<day: date, value: double>"
-        self.months = StoredTable(spark, f"{self.folder}/months", schema, BY_YEAR)
+        self.months = StoredTable(spark, f"{self.folder}/months", schema, BY_PERIOD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = {"n_closes": F.lit(1), "vix_sum": F.col("value"), "closing": _dated("value")}
@@ -70,7 +71,7 @@ class FinancialPanel(StreamJob):
             "geo string, date date, policy struct<day: date, value: double>, "
             "yields struct<day: date, yld_2y: double, yld_10y: double>, n_closes bigint, vix_sum double"
         )
-        self.panel = StoredTable(spark, f"{self.folder}/panel", schema, BY_YEAR)
+        self.panel = StoredTable(spark, f"{self.folder}/panel", schema, BY_PERIOD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         policy, yields, volatility = (batch.where(F.col("feed") == name) for name in self.inputs)
@@ -93,49 +94,63 @@ class FinancialPanel(StreamJob):
 
 
 class VolatilitySpikes(StreamJob):
-    """Keeps each day's highest close, and the alerts that follow from those.
+    """Keeps each day's highest close, each year's number of quoted days, and the alerts that follow.
 
     A new or corrected close can change the alerts of its own day and of the twenty quoted days after it.
     A batch therefore redoes, per geo, only the years within that reach, from the closes within reach of those.
     """
 
     inputs = ("volatility_daily",)
+    _YEAR = ("geo", "year")
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.closes = StoredTable(spark, f"{self.folder}/closes", "geo string, date date, vix double", BY_YEAR)
+        self.closes = StoredTable(spark, f"{self.folder}/closes", "geo string, year int, date date, vix double", "year")
+        self.years = StoredTable(spark, f"{self.folder}/years", "geo string, year int, n_days bigint")
         schema = "geo string, year int, date date, vix double, baseline_mean double, z double"
         self.alerts = StoredTable(spark, f"{self.folder}/alerts", schema, "year")
 
-    def _years_in_reach(self, quotes: DataFrame, closes: DataFrame) -> DataFrame:
+    def _closes_of(self, years: Lookup) -> DataFrame:
+        return years.join(self.closes.read(near=years.table), "left_semi")
+
+    def _years_in_reach(self, touched: DataFrame) -> DataFrame:
         """The geo-years whose closes are needed; ``is_stale`` marks those whose alerts may have changed."""
-        marks = [closes.withColumn("n_days", F.lit(1)), quotes.withColumn("is_touched", F.lit(True))]
-        years = union_all(marks).groupBy("geo", F.year("date").alias("year"))
         so_far = Window.partitionBy("geo").orderBy("year")
         from_here = Window.partitionBy("geo").orderBy(F.desc("year"))
         first_day, last_day = F.expr("last_day - n_days + 1"), F.col("last_day")
         last_touched = F.max(F.when(F.col("is_touched"), last_day)).over(so_far)
         next_stale = F.min(F.when(F.col("is_stale"), first_day)).over(from_here)
         return (
-            years.agg(F.sum("n_days").alias("n_days"), F.bool_or("is_touched").alias("is_touched"))
+            union_all([self.years.read(), touched.withColumn("is_touched", F.lit(True))])
+            .groupBy(*self._YEAR)
+            .agg(F.max("n_days").alias("n_days"), F.bool_or("is_touched").alias("is_touched"))
             .withColumn("last_day", F.sum("n_days").over(so_far))
             .withColumn("is_stale", first_day - last_touched <= BASELINE_DAYS)
             .withColumn("is_needed", next_stale - last_day <= BASELINE_DAYS)
             .where("is_needed")
-            .select("geo", "year", "is_stale")
+            .select(*self._YEAR, "n_days", "is_stale")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.alerts.has_applied(batch_id):
+        if self.alerts.has_applied(batch_id) and self.years.has_applied(batch_id):
             return
-        key = ["geo", "year"]
-        quotes = volatility_quotes(batch).withColumnRenamed("value", "vix")
-        self.closes.merge(quotes, lambda rows: dedupe_max(rows, "vix", GEO), batch_id)
-        closes = self.closes.read()
-        needed = Lookup(self._years_in_reach(quotes, closes), key)
+        quotes = volatility_quotes(batch).selectExpr("geo", "year(date) AS year", "date", "value AS vix")
+        touched, _ = run_together(
+            self.spark,
+            [
+                lambda: Lookup(quotes.select(*self._YEAR).distinct(), self._YEAR),
+                lambda: self.closes.merge(quotes, lambda rows: dedupe_max(rows, "vix", self._YEAR), batch_id),
+            ],
+        )
+        sizes = self._closes_of(touched).groupBy(*self._YEAR).agg(F.count("*").alias("n_days"))
+        needed = Lookup(self._years_in_reach(sizes), self._YEAR)
         stale = needed.where("is_stale")
-        spikes = volatility_spikes(needed.join(closes.withColumn("year", F.year("date")), "left_semi"))
-        self.alerts.replace(stale, stale.join(spikes.withColumn("year", F.year("date")), "left_semi"), batch_id)
+        spikes = volatility_spikes(self._closes_of(needed)).withColumn("year", F.year("date"))
+        writes = [
+            lambda: self.years.replace(stale, stale.table, batch_id),
+            lambda: self.alerts.replace(stale, stale.join(spikes, "left_semi"), batch_id),
+        ]
+        run_together(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("year")
@@ -155,7 +170,7 @@ class FeedHealth(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = "feed string, geo string, date date, texts array<string>, first_day date"
-        self.quotes = StoredTable(spark, f"{self.folder}/quotes", schema, BY_YEAR)
+        self.quotes = StoredTable(spark, f"{self.folder}/quotes", schema, BY_PERIOD)
         schema = ", ".join(["feed string", "received_day date", *(f"{name} bigint" for name in self._COUNTS)])
         self.counts = StoredTable(spark, f"{self.folder}/counts", schema, "year(received_day)")
 

@@ -9,7 +9,7 @@ from barograph.indicators.catalog import read_sources
 from barograph.indicators.revisions import typed_revisions, undated_revisions, winners
 from barograph.runtime import materialize, run_together
 from barograph.storage.cubes import REVISION_SCHEMA, IndexStore
-from barograph.storage.table import BY_YEAR, StoredTable
+from barograph.storage.table import BY_PERIOD, StoredTable
 from barograph.streaming.job import SCHEMAS, StreamJob
 
 
@@ -20,8 +20,8 @@ class RevisionUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.latest = StoredTable(spark, f"{self.folder}/latest", f"{REVISION_SCHEMA}, n_revisions bigint", BY_YEAR)
-        self.seen = StoredTable(spark, f"{self.folder}/revisions_seen", "revision_id bigint, date date", BY_YEAR)
+        self.latest = StoredTable(spark, f"{self.folder}/latest", f"{REVISION_SCHEMA}, n_revisions bigint", BY_PERIOD)
+        self.seen = StoredTable(spark, f"{self.folder}/revisions_seen", "revision_id bigint, date date", BY_PERIOD)
         self.quarantine = StoredTable(spark, f"{self.folder}/quarantine", f"{SCHEMAS['cube_revisions']}, reason string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +38,7 @@ class RevisionUpsert(StreamJob):
             lambda: self.quarantine.append(undated_revisions(batch), batch_id),
         ]
         run_together(self.spark, writes)
-        self.seen.append(fresh, batch_id)
+        self.seen.merge(fresh.select("revision_id", "date"), lambda ids: ids, batch_id)
 
     def result(self) -> DataFrame:
         return self.latest.read()

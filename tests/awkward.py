@@ -44,7 +44,9 @@ TYPES = {
 }
 
 ODD_NAMES = ['Comma, "Quote"/Slash\\', " padded ", "Île d'Été", "two\nlines\r\nand\ra tab\t", "", "NA", "#hash", "𝔃"]
-BAD_NUMBERS = [None, "", " ", "..", ".", "x", "1,234", "2F", "1.5d", "0x1p3", "NaN", "inf", "1e999", "٣", "1_0", "\x0b7"]
+BAD_NUMBERS = [
+    None, "", " ", "..", ".", "x", "1,234", "2F", "1.5d", "0x1p3", "NaN", "inf", "1e999", "٣", "1_0", "\x0b7"
+]
 BAD_MONTHS = ["", "2019-13", "2019-00", "0000-01", "2019-1", "2019", "2019-03-01", "2019/03", "٢٠١٩-٠٣", "+2019-03"]
 BAD_DAYS = ["", "2019-02-29", "0000-01-01", "2019-3-1", "2019-03", "2019-03-01T00", "2019-03-01 x", "01/03/2019"]
 CODES = dict(zip(COLUMNS["sdmx_obs"].split()[1:9], ["M", "LOCOSP", "IX", "_Z", "NOR", "IX", "_Z", "H"]))
@@ -106,7 +108,9 @@ class World:
         self.series("cpi_cube", geo, early, 100, 3 * swing, product="All-items", uom="2017=100")
         self.series("cpi_cube", geo, months, 2, 1, product="All-items", uom="Percent")
         self.series("labour_cube", geo, early, 7, swing, **HEADLINE | (labour or {}))
-        self.series("labour_cube", geo, early, 9, 1, **HEADLINE | {"age_group": "15 to 24 years", "data_type": "UNADJUSTED"})
+        self.series(
+            "labour_cube", geo, early, 9, 1, **HEADLINE | {"age_group": "15 to 24 years", "data_type": "UNADJUSTED"}
+        )
         self.series("gdp_cube", geo, early[12:], 900, 9 * swing, **OUTPUT)
         for naics, level in [("Mining", 50), (' "MINING" ', 50), ("Énergie", 0), (None, 5)]:
             self.series("gdp_cube", geo, months[:8], level, 0.01, **OUTPUT | {"naics": naics})
@@ -117,7 +121,7 @@ class World:
         for at in range(months[0], months[-1] + 4):
             for day in (1, 9, 17, 28, 28):
                 quoted = month(at).replace(day=day)
-                text = self.random.choice(BAD_DAYS) if self.random.random() < 0.01 else self.random.choice(["{}", "{}", "\t{} "])
+                text = self.random.choice(BAD_DAYS if self.random.random() < 0.01 else ["{}", "{}", "\t{} "])
                 values = {
                     "static_atable_v39079": self.number(round(4 * (2 + swing * policy_swing * math.sin(at / 4))) / 4),
                     "v39079": self.number(9),
@@ -133,7 +137,9 @@ class World:
 
     def area(self, geo, parent=None, bloc=None, population=1000):
         kind = "country" if parent is None else "province"
-        self.rows["areas"].append({"geo": geo, "area_kind": kind, "parent_geo": parent, "bloc": bloc, "population": population})
+        self.rows["areas"].append(
+            {"geo": geo, "area_kind": kind, "parent_geo": parent, "bloc": bloc, "population": population}
+        )
 
     def country(self, geo, months=range(-8, 36), swing=1.0, policy_swing=1.0, labour=None, **area):
         self.statistics(geo, months, swing, labour)
@@ -145,8 +151,12 @@ class World:
             swing = 1 if number % 3 else -1
             self.country(geo, range(-8 + number, 36), swing, bloc=["all", "North"][number > 1], population=number * 70)
         self.country("Plain", bloc="North")
-        for name in ("cpi_cube", "labour_cube", "gdp_cube", "sdmx_obs", "policy_daily", "yields_daily", "volatility_daily"):
-            self.rows[name] += [row | {"geo": "Twin", "ref_area": "Twin"} for row in self.rows[name] if row["geo"] == "Plain"]
+        for name in (
+            "cpi_cube", "labour_cube", "gdp_cube", "sdmx_obs", "policy_daily", "yields_daily", "volatility_daily"
+        ):
+            self.rows[name] += [
+                row | {"geo": "Twin", "ref_area": "Twin"} for row in self.rows[name] if row["geo"] == "Plain"
+            ]
         self.area("Twin", bloc="North", population=None)
         self.country("Fixed rate", policy_swing=0, bloc="north")
         self.country("One month", range(4, 5))
@@ -177,7 +187,9 @@ class World:
         self.rows["policy_daily"] = [row for row in self.rows["policy_daily"] if row["geo"] != "Level 3"]
         self.markets("Unregistered", range(0, 14))
         self.markets("Ring A", range(0, 14))
-        parents = {"Ring A": "Ring B", "Ring B": "Ring C", "Ring C": "Ring A", "Off ring": "Ring B", "Own parent": "Own parent"}
+        parents = {
+            "Ring A": "Ring B", "Ring B": "Ring C", "Ring C": "Ring A", "Off ring": "Ring B", "Own parent": "Own parent"
+        }
         parents |= {"Under itself": "Own parent", "Orphan": "Unregistered", "Town": "Level 2"}
         for child, parent in parents.items():
             self.area(child, parent, population=len(child))
@@ -187,7 +199,9 @@ class World:
 
     def revisions(self):
         for cube in ("cpi", "labour", "gdp"):
-            revised = [row for row in self.rows[f"{cube}_cube"] if row["geo"] in ("Reworded", "NA", "Two months", "Town")]
+            revised = [
+                row for row in self.rows[f"{cube}_cube"] if row["geo"] in ("Reworded", "NA", "Two months", "Town")
+            ]
             for row in self.random.sample(revised, 45):
                 for _ in range(self.random.choice([1, 2, 3])):
                     revision = {
@@ -204,12 +218,16 @@ class World:
                     self.rows["cube_revisions"] += [revision] * self.random.choice([1, 1, 2])
 
     def registers(self):
-        spans = [(month(3), month(9)), (month(3), month(9)), (month(6), month(12)), (month(30), None), (month(9), month(2))]
+        spans = [
+            (month(3), month(9)), (month(3), month(9)), (month(6), month(12)), (month(30), None), (month(9), month(2))
+        ]
         spans += [(date(2021, 3, 15), date(2021, 5, 20)), (month(-200), month(-190))]
         dated = [(geo, span) for geo in (*ODD_NAMES[:5], "Plain", "Fixed rate", "Nowhere") for span in spans]
         dated += [("NA", (month(9), month(2))), ("Twin", (date(2020, 6, 5), date(2020, 6, 20)))]
         for geo, (start, end) in dated:
-            self.rows["recessions"].append({"recession_id": next(self.ids), "geo": geo, "start_date": start, "end_date": end})
+            self.rows["recessions"].append(
+                {"recession_id": next(self.ids), "geo": geo, "start_date": start, "end_date": end}
+            )
         specs = [
             ("mixed", "a", 0.5, "vix_monthly", 1),
             ("mixed", "a", 0.5, "policy_rate_pct", -1),
@@ -256,13 +274,21 @@ class World:
             "policy": {"date": "obs_date", "V39079": "static_atable_v39079"},
         }
         names = dict(zip(full, COLUMNS))
-        for geo, layouts in [("Plain", full), (ODD_NAMES[0], sparse), (ODD_NAMES[3], full), ("NA", full), ("#hash", sparse)]:
+        for geo, layouts in [
+            ("Plain", full), (ODD_NAMES[0], sparse), (ODD_NAMES[3], full), ("NA", full), ("#hash", sparse)
+        ]:
             for dataset, headers in layouts.items():
                 body = self.as_csv(names[dataset], geo, headers)
                 if dataset in ("policy", "yields"):
-                    body = b'\xef\xbb\xbf"About\n"OBSERVATIONS follow"\n \t"observations" \r\n\n' + body + b"\nEnd of table\n"
+                    preamble = b'\xef\xbb\xbf"About\n"OBSERVATIONS follow"\n \t"observations" \r\n\n'
+                    body = preamble + body + b"\nEnd of table\n"
                 if (geo, dataset) != ("#hash", "yields"):
-                    self.land(geo, dataset, archive({"a.txt": b"", "t.CSV": body, "u.csv": b"x"}) if layouts is full else body, 5)
+                    self.land(
+                        geo,
+                        dataset,
+                        archive({"a.txt": b"", "t.CSV": body, "u.csv": b"x"}) if layouts is full else body,
+                        5,
+                    )
                 self.land(geo, dataset, body + b'1,2,3,4,5,6,7,8,9,10,11,12,13,14,15\n', 9)
         for day, source in [(1, "Plain"), (1, "Plain"), (2, "Reworded"), (3, "Nowhere"), (4, "Reworded")]:
             self.land("Plain", "cpi", self.as_csv("cpi_cube", source, full["cpi"]).replace(b"9", b"8", day * 9), day)
@@ -280,8 +306,14 @@ class World:
             ("gdp", sound.replace(b"1,2\n", b"1,,\n", 1)),
             ("gdp", archive({"about.txt": b"nothing"})),
             ("gdp", archive({"t.csv": b"\xff"})),
-            ("labour", b"REF_DATE,VALUE,GEO,Labour force characteristics,Sex,Statistics\n,,,,,Not seasonally adjusted\n"),
-            ("labour", b"Data type,Statistics,Statistics\nSeasonally adjusted,x,Seasonally adjusted\nSeasonally adjusted\n"),
+            (
+                "labour",
+                b"REF_DATE,VALUE,GEO,Labour force characteristics,Sex,Statistics\n,,,,,Not seasonally adjusted\n",
+            ),
+            (
+                "labour",
+                b"Data type,Statistics,Statistics\nSeasonally adjusted,x,Seasonally adjusted\nSeasonally adjusted\n",
+            ),
             ("policy", b"date,x\n2020-01-01,1\nOBSERVATIONS\n"),
             ("policy", b"date,x\nOBSERVATIONS\n\n"),
             ("policy", b"Date,V39079\n2020-01-01,1\n"),
@@ -298,7 +330,13 @@ class World:
 
     def envelopes(self):
         def envelope(url, day=1, **fields):
-            self.land("Linked", "cpi", b" \x0b\n"[day - 1 :: 2] + json.dumps({"status": "SUCCESS"} | fields).encode(), day, url)
+            self.land(
+                "Linked",
+                "cpi",
+                b" \x0b\n"[day - 1 :: 2] + json.dumps({"status": "SUCCESS"} | fields).encode(),
+                day,
+                url,
+            )
 
         self.land("Linked", "cpi", b"a\n", 1, "data")
         self.land("Linked", "cpi", b"b\n", 2, "data")
@@ -306,7 +344,9 @@ class World:
         self.land("Linked", "cpi", b"gone", 1, "broken", status=404)
         for step in range(11):
             envelope(f"hop{step}", object=f"hop{step + 1}" if step < 10 else "data")
-        for url, link in [("x", "y"), ("y", "z"), ("z", "x"), ("into", "x"), ("self", "self"), ("f", "broken"), ("n", "DATA")]:
+        for url, link in [
+            ("x", "y"), ("y", "z"), ("z", "x"), ("into", "x"), ("self", "self"), ("f", "broken"), ("n", "DATA")
+        ]:
             envelope(url, object=link)
         envelope("second", object=7, file="data")
         envelope("none", object="", file=None)
@@ -314,7 +354,9 @@ class World:
         envelope("via", file="refused")
         envelope("vertical tab", day=2, object="data")
         envelope("half a letter", object="\ud800")
-        for payload in (b'{"status": "SUCCESS", "ob', b'{"status": "SUCCESS", "object": "data"} x', b'{"a": "\xff"}', b"[1]", b""):
+        for payload in (
+            b'{"status": "SUCCESS", "ob', b'{"status": "SUCCESS", "object": "data"} x', b'{"a": "\xff"}', b"[1]", b""
+        ):
             self.land("Linked", "cpi", payload, content_type="application/JSON; charset=utf-8")
 
 

@@ -11,7 +11,9 @@ from functools import cache, cached_property
 
 import pyarrow.parquet as pq
 
-MISSING = {"", "#N/A N/A", *"NA N/A n/a NULL null None NaN nan -NaN -nan <NA> #NA #N/A 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split()}
+MISSING = {
+    "", "#N/A N/A", *"NA N/A n/a NULL null None NaN nan -NaN -nan <NA> #NA #N/A 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split()
+}
 NAICS = "North American Industry Classification System (NAICS)"
 LABELS = {
     "product": "Products and product groups",
@@ -105,7 +107,7 @@ class Download:
             except zipfile.BadZipFile:
                 return "bad_archive"
         try:
-            text = body.decode().removeprefix("﻿")
+            text = body.decode().removeprefix("\ufeff")
             marker = re.search(r'(?im)^[ \t]*"*OBSERVATIONS"*[ \t\r]*$\n?', text)
             if self.dataset in ("policy", "yields") and marker and marker.end() < len(text):
                 text = text[marker.end() :]
@@ -115,7 +117,8 @@ class Download:
         if any(len(record) > len(header) for record in records):
             return "bad_text"
         padded = (record + [""] * (len(header) - len(record)) for record in records)
-        self.header, self.records = header, [[None if cell in MISSING else cell for cell in record] for record in padded]
+        self.header = header
+        self.records = [[None if cell in MISSING else cell for cell in record] for record in padded]
         return "ok"
 
     def column(self, aliases):

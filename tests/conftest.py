@@ -1,13 +1,18 @@
 import os
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 
 import pytest
 
-from barograph.plans import _inputs
+from barograph.indicators.catalog import build_panel, read_sources
+from barograph.plans import index, inputs, models, steps
 from barograph.runtime import materialize, session_builder, small_table
 from tests import awkward
 
+# On tables this small, the JVM's optimising compiler costs more time than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +20,7 @@ def spark(tmp_path_factory):
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -37,14 +43,16 @@ def settings(spark):
 
     @contextmanager
     def changed(values):
-        before = {name: spark.conf.get(name) for name in values}
+        before = {name: spark.conf.get(name, None) for name in values}
         try:
             for name, value in values.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                spark.conf.unset(name)
+                if value is not None:
+                    spark.conf.set(name, value)
 
     return changed
 
@@ -68,23 +76,25 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def index_of(spark):
     """The overall index of a data folder, computed once."""
-    return cache(lambda folder: materialize(_inputs.load_index(spark, folder)))
+    return cache(lambda folder: materialize(inputs.load_index(spark, folder)))
 
 
 @pytest.fixture(scope="session")
-def _panels():
-    return {}
+def panel_of(spark):
+    """The panel of a data folder, computed once however many threads ask for it."""
+    compute, lock = cache(lambda folder: materialize(build_panel(read_sources(spark, folder)))), Lock()
 
+    def panel(folder):
+        with lock:
+            return compute(folder)
 
-@pytest.fixture
-def shared_panel(monkeypatch, _panels):
-    """Lets the many jobs that start from the same tables' panel build it only once between them."""
-    build = _inputs.build_panel
+    return panel
 
-    def build_once(sources):
-        files = tuple(sources["cpi_cube"].inputFiles())
-        if files not in _panels:
-            _panels[files] = materialize(build(sources))
-        return _panels[files]
 
-    monkeypatch.setattr(_inputs, "build_panel", build_once)
+@pytest.fixture(scope="module")
+def shared_panel(panel_of):
+    """Lets the many jobs that start from the same tables' panel build it only once between them."""
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (inputs, index, models, steps):
+            patch.setattr(module, "load_panel", lambda _, folder: panel_of(folder))
+        yield

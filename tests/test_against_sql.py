@@ -1,5 +1,7 @@
 """Every job that has a plain SQL version returns the same rows, on sample tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barograph.jobs import JOBS
@@ -7,10 +9,23 @@ from barograph.plain_sql import has_plain_sql, plain_sql
 from tests.support import assert_matches_sql, assert_same_rows
 
 
-@pytest.mark.usefixtures("shared_panel")
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, shared_panel):
+    """Starts the selected comparisons several at a time, since a job this small mostly waits."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, plain_sql(name))
+
+    selected = (item for item in request.session.items if item.originalname == "test_job_matches_plain_sql")
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if has_plain_sql(name)])
-def test_job_matches_plain_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, plain_sql(name))
+def test_job_matches_plain_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("other", [[], [("a", 1.0)] * 2, [("a", 1.00001)], [("a", None)], [("b", 1.0)], [("a", 1)]])

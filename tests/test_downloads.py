@@ -31,7 +31,7 @@ def test_decoding_reports_every_file_and_quarantines_the_unreadable(spark, data_
     files = [file for file in by_hand.downloads(data_dir) if file.outcome]
     expected = [(f.file_id, f.outcome, f.member_name, f.header, f.header and len(f.records)) for f in files]
     assert_same_rows(downloads.decode_landed_files(spark, data_dir, tmp_path), expected)
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").select("file_id", "reason")
+    quarantine = spark.read.parquet(f"{tmp_path}/unreadable_files").select("file_id", "reason")
     assert_same_rows(quarantine, [(file.file_id, file.outcome) for file in files if file.outcome != "ok"])
 
 
@@ -44,13 +44,17 @@ def test_schema_check_resolves_aliases_and_reports_the_unusable(spark, data_dir,
     files = [file for file in by_hand.downloads(data_dir) if file.header]
     assert_same_rows(downloads.landed_schema_check(spark, data_dir, tmp_path), map(verdict, files))
     report = spark.read.parquet(f"{tmp_path}/unusable_files")
-    assert_same_rows(report.select("file_id", "present_columns"), [(f.file_id, f.header) for f in files if not f.resolved])
+    assert_same_rows(
+        report.select("file_id", "present_columns"), [(f.file_id, f.header) for f in files if not f.resolved]
+    )
     assert report.where("reason = 'missing_columns' AND size(needed_columns) < 2").isEmpty()
 
 
 def test_seasonal_column_is_found_by_content(spark, data_dir):
     files = [file for file in by_hand.downloads(data_dir) if file.header and file.dataset == "labour"]
-    assert_same_rows(downloads.detect_seasonal_column(spark, data_dir), [(file.file_id, *file.seasonal) for file in files])
+    assert_same_rows(
+        downloads.detect_seasonal_column(spark, data_dir), [(file.file_id, *file.seasonal) for file in files]
+    )
 
 
 def cube_rows(data_dir):
@@ -81,7 +85,8 @@ def test_sdmx_files_load_under_common_names(spark, data_dir):
         period, value = (file.cell(record, name) for name in file.resolved)
         codes = (file.cell(record, code.upper()) for code in awkward.CODES)
         geo = file.cell(record, "REF_AREA", file.geo)
-        return file.file_id, record_no, geo, *codes, period and period.strip(" \t\r\n"), first_day(period), number(value)
+        trimmed = period and period.strip(" \t\r\n")
+        return file.file_id, record_no, geo, *codes, trimmed, first_day(period), number(value)
 
     expected = [row(*each) for each in by_hand.usable_records(data_dir, "confidence")]
     assert_same_rows(downloads.ingest_sdmx_files(spark, data_dir), expected)
@@ -89,7 +94,9 @@ def test_sdmx_files_load_under_common_names(spark, data_dir):
 
 def test_positional_feeds_ignore_their_headers(spark, data_dir):
     records = by_hand.usable_records(data_dir, "volatility")
-    expected = [(file.file_id, record_no, file.geo, day(record[0]), number(record[1])) for file, record_no, record in records]
+    expected = [
+        (file.file_id, record_no, file.geo, day(record[0]), number(record[1])) for file, record_no, record in records
+    ]
     assert_same_rows(downloads.ingest_positional_feeds(spark, data_dir), expected)
 
 
@@ -131,9 +138,15 @@ def test_refetched_cubes_are_compared_and_the_newest_is_kept(spark, data_dir, tm
         current[file.geo, file.dataset] = file.file_id, new
     assert_same_rows(revisions.merge_refetched_cubes(spark, data_dir, tmp_path / "out"), log)
 
-    older = [{name: getattr(file, name) for name in file.__dataclass_fields__} for file in by_hand.downloads(data_dir)[:60]]
-    revisions.merge_refetched_cubes(spark, awkward.write_tables(tmp_path / "older", {"landed_files": older}), tmp_path / "out")
-    table = stored(spark, tmp_path / "out", "observations", "geo string, dataset string, vector string, date date, value double")
+    older = [
+        {name: getattr(file, name) for name in file.__dataclass_fields__} for file in by_hand.downloads(data_dir)[:60]
+    ]
+    revisions.merge_refetched_cubes(
+        spark, awkward.write_tables(tmp_path / "older", {"landed_files": older}), tmp_path / "out"
+    )
+    table = stored(
+        spark, tmp_path / "out", "snapshots", "geo string, dataset string, vector string, date date, value double"
+    )
     assert_same_rows(table, [(*cube, *key, value) for cube, (_, new) in current.items() for key, value in new.items()])
 
 
@@ -146,7 +159,9 @@ def test_the_stream_stores_each_usable_file_once(spark, data_dir, tmp_path):
         usable = [(file.file_id, len(file.records)) for file in files if file.resolved]
         return len(files), len(usable), sum(size for _, size in usable), *(usable[-1] if usable else (None, None))
 
-    assert_same_rows(stream_landed_file_ingest(spark, data_dir, tmp_path), [(*key, *tally(files)) for key, files in groups.items()])
+    assert_same_rows(
+        stream_landed_file_ingest(spark, data_dir, tmp_path), [(*key, *tally(files)) for key, files in groups.items()]
+    )
     job = LandedFileIngest(spark, tmp_path)
     records = by_hand.usable_records(data_dir, *by_hand.NEEDS, "volatility")
     assert_same_rows(job.records.read().drop("cells"), [(file.file_id, record_no) for file, record_no, _ in records])
@@ -202,7 +217,9 @@ def test_a_landing_folder_serves_in_place_of_the_table(spark, tmp_path):
         "geo=007/dataset=policy/other.csv": b"d,v\n2020-01-03,14\n",
     }
     loaded = downloads.ingest_positional_feeds(spark, drop(tmp_path / "landing", files), tmp_path / "out")
-    assert_same_rows(loaded.selectExpr("file_id = 7", "geo", "vix"), [(True, "North/South", 11.0), (False, "007", 12.0)])
+    assert_same_rows(
+        loaded.selectExpr("file_id = 7", "geo", "vix"), [(True, "North/South", 11.0), (False, "007", 12.0)]
+    )
     assert_same_rows(stored(spark, tmp_path / "out", "quarantine", "reason string"), [("wrong_width",)])
 
 
@@ -236,7 +253,10 @@ def test_file_readers_follow_each_files_own_header(spark, tmp_path):
 
 
 def test_sectioned_reader_skips_preambles_and_numbers_long_files(spark, tmp_path):
-    drop(tmp_path, {"a": b'\xef\xbb\xbfabout\r\n"observations"\r\nx.y\r\n' + b"".join(b"%d\r\n" % n for n in range(1, 45_001))})
+    drop(
+        tmp_path,
+        {"a": b'\xef\xbb\xbfabout\r\n"observations"\r\nx.y\r\n' + b"".join(b"%d\r\n" % n for n in range(1, 45_001))},
+    )
     records = csv_files.scan_sectioned_csv(spark, tmp_path, ["x.y"])
     assert records.where("record_no = `x.y`").count() == records.count() == 45_000
 

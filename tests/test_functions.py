@@ -1,6 +1,7 @@
 """Column expressions on small hand-checked input."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, given, settings, strategies
@@ -14,7 +15,9 @@ from tests.support import assert_same_rows, rows_of
 @pytest.fixture
 def over_texts(table):
     """Applies a function to texts held in a column whose name needs quoting."""
-    return lambda function, texts: [row[0] for row in rows_of(table("`a.b` string", zip(texts)).select(function("a.b")))]
+    return lambda function, texts: [
+        row[0] for row in rows_of(table("`a.b` string", zip(texts)).select(function("a.b")))
+    ]
 
 
 def test_only_finite_decimals_are_numbers(over_texts):
@@ -44,9 +47,10 @@ def test_parsing_agrees_with_plain_python(over_texts, texts):
 
 
 def test_strict_parsing_names_the_bad_text(over_texts):
-    assert over_texts(lambda name: parsing.parse_month(name, strict=True), ["2020-01", None]) == [date(2020, 1, 1), None]
+    strictly = partial(parsing.parse_month, strict=True)
+    assert over_texts(strictly, ["2020-01", None]) == [date(2020, 1, 1), None]
     with pytest.raises(Exception, match="Not a YYYY-MM month: 2020-13"):
-        over_texts(lambda name: parsing.parse_month(name, strict=True), ["2020-13"])
+        over_texts(strictly, ["2020-13"])
 
 
 def test_period_forms(over_texts):

@@ -11,7 +11,7 @@ from barograph.__main__ import main
 from barograph.definitions import FINANCIAL, MACRO, STRESS_INDEX, Component, IndexDefinition
 from barograph.indicators import catalog, scoring
 from barograph.plain_sql import plain_sql
-from barograph.plans import _publishing, cubes, full_run, indicators, quality
+from barograph.plans import cubes, full_run, indicators, publishing, quality
 from barograph.sources.tables import read_table
 from barograph.storage import outputs
 from tests import awkward
@@ -119,7 +119,9 @@ def test_an_indicator_is_saved_in_order_with_its_findings(spark, awkward_dir, tm
         assert header == ["geo", "date", "real_gdp_growth_mom_pct"]
         saved += [list(group) for _, group in groupby(rows, key=lambda row: row[0])]
     assert all(group == sorted(group) for group in saved) and len(saved) == result.select("geo").distinct().count()
-    assert_same_rows(result.withColumn("date", F.col("date").cast("string")), [(g, d, float(v)) for g, d, v in sum(saved, [])])
+    assert_same_rows(
+        result.withColumn("date", F.col("date").cast("string")), [(g, d, float(v)) for g, d, v in sum(saved, [])]
+    )
 
     findings = [tuple(row) for _, *rows in csv_files(tmp_path / "gdp_growth_mom_findings") for row in rows]
     repeats = f"SELECT geo, 'repeated_month', date::TEXT, n_rows::TEXT FROM ({plain_sql('repeated_month_report')})"
@@ -127,7 +129,16 @@ def test_an_indicator_is_saved_in_order_with_its_findings(spark, awkward_dir, tm
 
 
 def test_a_geo_with_an_empty_selection_is_reported(spark, tmp_path):
-    rows = [{"geo": "Food only", "ref_date": "2020-01", "vector_id": 1, "product": "Food", "uom": "2002=100", "obs_value": "1"}]
+    rows = [
+        {
+            "geo": "Food only",
+            "ref_date": "2020-01",
+            "vector_id": 1,
+            "product": "Food",
+            "uom": "2002=100",
+            "obs_value": "1",
+        }
+    ]
     assert indicators.inflation_yoy(spark, awkward.write_tables(tmp_path, {"cpi_cube": rows}), tmp_path).isEmpty()
     findings = [row for _, *rows in csv_files(tmp_path / "inflation_yoy_findings") for row in rows]
     assert findings == [["Food only", "empty_selection", "", ""]]
@@ -141,12 +152,20 @@ def test_strict_mode_names_the_geos_lost(spark, awkward_dir):
 def test_every_cube_row_is_either_typed_or_quarantined(spark, awkward_dir, tmp_path):
     for _ in range(2):
         typed = cubes.typed_cube_load(spark, awkward_dir, tmp_path)
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantined_rows")
     n_rows = sum(len(rows) for name, rows in awkward.tables().items() if name.endswith("_cube"))
     assert typed.agg(F.sum("n_rows")).first()[0] + quarantine.count() == n_rows
     assert {row.reason for row in quarantine.select("reason").collect()} == {"bad_month", "missing_value", "bad_value"}
 
 
+def test_a_folder_that_is_not_an_earlier_output_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    with pytest.raises(FileExistsError):
+        outputs.write_csv(spark.range(1), tmp_path, "notes")
+    with pytest.raises(ValueError):
+        outputs.write_parquet(spark.range(1), tmp_path / "notes", "..")
+
+
 def parts_by_output(folder):
     return {output.name: sorted(part.name for part in output.glob("part-*")) for output in folder.iterdir()}
 
@@ -171,22 +190,24 @@ def test_a_stopped_run_resumes_and_a_changed_source_starts_over(spark, awkward_d
     assert_matches_sql(full_run.resume_full_run(spark, data_dir, out), awkward_dir, plain_sql("resume_full_run"))
     resumed = parts_by_output(out)
     assert {name for name in stopped if resumed[name] != stopped[name]} == {"consumer_confidence", "volatility_monthly"}
-    run = _publishing.open_run(spark, data_dir, out, resume=True)
-    for name in [*(each.name for each in catalog.INDICATORS), *_publishing.SCORED_OUTPUTS]:
+    run = publishing.open_run(spark, data_dir, out, resume=True)
+    for name in [*(each.name for each in catalog.INDICATORS), *publishing.SCORED_OUTPUTS]:
         assert_matches_sql(run.read(name), awkward_dir, plain_sql(name))
 
     full_run.resume_full_run(spark, data_dir, out)
     assert parts_by_output(out) == resumed
 
     awkward.write_tables(data_dir, {"sdmx_obs": awkward.tables()["sdmx_obs"][::2]})
-    assert not _publishing.open_run(spark, data_dir, out, resume=True).is_finished("inflation_yoy")
+    assert not publishing.open_run(spark, data_dir, out, resume=True).is_finished("inflation_yoy")
 
 
 def test_the_command_line_saves_a_jobs_result(spark, awkward_dir, tmp_path, settings):
     with settings({"spark.sql.session.timeZone": "UTC"}):
         main(["freshest_price_base", awkward_dir, str(tmp_path)])
         main(["policy_rate_monthly", awkward_dir, str(tmp_path)])
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/freshest_price_base"), awkward_dir, plain_sql("freshest_price_base"))
+    assert_matches_sql(
+        spark.read.parquet(f"{tmp_path}/freshest_price_base"), awkward_dir, plain_sql("freshest_price_base")
+    )
     assert next(csv_files(tmp_path / "policy_rate_monthly"))[0] == ["geo", "date", "policy_rate_pct"]
 
 

@@ -12,7 +12,7 @@ from barograph.definitions import FINANCIAL, MACRO, OVERALL, STRESS_INDEX
 from barograph.indicators.catalog import STATISTICS, build_indicators, read_sources
 from barograph.models import clusters, factors, recession, regression, switching, trend
 from barograph.plain_sql import plain_sql
-from barograph.plans import _inputs, geography, index, markets, models, quality
+from barograph.plans import geography, index, inputs, markets, models, quality
 from barograph.runtime import materialize
 from barograph.sources.tables import read_table
 from tests.support import assert_same_rows, month, rows_of, run_sql
@@ -45,7 +45,8 @@ def test_volatility_percentiles_are_close_in_rank(spark, data_dir):
         values = groups[scope, geo]
         assert (n_closes, low, high) == (len(values), values.min(), values.max())
         for share, level in zip([0.5, 0.9, 0.99], levels):
-            assert (values == level).any() and (values < level).mean() - 0.002 <= share <= (values <= level).mean() + 0.002
+            assert (values == level).any()
+            assert (values < level).mean() - 0.002 <= share <= (values <= level).mean() + 0.002
 
 
 def test_cardinalities_are_close_and_unmoved_by_repeats(spark, data_dir, tmp_path):
@@ -60,11 +61,13 @@ def test_cardinalities_are_close_and_unmoved_by_repeats(spark, data_dir, tmp_pat
     for name in ("cpi_cube", "labour_cube", "gdp_cube"):
         cube = read_table(spark, data_dir, name)
         cube.union(cube).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert [row[3:] for row in sorted(rows_of(quality.approx_cube_cardinality(spark, tmp_path)))] == [row[3:] for row in estimates]
+    repeated = sorted(rows_of(quality.approx_cube_cardinality(spark, tmp_path)))
+    assert [row[3:] for row in repeated] == [row[3:] for row in estimates]
 
 
 def test_percentile_index_is_close_to_exact_ranks(spark, data_dir):
-    ranks = frame(data_dir, "stress_components").dropna().set_index(["geo", "date"]).round(9).rank(method="max", pct=True)
+    components = frame(data_dir, "stress_components").dropna().set_index(["geo", "date"])
+    ranks = components.round(9).rank(method="max", pct=True)
     macro, financial = ranks.iloc[:, :4].mean(axis=1), ranks.iloc[:, 4:].mean(axis=1)
     expected = [(*key, m, f, 0.6 * m + 0.4 * f) for key, m, f in zip(ranks.index, macro, financial)]
     assert_same_rows(index.approx_percentile_index(spark, data_dir), expected, tolerance=0.002)
@@ -76,7 +79,9 @@ def recall_of(peers, paths):
     cosines = units @ units.T
     assert peers.groupby("geo")["peer_geo"].nunique().to_dict() == dict.fromkeys(units.index, min(5, len(units) - 1))
     assert (peers["geo"] != peers["peer_geo"]).all()
-    assert list(peers["similarity"]) == pytest.approx([cosines.at[pair] for pair in zip(peers["geo"], peers["peer_geo"])])
+    assert list(peers["similarity"]) == pytest.approx(
+        [cosines.at[pair] for pair in zip(peers["geo"], peers["peer_geo"])]
+    )
     ordered = peers.sort_values(["geo", "similarity", "peer_geo"], ascending=[True, False, True])
     assert (ordered.groupby("geo").cumcount() + 1 == ordered["peer_rank"]).all()
     fifth = {geo: cosines[geo].drop(geo).nlargest(5).min() for geo in units.index}
@@ -84,7 +89,8 @@ def recall_of(peers, paths):
 
 
 def test_similar_paths_are_exact_while_all_fit_one_cell(spark, data_dir):
-    assert recall_of(local(geography.approx_similar_stress_paths(spark, data_dir)), frame(data_dir, "overall_index")) == 1
+    peers = local(geography.approx_similar_stress_paths(spark, data_dir))
+    assert recall_of(peers, frame(data_dir, "overall_index")) == 1
 
 
 def made_up_paths(n_geos, n_families, noise):
@@ -112,7 +118,9 @@ def test_small_tiles_give_exact_peers_and_groups(table):
     correlations = {geo: column.drop(geo).dropna() for geo, column in wide.corr(min_periods=24).items()}
 
     best = [(geo, peer, value) for geo, column in correlations.items() for peer, value in column.nlargest(3).items()]
-    assert_same_rows(comovement.closest_peers(paths, areas, block_size=9).select("geo", "peer_geo", "correlation"), best)
+    assert_same_rows(
+        comovement.closest_peers(paths, areas, block_size=9).select("geo", "peer_geo", "correlation"), best
+    )
 
     links = {geo: set(column.index[column >= 0.8]) for geo, column in correlations.items()}
     groups = {geo: {geo} for geo in links}
@@ -181,8 +189,12 @@ def test_regressions_match_least_squares_per_geo(spark, data_dir):
 def test_regressions_without_a_single_answer_are_null(table):
     shapes = {"collinear": lambda at: 2.0 * at, "constant": lambda at: 0.1, "steady target": lambda at: at % 3 + 0.0}
     rows = [(geo, month(at), float(at), shape(at)) for geo, shape in shapes.items() for at in range(30)]
-    rates = table("geo string, date date, unemployment_rate_sa_pct double", [(geo, day, at / 10) for geo, day, at, _ in rows])
-    fits = regression.unemployment_change_fits(table(f"geo string, date date, {MACRO} double, {FINANCIAL} double", rows), rates)
+    rates = table(
+        "geo string, date date, unemployment_rate_sa_pct double", [(geo, day, at / 10) for geo, day, at, _ in rows]
+    )
+    fits = regression.unemployment_change_fits(
+        table(f"geo string, date date, {MACRO} double, {FINANCIAL} double", rows), rates
+    )
     unsolved = [(geo, 24, None, None, None, None) for geo in ("collinear", "constant")]
     assert_same_rows(fits, [*unsolved, ("steady target", 24, 0.6, 0.0, 0.0, None)])
 
@@ -191,11 +203,11 @@ def test_learned_weights_meet_the_conditions_for_a_minimum(spark, data_dir):
     rows = frame(data_dir, "overall_index")
     rows["target"] = half_a_year_on(rows, rows.set_index(["geo", "date"])["z_unemp_stress"].to_dict())
     samples, result = rows.dropna(), local(models.learned_index_weights(spark, data_dir))
-    inputs, weights = samples["z_" + result["component"]].to_numpy(), result["weight"].to_numpy()
-    errors = inputs @ weights - samples["target"].to_numpy()
+    z_scores, weights = samples["z_" + result["component"]].to_numpy(), result["weight"].to_numpy()
+    errors = z_scores @ weights - samples["target"].to_numpy()
     assert len(weights) == 6 and weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-12)
     assert set(result["n_samples"]) == {len(samples)} and list(result["mse"]) == pytest.approx([(errors**2).mean()] * 6)
-    slopes = errors @ inputs / len(samples)
+    slopes = errors @ z_scores / len(samples)
     assert slopes[weights > 1e-9] == pytest.approx(slopes.min(), abs=1e-9)
 
 
@@ -215,10 +227,14 @@ def test_regimes_are_a_good_and_repeatable_split(spark, data_dir, index_of, tmp_
     assert_same_rows(clusters.stress_regimes(index_of(data_dir).repartition(5))[0], rows_of(result))
 
 
-@pytest.mark.parametrize(("places", "n_regimes"), [([], 0), ([0.1] * 9, 1), ([0.1] * 9 + [0.2], 2), ([0.1] * 30 + [1, 2, 3], 4)])
+@pytest.mark.parametrize(
+    ("places", "n_regimes"), [([], 0), ([0.1] * 9, 1), ([0.1] * 9 + [0.2], 2), ([0.1] * 30 + [1, 2, 3], 4)]
+)
 def test_there_are_fewer_regimes_only_with_fewer_different_points(table, places, n_regimes):
     schema = ", ".join([PATH_SCHEMA, *(f"{name} double" for name in Z)])
-    points, _ = clusters.stress_regimes(table(schema, [("A", month(at), *[float(place)] * 8) for at, place in enumerate(places)]))
+    points, _ = clusters.stress_regimes(
+        table(schema, [("A", month(at), *[float(place)] * 8) for at, place in enumerate(places)])
+    )
     assert {row.regime for row in points.collect()} == set(range(1, n_regimes + 1))
 
 
@@ -229,7 +245,9 @@ def test_recession_model_labels_rows_and_holds_up_on_later_years(spark, data_dir
         spans[geo].append((start, last))
 
     def label(geo, day):
-        return int(any(start <= month(day.month + k, day.year) <= last for k in range(1, 7) for start, last in spans[geo]))
+        return int(
+            any(start <= month(day.month + k, day.year) <= last for k in range(1, 7) for start, last in spans[geo])
+        )
 
     def split(day):
         return "train" if day < month(7, 2021) else "gap" if day.year == 2021 else "test"
@@ -249,7 +267,7 @@ def test_recession_model_labels_rows_and_holds_up_on_later_years(spark, data_dir
 
 
 def test_recession_inputs_never_look_ahead_and_an_empty_history_still_fits(spark, awkward_dir):
-    panel, recessions = _inputs.load_panel(spark, awkward_dir), read_table(spark, awkward_dir, "recessions")
+    panel, recessions = inputs.load_panel(spark, awkward_dir), read_table(spark, awkward_dir, "recessions")
     early = recession.examples(panel.where("date < '2021-01-01'"), recessions)
     assert_same_rows(early, rows_of(recession.examples(panel, recessions).where("date < '2021-01-01'")))
     untrained = recession.predict(recession.fit(early.limit(0)), early)
@@ -257,10 +275,13 @@ def test_recession_inputs_never_look_ahead_and_an_empty_history_still_fits(spark
 
 
 def test_nowcasts_beat_carrying_the_last_index_forward(spark, sample_dir):
-    indicators = {name: materialize(series) for name, series in build_indicators(read_sources(spark, sample_dir)).items()}
+    indicators = {
+        name: materialize(series) for name, series in build_indicators(read_sources(spark, sample_dir)).items()
+    }
     slow = {indicator.name for indicator in STATISTICS}
     published = {
-        name: series.where(F.col("date") <= F.lit(month(6 if name in slow else 10, 2023))) for name, series in indicators.items()
+        name: series.where(F.col("date") <= F.lit(month(6 if name in slow else 10, 2023)))
+        for name, series in indicators.items()
     }
     components = frame(sample_dir, "stress_components").set_index(["geo", "date"]).sort_index()
     known = components[components.index.get_level_values("date") <= month(6, 2023)].groupby("geo")
@@ -269,7 +290,10 @@ def test_nowcasts_beat_carrying_the_last_index_forward(spark, sample_dir):
 
     rows = local(factors.nowcast(published)).join(truth, on=["geo", "date"]).dropna()
     rows = rows[rows["geo"].map(known.size()) >= 24]
-    last = [truth[geo, month(day.month - ahead, day.year)] for geo, day, ahead in rows[["geo", "date", "months_ahead"]].to_numpy()]
+    last = [
+        truth[geo, month(day.month - ahead, day.year)]
+        for geo, day, ahead in rows[["geo", "date", "months_ahead"]].to_numpy()
+    ]
     errors = rows[OVERALL] - rows["truth"]
     assert len(rows) > 40 and (errors**2).mean() < 0.8 * ((last - rows["truth"]) ** 2).mean()
     assert (errors.abs() < 2.5 * rows["standard_error"]).mean() > 0.85

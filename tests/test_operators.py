@@ -74,7 +74,8 @@ def test_fallback_is_decided_per_entity(table):
 
 
 def test_the_freshest_variant_beats_a_longer_one(table):
-    rows = [("1992", month(at)) for at in range(-23, 1)] + [(base, month(at)) for base in ("2002", "2012") for at in (2, 3)]
+    rows = [("1992", month(at)) for at in range(-23, 1)]
+    rows += [(base, month(at)) for base in ("2002", "2012") for at in (2, 3)]
     kept = selection.freshest_variant(table("base string, date date", rows), "base", [])
     assert_same_rows(kept, [("2002", month(2)), ("2002", month(3))])
 
@@ -100,7 +101,9 @@ def test_aligned_month_ends_come_from_one_row(table):
 
 def test_growth_by_rows_spans_gaps_and_skips_a_zero_base(series):
     levels = series({1: 100.0, 2: 110.0, 4: 121.0, 5: 0.0, 6: 5.0})
-    assert_same_rows(timeseries.pct_change(levels, "v", 1, []), [(month(2), 10.0), (month(4), 10.0), (month(5), -100.0)])
+    assert_same_rows(
+        timeseries.pct_change(levels, "v", 1, []), [(month(2), 10.0), (month(4), 10.0), (month(5), -100.0)]
+    )
     assert_same_rows(timeseries.pct_change(levels, "v", 1, [], by="calendar"), [(month(2), 10.0), (month(5), -100.0)])
     with pytest.raises(ValueError):
         timeseries.shift("v", 1, [], by="weeks")
@@ -125,18 +128,26 @@ def test_alignment_keeps_a_null_value_but_not_a_missing_row(series):
 
 
 def test_asof_join_never_looks_ahead(series):
-    joined = joins.asof_join(series({1: 1.0, 2: 2.0, 4: 4.0}), series({2: 20.0, 5: 50.0}).toDF("date", "w"), [], "since")
-    assert_same_rows(joined, [(month(1), 1.0, None, None), (month(2), 2.0, month(2), 20.0), (month(4), 4.0, month(2), 20.0)])
+    joined = joins.asof_join(
+        series({1: 1.0, 2: 2.0, 4: 4.0}), series({2: 20.0, 5: 50.0}).toDF("date", "w"), [], "since"
+    )
+    assert_same_rows(
+        joined, [(month(1), 1.0, None, None), (month(2), 2.0, month(2), 20.0), (month(4), 4.0, month(2), 20.0)]
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(table, how):
-    rows = table("k string, n int", [(key, n) for n in range(40) for key in ("hot", f"k{n}")] + [(None, 1), ("hot", None)])
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(table, settings, how):
+    rows = table(
+        "k string, n int", [(key, n) for n in range(40) for key in ("hot", f"k{n}")] + [(None, 1), ("hot", None)]
+    )
     values = table("k string, v int", [("hot", 1), ("hot", 2), ("k3", 3), ("unused", 4), (None, 5)])
-    large, small = joins.Lookup(values, ["k"], max_bytes=10), joins.Lookup(values, ["k"])
-    assert small.is_small and not large.is_small
-    for lookup in (large, small):
-        assert_same_rows(lookup.join(rows, how), rows_of(rows.join(values, "k", how)))
+    small = joins.Lookup(values, ["k"])
+    with settings({"spark.barograph.broadcastBytes": "10", "spark.barograph.rowsPerSalt": "5"}):
+        large = joins.Lookup(values, ["k"])
+        assert small.is_small and not large.is_small
+        for lookup in (large, small):
+            assert_same_rows(lookup.join(rows, how), rows_of(rows.join(values, "k", how)))
 
 
 def test_interval_tags_include_both_ends(series):
