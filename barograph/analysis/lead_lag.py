@@ -8,7 +8,9 @@ from barograph.indicators.catalog import UNEMPLOYMENT
 from barograph.indicators.observations import GEO, SERIES, series_months
 from barograph.indicators.scoring import combine
 from barograph.operators.correlation import calendar_cross_correlation, cross_correlation, strongest_lag
+from barograph.operators.joins import Lookup
 from barograph.operators.selection import drop_missing
+from barograph.runtime import materialize
 
 # Unemployment is itself a component, which flatters any check of the full index against it.
 WITHOUT_UNEMPLOYMENT = STRESS_INDEX.without("unemp_stress")
@@ -42,6 +44,7 @@ def peak_leads(scored: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
 
 def index_against_series(index: DataFrame, cube: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
     """For every series of a cube, the calendar lag at which it is tied most closely to its geo's index."""
-    leader = _as_series(index, OVERALL)
-    correlogram = calendar_cross_correlation(leader, series_months(cube), GEO, max_lag, ["vector_id"])
+    leader = materialize(_as_series(index, OVERALL))
+    indexed = Lookup(leader.select("geo").distinct(), GEO)
+    correlogram = calendar_cross_correlation(leader, series_months(indexed.prune(cube)), GEO, max_lag, ["vector_id"])
     return strongest_lag(correlogram, SERIES, MIN_MONTHS, signed=False)

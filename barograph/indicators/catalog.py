@@ -111,9 +111,7 @@ def panel_parts(sources: Mapping[str, DataFrame], options: Options | None = None
         source, chosen = sources[indicator.table], options_for(indicator, options)
         if not indicator.select:
             return materialize(indicator.build(source, **chosen))
-        selection = indicator.select(source, **chosen)
-        if quoted_geos.result().is_small:
-            selection = selection.within(quoted_geos.result())
+        selection = indicator.select(source, **chosen).pruned_to(quoted_geos.result())
         return materialize(indicator.finish(indicator.derive(selection.levels())))
 
     computed = run_together(feed.sparkSession, (partial(compute, indicator) for indicator in INDICATORS))

@@ -72,9 +72,9 @@ class Selection:
     variant: tuple[str, ...] = ()
     choose: Callable[[DataFrame], DataFrame] = lambda cells: cells
 
-    def within(self, geos: Lookup) -> "Selection":
-        """The same choice, made for the given geos only."""
-        return replace(self, candidates=geos.join(self.candidates, "left_semi"))
+    def pruned_to(self, geos: Lookup) -> "Selection":
+        """The same choice, spared the rows of other geos than these where that comes cheap."""
+        return replace(self, candidates=geos.prune(self.candidates))
 
     def cells(self) -> DataFrame:
         """The chosen cells, with their highest ``value`` and their ``n_rows``."""

@@ -5,9 +5,12 @@ the exact quantiles of the index, so the same rows always give the same regimes,
 well as the quantile groups. Each pass is one aggregate, and only the centres come back from it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.definitions import OVERALL, STRESS_INDEX
@@ -15,7 +18,7 @@ from barograph.operators.ranking import values_at_ranks
 from barograph.runtime import cached, materialize, small_table
 
 _AXES = STRESS_INDEX.z_columns
-_SAME_POINT = 1e-18
+_SAME_POINT = 1e-9
 
 
 @dataclass(frozen=True, order=True)
@@ -27,24 +30,36 @@ class Regime:
     n_points: int
 
 
-def _squared_distances(regimes: list[Regime]) -> str:
-    def to(centre: tuple[float, ...]) -> str:
-        return " + ".join(f"pow({axis} - ({place!r}D), 2)" for axis, place in zip(_AXES, centre))
+def _over_points(compute: Callable[[pd.DataFrame], np.ndarray], kind: str, *others: str) -> Column:
+    """A column computed from batches of points. Unlike a formula, it needs no new code for each pass."""
 
-    return f"CAST(array({', '.join(to(regime.centre) for regime in regimes)}) AS array<double>)"
+    @F.pandas_udf(kind)
+    def computed(points: pd.DataFrame) -> pd.Series:
+        return pd.Series(compute(points))
 
+    return computed(F.struct(OVERALL, *_AXES, *others))
 
-def _nearest(regimes: list[Regime]) -> str:
-    distances = _squared_distances(regimes)
-    return f"int(array_position({distances}, array_min({distances})))"
 
+def _distances(points: pd.DataFrame, regimes: list[Regime]) -> np.ndarray:
+    return np.linalg.norm(points[_AXES].to_numpy()[:, None] - [regime.centre for regime in regimes], axis=2)
 
-def _summarise(points: DataFrame, rule: str, earlier_rule: str) -> tuple[dict[int, Regime], int]:
-    """The regimes that an assignment rule forms, by label, and how many points the earlier rule put elsewhere."""
+
+def _nearest(regimes: list[Regime]) -> Column:
+    return _over_points(lambda points: _distances(points, regimes).argmin(axis=1), "int")
+
+
+def _quantile_groups(points: DataFrame, k: int) -> Column:
+    found = values_at_ranks(points, OVERALL, [], lambda size: [F.ceil(size * step / k) for step in range(1, k + 1)])
+    cuts = sorted(row[OVERALL] for row in found.collect())
+    return _over_points(lambda batch: np.searchsorted(cuts, batch[OVERALL]), "int")
+
+
+def _summarise(points: DataFrame, labels: Column, earlier_labels: Column) -> tuple[dict[int, Regime], int]:
+    """The regime of each label, and how many points had another label before."""
     rows = (
-        points.selectExpr("*", f"{rule} AS label", f"{earlier_rule} AS earlier_label")
+        points.withColumns({"label": labels, "has_moved": labels != earlier_labels})
         .groupBy("label")
-        .agg(F.avg(OVERALL), F.array(*map(F.avg, _AXES)), F.count("*"), F.expr("count_if(label <> earlier_label)"))
+        .agg(F.avg(OVERALL), F.array(*map(F.avg, _AXES)), F.count("*"), F.count_if("has_moved"))
         .collect()
     )
     regimes = {label: Regime(mean, tuple(centre), size) for label, mean, centre, size, _ in sorted(rows)}
@@ -53,28 +68,28 @@ def _summarise(points: DataFrame, rule: str, earlier_rule: str) -> tuple[dict[in
 
 def _with_spare_centre(points: DataFrame, regimes: list[Regime]) -> list[Regime]:
     """Add a centre at the point furthest from all others, unless every point already sits on one."""
-    remoteness = F.expr(f"array_min({_squared_distances(regimes)})")
-    spare = points.where(remoteness > _SAME_POINT).orderBy(remoteness.desc(), *_AXES).select(OVERALL, *_AXES).take(1)
+    remoteness = _over_points(lambda batch: _distances(batch, regimes).min(axis=1), "double")
+    remote = points.withColumn("remoteness", remoteness).where(F.col("remoteness") > _SAME_POINT)
+    spare = remote.orderBy(F.desc("remoteness"), *_AXES).select(OVERALL, *_AXES).take(1)
     return [*regimes, *(Regime(row[0], tuple(row[1:]), 0) for row in spare)]
 
 
-def _fit(points: DataFrame, k: int, tolerance: float) -> tuple[str, dict[int, Regime]]:
-    """A rule that labels points, with its regimes, such that few points are nearer another regime's mean."""
-    quantiles = values_at_ranks(points, OVERALL, [], lambda size: [F.ceil(size * step / k) for step in range(1, k + 1)])
-    rule = " + ".join(["1", *(f"int({OVERALL} > {row[OVERALL]!r}D)" for row in quantiles.collect())])
-    regimes, _ = _summarise(points, rule, rule)
+def _fit(points: DataFrame, k: int, tolerance: float) -> tuple[Column, dict[int, Regime]]:
+    """Labels for the points, with their regimes, such that few points are nearer another regime's mean."""
+    labels = _quantile_groups(points, k)
+    regimes, _ = _summarise(points, labels, labels)
     n_points = sum(regime.n_points for regime in regimes.values())
     # Every pass that moves a point lowers the sum of squares, so the loop ends.
     while regimes:
         centres = list(regimes.values())
         if len(centres) < k:
             centres = _with_spare_centre(points, centres)
-        next_rule = _nearest(centres)
-        next_regimes, n_moved = _summarise(points, next_rule, rule)
+        next_labels = _nearest(centres)
+        next_regimes, n_moved = _summarise(points, next_labels, labels)
         if len(centres) == len(regimes) and n_moved <= tolerance * n_points:
             break
-        rule, regimes = next_rule, next_regimes
-    return rule, regimes
+        labels, regimes = next_labels, next_regimes
+    return labels, regimes
 
 
 def stress_regimes(index: DataFrame, k: int = 4, tolerance: float = 0.005) -> tuple[DataFrame, DataFrame]:
@@ -84,12 +99,16 @@ def stress_regimes(index: DataFrame, k: int = 4, tolerance: float = 0.005) -> tu
     """
     points = materialize(index.select("geo", "date", OVERALL, *_AXES))
     with cached(points.drop("geo", "date")) as coordinates:
-        rule, regimes = _fit(coordinates, k, tolerance)
+        labels, regimes = _fit(coordinates, k, tolerance)
+
+    calmest_first = sorted(regimes, key=regimes.get)
+    ordered = [regimes[label] for label in calmest_first]
+
+    def own_distance(batch: pd.DataFrame) -> np.ndarray:
+        return _distances(batch, ordered)[np.arange(len(batch)), batch["regime"] - 1]
 
-    labels = sorted(regimes, key=regimes.get)
-    ordered = [regimes[label] for label in labels]
-    regime = F.array_position(F.lit(labels).cast("array<int>"), F.expr(rule)).cast("int")
-    distance = F.expr(f"sqrt(get({_squared_distances(ordered)}, regime - 1))")
+    regime = F.array_position(F.lit(calmest_first).cast("array<int>"), labels).cast("int")
+    distance = _over_points(own_distance, "double", "regime")
     assigned = points.withColumn("regime", regime).select("geo", "date", OVERALL, "regime", distance.alias("distance"))
 
     rows = [(number, each.n_points, each.mean_index, *each.centre) for number, each in enumerate(ordered, start=1)]

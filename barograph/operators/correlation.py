@@ -1,12 +1,14 @@
 """Correlations between series, at one lag or at many.
 
-For the lagged forms each series is packed into one row first. The fan-out by the number of lags then
-happens inside a task, straight into an aggregate, and is never shuffled.
+For the lagged forms each series is packed into one row first. All lags of a pair of series are then one
+small NumPy computation, so the fan-out by the number of lags never turns into rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.columns import ColumnOrName, column
@@ -24,12 +26,48 @@ def pearson_corr(df: DataFrame, x: ColumnOrName, y: ColumnOrName, keys: Sequence
     )
 
 
+def _deviations(values: np.ndarray, is_pair: np.ndarray) -> np.ndarray:
+    """Each row's paired values less their mean, and 0 elsewhere. A constant row is exactly 0 throughout."""
+    first = np.take_along_axis(values, is_pair.argmax(axis=1)[:, None], axis=1)
+    shifted = np.where(is_pair, values - first, 0.0)
+    means = shifted.sum(axis=1) / np.maximum(is_pair.sum(axis=1), 1)
+    return (shifted - means[:, None]) * is_pair
+
+
+def lagged_correlations(
+    x_at: np.ndarray, x: np.ndarray, y_at: np.ndarray, y: np.ndarray, max_lag: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs and correlation of ``x`` at position ``t`` with ``y`` at ``t + lag``, for each lag in turn.
+
+    Positions are rising whole numbers. NaN stands for a missing value and for an undefined correlation.
+    """
+    start, end = x_at[0] - max_lag, x_at[-1] + max_lag
+    in_reach = (y_at >= start) & (y_at <= end)
+    timeline = np.full(end - start + 1, np.nan)
+    timeline[y_at[in_reach] - start] = y[in_reach]
+    later = timeline[x_at - x_at[0] + np.arange(2 * max_lag + 1)[:, None]]
+    is_pair = ~np.isnan(later) & ~np.isnan(x)
+    dx, dy = _deviations(np.broadcast_to(x, later.shape), is_pair), _deviations(later, is_pair)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        correlations = (dx * dy).sum(axis=1) / np.sqrt((dx * dx).sum(axis=1)) / np.sqrt((dy * dy).sum(axis=1))
+    return is_pair.sum(axis=1), correlations.clip(-1.0, 1.0)
+
+
 def _correlogram(paths: DataFrame, keys: Sequence[str], max_lag: int) -> DataFrame:
-    """Correlate the array ``leader`` with the ``(position, value)`` structs of ``follower`` at each lag."""
-    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag)))
-    pairs = paths.withColumn("lag_months", lags).select(*keys, "lag_months", "leader", F.inline("follower"))
-    earlier = F.get("leader", F.col("position") - F.col("lag_months"))
-    return pearson_corr(pairs.withColumn("earlier", earlier), "earlier", "value", [*keys, "lag_months"])
+    """One row per lag from each row with the arrays ``x_at``, ``x``, ``y_at`` and ``y``."""
+
+    @F.pandas_udf("n_pairs array<bigint>, correlation array<double>")
+    def by_lag(arrays: pd.DataFrame) -> pd.DataFrame:
+        results = [lagged_correlations(*row, max_lag) for row in arrays.itertuples(index=False)]
+        return pd.DataFrame(results, columns=["n_pairs", "correlation"])
+
+    lags = paths.select(*keys, by_lag(F.struct("x_at", "x", "y_at", "y")).alias("lags"))
+    return lags.select("*", F.posexplode("lags.n_pairs").alias("slot", "n_pairs")).select(
+        *keys,
+        (F.col("slot") - max_lag).alias("lag_months"),
+        "n_pairs",
+        F.expr("nanvl(lags.correlation[slot], NULL)").alias("correlation"),
+    )
 
 
 def cross_correlation(
@@ -41,24 +79,13 @@ def cross_correlation(
     ``series``), however short its history.
     """
     points = F.col("points")
-    positions = F.transform(points, lambda point, at: F.struct(at.alias("position"), point[follower].alias("value")))
-    named = F.array(*(F.struct(F.lit(name).alias("series"), points[name].alias("leader")) for name in leaders))
+    rows = F.sequence(F.lit(1), F.size(points))
+    named = F.array(*(F.struct(F.lit(name).alias("series"), points[name].alias("x")) for name in leaders))
     packed = pack_series(df, keys, [column(name) for name in dict.fromkeys([*leaders, follower])])
-    paths = packed.withColumn("follower", positions).select(*keys, "follower", F.inline(named))
+    paths = packed.withColumns({"x_at": rows, "y_at": rows, "y": points[follower]}).select("*", F.inline(named))
     return _correlogram(paths, [*keys, "series"], max_lag)
 
 
-def _on_calendar(points: Column) -> Column:
-    """The values of date-ordered points, with a null for each month between them that has none."""
-
-    def with_gap_before(point: Column, at: Column) -> Column:
-        n_absent = month_number(point["date"]) - month_number(F.get(points, at - 1)["date"]) - 1
-        gap = F.array_repeat(F.lit(None).cast("double"), F.coalesce(n_absent, F.lit(0)))
-        return F.concat(gap, F.array(point["value"]))
-
-    return F.flatten(F.transform(points, with_gap_before))
-
-
 def calendar_cross_correlation(
     leader: DataFrame, follower: DataFrame, keys: Sequence[str], max_lag: int, follower_keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -67,22 +94,18 @@ def calendar_cross_correlation(
     With ``follower_keys`` an entity has any number of follower series. They are spread over the
     cluster, and each is correlated with the entity's one leader.
     """
+
+    def packed(df: DataFrame, entity: Sequence[str], name: str) -> DataFrame:
+        months = F.transform("points.date", lambda day: month_number(day)).alias(f"{name}_at")
+        return pack_series(df, entity, ["value"]).select(*entity, months, F.col("points.value").alias(name))
+
     series = [*keys, *follower_keys]
-    points = F.col("points")
-    leaders = pack_series(leader, keys, ["value"]).select(
-        *keys, month_number(points[0]["date"]).alias("origin"), _on_calendar(points).alias("leader")
-    )
-    followers = pack_series(follower, series, ["value"])
+    leaders, followers = packed(leader, keys, "x"), packed(follower, series, "y")
     if follower_keys:
         paths = by_entity(salted_join(materialize(followers), leaders, keys, follower_keys), series)
     else:
         paths = followers.join(leaders, list(keys))
-
-    def positioned(point: Column) -> Column:
-        position = month_number(point["date"]) - F.col("origin")
-        return F.struct(position.alias("position"), point["value"].alias("value"))
-
-    return _correlogram(paths.withColumn("follower", F.transform(points, positioned)), series, max_lag)
+    return _correlogram(paths, series, max_lag)
 
 
 def strongest_lag(correlogram: DataFrame, keys: Sequence[str], min_pairs: int, signed: bool) -> DataFrame:

@@ -104,6 +104,10 @@ class Lookup:
         part.table = self.table.where(condition)
         return part
 
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows without a match if that takes no shuffle; for when a later join drops them anyway."""
+        return self.join(rows, "left_semi") if self.is_small else rows
+
     def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] | None = None) -> DataFrame:
         """Join ``rows`` to the table: by broadcast if it is small, else salted by ``spread_by``."""
         if self.is_small:
