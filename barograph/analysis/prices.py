@@ -1,7 +1,5 @@
 """The price cube beyond headline inflation."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +7,9 @@ from barograph.definitions import HEADLINE_PRODUCT
 from barograph.functions.arithmetic import percent_change
 from barograph.indicators.observations import SERIES, monthly_observations, series_months
 from barograph.indicators.prices import price_indices, select_headline_prices
-from barograph.operators.reshape import by_entity
 from barograph.operators.selection import filter_active, filter_equals, latest_by_group
 from barograph.operators.timeseries import shift
+from barograph.runtime import materialize, materialize_table
 
 
 def base_spans(cube: DataFrame) -> DataFrame:
@@ -37,51 +35,54 @@ def calendar_inflation(cube: DataFrame) -> DataFrame:
     )
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` a single time, however often ``use`` reads it inside a lambda."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _extend(series: Column, base: Column) -> Column:
-    """Put a base's earlier months in front of the series, scaled at the first month that both have."""
-    points = base["points"]
-    link = F.array_min(F.array_intersect(series["date"], points["date"]))
-
-    def level(source: Column, month: Column) -> Column:
-        return F.filter(source, lambda point: point["date"] == month)[0]["price_index"]
-
-    def rescaled(factor: Column) -> Column:
-        earlier = F.filter(points, lambda point: point["date"] < series[0]["date"])
-        return F.transform(earlier, lambda point: point.withField("price_index", point["price_index"] * factor))
-
-    factor = _once(link, lambda month: level(series, month) / level(points, month))
-    return F.when(link.isNull(), series).otherwise(F.concat(_once(factor, rescaled), series))
-
-
-def spliced_index(cube: DataFrame, product: str = HEADLINE_PRODUCT) -> DataFrame:
-    """Each geo's price index, carried back in time by chaining older bases on to its leading one.
-
-    Bases are taken current before terminated, then freshest first. Each depends on the links before it,
-    so they are folded in order, after the raw rows have been reduced to one per base and month.
-    """
+def _base_months(cube: DataFrame, product: str) -> DataFrame:
+    """The positive levels of every base, with the base's ``first_date`` and its ``turn`` among the geo's bases."""
     rows = monthly_observations(filter_equals(price_indices(cube), {"product": product}), "uom", "terminated_flag")
     months = (
         rows.where("value > 0")
-        .groupBy("geo", F.col("uom").alias("source_uom"), "date")
-        .agg(F.max("value").alias("price_index"), F.bool_and(F.isnotnull("terminated_flag")).alias("has_ended"))
+        .groupBy("geo", "uom", "date")
+        .agg(F.max("value").alias("value"), F.bool_and(F.isnotnull("terminated_flag")).alias("has_ended"))
+    )
+    base = Window.partitionBy("geo", "uom")
+    turn = F.struct(
+        F.bool_and("has_ended").over(base).alias("has_ended"),
+        (-F.unix_date(F.max("date").over(base))).alias("staleness"),
+        "uom",
     )
-    base = F.struct(
-        F.bool_and("has_ended").alias("has_ended"),
-        (-F.unix_date(F.max("date"))).alias("staleness"),
-        "source_uom",
-        F.sort_array(F.collect_list(F.struct("date", "price_index", "source_uom"))).alias("points"),
+    return months.withColumns({"turn": turn, "first_date": F.min("date").over(base)}).drop("uom", "has_ended")
+
+
+def _earlier_months(series: DataFrame, bases: DataFrame) -> DataFrame:
+    """The earlier months of the next base that overlaps a geo's series, scaled at the first shared month."""
+    geo = Window.partitionBy("geo")
+    known = series.select(
+        "geo",
+        "date",
+        F.col("value").alias("level"),
+        F.min("date").over(geo).alias("start"),
+        F.max("turn").over(geo).alias("last_turn"),
     )
-    geos = (
-        by_entity(months, ["geo"])
-        .groupBy("geo", "source_uom")
-        .agg(base.alias("base"))
+    links = (
+        bases.join(known, ["geo", "date"])
+        .where("turn > last_turn AND first_date < start")
         .groupBy("geo")
-        .agg(F.sort_array(F.collect_list("base")).alias("bases"))
+        .agg(F.expr("min(struct(turn, date, level / value AS factor, start))").alias("link"))
+        .select("geo", "link.turn", "link.factor", "link.start")
     )
-    bases = F.col("bases")
-    return geos.select("geo", F.inline(F.aggregate(F.slice(bases, 2, F.size(bases)), bases[0]["points"], _extend)))
+    added = bases.join(links, ["geo", "turn"]).where("date < start")
+    return added.selectExpr("geo", "turn", "date", "value * factor AS value")
+
+
+def spliced_index(cube: DataFrame, product: str = HEADLINE_PRODUCT) -> DataFrame:
+    """Each geo's price index, carried back in time by chaining older bases on to its leading one.
+
+    Bases take turns: current before terminated, then freshest first. Each link depends on those before it,
+    so a pass adds one link to every geo that still has one, skipping the bases that would add nothing.
+    """
+    bases = materialize(_base_months(cube, product))
+    leading = bases.groupBy("geo").agg(F.min("turn").alias("turn"))
+    growing = series = bases.join(leading, ["geo", "turn"], "left_semi").drop("first_date")
+    while not (added := materialize_table(_earlier_months(growing, bases))).isEmpty():
+        series = series.unionByName(added)
+        growing = series.join(added.select("geo").distinct(), "geo", "left_semi")
+    return series.selectExpr("geo", "date", "value AS price_index", "turn.uom AS source_uom")

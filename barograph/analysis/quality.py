@@ -26,6 +26,7 @@ CUBE_DIMENSIONS = {
 
 _MONTHS_PER_MASK = 62
 _SKETCH_BITS = 14
+_SKETCH_LANES = 128
 
 
 def indicator_findings(source: DataFrame, levels: DataFrame, series: DataFrame) -> DataFrame:
@@ -195,7 +196,10 @@ def cube_cardinality(cubes: Mapping[str, DataFrame]) -> DataFrame:
         "approx_observations": ["geo", "vector_id", "date"],
     }
     rows = valid_cube_rows(cubes)
-    years = rows.groupBy("cube_name", F.year("date").alias("year")).agg(
+    # Sketches are merged in two steps, so that no task has to take in one from every other.
+    # The result does not depend on which lane a row takes.
+    lane = (F.spark_partition_id() % _SKETCH_LANES).alias("lane")
+    years = rows.groupBy("cube_name", F.year("date").alias("year"), lane).agg(
         F.count("*").alias("n_rows"),
         *(F.theta_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias(name) for name, key in counted.items()),
     )

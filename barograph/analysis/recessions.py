@@ -1,4 +1,4 @@
-"""Judging the index against the recessions that committees have dated."""
+"""Testing the index against the recessions that committees have dated."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -57,8 +57,9 @@ def _parse_calendar(source: ColumnOrName, shape: str, strict: bool, expected: st
 def safe_numeric(source: ColumnOrName) -> Column:
     """A finite decimal, with optional sign, point and exponent, as a double. Minus zero is zero."""
     text = column(source).cast("string")
-    number = text.try_cast("double")
-    return F.when(_has_shape(text, _DECIMAL) & (F.abs(number) < math.inf), number + 0.0)
+    # The remainder keeps a finite number and turns an overflow such as 1e999 into NaN, with a single cast.
+    number = text.try_cast("double") % math.inf + 0.0
+    return F.when(_has_shape(text, _DECIMAL), F.nanvl(number, F.lit(None)))
 
 
 def parse_month(source: ColumnOrName, strict: bool = False) -> Column:

@@ -11,7 +11,7 @@ from barograph.operators.reshape import by_entity, union_all
 from barograph.operators.selection import drop_missing
 from barograph.runtime import materialize, setting
 
-_MOST_HOT_KEYS = 20_000
+_MOST_HOT_KEYS = 10_000
 _MOST_SALTS = 100_000
 
 

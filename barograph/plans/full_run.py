@@ -1,5 +1,7 @@
 """The whole chain, from raw tables or raw downloads to saved indicators, indices and chart data."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +62,14 @@ def _geos_without_index(verdicts: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def stress_index_from_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stress_index_from_landed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, area_codes: Mapping[str, str] | None = None
+) -> DataFrame:
     """Run everything from raw downloads, using each geo's newest usable file of each dataset.
 
     Saves what the full run saves, and also the ``quarantined_files`` that could not be used and the
-    ``geos_without_index``, both with reasons. Returns the three indices per geo and month.
+    ``geos_without_index``, both with reasons. Returns the three indices per geo and month. Where SDMX files
+    know a geo by a code instead of its name, give it in ``area_codes``, as in ``{"Norway": "NOR"}``.
     """
     files = read_downloads(spark, data_dir)
     run = RunFolder(spark, output_dir)
@@ -72,7 +77,7 @@ def stress_index_from_landed_files(spark: SparkSession, data_dir: str, output_di
     sources, _ = run_together(
         spark,
         [
-            lambda: downloads.source_tables(files, downloads.newest_usable(verdicts)),
+            lambda: downloads.source_tables(files, downloads.newest_usable(verdicts), area_codes),
             lambda: write_parquet(downloads.rejected_files(verdicts), run.path, "quarantined_files"),
         ],
     )

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barograph.analysis import charts, components
 from barograph.definitions import FINANCIAL, MACRO
+from barograph.indicators.observations import GEO
 from barograph.indicators.scoring import headline_rows, score_as_known, sub_index
+from barograph.operators.reshape import sort_by_time
 from barograph.plans.inputs import load_index, load_panel, load_scored
-from barograph.plans.publishing import EXPORT, SCORED_OUTPUTS
+from barograph.plans.publishing import EXPORT
 from barograph.sources.tables import read_table
 from barograph.storage.outputs import RunFolder
 
@@ -28,8 +30,8 @@ def financial_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three indices as one long CSV of geo, date, series and value for dashboards, as read back."""
-    derive, order = SCORED_OUTPUTS[EXPORT]
-    return RunFolder(spark, output_dir).save(EXPORT, lambda: derive(load_scored(spark, data_dir)), order)
+    export = charts.long_export(sort_by_time(load_scored(spark, data_dir), GEO))
+    return RunFolder(spark, output_dir).save(EXPORT, lambda: export, order=None)
 
 
 def recession_shaded_indices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,14 +24,14 @@ PANEL = "indicator_panel"
 INDEX = "overall_index"
 EXPORT = "index_export"
 
-# The outputs made from the scored panel, with the order of their rows within a geo.
+# The outputs made from the scored panel. Each keeps a geo's rows together and in order.
 SCORED_OUTPUTS = {
-    PANEL: (lambda scored: scored.select("geo", "date", *PANEL_COLUMNS), ["date"]),
-    INDEX: (index_rows, ["date"]),
-    EXPORT: (charts.long_export, ["date", "series"]),
-    "lead_lag_validation": (index_against_target, ["lag_months"]),
-    "recession_shaded_indices": (charts.shaded_indices, ["date", "series"]),
-    "component_contributions": (charts.contributions, ["date", "stack_order"]),
+    PANEL: lambda scored: scored.select("geo", "date", *PANEL_COLUMNS),
+    INDEX: index_rows,
+    EXPORT: charts.long_export,
+    "lead_lag_validation": index_against_target,
+    "recession_shaded_indices": charts.shaded_indices,
+    "component_contributions": charts.contributions,
 }
 
 
@@ -85,11 +85,9 @@ def saving_indicators(
 
 def publish(run: RunFolder, sources: Mapping[str, DataFrame], options: Options | None = None) -> None:
     """Save every output that is not finished yet. A finished indicator is read back, not computed again."""
-    unfinished = {name: output for name, output in SCORED_OUTPUTS.items() if not run.is_finished(name)}
+    unfinished = {name: make for name, make in SCORED_OUTPUTS.items() if not run.is_finished(name)}
     with saving_indicators(run, sources, options=options) as indicators:
         if unfinished:
-            scored = materialize(score(align_inner(indicators, GEO)))
-            saves = [
-                partial(run.save, name, partial(make, scored), order) for name, (make, order) in unfinished.items()
-            ]
+            scored = materialize(sort_by_time(score(align_inner(indicators, GEO)), GEO))
+            saves = (partial(run.save, name, partial(make, scored), order=None) for name, make in unfinished.items())
             run_together(run.spark, saves)

@@ -11,7 +11,8 @@ calendar AS (
     GROUP BY geo, series_name
 )
 SELECT
-    geo, series_name, date, count(value) AS n_days, arg_min(value, day) AS first_value, arg_max(value, day) AS last_value,
+    geo, series_name, date, count(value) AS n_days,
+    arg_min(value, day) AS first_value, arg_max(value, day) AS last_value,
     min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
 FROM calendar LEFT JOIN days USING (geo, series_name, date)
 GROUP BY ALL

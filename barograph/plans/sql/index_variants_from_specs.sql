@@ -3,7 +3,8 @@
 WITH standardised AS (
     SELECT
         geo, date, name AS indicator_name,
-        CASE WHEN min(value) OVER w < max(value) OVER w THEN (value - avg(value) OVER w) / stddev_pop(value) OVER w END AS z
+        CASE WHEN min(value) OVER w < max(value) OVER w
+             THEN (value - avg(value) OVER w) / stddev_pop(value) OVER w END AS z
     FROM panel_values
     WINDOW w AS (PARTITION BY geo, name)
 ),

@@ -1,7 +1,12 @@
 -- The share of industries whose output fell.
 -- Uses: real_output_rows
 WITH levels AS (
-    SELECT geo, naics, date, max(value) AS value FROM real_output_rows WHERE naics NOT ILIKE '%All industries%' GROUP BY ALL
+    SELECT
+        geo, naics, date,
+        max(value) AS value
+    FROM real_output_rows
+    WHERE naics NOT ILIKE '%All industries%'
+    GROUP BY ALL
 ),
 changes AS (
     SELECT a.geo, a.naics, a.date, 100 * (a.value / b.value - 1) AS growth

@@ -7,6 +7,8 @@ WITH pairs AS (
     FROM (SELECT * FROM overall_index JOIN all_lags USING (geo)) i
     JOIN unemployment_rate u ON u.geo = i.geo AND u.date = (i.date + to_months(lag_months))::DATE
 )
-SELECT geo, lag_months, count(x) AS n_pairs, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+SELECT
+    geo, lag_months, count(x) AS n_pairs,
+    CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
 FROM all_lags LEFT JOIN pairs USING (geo, lag_months)
 GROUP BY ALL

@@ -2,7 +2,8 @@
 -- Uses: overall_index
 WITH ranked AS (
     SELECT
-        *, (row_number() OVER (PARTITION BY date ORDER BY round(overall_stress_index, 9) DESC, geo))::INT AS stress_rank,
+        *,
+        (row_number() OVER (PARTITION BY date ORDER BY round(overall_stress_index, 9) DESC, geo))::INT AS stress_rank,
         count(*) OVER (PARTITION BY date) AS n_geos,
         [
             round(0.15 * z_cpi_stress, 9), round(0.15 * z_unemp_stress, 9), round(0.15 * z_gdp_stress, 9),

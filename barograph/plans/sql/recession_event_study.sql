@@ -1,7 +1,10 @@
 -- The three indices by months from the start of a recession.
 -- Uses: proper_recessions, index_export
 WITH starts AS (SELECT DISTINCT geo, date_trunc('month', start_date) AS start FROM proper_recessions),
-readings AS (SELECT series, date_diff('month', start, date) AS offset_months, value FROM starts JOIN index_export USING (geo)),
+readings AS (
+    SELECT series, date_diff('month', start, date) AS offset_months, value
+    FROM starts JOIN index_export USING (geo)
+),
 cells AS (
     SELECT series, unnest(range(-24, 25))::INT AS offset_months
     FROM (SELECT unnest(['macro_stress_index', 'financial_stress_index', 'overall_stress_index']) AS series)

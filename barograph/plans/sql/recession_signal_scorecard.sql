@@ -7,7 +7,8 @@ WITH labelled AS (
 ),
 ranked AS (
     SELECT
-        *, rank() OVER (PARTITION BY series ORDER BY score) + (count(*) OVER (PARTITION BY series, score) - 1) / 2 AS place
+        *,
+        rank() OVER (PARTITION BY series ORDER BY score) + (count(*) OVER (PARTITION BY series, score) - 1) / 2 AS place
     FROM labelled
 )
 SELECT

@@ -25,7 +25,8 @@ aligned AS (
 standardised AS (
     SELECT
         *,
-        CASE WHEN min(value) OVER w < max(value) OVER w THEN (value - avg(value) OVER w) / stddev_pop(value) OVER w END AS z
+        CASE WHEN min(value) OVER w < max(value) OVER w
+             THEN (value - avg(value) OVER w) / stddev_pop(value) OVER w END AS z
     FROM aligned
     WINDOW w AS (PARTITION BY geo, part)
 )

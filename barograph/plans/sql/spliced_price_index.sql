@@ -15,7 +15,10 @@ bases AS (SELECT geo, turn, date, value, uom FROM levels JOIN turns USING (geo,
 spliced (geo, turn, date, value, uom) AS (
     SELECT * FROM bases WHERE turn = 1
     UNION ALL (
-        SELECT s.geo, t.turn, s.date, s.value, s.uom FROM spliced s JOIN turns t ON t.geo = s.geo AND t.turn = s.turn + 1
+        SELECT
+            s.geo, t.turn, s.date, s.value,
+            s.uom
+        FROM spliced s JOIN turns t ON t.geo = s.geo AND t.turn = s.turn + 1
         UNION ALL
         SELECT geo, turn, date, value * factor, uom
         FROM bases

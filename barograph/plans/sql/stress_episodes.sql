@@ -2,7 +2,10 @@
 -- Uses: overall_index
 WITH stressed AS (
     SELECT *, date - to_months(row_number() OVER (PARTITION BY geo ORDER BY date)::INT) AS episode
-    FROM (SELECT geo, date, overall_stress_index AS value, max(date) OVER (PARTITION BY geo) AS latest FROM overall_index)
+    FROM (
+        SELECT geo, date, overall_stress_index AS value, max(date) OVER (PARTITION BY geo) AS latest
+        FROM overall_index
+    )
     WHERE round(value, 9) > 1
 )
 SELECT

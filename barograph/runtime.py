@@ -20,6 +20,7 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -60,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _FOLDER_LOCK:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.partition("[")[0] != "local":
+            if not folder and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="barograph-"))
         return context.getCheckpointDir()

@@ -4,7 +4,7 @@ Downloads are first inspected, which leaves one small row per file. Jobs choose
 only the chosen payloads are unpacked. A bad file therefore never stops a job or leaks half its records.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from barograph.definitions import (
     SEASONALLY_ADJUSTED,
     SEX_ALIASES,
 )
+from barograph.functions.columns import any_of
 from barograph.functions.parsing import parse_date, parse_month, safe_numeric
 from barograph.functions.text import strip
 from barograph.operators.schema import select_parsed
@@ -160,11 +161,12 @@ def series_quotes(records: DataFrame, start: date | None = HISTORY_START) -> Dat
     return quotes.select("file_id", "record_no", "series_id", "geo", "date", value.alias("value"))
 
 
-def source_records(chunks: DataFrame) -> DataFrame:
+def source_records(chunks: DataFrame, area_codes: Mapping[str, str] | None = None) -> DataFrame:
     """The records that each download has about its own geo, as text under common column names.
 
     The time and value cells become ``time_text`` and ``value_text``, and a labour file's own seasonal
     column becomes ``seasonal_adjustment``. Absent optional columns get a label that passes their test.
+    ``area_codes`` gives the SDMX code of any geo whose code is not simply its name.
     """
     is_positional, is_labour = F.col("dataset") == "volatility", F.col("dataset") == "labour"
     labels = _label_positions()
@@ -182,12 +184,17 @@ def source_records(chunks: DataFrame) -> DataFrame:
     stand_ins = F.struct(*(F.when(positions[name] < 0, value).alias(name) for name, value in assumed.items()))
     cells = select_cells(chunks.withColumn("assumed", stand_ins), ["geo", "dataset", "assumed"], positions)
     filled = cells.withColumns({name: F.coalesce(f"assumed.{name}", name) for name in assumed})
-    return filled.where("stated_geo = geo AND stated_area = geo").drop("assumed", "record_no", *areas)
+    geo, area = F.col("geo"), F.col("stated_area")
+    has_own_code = any_of((geo == name) & (area == code) for name, code in (area_codes or {}).items())
+    own = filled.where((F.col("stated_geo") == geo) & ((area == geo) | has_own_code))
+    return own.drop("assumed", "record_no", *areas)
 
 
-def source_tables(files: DataFrame, chosen: DataFrame) -> dict[str, DataFrame]:
+def source_tables(
+    files: DataFrame, chosen: DataFrame, area_codes: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
     """The seven raw tables by name, as the ``chosen`` downloads give them. Each payload is unpacked once."""
-    records = materialize_table(source_records(unpack(files, chosen)), partition_by=["dataset"])
+    records = materialize_table(source_records(unpack(files, chosen), area_codes), partition_by=["dataset"])
     return {
         table: records.where(F.col("dataset") == dataset).withColumnsRenamed({"time_text": time, "value_text": value})
         for dataset, (table, time, value) in _SOURCE_TABLES.items()

@@ -68,7 +68,7 @@ def with_seasonal_column(described: DataFrame) -> DataFrame:
 
 
 def check_layout(described: DataFrame) -> DataFrame:
-    """Judge each download against its dataset's needs.
+    """Check each download against its dataset's needs.
 
     Adds ``is_usable``; for other files the ``reason``, with the ``needed_columns``; and for usable ones
     the headers found as ``time_column``, ``value_column`` and ``sex_column``.

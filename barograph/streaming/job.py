@@ -1,5 +1,6 @@
 """What all streaming jobs share: their inbox, their saved progress, and backfilling from an archive."""
 
+import math
 from abc import ABC, abstractmethod
 from functools import partial
 from typing import Any
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barograph.operators.reshape import union_tagged
 from barograph.runtime import output_folder, run_together
 from barograph.sources.arrivals import load_number
-from barograph.sources.tables import read_tables
+from barograph.sources.tables import read_tables, table_path
 from barograph.storage.files import Location
 from barograph.storage.outputs import write_parquet
 
@@ -54,14 +55,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say about all input so far."""
 
-    def read_inbox(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files arriving under ``<inbox>/<table>``, as one stream that names the table in ``feed``."""
-        options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+    def read_inbox(self, inbox: str, **options: Any) -> DataFrame:
+        """The Parquet files arriving under ``<inbox>/<table>``, as one stream that names the table in ``feed``.
 
-        def arrivals(name: str) -> DataFrame:
-            return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{inbox}/{name}")
-
-        return union_tagged({name: arrivals(name) for name in self.inputs}, "feed")
+        ``options`` go to Spark's file source; ``maxBytesPerTrigger`` limits the size of a batch.
+        """
+        options = {"recursiveFileLookup": True, **options}
+        return union_tagged({name: self._read(name, f"{inbox}/{name}", **options) for name in self.inputs}, "feed")
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Run the job from its saved progress: until the stream is drained, or on the ``trigger`` given."""
@@ -69,34 +69,53 @@ class StreamJob(ABC):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def backfill(self, data_dir: str, n_loads: int = 3) -> DataFrame:
-        """Send archived tables through the stream in order of arrival, and return the result.
+        """Send a data folder's tables through the stream in about ``n_loads`` batches, and return the result.
 
-        The rows are cut into loads, which enter the job's own inbox one at a time. The stream is started
-        for each and stops when it has caught up, so a backfill that is interrupted goes on where it was.
+        Tables of many files are streamed where they lie, and a later call takes in the files added since.
+        Tables of too few files to make batches from are first cut up by time of arrival. Either way, a
+        backfill that is interrupted goes on where it was.
         """
-        waiting, inbox = Location(self.spark, f"{self.folder}/backfill"), Location(self.spark, f"{self.folder}/inbox")
-        self._cut_into_loads(data_dir, n_loads, waiting)
-        for name in self.inputs:
-            (inbox / name).make_folder()
-        stream = self.read_inbox(inbox.path)
-        for number in range(n_loads):
-            for load in (f"{name}/load={number}" for name in self.inputs):
-                if (waiting / load).exists():
-                    (waiting / load).move_to(inbox / load)
-            self.start(stream).awaitTermination()
+        record = Location(self.spark, f"{self.folder}/_backfill.json")
+        n_files = {name: Location(self.spark, table_path(data_dir, name)).size()[0] for name in self.inputs}
+        if not record.exists():
+            is_cut = min(n_files.values()) <= n_loads
+            if is_cut:
+                self._cut_into_loads(data_dir, n_loads)
+            record.publish_json({"data_dir": str(data_dir), "n_cut_loads": n_loads if is_cut else 0})
+        begun = record.read_json()
+        if begun["data_dir"] != str(data_dir):
+            raise ValueError(f"{self.folder} already holds another backfill, of {begun['data_dir']}.")
+
+        if begun["n_cut_loads"]:
+            self._deliver_loads(begun["n_cut_loads"])
+        else:
+            streams = {
+                name: self._read(name, table_path(data_dir, name), maxFilesPerTrigger=math.ceil(count / n_loads))
+                for name, count in n_files.items()
+            }
+            self.start(union_tagged(streams, "feed")).awaitTermination()
         return self.result()
 
-    def _cut_into_loads(self, data_dir: str, n_loads: int, waiting: Location) -> None:
-        wanted, record = {"data_dir": str(data_dir), "n_loads": n_loads}, waiting / "_loads.json"
-        if record.exists():
-            if record.read_json() != wanted:
-                raise ValueError(f"{self.folder} already holds another backfill: {record.read_json()}.")
-            return
+    def _read(self, name: str, path: str, **options: Any) -> DataFrame:
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+
+    def _cut_into_loads(self, data_dir: str, n_loads: int) -> None:
         tables = read_tables(self.spark, data_dir, self.inputs)
         load = load_number(tables.values(), self.arrival, n_loads)
         writes = (
-            partial(write_parquet, table.withColumn("load", load), waiting.path, name, ["load"])
+            partial(write_parquet, table.withColumn("load", load), f"{self.folder}/waiting", name, ["load"])
             for name, table in tables.items()
         )
         run_together(self.spark, writes)
-        record.publish_json(wanted)
+
+    def _deliver_loads(self, n_loads: int) -> None:
+        """Move the waiting loads into the job's own inbox one by one, restarting the stream for each."""
+        waiting, inbox = Location(self.spark, f"{self.folder}/waiting"), Location(self.spark, f"{self.folder}/inbox")
+        for name in self.inputs:
+            (inbox / name).make_folder()
+        stream = self.read_inbox(inbox.path)
+        for number in range(n_loads):
+            for load in (f"{name}/load={number}" for name in self.inputs):
+                if (waiting / load).exists():
+                    (waiting / load).move_to(inbox / load)
+            self.start(stream).awaitTermination()

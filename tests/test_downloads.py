@@ -7,6 +7,8 @@ import pytest
 from barograph.plain_sql import plain_sql
 from barograph.plans import downloads, full_run, revisions
 from barograph.sources import csv_files
+from barograph.sources.downloads import inspect_downloads, source_tables
+from barograph.sources.landing import read_downloads
 from barograph.storage.table import StoredTable
 from barograph.streaming.downloads import LandedFileIngest, stream_landed_file_ingest
 from tests import awkward, by_hand
@@ -223,6 +225,13 @@ def test_a_landing_folder_serves_in_place_of_the_table(spark, tmp_path):
     assert_same_rows(stored(spark, tmp_path / "out", "quarantine", "reason string"), [("wrong_width",)])
 
 
+def test_a_geo_may_go_by_a_code_in_sdmx_files(spark, tmp_path):
+    drop(tmp_path, {"geo=Northland/dataset=confidence/a.csv": b"REF_AREA,TIME,Value\nNRD,2020-01,1\nSUD,2020-01,2\n"})
+    files = read_downloads(spark, tmp_path)
+    tables = source_tables(files, inspect_downloads(files), {"Northland": "NRD", "Southland": "SUD"})
+    assert rows_of(tables["sdmx_obs"].select("geo", "freq", "obs_value")) == [("Northland", "M", "1")]
+
+
 def test_a_folder_without_downloads_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="holds neither"):
         downloads.route_landed_payloads(spark, tmp_path)

@@ -2,6 +2,7 @@
 
 import csv
 import shutil
+from datetime import date
 from itertools import groupby
 
 import pytest
@@ -11,7 +12,7 @@ from barograph.__main__ import main
 from barograph.definitions import FINANCIAL, MACRO, STRESS_INDEX, Component, IndexDefinition
 from barograph.indicators import catalog, scoring
 from barograph.plain_sql import plain_sql
-from barograph.plans import cubes, full_run, indicators, publishing, quality
+from barograph.plans import cubes, full_run, index, indicators, publishing, quality
 from barograph.sources.tables import read_table
 from barograph.storage import outputs
 from tests import awkward
@@ -111,17 +112,34 @@ def csv_files(folder):
             yield list(csv.reader(file))
 
 
+def assert_in_order(folder):
+    """Each geo's rows stand together, in the order of the second column: a date or a lag."""
+    geos = []
+    for header, *rows in csv_files(folder):
+        for geo, group in groupby(rows, key=lambda row: row[0]):
+            order = [row[1] if header[1] == "date" else int(row[1]) for row in group]
+            assert order == sorted(order)
+            geos.append(geo)
+    assert geos and len(geos) == len(set(geos))
+
+
+def test_the_export_is_in_order_and_written_once(spark, awkward_dir, tmp_path, shared_panel):
+    for _ in range(2):
+        export = index.index_export(spark, awkward_dir, tmp_path)
+    assert_matches_sql(export, awkward_dir, plain_sql("index_export"))
+    assert next(csv_files(tmp_path / "index_export"))[0] == ["geo", "date", "series", "value"]
+    assert_in_order(tmp_path / "index_export")
+
+
 def test_an_indicator_is_saved_in_order_with_its_findings(spark, awkward_dir, tmp_path):
     for _ in range(2):
         result = indicators.gdp_growth_mom(spark, awkward_dir, tmp_path)
     saved = []
     for header, *rows in csv_files(tmp_path / "gdp_growth_mom"):
         assert header == ["geo", "date", "real_gdp_growth_mom_pct"]
-        saved += [list(group) for _, group in groupby(rows, key=lambda row: row[0])]
-    assert all(group == sorted(group) for group in saved) and len(saved) == result.select("geo").distinct().count()
-    assert_same_rows(
-        result.withColumn("date", F.col("date").cast("string")), [(g, d, float(v)) for g, d, v in sum(saved, [])]
-    )
+        saved += [(geo, date.fromisoformat(day), float(value)) for geo, day, value in rows]
+    assert_same_rows(result, saved)
+    assert_in_order(tmp_path / "gdp_growth_mom")
 
     findings = [tuple(row) for _, *rows in csv_files(tmp_path / "gdp_growth_mom_findings") for row in rows]
     repeats = f"SELECT geo, 'repeated_month', date::TEXT, n_rows::TEXT FROM ({plain_sql('repeated_month_report')})"
@@ -193,6 +211,7 @@ def test_a_stopped_run_resumes_and_a_changed_source_starts_over(spark, awkward_d
     run = publishing.open_run(spark, data_dir, out, resume=True)
     for name in [*(each.name for each in catalog.INDICATORS), *publishing.SCORED_OUTPUTS]:
         assert_matches_sql(run.read(name), awkward_dir, plain_sql(name))
+        assert_in_order(out / name)
 
     full_run.resume_full_run(spark, data_dir, out)
     assert parts_by_output(out) == resumed
@@ -213,3 +232,21 @@ def test_the_command_line_saves_a_jobs_result(spark, awkward_dir, tmp_path, sett
 
 def test_published_weights_add_up_to_one():
     assert sum(map(STRESS_INDEX.weight, STRESS_INDEX.components)) == pytest.approx(1.0)
+
+
+def test_splicing_takes_bases_in_turn_and_never_returns_to_a_skipped_one(spark, tmp_path):
+    bases = {
+        "lead=100": {8: 10, 9: 11},
+        "skipped=100": {1: 7, 6: 7, 12: 7},
+        "second=100": {6: 4, 8: 5, 9: 99, 11: 99},
+        "third=100": {3: 1, 6: 2, 7: 99},
+    }
+    row = {"geo": "A", "vector_id": 1, "product": "All-items"}
+    rows = [
+        row | {"uom": uom, "ref_date": f"2020-{at:02}", "obs_value": f"{value}", "terminated_flag": flag}
+        for (uom, levels), flag in zip(bases.items(), [None, "t", "t", "t"])
+        for at, value in levels.items()
+    ]
+    spliced = cubes.spliced_price_index(spark, awkward.write_tables(tmp_path, {"cpi_cube": rows}))
+    expected = [(3, 4.0, "third=100"), (6, 8.0, "second=100"), (8, 10.0, "lead=100"), (9, 11.0, "lead=100")]
+    assert_same_rows(spliced, [("A", month(at), value, uom) for at, value, uom in expected])
