@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barograph.definitions import SEASONALLY_ADJUSTED, UNEMPLOYMENT_RATE
 from barograph.functions.arithmetic import row_mean, spread
 from barograph.functions.months import month_number
-from barograph.functions.text import contains_phrase
+from barograph.functions.text import contains_phrase, equals_any
 from barograph.indicators.catalog import UNEMPLOYMENT
 from barograph.indicators.labour import find_seasonal_column, headline_labels, select_unemployment
 from barograph.indicators.observations import GEO, SERIES, series_months
@@ -15,8 +15,8 @@ from barograph.operators.ranking import band_of, banded_rank
 from barograph.operators.timeseries import in_date_order, zscore
 from barograph.runtime import materialize
 
-# The wordings, in lower case, of a series that is published without seasonal adjustment.
-UNADJUSTED = ("unadjusted", "not seasonally adjusted")
+# The wordings of a series that is published without seasonal adjustment.
+UNADJUSTED = ("Unadjusted", "Not seasonally adjusted")
 
 # Rates are ranked in bands of this many percentage points.
 _RATE_BAND = 0.5
@@ -44,7 +44,7 @@ def series_zscores(cube: DataFrame) -> DataFrame:
 def gaps_to_headline(cube: DataFrame, unemployment: DataFrame) -> DataFrame:
     """Every adjusted unemployment breakdown beside its geo's headline rate, ranked within the month."""
     is_rate = contains_phrase("characteristic", UNEMPLOYMENT_RATE) & ~contains_phrase("statistic", "error")
-    rates = series_months(cube.where(is_rate & (F.lower("data_type") == SEASONALLY_ADJUSTED.lower())))
+    rates = series_months(cube.where(is_rate & equals_any("data_type", SEASONALLY_ADJUSTED)))
     ranked = banded_rank(rates, ["geo", "date"], band_of(-F.col("value"), _RATE_BAND), [F.desc("value")], "rate_rank")
     return join_derived(ranked, unemployment, [UNEMPLOYMENT.column], GEO, "left").select(
         *SERIES,
@@ -72,7 +72,7 @@ def seasonal_adjustment(cube: DataFrame) -> DataFrame:
     raw_effects = [F.expr(f"avg(if(month = {month}, detrended, NULL))").over(whole_series) for month in range(1, 13)]
     effect = F.element_at("raw_effects", F.col("month")) - row_mean([F.get("raw_effects", at) for at in range(12)])
     return (
-        series_months(cube.where(F.lower("data_type").isin(*UNADJUSTED)))
+        series_months(cube.where(equals_any("data_type", *UNADJUSTED)))
         .withColumn("trend", trend)
         .withColumns({"month": F.month("date"), "detrended": value - F.col("trend")})
         .withColumn("raw_effects", F.array(*raw_effects))

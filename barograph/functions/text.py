@@ -1,6 +1,7 @@
 """Cleaning and matching labels. A null label never matches anything."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,16 +21,22 @@ def normalize_text(text: ColumnOrName) -> Column:
     return F.lower(strip(strip(column(text).cast("string")), '"'))
 
 
-def contains_phrase(text: ColumnOrName, phrase: str) -> Column:
-    """Whether the text contains the literal phrase, ignoring case."""
-    return F.lower(column(text)).contains(phrase.lower())
-
-
 def matches(text: ColumnOrName, pattern: str, case_sensitive: bool = False) -> Column:
     """Whether a regular expression is found in the text. Ignoring case covers accented letters."""
     return column(text).cast("string").rlike(pattern if case_sensitive else f"(?iu){pattern}")
 
 
-def contains_words(text: ColumnOrName, words: str) -> Column:
-    """Whether the text contains these whole words, ignoring case. The cheap test runs first."""
-    return contains_phrase(text, words) & matches(text, rf"(?U)\b{re.escape(words)}\b")
+def contains_phrase(text: ColumnOrName, phrase: str) -> Column:
+    """Whether the text contains the literal phrase, ignoring case. The usual spelling is tried first."""
+    return column(text).contains(phrase) | matches(text, re.escape(phrase))
+
+
+def equals_any(text: ColumnOrName, *labels: str) -> Column:
+    """Whether the whole text is one of the labels, ignoring case."""
+    return matches(text, rf"\A(?:{'|'.join(map(re.escape, labels))})\z")
+
+
+def contains_any(text: ColumnOrName, phrases: Sequence[str], whole_words: Sequence[str] = ()) -> Column:
+    """Whether the text, ignoring case, contains one of the phrases anywhere or one of the others as whole words."""
+    options = [*map(re.escape, phrases), *(rf"\b{re.escape(words)}\b" for words in whole_words)]
+    return matches(text, "(?U)" + "|".join(options)) if options else F.lit(False)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.definitions import LabelRule
-from barograph.functions.columns import all_of, any_of, column
+from barograph.functions.columns import all_of, column
 from barograph.functions.parsing import parse_month
-from barograph.functions.text import contains_phrase, contains_words, matches
+from barograph.functions.text import contains_any, contains_phrase, matches
 from barograph.operators.reshape import by_entity, unpivot_long
 from barograph.operators.schema import present_columns
 
@@ -71,12 +71,7 @@ def filter_fallback(df: DataFrame, tiers: Mapping[str, Column], keys: Sequence[s
 
 def is_eligible(name: str, rule: LabelRule) -> Column:
     """Whether the rule could pick the label in this column."""
-    tests = [
-        *(column(name) == label for label in rule.preferred),
-        *(contains_phrase(name, phrase) for phrase in rule.phrases),
-        *(contains_words(name, words) for words in rule.whole_words),
-    ]
-    return any_of(tests)
+    return column(name).isin(*rule.preferred, *rule.phrases) | contains_any(name, rule.phrases, rule.whole_words)
 
 
 def pick_labels(df: DataFrame, rules: Mapping[str, LabelRule], keys: Sequence[str]) -> DataFrame:

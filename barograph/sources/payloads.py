@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barograph.functions.parsing import null_if_missing
+from barograph.functions.text import contains_phrase
 
 # The line that ends the preamble of a sectioned CSV file.
 SECTION_MARKER = "OBSERVATIONS"
@@ -44,11 +45,11 @@ _ARCHIVE_ERRORS = (
 
 def payload_kind() -> Column:
     """``failed``, ``json``, ``zip`` or ``csv``, from ``http_status``, ``content_type`` and ``payload``."""
-    body, declared, status = F.col("payload").cast("string"), F.lower("content_type"), F.col("http_status")
+    body, status = F.col("payload").cast("string"), F.col("http_status")
     return (
         F.when(status.isNull() | (status >= 400) | body.isNull(), "failed")
-        .when(declared.contains("application/json") | body.rlike(r"^\s*+\{"), "json")
-        .when(declared.contains("application/zip") | body.startswith("PK"), "zip")
+        .when(contains_phrase("content_type", "application/json") | body.rlike(r"^\s*+\{"), "json")
+        .when(contains_phrase("content_type", "application/zip") | body.startswith("PK"), "zip")
         .otherwise("csv")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barograph.operators.joins import Lookup
-from barograph.runtime import DEFAULTS, cached, setting
+from barograph.runtime import DEFAULTS, setting
 from barograph.storage.files import Location
 
 # Partitionings. Fresh data falls in few periods; a geo's whole history falls in one bucket.
@@ -66,19 +66,15 @@ class StoredTable:
             self._publish(rows, set(), batch_id)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
-        """Upsert ``changes``, which have the table's columns.
+        """Upsert ``changes``, which have the table's columns and are read twice.
 
         ``combine`` reduces such rows to one per key, and must give the same result in any grouping and
         order, as a maximum or a sum does. Only the partitions that the changes fall in are rewritten.
         """
         if self.has_applied(batch_id):
             return
-        if not self._manifest["folders"]:
-            self._publish(combine(changes), set(), batch_id)
-            return
-        with cached(combine(changes)) as fresh:
-            touched = self._partitions_of(fresh)
-            self._publish(combine(self._read(touched).unionByName(fresh)), touched, batch_id)
+        touched = self._partitions_of(changes)
+        self._publish(combine(self._read(touched).unionByName(changes)), touched, batch_id)
 
     def replace(self, groups: Lookup, rows: DataFrame, batch_id: int | None = None) -> None:
         """Drop the stored rows whose keys are among ``groups``, and add ``rows`` in their place."""

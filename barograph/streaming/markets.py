@@ -11,7 +11,7 @@ from barograph.indicators.markets import policy_quotes, volatility_quotes, yield
 from barograph.operators.joins import Lookup
 from barograph.operators.resample import dedupe_max
 from barograph.operators.reshape import union_all
-from barograph.runtime import cached, run_together
+from barograph.runtime import materialize, run_together
 from barograph.sources.tables import FEED_SERIES
 from barograph.storage.table import BY_PERIOD, StoredTable
 from barograph.streaming.job import StreamJob
@@ -169,7 +169,7 @@ class FeedHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        schema = "feed string, geo string, date date, texts array<string>, first_day date"
+        schema = "feed string, geo string, date date, texts string, first_day date"
         self.quotes = StoredTable(spark, f"{self.folder}/quotes", schema, BY_PERIOD)
         schema = ", ".join(["feed string", "received_day date", *(f"{name} bigint" for name in self._COUNTS)])
         self.counts = StoredTable(spark, f"{self.folder}/counts", schema, "year(received_day)")
@@ -184,20 +184,19 @@ class FeedHealth(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.quotes.has_applied(batch_id):
             return
-        texts = F.array("obs_date", *(name for series in FEED_SERIES.values() for name in series))
+        texts = F.to_json(F.array("obs_date", *(name for series in FEED_SERIES.values() for name in series)))
         rows = batch.withColumns({"date": parse_date("obs_date"), "texts": texts, "day": F.to_date("received_at")})
         arrivals = rows.selectExpr("feed", "day AS received_day", "1 AS n_rows", "int(date IS NULL) AS n_bad_date")
-        with cached(self._earliest(rows.withColumnRenamed("day", "first_day").where(F.isnotnull("date")))) as seen:
-            known = self.quotes.read(near=seen).withColumnRenamed("first_day", "known_day")
-            moves = (
-                seen.join(known, list(self._QUOTE), "left")
-                .where("known_day IS NULL OR first_day < known_day")
-                .selectExpr("feed", "date", "stack(2, first_day, 1, known_day, -1) AS (received_day, n_new)")
-                .where(F.isnotnull("received_day"))
-                .selectExpr("feed", "received_day", "n_new", "if(date < received_day, n_new, 0) AS n_late")
-            )
-            self.counts.merge(union_all([arrivals, moves]), self._added_up, batch_id)
-            self.quotes.merge(seen, self._earliest, batch_id)
+        seen = self._earliest(rows.withColumnRenamed("day", "first_day").where(F.isnotnull("date")))
+        known = self.quotes.read(near=rows).withColumnRenamed("first_day", "known_day")
+        news = materialize(seen.join(known, list(self._QUOTE), "left").where("coalesce(first_day < known_day, true)"))
+        moves = (
+            news.selectExpr("feed", "date", "stack(2, first_day, 1, known_day, -1) AS (received_day, n_new)")
+            .where(F.isnotnull("received_day"))
+            .selectExpr("feed", "received_day", "n_new", "if(date < received_day, n_new, 0) AS n_late")
+        )
+        self.counts.merge(union_all([arrivals, moves]), self._added_up, batch_id)
+        self.quotes.merge(news.drop("known_day"), self._earliest, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read().selectExpr(

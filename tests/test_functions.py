@@ -61,8 +61,11 @@ def test_period_forms(over_texts):
 def test_matching_ignores_case_and_never_matches_null(over_texts):
     labels = ["Not SEASONALLY adjusted", "Unadjusted", None]
     assert over_texts(lambda name: text.contains_phrase(name, "Seasonally adjusted"), labels) == [True, False, None]
+    assert over_texts(lambda name: text.equals_any(name, "adjusted", "unadjusted"), labels) == [False, True, None]
+    assert over_texts(lambda name: text.contains_phrase(name, "a.b [1]"), ["A.B [1]", "axb 1"]) == [True, False]
     assert over_texts(lambda name: text.matches(name, "été|x"), ["ÉTÉ", "ete"]) == [True, False]
-    assert over_texts(lambda name: text.contains_words(name, "Estimate"), ["(estimate)", "Estimated"]) == [True, False]
+    is_estimate = partial(text.contains_any, phrases=["%"], whole_words=["Estimate"])
+    assert over_texts(is_estimate, ["(estimate)", "Estimated", "in%"]) == [True, False, True]
 
 
 def test_normal_form_strips_white_space_before_quotes(over_texts):
