@@ -25,16 +25,21 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "output_dir", metavar="OUTPUT_DIR", nargs="?", help="where to save; if left out, show some rows"
     )
+    parser.add_argument(
+        "--keep-result", action="store_true", help="for a job that saves files itself, also save the rows it returns"
+    )
     return parser
 
 
-def run(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> None:
+def run(spark: SparkSession, name: str, data_dir: str, output_dir: str | None, keep_result: bool = False) -> None:
     """Run a job. One that saves nothing by itself has its result saved as Parquet under its own name."""
     job = JOBS[name]
     if output_dir is None:
         job(spark, data_dir).show(truncate=40)
     elif "output_dir" in inspect.signature(job).parameters:
-        job(spark, data_dir, output_dir)
+        result = job(spark, data_dir, output_dir)
+        if keep_result:
+            write_parquet(result, output_dir, f"{name}_result")
     else:
         write_parquet(job(spark, data_dir), output_dir, name)
 
@@ -43,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("barograph").setLevel(logging.INFO)
-    run(session_builder().getOrCreate(), arguments.job, arguments.data_dir, arguments.output_dir)
+    run(session_builder().getOrCreate(), arguments.job, arguments.data_dir, arguments.output_dir, arguments.keep_result)
 
 
 if __name__ == "__main__":

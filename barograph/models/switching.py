@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barograph.definitions import OVERALL
+from barograph.definitions import OVERALL, STRESS_THRESHOLD
 from barograph.indicators.observations import GEO
 from barograph.operators.batched import map_series
 from barograph.operators.resample import fill_calendar
@@ -37,6 +37,7 @@ def _infer(likelihood: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nd
 def two_states(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Fit two means, one variance and the moves between the states by expectation-maximisation.
 
+    The crisis mean is held at or above the stress threshold, or any above-average spell would be a crisis.
     A month without a value passes time but gives no evidence. The results are those of ``OUTPUTS``.
     """
     readings = values[:, :, 0].T[:, None, :]
@@ -54,6 +55,7 @@ def two_states(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         if remaining:
             weights = is_seen * (smoothed + 1e-12)
             means = np.sort((weights * level).sum(axis=0) / weights.sum(axis=0), axis=0)
+            means[1] = np.maximum(means[1], STRESS_THRESHOLD)
             variance = (weights * (level - means) ** 2).sum(axis=(0, 1)) / weights.sum(axis=(0, 1))
             variance = np.maximum(variance, _LEAST_VARIANCE_SHARE * total_variance)
             counts = _PRIOR_MOVES[:, :, None] + (has_next * moved).sum(axis=0)

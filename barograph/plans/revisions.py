@@ -40,7 +40,7 @@ def refresh_index_after_revisions(spark: SparkSession, data_dir: str, output_dir
     store = IndexStore(spark, output_folder(spark, output_dir), read_sources(spark, data_dir))
     store.publish_unrevised()
     store.refresh(read_table(spark, data_dir, "cube_revisions"))
-    old = store.index.as_of(version=1).select("geo", "date", F.col(OVERALL).alias("old_index"))
+    old = store.first_index.read().select("geo", "date", F.col(OVERALL).alias("old_index"))
     new = store.index.read().select("geo", "date", F.col(OVERALL).alias("new_index"))
     return old.join(new, ["geo", "date"], "full")
 

@@ -14,7 +14,7 @@ from barograph.indicators.revisions import OBSERVATION, REVISABLE, rescore, type
 from barograph.indicators.scoring import headline_rows, score
 from barograph.operators.joins import Lookup, align_inner
 from barograph.operators.reshape import union_all
-from barograph.runtime import run_together
+from barograph.runtime import materialize, run_together
 from barograph.storage.table import BY_GEO, BY_PERIOD, StoredTable, add_new_rows
 
 REVISION_SCHEMA = (
@@ -67,7 +67,9 @@ class IndexStore:
 
     def __init__(self, spark: SparkSession, folder: str, sources: Mapping[str, DataFrame]):
         self.spark, self.sources = spark, sources
-        self.index = StoredTable(spark, f"{folder}/index", _monthly_schema(STRESS_INDEX.index_columns), BY_GEO)
+        schema = _monthly_schema(STRESS_INDEX.index_columns)
+        self.index = StoredTable(spark, f"{folder}/index", schema, BY_GEO)
+        self.first_index = StoredTable(spark, f"{folder}/first_index", schema)
         self.revisions = StoredTable(spark, f"{folder}/winning_revisions", REVISION_SCHEMA, BY_GEO)
         schema = _monthly_schema(indicator.column for indicator in _UNREVISED)
         self.unrevised = StoredTable(spark, f"{folder}/unrevised_indicators", schema, BY_GEO)
@@ -77,12 +79,14 @@ class IndexStore:
         return find_seasonal_column(self.sources[UNEMPLOYMENT.table])
 
     def publish_unrevised(self) -> None:
-        """Store the index of the original tables, unless an index has been published already."""
-        if self.index.exists and self.unrevised.exists:
+        """Store the index of the original tables, and a copy that stays as it is, unless that has been done."""
+        if self.index.exists and self.first_index.exists and self.unrevised.exists:
             return
         parts = panel_parts(self.sources)
+        index = materialize(headline_rows(score(align_inner(list(parts.values()), GEO))))
         contents = {
-            self.index: headline_rows(score(align_inner(list(parts.values()), GEO))),
+            self.index: index,
+            self.first_index: index,
             self.unrevised: align_inner([parts[indicator.name] for indicator in _UNREVISED], GEO),
         }
         run_together(self.spark, [partial(table.append, rows) for table, rows in contents.items() if not table.exists])

@@ -223,11 +223,13 @@ def test_a_stopped_run_resumes_and_a_changed_source_starts_over(spark, awkward_d
 def test_the_command_line_saves_a_jobs_result(spark, awkward_dir, tmp_path, settings):
     with settings({"spark.sql.session.timeZone": "UTC"}):
         main(["freshest_price_base", awkward_dir, str(tmp_path)])
-        main(["policy_rate_monthly", awkward_dir, str(tmp_path)])
+        main(["policy_rate_monthly", awkward_dir, str(tmp_path), "--keep-result"])
     assert_matches_sql(
         spark.read.parquet(f"{tmp_path}/freshest_price_base"), awkward_dir, plain_sql("freshest_price_base")
     )
     assert next(csv_files(tmp_path / "policy_rate_monthly"))[0] == ["geo", "date", "policy_rate_pct"]
+    kept = spark.read.parquet(f"{tmp_path}/policy_rate_monthly_result")
+    assert_matches_sql(kept, awkward_dir, plain_sql("policy_rate_monthly"))
 
 
 def test_published_weights_add_up_to_one():

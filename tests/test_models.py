@@ -318,6 +318,11 @@ def test_switching_recovers_planted_crises_whatever_else_is_in_the_batch():
     assert together[1, :120] == pytest.approx(switching.two_states(values[1:, :120, None], np.array([120]))[0])
 
 
+def test_mild_swings_are_no_crisis():
+    swings = 0.3 * np.sin(np.arange(120) / 9)
+    assert switching.two_states(swings[None, :, None], np.array([120]))[0, :, 0].max() < 0.05
+
+
 def test_every_indexed_month_gets_a_probability_of_crisis(spark, data_dir):
     result = local(models.regime_switching_probabilities(spark, data_dir))
     expected = frame(data_dir, "overall_index")[["geo", "date", OVERALL]]
