@@ -27,7 +27,7 @@ _CODE_POINT_BITS = 21
 # So many bits, each in a byte of its own, can be added up eight bytes at a time without a carry.
 _NGRAMS_AT_ONCE = 255
 # Profiles are scaled to this length and rounded, so that their sum is the same in any order.
-_FIXED_POINT = 1 << 16
+_FIXED_POINT = 1 << 24
 
 
 @dataclass(frozen=True)

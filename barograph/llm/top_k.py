@@ -22,7 +22,9 @@ _LARGEST_SQUARED_LENGTH = float(2**62)
 _SCORES_AT_ONCE = 1 << 15
 
 
-def quantise(vectors: DataFrame, scale: float, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def quantise(
+    vectors: DataFrame, scale: float, id_column: str = "vec_id", vector_column: str = "embedding"
+) -> DataFrame:
     """Each vector's integer ``id``, and its ``levels``: ``floor(scale * x)`` for every component.
 
     A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is
@@ -78,7 +80,7 @@ def _weighted_sums(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     zero = np.zeros((1, len(weights), slices.shape[2]), np.uint64)
     sums, carries = [], []
     for place in range(len(slices) + int(weights.sum(axis=1).max()).bit_length()):
-        shifted = (slices[place - shift][each] for shift, each in enumerate(addends) if 0 <= place - shift < len(slices))
+        shifted = (slices[bit][chosen] for bit, chosen in zip(range(place, -1, -1), addends) if bit < len(slices))
         pile, carries = np.concatenate([*shifted, *carries, zero]), []
         while third := len(pile) // 3:
             pile[2 * third : 3 * third], carry = carry_save(*pile[: 3 * third].reshape(3, third, *zero.shape[1:]))

@@ -89,7 +89,7 @@ def _records_of(archive: str) -> Iterator[Record]:
 
 def _archives_in(spark: SparkSession, folder: str) -> DataFrame:
     """The paths of a folder's archives, which Spark spreads over tasks by their size."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return files.select(F.col("path").alias("archive"))
 
 
