@@ -1,137 +1,90 @@
 """The geos anywhere whose stress histories are most alike, without comparing every two.
 
-Paths are clustered into cells, and a geo searches only the cells whose centres are nearest to it. How
-many cells that takes depends on the data, so it is measured: the true neighbours of a few hundred trial
-geos are found in one linear pass, and the search is widened until it would have found nearly all.
+Paths are put in order by the sides of random hyperplanes on which they lie, so that paths at a small angle tend
+to stand close together, and the order is cut into leaves of equal size. Geos are compared only within a leaf.
+Several such orders give each true neighbour several chances, and the best candidates from all are kept.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.definitions import OVERALL
-from barograph.operators.ranking import top_k
-from barograph.operators.reshape import union_all
-from barograph.operators.tiles import (
-    BLOCK_SIZE,
-    best_per_row,
-    compare_in_tiles,
-    monthly_paths,
-    months_of,
-    path_matrix,
-    without_self,
-)
+from barograph.operators.ranking import banded_rank, top_k
+from barograph.operators.tiles import best_per_row, monthly_paths, months_of, path_matrix, without_self
 from barograph.runtime import materialize
 
-# The centres go to every task, so together they hold at most this many numbers (32 MB).
-_CENTRE_VALUES = 4_000_000
-_REFINEMENTS = 2
-_TRIAL_GEOS = 500
-_PAIR_SCHEMA = "geo string, peer_geo string, peer_cell int, similarity double"
+_HYPERPLANES = 32
+_BAND_BITS = 16
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """The cells' centres, of unit length, with one column per month of the calendar."""
+class Search:
+    """How widely to search. A geo is compared with fewer than ``leaf_size`` others in each order.
 
-    calendar: np.ndarray
-    centres: np.ndarray
-
-    def by_nearness(self, paths: pd.DataFrame) -> Iterator[np.ndarray]:
-        """For each path, all cell numbers from the nearest to the furthest."""
-        for start in range(0, len(paths), BLOCK_SIZE):
-            nearness = path_matrix(paths[start : start + BLOCK_SIZE], self.calendar, 0.0) @ self.centres.T
-            yield from np.argsort(-nearness.round(9), axis=1, kind="stable")
-
-    def nearest(self, n_cells: int, sizes: np.ndarray | None = None, n_paths: int = 0) -> Column:
-        """Each path's nearest ``n_cells`` cells, or more until their ``sizes`` add up to ``n_paths``."""
+    The chance that two neighbours share a leaf falls about as the root of the number of leaves, so there are
+    ``effort`` times that root of orders, and the work per geo grows as the root of the number of geos.
+    """
 
-        def enough(order: np.ndarray) -> np.ndarray:
-            needed = 0 if sizes is None else np.searchsorted(np.cumsum(sizes[order]), n_paths) + 1
-            return order[: max(n_cells, needed)].astype("int32")
+    leaf_size: int = 100
+    effort: float = 5.0
 
-        @F.pandas_udf("array<int>")
-        def cells(months: pd.Series, values: pd.Series) -> pd.Series:
-            return pd.Series(map(enough, self.by_nearness(pd.DataFrame({"months": months, "values": values}))))
+    def n_leaves(self, n_paths: int) -> int:
+        return max(math.ceil(n_paths / self.leaf_size), 1)
 
-        return cells("months", "values")
+    def n_orders(self, n_paths: int) -> int:
+        return math.ceil(self.effort * math.sqrt(self.n_leaves(n_paths)))
 
 
-def _unit_paths(index: DataFrame) -> DataFrame:
+def unit_paths(index: DataFrame) -> DataFrame:
+    """Each geo's path of the index, scaled to length 1. Paths of zeros are left out."""
     length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value))
     paths = monthly_paths(index, OVERALL).withColumn("length", length).where("length > 0")
     return paths.select("geo", "months", F.transform("values", lambda value: value / F.col("length")).alias("values"))
 
 
-def _drawn(paths: DataFrame, n_paths: int, purpose: str) -> pd.DataFrame:
-    """A bounded, repeatable draw of paths."""
-    rows = paths.orderBy(F.xxhash64("geo", F.lit(purpose)), "geo").select("geo", "months", "values").take(n_paths)
-    return pd.DataFrame(rows, columns=["geo", "months", "values"]).sort_values("geo")
-
-
-def _fit_cells(paths: DataFrame, n_cells: int) -> _Cells:
-    """Spherical k-means, briefly: drawn paths as centres, then moved to the mean of their cells."""
-    calendar = np.array(sorted(month for (month,) in paths.select(F.explode("months")).distinct().collect()))
-    seeds = _drawn(paths, min(n_cells, _CENTRE_VALUES // len(calendar)), "centres")
-    cells = _Cells(calendar, path_matrix(seeds, calendar, 0.0))
-    for _ in range(_REFINEMENTS):
-        assigned = paths.withColumn("cell", cells.nearest(1)[0])
-        points = assigned.select("cell", F.inline(F.arrays_zip("months", "values")))
-        sums = points.groupBy("cell", "months").agg(F.sum("values").alias("total"))
-        packed = sums.groupBy("cell").agg(F.collect_list(F.struct("months", "total")).alias("points"))
-        rows = sorted(packed.select("cell", "points.months", "points.total").collect())
-        centres = path_matrix(pd.DataFrame(rows, columns=["cell", "months", "values"]), calendar, 0.0)
-        cells = _Cells(calendar, centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12))
-    return cells
-
-
-def _most_similar(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    calendar = months_of(seekers)
-    cosines = path_matrix(seekers, calendar, 0.0) @ path_matrix(candidates, calendar, 0.0).T
-    cosines = without_self(cosines, seekers, candidates)
-    rows, columns = best_per_row(cosines, k)
-    peers = {"peer_geo": candidates["geo"].to_numpy()[columns], "peer_cell": candidates["cell"].to_numpy()[columns]}
-    return pd.DataFrame({"geo": seekers["geo"].to_numpy()[rows], **peers, "similarity": cosines[rows, columns]})
-
-
-def _cells_to_search(members: DataFrame, cells: _Cells, k: int, recall: float) -> int:
-    """How many of its nearest cells a geo must search to find the share ``recall`` of its true peers."""
-    trial = _drawn(members, _TRIAL_GEOS, "trial")
+def leaves(paths: DataFrame, search: Search) -> DataFrame:
+    """For each ``order_no`` and ``geo``, its ``leaf``. The sizes of all leaves differ by one at the most."""
+    n_paths = paths.count()
+    n_orders = search.n_orders(n_paths)
 
-    def against_trial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _most_similar(trial, batch.sort_values("geo"), k)
+    @F.pandas_udf("array<bigint>")
+    def sides(batch: pd.DataFrame) -> pd.Series:
+        # Each month draws its own coordinates, so that all tasks use the same hyperplanes without sharing any.
+        calendar = months_of(batch)
+        draws, matrix = [np.random.default_rng(month) for month in calendar], path_matrix(batch, calendar, 0.0)
+        normals = (np.array([draw.normal(size=_HYPERPLANES) for draw in draws]) for _ in range(n_orders))
+        place_values = 1 << np.arange(_HYPERPLANES)
+        return pd.Series(list(np.column_stack([(matrix @ each > 0) @ place_values for each in normals])))
 
-    found = members.mapInPandas(against_trial, _PAIR_SCHEMA)
-    true_peers = top_k(found, ["geo"], [F.desc("similarity"), "peer_geo"], k, "peer_rank").collect()
-    place = {geo: np.argsort(order) for geo, order in zip(trial["geo"], cells.by_nearness(trial))}
-    return int(np.quantile([place[peer.geo][peer.peer_cell] for peer in true_peers], recall, method="higher")) + 1
+    signed = paths.select("geo", F.posexplode(sides(F.struct("months", "values"))).alias("order_no", "sides"))
+    band, order = F.shiftright("sides", _HYPERPLANES - _BAND_BITS), ["sides", F.xxhash64("geo", "order_no"), "geo"]
+    placed = banded_rank(materialize(signed), ["order_no"], band, order, "place")
+    return placed.selectExpr("order_no", "geo", f"(place - 1) * {search.n_leaves(n_paths)} div {n_paths or 1} AS leaf")
 
 
-def similar_paths(index: DataFrame, k: int = 5, recall: float = 0.97, cell_size: int = BLOCK_SIZE) -> DataFrame:
+def similar_paths(index: DataFrame, k: int = 5, search: Search = Search()) -> DataFrame:
     """For each geo, ``k`` others with a high cosine between the index paths; months without a row are 0.
 
-    Similarities are exact, and about the share ``recall`` of the peers are among the truly nearest.
+    Similarities are exact, and with the default search over nine in ten peers are among the truly nearest.
     """
-    paths = materialize(_unit_paths(index))
-    n_cells = math.ceil(paths.count() / cell_size)
-    if n_cells <= 1:
-        members = seekers = paths.withColumn("cell", F.lit(0))
-    else:
-        cells = _fit_cells(paths, n_cells)
-        members = materialize(paths.withColumn("cell", cells.nearest(1)[0]))
-        counts = dict(members.groupBy("cell").count().collect())
-        sizes = np.array([counts.get(cell, 0) for cell in range(len(cells.centres))])
-        searched = cells.nearest(_cells_to_search(members, cells, k, recall), sizes, k + 1)
-        seekers = materialize(paths.withColumn("cell", searched)).withColumn("cell", F.explode("cell"))
-
-    both = union_all([seekers.withColumn("is_seeker", F.lit(True)), members.withColumn("is_seeker", F.lit(False))])
-    shortlist = compare_in_tiles(both, "cell", partial(_most_similar, k=k), _PAIR_SCHEMA)
+    if search.leaf_size < 2 * (k + 1):
+        raise ValueError(f"Leaves may be half full, so {k} peers take a leaf_size of {2 * (k + 1)} or more.")
+
+    def most_similar(leaf: pd.DataFrame) -> pd.DataFrame:
+        leaf = leaf.sort_values("geo")
+        matrix, geos = path_matrix(leaf, months_of(leaf), 0.0), leaf["geo"].to_numpy()
+        cosines = without_self(matrix @ matrix.T, leaf, leaf)
+        rows, columns = best_per_row(cosines, k)
+        return pd.DataFrame({"geo": geos[rows], "peer_geo": geos[columns], "similarity": cosines[rows, columns]})
+
+    paths = materialize(unit_paths(index))
+    grouped = leaves(paths, search).join(paths, "geo").groupBy("order_no", "leaf")
+    found = grouped.applyInPandas(most_similar, "geo string, peer_geo string, similarity double")
+    shortlist = found.groupBy("geo", "peer_geo").agg(F.max("similarity").alias("similarity"))
     peers = top_k(shortlist, ["geo"], [F.desc("similarity"), "peer_geo"], k, "peer_rank")
     return peers.select("geo", "peer_rank", "peer_geo", "similarity")
