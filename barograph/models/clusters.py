@@ -5,15 +5,13 @@ the exact quantiles of the index, so the same rows always give the same regimes,
 well as the quantile groups. Each pass is one aggregate, and only the centres come back from it.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.definitions import OVERALL, STRESS_INDEX
+from barograph.functions.arithmetic import total
 from barograph.operators.ranking import values_at_ranks
 from barograph.runtime import cached, materialize, small_table
 
@@ -30,28 +28,25 @@ class Regime:
     n_points: int
 
 
-def _over_points(compute: Callable[[pd.DataFrame], np.ndarray], kind: str, *others: str) -> Column:
-    """A column computed from batches of points. Unlike a formula, it needs no new code for each pass."""
+def _distances(regimes: list[Regime]) -> str:
+    """SQL for the array of a point's distances from the centres."""
 
-    @F.pandas_udf(kind)
-    def computed(points: pd.DataFrame) -> pd.Series:
-        return pd.Series(compute(points))
+    def distance(centre: tuple[float, ...]) -> str:
+        gaps = (f"({axis} - {coordinate!r}D)" for axis, coordinate in zip(_AXES, centre))
+        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
-    return computed(F.struct(OVERALL, *_AXES, *others))
-
-
-def _distances(points: pd.DataFrame, regimes: list[Regime]) -> np.ndarray:
-    return np.linalg.norm(points[_AXES].to_numpy()[:, None] - [regime.centre for regime in regimes], axis=2)
+    return f"CAST(array({', '.join(distance(regime.centre) for regime in regimes)}) AS array<double>)"
 
 
 def _nearest(regimes: list[Regime]) -> Column:
-    return _over_points(lambda points: _distances(points, regimes).argmin(axis=1), "int")
+    distances = _distances(regimes)
+    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
 
 def _quantile_groups(points: DataFrame, k: int) -> Column:
     found = values_at_ranks(points, OVERALL, [], lambda size: [F.ceil(size * step / k) for step in range(1, k + 1)])
     cuts = sorted(row[OVERALL] for row in found.collect())
-    return _over_points(lambda batch: np.searchsorted(cuts, batch[OVERALL]), "int")
+    return total([F.lit(0), *((F.col(OVERALL) > cut).cast("int") for cut in cuts)])
 
 
 def _summarise(points: DataFrame, labels: Column, earlier_labels: Column) -> tuple[dict[int, Regime], int]:
@@ -68,7 +63,7 @@ def _summarise(points: DataFrame, labels: Column, earlier_labels: Column) -> tup
 
 def _with_spare_centre(points: DataFrame, regimes: list[Regime]) -> list[Regime]:
     """Add a centre at the point furthest from all others, unless every point already sits on one."""
-    remoteness = _over_points(lambda batch: _distances(batch, regimes).min(axis=1), "double")
+    remoteness = F.array_min(F.expr(_distances(regimes)))
     remote = points.withColumn("remoteness", remoteness).where(F.col("remoteness") > _SAME_POINT)
     spare = remote.orderBy(F.desc("remoteness"), *_AXES).select(OVERALL, *_AXES).take(1)
     return [*regimes, *(Regime(row[0], tuple(row[1:]), 0) for row in spare)]
@@ -103,12 +98,8 @@ def stress_regimes(index: DataFrame, k: int = 4, tolerance: float = 0.005) -> tu
 
     calmest_first = sorted(regimes, key=regimes.get)
     ordered = [regimes[label] for label in calmest_first]
-
-    def own_distance(batch: pd.DataFrame) -> np.ndarray:
-        return _distances(batch, ordered)[np.arange(len(batch)), batch["regime"] - 1]
-
     regime = F.array_position(F.lit(calmest_first).cast("array<int>"), labels).cast("int")
-    distance = _over_points(own_distance, "double", "regime")
+    distance = F.get(F.expr(_distances(ordered)), F.col("regime") - 1)
     assigned = points.withColumn("regime", regime).select("geo", "date", OVERALL, "regime", distance.alias("distance"))
 
     rows = [(number, each.n_points, each.mean_index, *each.centre) for number, each in enumerate(ordered, start=1)]

@@ -2,26 +2,38 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barograph.definitions import OVERALL, STRESS_THRESHOLD
+from barograph.definitions import OVERALL
 from barograph.indicators.observations import GEO
 from barograph.operators.batched import map_series
 from barograph.operators.resample import fill_calendar
 from barograph.operators.selection import drop_missing
 
-OUTPUTS = ("crisis_probability", "filtered_probability", "calm_mean", "crisis_mean", "stay_calm", "stay_in_crisis")
+OUTPUTS = (
+    "crisis_probability",
+    "filtered_probability",
+    "calm_mean",
+    "crisis_mean",
+    "stay_calm",
+    "stay_in_crisis",
+    "separation",
+    "has_converged",
+)
 
 # Transitions assumed before any data is seen. They keep both states persistent in short histories.
-_PRIOR_MOVES = np.array([[19.0, 1.0], [1.0, 9.0]])
+_PRIOR_MOVES = np.array([[19.0, 1.0], [1.0, 9.0]])[:, :, None]
+_FIRST_BELIEF = np.array([[2 / 3], [1 / 3]])
 _LEAST_VARIANCE_SHARE = 0.01
-_FITTING_STEPS = 60
 
+# Two normal distributions of one spread make two humps only if their means are more deviations apart than this.
+_LEAST_SEPARATION = 2.0
 
-def _infer(likelihood: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Filtered and smoothed state probabilities by [month, state, series], and expected moves by month."""
-    leaving = np.stack([moves[1, 0], moves[0, 1]])
+
+def _infer(likelihood: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Filtered and smoothed probabilities by [month, state, series], expected moves by month, and log-likelihoods."""
     expected, filtered = np.empty_like(likelihood), np.empty_like(likelihood)
-    belief = leaving / leaving.sum(axis=0)
+    belief = _FIRST_BELIEF
     for step, evidence in enumerate(likelihood):
         expected[step] = belief
         joint = belief * evidence
@@ -31,44 +43,57 @@ def _infer(likelihood: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nd
     smoothed = filtered.copy()
     for step in reversed(range(len(likelihood) - 1)):
         smoothed[step] *= (moves * (smoothed[step + 1] / expected[step + 1])).sum(axis=1)
-    return filtered, smoothed, filtered[:-1, :, None] * moves * (smoothed[1:] / expected[1:])[:, None]
+    moved = filtered[:-1, :, None] * moves * (smoothed[1:] / expected[1:])[:, None]
+    return filtered, smoothed, moved, np.log((expected * likelihood).sum(axis=1)).sum(axis=0)
 
 
-def two_states(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Fit two means, one variance and the moves between the states by expectation-maximisation.
+def two_states(values: np.ndarray, lengths: np.ndarray, tolerance: float = 1e-5, max_steps: int = 1000) -> np.ndarray:
+    """Fit two free means, one variance and the moves between the states by expectation-maximisation.
 
-    The crisis mean is held at or above the stress threshold, or any above-average spell would be a crisis.
-    A month without a value passes time but gives no evidence. The results are those of ``OUTPUTS``.
+    Each series stops on its own, once a step raises its log-posterior by less than ``tolerance``. A month
+    without a value passes time but gives no evidence. The results are those of ``OUTPUTS``.
     """
     readings = values[:, :, 0].T[:, None, :]
-    is_seen, level = np.isfinite(readings), np.nan_to_num(readings)
-    has_next = (np.arange(1, len(readings))[:, None] < lengths)[:, None, None, :]
     total_variance = np.maximum(np.nanvar(readings[:, 0], axis=0), 1e-12)
     means = np.nanmean(readings[:, 0], axis=0) + np.outer([-0.5, 1.0], np.sqrt(total_variance))
-    variance = total_variance / 2
-    counts = np.repeat(_PRIOR_MOVES[:, :, None], len(lengths), axis=2)
+    variance, counts = total_variance / 2, np.repeat(_PRIOR_MOVES, len(lengths), axis=2)
+    results = np.empty((len(OUTPUTS), len(readings), len(lengths)))
+    unsettled, merit_before = np.arange(len(lengths)), -np.inf
 
-    for remaining in reversed(range(_FITTING_STEPS)):
+    for _ in range(max_steps):
+        is_seen, level = np.isfinite(readings[..., unsettled]), np.nan_to_num(readings[..., unsettled])
         moves = counts / counts.sum(axis=1, keepdims=True)
-        misfit = is_seen * (level - means) ** 2 / (2 * variance)
-        filtered, smoothed, moved = _infer(np.exp(misfit.min(axis=1, keepdims=True) - misfit), moves)
-        if remaining:
-            weights = is_seen * (smoothed + 1e-12)
-            means = np.sort((weights * level).sum(axis=0) / weights.sum(axis=0), axis=0)
-            means[1] = np.maximum(means[1], STRESS_THRESHOLD)
-            variance = (weights * (level - means) ** 2).sum(axis=(0, 1)) / weights.sum(axis=(0, 1))
-            variance = np.maximum(variance, _LEAST_VARIANCE_SHARE * total_variance)
-            counts = _PRIOR_MOVES[:, :, None] + (has_next * moved).sum(axis=0)
+        misfit = is_seen * ((level - means) ** 2 / variance + np.log(variance)) / 2
+        least_misfit = misfit.min(axis=1, keepdims=True)
+        filtered, smoothed, moved, fit = _infer(np.exp(least_misfit - misfit), moves)
+        merit = fit - least_misfit.sum(axis=(0, 1)) + (_PRIOR_MOVES * np.log(moves)).sum(axis=(0, 1))
+        goes_on = np.abs(merit - merit_before) >= tolerance
+
+        fitted = *means, moves[0, 0], moves[1, 1], (means[1] - means[0]) / np.sqrt(variance), ~goes_on
+        results[..., unsettled] = np.broadcast_arrays(np.clip(smoothed[:, 1], 0.0, 1.0), filtered[:, 1], *fitted)
+        if not goes_on.any():
+            break
 
-    results = np.broadcast_arrays(np.clip(smoothed[:, 1], 0.0, 1.0), filtered[:, 1], *means, moves[0, 0], moves[1, 1])
-    return np.stack(results).T
+        unsettled, merit_before, level = unsettled[goes_on], merit[goes_on], level[..., goes_on]
+        weights = (is_seen * (smoothed + 1e-12))[..., goes_on]
+        means = (weights * level).sum(axis=0) / weights.sum(axis=0)
+        variance = (weights * (level - means) ** 2).sum(axis=(0, 1)) / weights.sum(axis=(0, 1))
+        variance = np.maximum(variance, _LEAST_VARIANCE_SHARE * total_variance[unsettled])
+        means.sort(axis=0)
+        has_next = (np.arange(1, len(readings))[:, None] < lengths[unsettled])[:, None, None, :]
+        counts = _PRIOR_MOVES + (has_next * moved[..., goes_on]).sum(axis=0)
+    return results.T
 
 
 def crisis_probabilities(index: DataFrame) -> DataFrame:
     """Each indexed month's probability of crisis, with the geo's fitted means and chances of staying put.
 
     ``crisis_probability`` draws on the whole history; ``filtered_probability`` weighs only the readings
-    up to that month, under the same fitted model.
+    up to that month, under the same fitted model. Any history has a higher state, so look at ``is_separated``:
+    it says that the means are more than two deviations apart, as ``separation`` measures.
     """
     calendar = fill_calendar(index.select("geo", "date", OVERALL), GEO)
-    return drop_missing(map_series(calendar, GEO, [OVERALL], two_states, OUTPUTS), [OVERALL])
+    fitted = drop_missing(map_series(calendar, GEO, [OVERALL], two_states, OUTPUTS), [OVERALL])
+    return fitted.withColumns(
+        {"has_converged": F.col("has_converged") > 0, "is_separated": F.col("separation") > _LEAST_SEPARATION}
+    )

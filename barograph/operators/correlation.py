@@ -1,13 +1,13 @@
 """Correlations between series, at one lag or at many.
 
-For the lagged forms each series is packed into one row first. All lags of a pair of series are then one
-small NumPy computation, so the fan-out by the number of lags never turns into rows.
+For the lagged forms each series is packed into one row first. A task then works through the lags for many
+pairs of series at once with NumPy, so the fan-out by the number of lags never turns into rows.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +18,8 @@ from barograph.operators.joins import salted_join
 from barograph.operators.reshape import by_entity, pack_series
 from barograph.runtime import materialize
 
+_SERIES_AT_ONCE = 128
+
 
 def pearson_corr(df: DataFrame, x: ColumnOrName, y: ColumnOrName, keys: Sequence[str]) -> DataFrame:
     """Per group, the number of complete pairs (``n_pairs``) and their ``correlation``."""
@@ -26,40 +28,54 @@ def pearson_corr(df: DataFrame, x: ColumnOrName, y: ColumnOrName, keys: Sequence
     )
 
 
-def _deviations(values: np.ndarray, is_pair: np.ndarray) -> np.ndarray:
-    """Each row's paired values less their mean, and 0 elsewhere. A constant row is exactly 0 throughout."""
-    first = np.take_along_axis(values, is_pair.argmax(axis=1)[:, None], axis=1)
-    shifted = np.where(is_pair, values - first, 0.0)
-    means = shifted.sum(axis=1) / np.maximum(is_pair.sum(axis=1), 1)
-    return (shifted - means[:, None]) * is_pair
+def _deviations(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of values, none empty, each less its mean. A constant run is exactly 0 throughout."""
+    starts = np.cumsum(sizes) - sizes
+    shifted = values - np.repeat(values[starts], sizes)
+    return shifted - np.repeat(np.add.reduceat(shifted, starts) / sizes, sizes)
 
 
-def lagged_correlations(
-    x_at: np.ndarray, x: np.ndarray, y_at: np.ndarray, y: np.ndarray, max_lag: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs and correlation of ``x`` at position ``t`` with ``y`` at ``t + lag``, for each lag in turn.
+def lagged_correlations(pairs: pa.StructArray, max_lag: int) -> tuple[np.ndarray, np.ndarray]:
+    """By [series, lag], the pairs and correlation of ``x`` at position ``t`` with ``y`` at ``t + lag``.
 
-    Positions are rising whole numbers. NaN stands for a missing value and for an undefined correlation.
+    The positions ``x_at`` and ``y_at`` are rising whole numbers. An undefined correlation is NaN.
     """
-    start, end = x_at[0] - max_lag, x_at[-1] + max_lag
-    in_reach = (y_at >= start) & (y_at <= end)
-    timeline = np.full(end - start + 1, np.nan)
-    timeline[y_at[in_reach] - start] = y[in_reach]
-    later = timeline[x_at - x_at[0] + np.arange(2 * max_lag + 1)[:, None]]
-    is_pair = ~np.isnan(later) & ~np.isnan(x)
-    dx, dy = _deviations(np.broadcast_to(x, later.shape), is_pair), _deviations(later, is_pair)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        correlations = (dx * dy).sum(axis=1) / np.sqrt((dx * dx).sum(axis=1)) / np.sqrt((dy * dy).sum(axis=1))
-    return is_pair.sum(axis=1), correlations.clip(-1.0, 1.0)
+    x_at, x, y_at, y = (values.flatten().to_numpy(zero_copy_only=False) for values in pairs.flatten())
+    x_sizes, y_sizes = (pairs.field(name).value_lengths().to_numpy() for name in ("x_at", "y_at"))
+    x_starts, y_owner = np.cumsum(x_sizes) - x_sizes, np.repeat(np.arange(len(pairs)), y_sizes)
+
+    # All followers lie on one timeline, each on a stretch that covers its leader's span at every lag.
+    first = x_at[x_starts] - max_lag
+    spans = x_at[x_starts + x_sizes - 1] + max_lag - first + 1
+    shifts = np.cumsum(spans) - spans - first
+    in_reach = (y_at >= first[y_owner]) & (y_at < (first + spans)[y_owner])
+    timeline = np.full(spans.sum(), np.nan)
+    timeline[(y_at + shifts[y_owner])[in_reach]] = y[in_reach]
+    places, has_x = x_at + np.repeat(shifts, x_sizes), ~np.isnan(x)
+
+    n_pairs = np.zeros((len(pairs), 2 * max_lag + 1), np.int64)
+    correlations = np.full(n_pairs.shape, np.nan)
+    for slot in range(n_pairs.shape[1]):
+        later = timeline[places + (slot - max_lag)]
+        is_pair = has_x & ~np.isnan(later)
+        n_pairs[:, slot] = sizes = np.add.reduceat(is_pair, x_starts, dtype=np.int64)
+        dx, dy = (_deviations(values[is_pair], sizes[sizes > 0]) for values in (x, later))
+        xy, xx, yy = np.add.reduceat([dx * dy, dx * dx, dy * dy], (np.cumsum(sizes) - sizes)[sizes > 0], axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            correlations[sizes > 0, slot] = xy / np.sqrt(xx) / np.sqrt(yy)
+    return n_pairs, correlations.clip(-1.0, 1.0)
 
 
 def _correlogram(paths: DataFrame, keys: Sequence[str], max_lag: int) -> DataFrame:
     """One row per lag from each row with the arrays ``x_at``, ``x``, ``y_at`` and ``y``."""
 
-    @F.pandas_udf("n_pairs array<bigint>, correlation array<double>")
-    def by_lag(arrays: pd.DataFrame) -> pd.DataFrame:
-        results = [lagged_correlations(*row, max_lag) for row in arrays.itertuples(index=False)]
-        return pd.DataFrame(results, columns=["n_pairs", "correlation"])
+    @F.arrow_udf("n_pairs array<bigint>, correlation array<double>")
+    def by_lag(pairs: pa.Array) -> pa.Array:
+        parts = (pairs[top : top + _SERIES_AT_ONCE] for top in range(0, len(pairs), _SERIES_AT_ONCE))
+        results = map(np.concatenate, zip(*(lagged_correlations(part, max_lag) for part in parts)))
+        offsets = np.arange(len(pairs) + 1) * (2 * max_lag + 1)
+        lists = [pa.ListArray.from_arrays(offsets, each.ravel()) for each in results]
+        return pa.StructArray.from_arrays(lists, ["n_pairs", "correlation"])
 
     lags = paths.select(*keys, by_lag(F.struct("x_at", "x", "y_at", "y")).alias("lags"))
     return lags.select("*", F.posexplode("lags.n_pairs").alias("slot", "n_pairs")).select(

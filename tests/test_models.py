@@ -88,7 +88,7 @@ def recall_of(peers, paths):
     return (peers["similarity"] >= peers["geo"].map(fifth) - 1e-9).mean()
 
 
-def test_similar_paths_are_exact_while_all_fit_one_cell(spark, data_dir):
+def test_similar_paths_are_exact_while_all_fit_one_leaf(spark, data_dir):
     peers = local(geography.approx_similar_stress_paths(spark, data_dir))
     assert recall_of(peers, frame(data_dir, "overall_index")) == 1
 
@@ -104,9 +104,19 @@ def made_up_paths(n_geos, n_families, noise):
 
 
 @pytest.mark.parametrize("noise", [0.3, 30.0])
-def test_similar_paths_keep_their_recall_over_many_cells(table, noise):
+def test_similar_paths_keep_their_recall_over_many_leaves(table, noise):
     paths = table(PATH_SCHEMA, [*made_up_paths(900, 30, noise), ("flat", month(1), 0.0), ("alone", month(500), 1.0)])
-    assert recall_of(local(similarity.similar_paths(paths, cell_size=25)), local(paths)) >= 0.93
+    assert recall_of(local(similarity.similar_paths(paths)), local(paths)) >= 0.93
+
+
+def test_comparisons_per_geo_grow_as_the_root_even_if_many_paths_are_equal(spark):
+    def comparisons_per_geo(n_geos):
+        values = "if(id % 3 = 0, array(1D, 0D), array(sin(id), cos(id))) AS values"
+        paths = spark.range(n_geos).selectExpr("string(id) AS geo", "array(1, 2) AS months", values)
+        sizes = similarity.leaves(paths, similarity.Search()).groupBy("order_no", "leaf").count()
+        return sizes.selectExpr("sum(count * (count - 1))").first()[0] / n_geos
+
+    assert comparisons_per_geo(16 * 400) == pytest.approx(4 * comparisons_per_geo(400))
 
 
 def test_small_tiles_give_exact_peers_and_groups(table):
@@ -314,13 +324,26 @@ def test_switching_recovers_planted_crises_whatever_else_is_in_the_batch():
     values[:, 20:24], values[1, 120:] = np.nan, np.nan
     together = switching.two_states(values[:, :, None], np.array([200, 120]))
     assert ((together[0, :, 0] > 0.5) == in_crisis).mean() > 0.97
-    assert together[0, 0, 2:] == pytest.approx([0.0, 2.0, 0.97, 0.9], abs=0.15)
+    assert together[0, 0, 2:6] == pytest.approx([0.0, 2.0, 0.97, 0.9], abs=0.15)
     assert together[1, :120] == pytest.approx(switching.two_states(values[1:, :120, None], np.array([120]))[0])
 
 
-def test_mild_swings_are_no_crisis():
-    swings = 0.3 * np.sin(np.arange(120) / 9)
-    assert switching.two_states(swings[None, :, None], np.array([120]))[0, :, 0].max() < 0.05
+def fitted_states(values, **limits):
+    return dict(zip(switching.OUTPUTS, switching.two_states(values[None, :, None], np.array([400]), **limits)[0].T))
+
+
+def test_a_mild_crisis_is_learned_and_the_fit_runs_to_convergence():
+    in_crisis = np.arange(400) % 50 >= 38
+    values = 0.6 * in_crisis + np.random.default_rng(3).normal(scale=0.2, size=400)
+    fit = fitted_states(values)
+    assert fit["crisis_mean"][0] == pytest.approx(0.6, abs=0.05) and fit["separation"][0] > 2
+    assert ((fit["crisis_probability"] > 0.5) == in_crisis).mean() > 0.97
+    assert fit["has_converged"].all() and not fitted_states(values, max_steps=2)["has_converged"].any()
+    assert fit["crisis_mean"] == pytest.approx(fitted_states(values, tolerance=1e-11)["crisis_mean"], abs=1e-4)
+
+
+def test_noise_has_no_separate_states():
+    assert fitted_states(np.random.default_rng(4).normal(size=400))["separation"][0] < 1
 
 
 def test_every_indexed_month_gets_a_probability_of_crisis(spark, data_dir):
@@ -328,5 +351,6 @@ def test_every_indexed_month_gets_a_probability_of_crisis(spark, data_dir):
     expected = frame(data_dir, "overall_index")[["geo", "date", OVERALL]]
     assert_same_rows(result[expected.columns].itertuples(index=False), expected.itertuples(index=False))
     assert result.filter(regex="probability|stay").stack().between(0, 1).all() and result.notna().all(axis=None)
+    assert result["has_converged"].all()
     assert (result["crisis_mean"] >= result["calm_mean"]).all() and result["stay_calm"].median() > 0.9
     assert result["crisis_probability"].corr(result[OVERALL]) > 0.6
