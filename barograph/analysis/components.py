@@ -14,6 +14,7 @@ from barograph.indicators.observations import GEO
 from barograph.indicators.scoring import combine, signed_components
 from barograph.operators.correlation import pearson_corr
 from barograph.operators.joins import Lookup, attach_columns
+from barograph.operators.ranking import approx_quantiles
 from barograph.operators.reshape import unpivot_long
 from barograph.operators.schema import project_rename
 from barograph.operators.timeseries import column_moments, zscore
@@ -67,8 +68,9 @@ def percentile_index(panel: DataFrame, n_steps: int = 1000) -> DataFrame:
     """
     signed = {part.z_column: denoised(orient(part.column, part.sign)) for part in STRESS_INDEX.components}
     rows = materialize(attach_columns(panel, ["geo", "date"], signed))
-    shares = ", ".join(f"{step / n_steps}D" for step in range(1, n_steps + 1))
-    quantiles = rows.selectExpr(*(f"percentile_approx({name}, array({shares}), 10000)" for name in signed)).first()
+    shares = (step / n_steps for step in range(1, n_steps + 1))
+    sketched = approx_quantiles(unpivot_long(rows, [], list(signed)), ["series"], shares)
+    quantiles = dict(sketched.select("series", "quantiles").collect())
 
     def percentile(name: str, steps: np.ndarray) -> Column:
         @F.pandas_udf("double")
@@ -77,6 +79,6 @@ def percentile_index(panel: DataFrame, n_steps: int = 1000) -> DataFrame:
 
         return share_at_most(name)
 
-    placed = rows.withColumns({name: percentile(name, np.array(steps or [])) for name, steps in zip(signed, quantiles)})
+    placed = rows.withColumns({name: percentile(name, np.array(quantiles.get(name, []))) for name in signed})
     names = {MACRO: "macro_percentile", FINANCIAL: "financial_percentile", OVERALL: "overall_percentile"}
     return project_rename(combine(placed), {"geo": "geo", "date": "date", **names})

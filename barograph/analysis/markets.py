@@ -11,6 +11,7 @@ from barograph.functions.statistics import standardised
 from barograph.indicators.markets import long_quotes, policy_quotes, volatility_quotes, yield_quotes
 from barograph.indicators.observations import GEO, daily_observations
 from barograph.operators.joins import asof_join
+from barograph.operators.ranking import approx_quantiles
 from barograph.operators.resample import by_month, dedupe_max, fill_calendar
 from barograph.operators.selection import filter_since
 from barograph.operators.timeseries import in_date_order, runs, shift
@@ -68,24 +69,18 @@ def spread_over_policy(yields: DataFrame, policy: DataFrame) -> DataFrame:
     return paired.withColumn("spread_pct", spread("yld_2y_pct", "policy_rate_pct"))
 
 
-def volatility_percentiles(feed: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """The median, 90th and 99th percentile of closes per geo and worldwide, off by ``1 / accuracy`` in rank."""
-    groups = volatility_quotes(feed).rollup("geo").agg(
-        (F.grouping("geo") == 1).alias("is_world"),
-        F.count("*").alias("n_closes"),
-        F.min("value").alias("min_vix"),
-        F.max("value").alias("max_vix"),
-        F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy).alias("levels"),
-    )
-    return groups.where("n_closes > 0").selectExpr(
-        "if(is_world, 'world', 'geo') AS scope",
-        "if(is_world, 'all', geo) AS geo",
-        "n_closes",
-        "min_vix",
-        "max_vix",
-        "levels[0] AS p50",
-        "levels[1] AS p90",
-        "levels[2] AS p99",
+def volatility_percentiles(feed: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile of closes per geo and worldwide, within about 0.0005 in rank."""
+    scopes = "stack(2, 'geo', geo, 'world', 'all') AS (scope, geo)"
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    groups = approx_quantiles(volatility_quotes(feed).selectExpr(scopes, "value"), ["scope", "geo"], shares.values())
+    return groups.selectExpr(
+        "scope",
+        "geo",
+        "n_values AS n_closes",
+        "least AS min_vix",
+        "greatest AS max_vix",
+        *(f"quantiles[{slot}] AS {name}" for slot, name in enumerate(shares)),
     )
 
 

@@ -1,10 +1,10 @@
-"""Exact ranks, order statistics and ROC areas for groups too large to sort in one task.
+"""Ranks, order statistics and ROC areas for groups too large to sort in one task.
 
 A group's values are cut into bands. Only the bands' totals meet in one place; rows are ordered within
 their band and then shifted by the total of the bands before.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from barograph.operators.selection import drop_missing
 # A band width that suits z-scores and probabilities.
 SCORE_BAND = 1 / 1024
 
+_SKETCH_SIZE = 8192
+_SKETCH_LANES = 128
+
 
 def band_of(value: ColumnOrName, width: float) -> Column:
     """The number of the band in which a value lies; it never falls as the value rises."""
@@ -87,6 +90,29 @@ def exact_median(df: DataFrame, value: str, keys: Sequence[str], name: str, widt
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
+def approx_quantiles(df: DataFrame, keys: Sequence[str], shares: Iterable[float]) -> DataFrame:
+    """Per group, the exact ``n_values``, ``least`` and ``greatest`` of ``value``, and estimated ``quantiles``.
+
+    Each quantile is one of the group's values, exact up to 8192 values and within about 0.0005 in rank beyond.
+    Sketches are merged by lanes of tasks first, so that no task has to take in one from every other.
+    """
+    values = drop_missing(df, ["value"]).withColumn("_lane", F.spark_partition_id() % _SKETCH_LANES)
+    lanes = values.groupBy(*keys, "_lane").agg(
+        F.count("*").alias("n_values"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
+    )
+    sketch = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    wanted = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
+    return lanes.groupBy(*keys).agg(
+        F.sum("n_values").alias("n_values"),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+        F.kll_sketch_get_quantile_double(sketch, wanted).alias("quantiles"),
+    )
+
+
 def roc_summary(
     df: DataFrame, score: str, is_positive: str, keys: Sequence[str], threshold: float, width: float = SCORE_BAND
 ) -> DataFrame:
