@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,9 @@ from barograph.jobs import JOBS
 from barograph.runtime import session_builder
 from barograph.storage.outputs import write_parquet
 
+# The options that are handed to a job, which must have a parameter of the same name.
+_JOB_OPTIONS = ("geos", "start", "day_forms", "strict")
+
 
 def _parser() -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
@@ -28,27 +33,40 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--keep-result", action="store_true", help="for a job that saves files itself, also save the rows it returns"
     )
+    parser.add_argument("--geo", dest="geos", action="append", metavar="GEO", help="only this geo; may be repeated")
+    parser.add_argument("--start", type=date.fromisoformat, help="the first day that counts, as YYYY-MM-DD")
+    parser.add_argument(
+        "--day-form", dest="day_forms", action="append", metavar="FORM", help="such as dd/MM/yyyy; may be repeated"
+    )
+    parser.add_argument("--strict", action="store_true", default=None, help="fail if a report finds anything")
     return parser
 
 
-def run(spark: SparkSession, name: str, data_dir: str, output_dir: str | None, keep_result: bool = False) -> None:
+def run(
+    spark: SparkSession, name: str, data_dir: str, output_dir: str | None, keep_result: bool = False, **options: Any
+) -> None:
     """Run a job. One that saves nothing by itself has its result saved as Parquet under its own name."""
     job = JOBS[name]
     if output_dir is None:
-        job(spark, data_dir).show(truncate=40)
+        job(spark, data_dir, **options).show(truncate=40)
     elif "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, data_dir, output_dir)
+        result = job(spark, data_dir, output_dir, **options)
         if keep_result:
             write_parquet(result, output_dir, f"{name}_result")
     else:
-        write_parquet(job(spark, data_dir), output_dir, name)
+        write_parquet(job(spark, data_dir, **options), output_dir, name)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
+    if unknown := options.keys() - inspect.signature(JOBS[arguments.job]).parameters.keys():
+        parser.error(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("barograph").setLevel(logging.INFO)
-    run(session_builder().getOrCreate(), arguments.job, arguments.data_dir, arguments.output_dir, arguments.keep_result)
+    spark = session_builder().getOrCreate()
+    run(spark, arguments.job, arguments.data_dir, arguments.output_dir, arguments.keep_result, **options)
 
 
 if __name__ == "__main__":

@@ -8,12 +8,11 @@ from barograph.functions.arithmetic import row_mean, spread
 from barograph.functions.months import month_number
 from barograph.functions.text import contains_phrase, equals_any
 from barograph.indicators.catalog import UNEMPLOYMENT
-from barograph.indicators.labour import find_seasonal_column, headline_labels, select_unemployment
+from barograph.indicators.labour import RateCells
 from barograph.indicators.observations import GEO, SERIES, series_months
 from barograph.operators.joins import join_derived
 from barograph.operators.ranking import band_of, banded_rank
 from barograph.operators.timeseries import in_date_order, zscore
-from barograph.runtime import materialize
 
 # The wordings of a series that is published without seasonal adjustment.
 UNADJUSTED = ("Unadjusted", "Not seasonally adjusted")
@@ -24,13 +23,10 @@ _RATE_BAND = 0.5
 
 def label_choices(cube: DataFrame) -> DataFrame:
     """For every geo, the labels picked, the ``n_candidates`` rows that picked them, and the ``tier`` used."""
-    seasonal_column = find_seasonal_column(cube)
-    labels = materialize(headline_labels(cube, seasonal_column))
-    tiers = select_unemployment(cube, seasonal_column, labels=labels).cells().select("geo", "tier").distinct()
+    rates = RateCells(cube)
+    tiers = rates.selection().cells().select("geo", "tier").distinct()
     return (
-        cube.select("geo")
-        .distinct()
-        .join(labels.withColumnRenamed("n_rows", "n_candidates"), "geo", "left")
+        rates.geos.join(rates.labels.withColumnRenamed("n_rows", "n_candidates"), "geo", "left")
         .join(tiers, "geo", "left")
         .fillna({"n_candidates": 0, "tier": "none"})
     )

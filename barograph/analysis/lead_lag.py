@@ -45,6 +45,6 @@ def peak_leads(scored: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
 def index_against_series(index: DataFrame, cube: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
     """For every series of a cube, the calendar lag at which it is tied most closely to its geo's index."""
     leader = materialize(_as_series(index, OVERALL))
-    indexed = Lookup(leader.select("geo").distinct(), GEO)
-    correlogram = calendar_cross_correlation(leader, series_months(indexed.prune(cube)), GEO, max_lag, ["vector_id"])
+    followers = Lookup(leader.select("geo").distinct(), GEO).restrict(cube, series_months)
+    correlogram = calendar_cross_correlation(leader, followers, GEO, max_lag, ["vector_id"])
     return strongest_lag(correlogram, SERIES, MIN_MONTHS, signed=False)

@@ -29,9 +29,9 @@ _SKETCH_BITS = 14
 _SKETCH_LANES = 128
 
 
-def indicator_findings(source: DataFrame, levels: DataFrame, series: DataFrame) -> DataFrame:
-    """What to look into after building one indicator: geos left without rows, and repeated months."""
-    empty = lost_keys(with_geo(source), series, GEO).selectExpr(
+def indicator_findings(geos: DataFrame, levels: DataFrame, series: DataFrame) -> DataFrame:
+    """What to look into after building one indicator: ``geos`` left without rows, and repeated months."""
+    empty = lost_keys(geos, series, GEO).selectExpr(
         "geo", "'empty_selection' AS finding", "CAST(NULL AS date) AS date", "CAST(NULL AS bigint) AS n_rows"
     )
     if "n_rows" not in levels.columns:

@@ -102,6 +102,9 @@ MIN_MONTHS = 24
 # Confidence, policy rates and bond yields count from this day on.
 HISTORY_START = date(1990, 1, 1)
 
+# The forms in which providers write a day. A day that fits several is read in the first.
+PROVIDER_DAY_FORMS = tuple(f"{day}[ HH:mm:ss]" for day in ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy"))
+
 # First and last month of the recessions shaded in the charts.
 CHART_RECESSIONS = (
     (date(2001, 3, 1), date(2002, 1, 1)),

@@ -5,11 +5,14 @@ text's shape. Outer white space is ignored, and text that does not qualify becom
 """
 
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barograph.functions.columns import ColumnOrName, column
+from barograph.functions.text import strip
 
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _MONTH = r"(?!0000)\d{4}-\d\d"
@@ -17,6 +20,21 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _QUARTER = r"\d{4}-Q[1-4]"
 _YEAR = r"\d{4}"
 
+# The forms in which a day is read unless the caller names others.
+ISO_DAY = ("yyyy-MM-dd",)
+
+# The fields of a day's form, and the brackets around an optional part, as patterns.
+_FORM_PARTS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+    "[": "(?:",
+    "]": ")?",
+}
+
 # CSV cells that stand for a missing value.
 MISSING_CELLS = (
     "",
@@ -45,11 +63,19 @@ def _has_shape(text: Column, shape: str) -> Column:
     return text.rlike(rf"\A[ \t\r\n]*+{shape}[ \t\r\n]*+\z")
 
 
-def _parse_calendar(source: ColumnOrName, shape: str, strict: bool, expected: str) -> Column:
-    text = column(source).cast("string")
-    parsed = F.when(_has_shape(text, shape), text.try_cast("date"))
-    if not strict:
-        return parsed
+def _read_day(text: Column, form: str) -> Column:
+    if form in ISO_DAY:
+        return F.when(_has_shape(text, _DAY), text.try_cast("date"))
+    fields, fixed = ("yyyy", "MM", "dd"), form.partition("[")[0]
+    if any(fixed.count(field) != 1 for field in fields):
+        raise ValueError(f"A form of a day has each of {fields} once, before any optional part; {form!r} has not.")
+    parts = re.split(f"({'|'.join(map(re.escape, _FORM_PARTS))})", form)
+    shape = "".join(_FORM_PARTS.get(part, re.escape(part)) for part in parts)
+    reordered = F.concat_ws("-", *(F.substring(strip(text), fixed.index(field) + 1, len(field)) for field in fields))
+    return F.when(_has_shape(text, shape), reordered.try_cast("date"))
+
+
+def _or_fail(parsed: Column, text: Column, expected: str) -> Column:
     complaint = F.raise_error(F.concat(F.lit(f"Not a {expected}: "), text))
     return F.coalesce(parsed, F.when(text.isNotNull(), complaint))
 
@@ -64,12 +90,20 @@ def safe_numeric(source: ColumnOrName) -> Column:
 
 def parse_month(source: ColumnOrName, strict: bool = False) -> Column:
     """The first day of a real ``YYYY-MM`` month. With ``strict``, other text fails the job."""
-    return _parse_calendar(source, _MONTH, strict, "YYYY-MM month")
+    text = column(source).cast("string")
+    parsed = F.when(_has_shape(text, _MONTH), text.try_cast("date"))
+    return _or_fail(parsed, text, "YYYY-MM month") if strict else parsed
+
 
+def parse_date(source: ColumnOrName, strict: bool = False, forms: Sequence[str] = ISO_DAY) -> Column:
+    """The first real day that a text gives in one of the ``forms``. With ``strict``, other text fails the job.
 
-def parse_date(source: ColumnOrName, strict: bool = False) -> Column:
-    """A real ``YYYY-MM-DD`` day. With ``strict``, other text fails the job."""
-    return _parse_calendar(source, _DAY, strict, "YYYY-MM-DD day")
+    A form is written like ``dd/MM/yyyy[ HH:mm:ss]``. Every field has its full width, brackets enclose an
+    optional part, and a time of day is checked and then dropped.
+    """
+    text = column(source).cast("string")
+    parsed = F.coalesce(*(_read_day(text, form) for form in forms))
+    return _or_fail(parsed, text, f"{' or '.join(map(str.upper, forms))} day") if strict else parsed
 
 
 def period_form(source: ColumnOrName) -> Column:

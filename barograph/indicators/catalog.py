@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -15,12 +16,15 @@ from barograph.operators.joins import Lookup, align_inner
 from barograph.operators.schema import require_columns
 from barograph.operators.selection import drop_missing
 from barograph.operators.timeseries import shift
-from barograph.runtime import in_background, materialize, run_together
+from barograph.runtime import in_background, materialize, run_together, small_table
 from barograph.sources.tables import read_tables
 
 # Keyword arguments for the indicators' ``select`` or ``resample`` functions, by indicator name.
 Options = Mapping[str, Mapping[str, Any]]
 
+# A choice of geos: their names, a table with a ``geo`` column, or ``None`` for all.
+Geos = Sequence[str] | DataFrame | None
+
 
 @dataclass(frozen=True)
 class Indicator:
@@ -36,9 +40,18 @@ class Indicator:
     resample: Callable[..., DataFrame] | None = None
     growth_over: int | None = None
 
-    def levels(self, source: DataFrame, **options: Any) -> DataFrame:
-        """``value`` per geo and month; a selected indicator also has the ``n_rows`` behind it."""
-        return self.select(source, **options).levels() if self.select else self.resample(source, **options)
+    def read(self, source: DataFrame, geos: Lookup | None = None, **options: Any) -> tuple[DataFrame, DataFrame]:
+        """The levels of some ``geos`` or of all, and a table with the ``geo`` of each that ought to have levels.
+
+        Levels are a ``value`` per geo and month; a selected indicator also has the ``n_rows`` behind it.
+        """
+        if self.select:
+            selection = self.select(source, **options)
+            levels, all_geos = selection.levels(geos), selection.all_geos
+        else:
+            resample = partial(self.resample, **options)
+            levels, all_geos = geos.restrict(require_columns(source, GEO), resample) if geos else resample(source), None
+        return levels, geos.table if geos else all_geos or confidence.with_geo(source)
 
     def derive(self, levels: DataFrame) -> DataFrame:
         """Add the indicator's own column to its levels."""
@@ -52,7 +65,7 @@ class Indicator:
 
     def build(self, source: DataFrame, **options: Any) -> DataFrame:
         """The indicator, straight from its raw table."""
-        return self.finish(self.derive(self.levels(source, **options)))
+        return self.finish(self.derive(self.read(source, **options)[0]))
 
 
 INFLATION = Indicator(
@@ -88,6 +101,24 @@ def options_for(indicator: Indicator, options: Options | None) -> Mapping[str, A
     return (options or {}).get(indicator.name, {})
 
 
+def with_options(options: Options | None, indicators: Sequence[Indicator], **values: Any) -> Options:
+    """The options with more ``values`` for some indicators. What an indicator already has stays."""
+    return {**(options or {}), **{each.name: {**values, **options_for(each, options)} for each in indicators}}
+
+
+def with_start(options: Options | None, start: date | None) -> Options:
+    """Limit confidence, policy rates and yields to days from ``start``. Growth rates still see all history."""
+    return with_options(options, (CONFIDENCE, POLICY_RATE, YIELD_SLOPE), start=start)
+
+
+def chosen_geos(spark: SparkSession, geos: Geos) -> Lookup | None:
+    """A choice of geos, each once, ready to restrict tables by."""
+    if geos is None:
+        return None
+    listed = geos if isinstance(geos, DataFrame) else small_table(spark, list(zip(geos)), "geo string")
+    return Lookup(listed.select("geo").distinct(), GEO)
+
+
 def build_indicators(
     sources: Mapping[str, DataFrame], options: Options | None = None, wanted: Sequence[Indicator] = INDICATORS
 ) -> dict[str, DataFrame]:
@@ -98,11 +129,10 @@ def build_indicators(
 
 
 def panel_parts(sources: Mapping[str, DataFrame], options: Options | None = None) -> dict[str, DataFrame]:
-    """The seven indicators by name, computed side by side, for at least the geos that can reach the panel.
+    """The seven indicators by name, computed side by side; the statistics only for geos with volatility rows.
 
-    Each is kept in the shared folder, so nothing that follows ever goes back to the raw tables. Statistics
-    cover many areas that have no market. If the list of geos with one is small enough to broadcast, the
-    rows of all others are dropped as the statistics are scanned.
+    Statistics cover many areas that have no market, and so can never reach the panel. Each indicator is kept
+    in the shared folder, so nothing that follows ever goes back to the raw tables.
     """
     feed = require_columns(sources[VOLATILITY.table], GEO)
     quoted_geos = in_background(feed.sparkSession, lambda: Lookup(feed.select("geo").distinct(), GEO))
@@ -111,8 +141,8 @@ def panel_parts(sources: Mapping[str, DataFrame], options: Options | None = None
         source, chosen = sources[indicator.table], options_for(indicator, options)
         if not indicator.select:
             return materialize(indicator.build(source, **chosen))
-        selection = indicator.select(source, **chosen).pruned_to(quoted_geos.result())
-        return materialize(indicator.finish(indicator.derive(selection.levels())))
+        levels = indicator.select(source, **chosen).levels(quoted_geos.result())
+        return materialize(indicator.finish(indicator.derive(levels)))
 
     computed = run_together(feed.sparkSession, (partial(compute, indicator) for indicator in INDICATORS))
     return {indicator.name: series for indicator, series in zip(INDICATORS, computed)}

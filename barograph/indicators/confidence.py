@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from barograph.definitions import CONFIDENCE_CODES, HISTORY_START, SDMX_TIME_ALIASES, SDMX_VALUE_ALIASES
 from barograph.indicators.observations import Selection
-from barograph.operators.schema import resolve_column
+from barograph.operators.joins import Lookup
+from barograph.operators.schema import require_columns, resolve_column
 from barograph.operators.selection import filter_optional, filter_since
 
 
@@ -29,3 +30,15 @@ def select_confidence(
     """Monthly observations with the given codes. A code whose column is absent is not tested."""
     coded = filter_optional(standard_sdmx(table), equals=codes)
     return Selection(coded.withColumn("ref_date", coded["time_period"]), choose=partial(filter_since, start=start))
+
+
+def named_by_code(table: DataFrame, area_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An SDMX table whose areas are codes, with each row under every ``geo`` that its ``area_code`` stands for.
+
+    Rows of other codes are left out. The second result lists those codes with their ``n_rows``.
+    """
+    pairs = require_columns(area_codes, ["area_code", "geo"]).select("area_code", "geo").dropna().distinct()
+    mapping = Lookup(pairs, ["area_code"])
+    coded = resolve_column(table, ("ref_area", "geo"), "area_code").drop("geo")
+    n_rows = coded.groupBy("area_code").count().withColumnRenamed("count", "n_rows")
+    return mapping.join(coded), mapping.join(n_rows, "left_anti")

@@ -1,7 +1,6 @@
 """The headline unemployment rate of each geo, found among labels that differ from geo to geo."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,13 @@ from barograph.definitions import (
     LabelRule,
 )
 from barograph.functions.columns import all_of
+from barograph.functions.parsing import parse_month, safe_numeric
 from barograph.functions.text import contains_phrase
 from barograph.indicators.observations import GEO, Selection
 from barograph.operators.joins import Lookup
 from barograph.operators.schema import detect_column_by_content, present_columns, require_columns, resolve_column
-from barograph.operators.selection import filter_fallback, is_eligible, pick_labels
+from barograph.operators.selection import drop_missing, filter_fallback, is_eligible, pick_labels
+from barograph.runtime import materialize_table
 
 
 def find_seasonal_column(cube: DataFrame) -> str:
@@ -27,46 +28,74 @@ def find_seasonal_column(cube: DataFrame) -> str:
     return detect_column_by_content(cube, SEASONAL_COLUMNS, SEASONALLY_ADJUSTED)
 
 
-def _rate_rows(cube: DataFrame, seasonal_column: str | None) -> DataFrame:
-    """Every unemployment rate row, marked ``is_adjusted`` or not."""
-    cube = resolve_column(require_columns(cube, ["geo", "ref_date", "obs_value", "characteristic"]), SEX_ALIASES, "sex")
-    is_adjusted = contains_phrase(seasonal_column or find_seasonal_column(cube), SEASONALLY_ADJUSTED)
-    return cube.where(contains_phrase("characteristic", UNEMPLOYMENT_RATE)).withColumn("is_adjusted", is_adjusted)
+def rate_rows(cube: DataFrame) -> DataFrame:
+    """The rows of the cube that hold an unemployment rate."""
+    return cube.where(contains_phrase("characteristic", UNEMPLOYMENT_RATE))
 
 
-def headline_labels(
-    cube: DataFrame, seasonal_column: str | None = None, rules: Mapping[str, LabelRule] = LABOUR_LABELS
-) -> DataFrame:
-    """The labels that each geo's adjusted unemployment rows vote for, valid numbers or not."""
-    return pick_labels(_rate_rows(cube, seasonal_column).where("is_adjusted"), rules, GEO)
+class RateCells:
+    """A labour cube, read once and reduced to all that the choice of a headline rate depends on.
+
+    A label that no rule could pick only matters as not being the pick, so it is blanked at the scan. However many
+    breakdowns a geo has, they then fall into a few cells per month before the one shuffle of raw rows. The
+    seasonal column, the vote on labels and the rates all come from those cells.
+
+    Name the ``seasonal_column`` if ``cube`` is only a part of the table.
+    """
+
+    def __init__(
+        self, cube: DataFrame, seasonal_column: str | None = None, rules: Mapping[str, LabelRule] = LABOUR_LABELS
+    ):
+        require_columns(cube, ["geo", "ref_date", "obs_value", "characteristic"])
+        named = resolve_column(cube, SEX_ALIASES, "sex")
+        self._dimensions = present_columns(named, rules)
+        places = [seasonal_column] if seasonal_column else present_columns(cube, SEASONAL_COLUMNS)
+
+        traits = {name: F.when(is_eligible(name, rules[name]), F.col(name)) for name in self._dimensions}
+        traits |= {f"adjusted_by_{name}": contains_phrase(name, SEASONALLY_ADJUSTED) for name in places}
+        rows = named.withColumn("is_rate", contains_phrase("characteristic", UNEMPLOYMENT_RATE)).withColumns(
+            {name: F.when(F.col("is_rate"), trait) for name, trait in traits.items()}
+            | {name: F.when(F.col("is_rate"), F.col(name)) for name in ("ref_date", "obs_value")}
+            | {f"label_in_{name}": F.col(name).contains(SEASONALLY_ADJUSTED) for name in places}
+        )
+        typed = rows.withColumns({"date": parse_month("ref_date"), "value": safe_numeric("obs_value")})
+        cells = materialize_table(
+            typed.groupBy("geo", *traits, "date").agg(
+                F.max("value").alias("value"),
+                F.count("value").alias("n_rows"),
+                F.count("*").alias("n_votes"),
+                *(F.bool_or(f"label_in_{name}").alias(f"label_in_{name}") for name in places),
+            )
+        )
+
+        holders = (name for name in places if seasonal_column or not cells.where(f"label_in_{name}").isEmpty())
+        if (found := next(holders, None)) is None:
+            raise ValueError(f"No column holds {SEASONALLY_ADJUSTED!r}; the columns present are {cube.columns}.")
+        self._rows = rows.withColumnRenamed(f"adjusted_by_{found}", "is_adjusted")
+        self._cells = cells.withColumnRenamed(f"adjusted_by_{found}", "is_adjusted")
+        self.geos = cells.select("geo").distinct()
+        self.labels = pick_labels(self._cells.where("is_adjusted"), rules, GEO, weight="n_votes")
+
+    def selection(self) -> Selection:
+        """The adjusted rate under each geo's ``labels``, which its adjusted rows vote for, valid numbers or not.
+
+        A geo that has none falls back to its rates for ages from 15, adjusted or not. The chosen cells say
+        which happened in ``tier``.
+        """
+        picks = Lookup(self.labels.select("geo", F.struct(*self._dimensions).alias("picked")), GEO)
+        follows_picks = all_of(F.expr(f"picked.{name} IS NULL OR picked.{name} = {name}") for name in self._dimensions)
+        may_stand_in = F.isnotnull("age_group") if "age_group" in self._dimensions else F.lit(True)
+
+        def choose(cells: DataFrame) -> DataFrame:
+            as_picked = picks.join(cells, "left", spread_by=["date"]).where(follows_picks)
+            return filter_fallback(as_picked, {"adjusted": F.col("is_adjusted"), "fallback": may_stand_in}, GEO)
+
+        valid = drop_missing(self._cells, ["date", "value"])
+        return Selection(self._rows, (*self._dimensions, "is_adjusted"), choose, valid, self.geos)
 
 
 def select_unemployment(
-    cube: DataFrame,
-    seasonal_column: str | None = None,
-    rules: Mapping[str, LabelRule] = LABOUR_LABELS,
-    labels: DataFrame | None = None,
+    cube: DataFrame, seasonal_column: str | None = None, rules: Mapping[str, LabelRule] = LABOUR_LABELS
 ) -> Selection:
-    """The adjusted rate under each geo's headline labels.
-
-    A geo that has none falls back to its rates for ages from 15, adjusted or not. The chosen cells say
-    which happened in ``tier``. Name the ``seasonal_column`` if ``cube`` is only a part of the table,
-    and pass ``labels`` shaped like ``headline_labels`` to reuse or overrule the picks.
-    """
-    rates = _rate_rows(cube, seasonal_column)
-    dimensions = present_columns(rates, rules)
-    if labels is None:
-        labels = pick_labels(rates.where("is_adjusted"), rules, GEO)
-    picks = labels.select("geo", F.struct(*dimensions).alias("picked"))
-    rows = rates.select("geo", "ref_date", "obs_value", "is_adjusted", *dimensions)
-    labelled = Lookup(picks, GEO).join(rows, "left", spread_by=["ref_date", "obs_value"])
-    follows_picks = (F.expr(f"picked.{name} IS NULL OR picked.{name} = {name}") for name in dimensions)
-    as_picked = labelled.where(all_of(follows_picks))
-
-    may_stand_in = is_eligible("age_group", rules["age_group"]) if "age_group" in dimensions else F.lit(True)
-    tiers = {"adjusted": F.col("is_adjusted"), "fallback": F.col("may_stand_in")}
-    return Selection(
-        as_picked.withColumn("may_stand_in", may_stand_in),
-        variant=("is_adjusted", "may_stand_in"),
-        choose=partial(filter_fallback, tiers=tiers, keys=GEO),
-    )
+    """Each geo's headline unemployment rate, as ``RateCells`` chooses it."""
+    return RateCells(cube, seasonal_column, rules).selection()

@@ -1,15 +1,17 @@
 """Policy rate, yield slope and volatility of each geo, from daily quotes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.definitions import HISTORY_START, POLICY_RATE_ALIASES
 from barograph.functions.arithmetic import spread
-from barograph.functions.parsing import parse_date, safe_numeric
+from barograph.functions.months import month_start
+from barograph.functions.parsing import ISO_DAY, parse_date, safe_numeric
 from barograph.indicators.observations import GEO, daily_observations
+from barograph.operators.folding import Fold
 from barograph.operators.resample import month_end_aligned, month_end_last, resample_last, resample_mean
 from barograph.operators.reshape import union_all, union_tagged, unpivot_long
 from barograph.operators.schema import require_columns, resolve_column, select_parsed
@@ -18,20 +20,59 @@ from barograph.sources.tables import FEED_SERIES
 
 _RESAMPLERS = {"mean": resample_mean, "month_end": resample_last}
 
+# How the ``month_facts`` of any quotes combine into those of all the quotes of a month.
+MONTH_FACTS = Fold(
+    ["geo", "date"], summed=["n_closes", "vix_sum"], greatest=["policy", "yields", "vix_high"], least=["vix_low"]
+)
 
-def policy_quotes(feed: DataFrame, start: date | None = HISTORY_START) -> DataFrame:
+
+def policy_quotes(
+    feed: DataFrame, start: date | None = HISTORY_START, day_forms: Sequence[str] = ISO_DAY, kept: Sequence[str] = ()
+) -> DataFrame:
     """Valid policy rates as ``value``. The alternative series serves only if the preferred is absent."""
-    return filter_since(daily_observations(resolve_column(feed, POLICY_RATE_ALIASES, "rate"), value="rate"), start)
+    rates = resolve_column(feed, POLICY_RATE_ALIASES, "rate")
+    return filter_since(daily_observations(rates, *kept, day_forms=day_forms, value="rate"), start)
 
 
-def yield_quotes(feed: DataFrame, start: date | None = HISTORY_START) -> DataFrame:
+def yield_quotes(
+    feed: DataFrame, start: date | None = HISTORY_START, day_forms: Sequence[str] = ISO_DAY, kept: Sequence[str] = ()
+) -> DataFrame:
     """The rows that quote both ``yld_2y`` and ``yld_10y``."""
-    return filter_since(daily_observations(feed, yld_2y="yld_2y", yld_10y="yld_10y"), start)
+    return filter_since(daily_observations(feed, *kept, day_forms=day_forms, yld_2y="yld_2y", yld_10y="yld_10y"), start)
 
 
-def volatility_quotes(feed: DataFrame) -> DataFrame:
+def volatility_quotes(feed: DataFrame, day_forms: Sequence[str] = ISO_DAY, kept: Sequence[str] = ()) -> DataFrame:
     """Valid volatility closes as ``value``, over all history."""
-    return daily_observations(feed, value="vix")
+    return daily_observations(feed, *kept, day_forms=day_forms, value="vix")
+
+
+def in_month(quotes: DataFrame, *kept: str, **facts: Column) -> DataFrame:
+    """Facts about single quotes, each dated by its month."""
+    named = (fact.alias(name) for name, fact in facts.items())
+    return quotes.select("geo", *kept, month_start("date").alias("date"), *named)
+
+
+def dated(*values: str) -> Column:
+    """A quote in a form whose maximum is the month's closing quote."""
+    return F.struct(F.col("date").alias("day"), *values)
+
+
+def month_facts(policy: DataFrame, yields: DataFrame, volatility: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """What each valid quote of the three feeds says about its month, to be folded by ``MONTH_FACTS``."""
+    close = dict.fromkeys(["vix_sum", "vix_low", "vix_high"], F.col("value"))
+    return union_all(
+        [
+            in_month(policy_quotes(policy, kept=kept), *kept, policy=dated("value")),
+            in_month(yield_quotes(yields, kept=kept), *kept, yields=dated("yld_2y", "yld_10y")),
+            in_month(volatility_quotes(volatility, kept=kept), *kept, n_closes=F.lit(1), **close),
+        ]
+    )
+
+
+def month_values() -> tuple[Column, Column, Column]:
+    """The policy rate, yield slope and mean volatility that folded ``month_facts`` give. A flat month stays flat."""
+    mean = F.least(F.greatest(F.col("vix_sum") / F.col("n_closes"), "vix_low"), "vix_high")
+    return F.col("policy.value"), spread(F.col("yields.yld_10y"), F.col("yields.yld_2y")), mean
 
 
 def long_quotes(feeds: Mapping[str, DataFrame], *kept: str) -> DataFrame:
@@ -52,19 +93,23 @@ def undated_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return rows.where(parse_date("obs_date").isNull()).withColumn("reason", F.lit("bad_date"))
 
 
-def monthly_policy_rate(feed: DataFrame, start: date | None = HISTORY_START) -> DataFrame:
+def monthly_policy_rate(
+    feed: DataFrame, start: date | None = HISTORY_START, day_forms: Sequence[str] = ISO_DAY
+) -> DataFrame:
     """The policy rate on each month's last quoted day."""
-    return month_end_last(policy_quotes(feed, start), "value", GEO)
+    return month_end_last(policy_quotes(feed, start, day_forms), "value", GEO)
 
 
-def monthly_yield_slope(feed: DataFrame, start: date | None = HISTORY_START) -> DataFrame:
+def monthly_yield_slope(
+    feed: DataFrame, start: date | None = HISTORY_START, day_forms: Sequence[str] = ISO_DAY
+) -> DataFrame:
     """Ten-year minus two-year yield, both from each month's last row that quotes the two."""
-    closing = month_end_aligned(yield_quotes(feed, start), ["yld_2y", "yld_10y"], GEO)
+    closing = month_end_aligned(yield_quotes(feed, start, day_forms), ["yld_2y", "yld_10y"], GEO)
     return closing.select("geo", "date", spread("yld_10y", "yld_2y").alias("value"))
 
 
-def monthly_volatility(feed: DataFrame, how: str = "mean") -> DataFrame:
+def monthly_volatility(feed: DataFrame, how: str = "mean", day_forms: Sequence[str] = ISO_DAY) -> DataFrame:
     """The ``mean`` or ``month_end`` close of each month, null for an empty month inside the history."""
     if how not in _RESAMPLERS:
         raise ValueError(f"Volatility is resampled by one of {list(_RESAMPLERS)}, not by {how!r}.")
-    return _RESAMPLERS[how](volatility_quotes(feed), "value", GEO)
+    return _RESAMPLERS[how](volatility_quotes(feed, day_forms), "value", GEO)

@@ -1,12 +1,12 @@
 """Typed observations from the text of raw tables, and the choice of one series among them."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barograph.functions.parsing import parse_date, parse_month, safe_numeric
+from barograph.functions.parsing import ISO_DAY, parse_date, parse_month, safe_numeric
 from barograph.operators.joins import Lookup
 from barograph.operators.resample import dedupe_max
 from barograph.operators.reshape import union_tagged
@@ -24,14 +24,15 @@ def monthly_observations(table: DataFrame, *kept: str) -> DataFrame:
     return drop_missing(typed, ["date", "value"])
 
 
-def daily_observations(feed: DataFrame, *kept: str, **series: str) -> DataFrame:
+def daily_observations(feed: DataFrame, *kept: str, day_forms: Sequence[str] = ISO_DAY, **series: str) -> DataFrame:
     """``geo``, the ``kept`` columns and ``date`` of the rows with a real day and all wanted numbers.
 
     Each keyword names a number column of the result and gives the feed's column to read it from.
     """
     require_columns(feed, ["geo", "obs_date", *kept, *series.values()])
     numbers = {name: safe_numeric(source) for name, source in series.items()}
-    return drop_missing(select_parsed(feed, "geo", *kept, date=parse_date("obs_date"), **numbers), ["date", *series])
+    typed = select_parsed(feed, "geo", *kept, date=parse_date("obs_date", forms=day_forms), **numbers)
+    return drop_missing(typed, ["date", *series])
 
 
 def series_months(cube: DataFrame) -> DataFrame:
@@ -66,26 +67,29 @@ class Selection:
     ``candidates`` has ``geo``, the texts ``ref_date`` and ``obs_value``, and the ``variant`` columns that
     tell rival series apart. ``choose`` never sees those raw rows. It filters *cells*, one per geo,
     variant and month, so a geo that holds much of the table is no more work for it than any other.
+    A selection that had to compute its cells anyway brings them as ``reduced``, with ``all_geos`` of the table.
     """
 
     candidates: DataFrame
     variant: tuple[str, ...] = ()
     choose: Callable[[DataFrame], DataFrame] = lambda cells: cells
+    reduced: DataFrame | None = None
+    all_geos: DataFrame | None = None
 
-    def pruned_to(self, geos: Lookup) -> "Selection":
-        """The same choice, spared the rows of other geos than these where that comes cheap."""
-        return replace(self, candidates=geos.prune(self.candidates))
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return dedupe_max(monthly_observations(rows, *self.variant), "value", ["geo", *self.variant], "n_rows")
 
-    def cells(self) -> DataFrame:
-        """The chosen cells, with their highest ``value`` and their ``n_rows``."""
-        observations = monthly_observations(self.candidates, *self.variant)
-        return self.choose(dedupe_max(observations, "value", ["geo", *self.variant], "n_rows"))
+    def cells(self, geos: Lookup | None = None) -> DataFrame:
+        """The chosen cells of some ``geos`` or of all, with their highest ``value`` and their ``n_rows``."""
+        if self.reduced is not None:
+            return self.choose(geos.join(self.reduced, "left_semi") if geos else self.reduced)
+        return self.choose(geos.restrict(self.candidates, self._reduce) if geos else self._reduce(self.candidates))
 
-    def levels(self) -> DataFrame:
+    def levels(self, geos: Lookup | None = None) -> DataFrame:
         """One row per geo and month: the highest chosen ``value``, and how many rows were chosen."""
         if not self.variant:
-            return self.cells()
-        months = self.cells().groupBy("geo", "date")
+            return self.cells(geos)
+        months = self.cells(geos).groupBy("geo", "date")
         return months.agg(F.max("value").alias("value"), F.sum("n_rows").alias("n_rows"))
 
     def repeats(self) -> DataFrame:

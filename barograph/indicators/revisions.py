@@ -4,17 +4,19 @@ Of the revisions to one observation, the winner has the latest ``released_at``,
 ``revision_id``. When and how often a revision arrived plays no part.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barograph.definitions import SEASONALLY_ADJUSTED
 from barograph.functions.parsing import parse_month, safe_numeric
 from barograph.indicators.catalog import GROWTH, INFLATION, UNEMPLOYMENT, Indicator, options_for
-from barograph.indicators.observations import GEO, SERIES
-from barograph.indicators.scoring import headline_rows, score
-from barograph.operators.joins import Lookup, align_inner
+from barograph.indicators.labour import find_seasonal_column, rate_rows
+from barograph.indicators.observations import SERIES
+from barograph.operators.folding import Fold
 from barograph.operators.reshape import union_all
 from barograph.operators.schema import require_columns
 from barograph.operators.selection import drop_missing
@@ -22,16 +24,21 @@ from barograph.runtime import materialize, run_together
 
 OBSERVATION = ("cube_name", "geo", "vector_id", "date")
 
+# Each observation's winning row. One without ``released_at``, as first published, loses to any revision.
+WINNERS = Fold(OBSERVATION, latest=["released_at", "revision_id", "is_deleted", "value"])
+
 # The indicator that each cube feeds.
 REVISABLE = {"cpi": INFLATION, "labour": UNEMPLOYMENT, "gdp": GROWTH}
 
 # The columns of a cube that describe one row rather than its series.
 _ROW_COLUMNS = ("ref_date", "obs_value", "obs_status")
 
+_N_WITNESSES = 1000
+
 
-def typed_revisions(revisions: DataFrame) -> DataFrame:
+def typed_revisions(revisions: DataFrame, *also_kept: str) -> DataFrame:
     """The revisions with a real month. ``value`` is null for a withdrawal or an unreadable number."""
-    kept = ["revision_id", "released_at", "is_deleted"]
+    kept = ["revision_id", "released_at", "is_deleted", *also_kept]
     require_columns(revisions, ["cube_name", *SERIES, "ref_date", "obs_value", *kept])
     typed = revisions.withColumns(
         {"date": parse_month("ref_date"), "value": F.when(~F.col("is_deleted"), safe_numeric("obs_value"))}
@@ -44,25 +51,14 @@ def undated_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.where(parse_month("ref_date").isNull()).withColumn("reason", F.lit("bad_month"))
 
 
-def winners(versions: DataFrame, keys: Sequence[str] = OBSERVATION, summed: Sequence[str] = ()) -> DataFrame:
-    """The winning row per key, but with the ``summed`` columns added up over all its rows.
-
-    A row without ``released_at``, as first published, loses to any revision.
-    """
-    order = ["released_at", "revision_id"]
-    rest = [name for name in versions.columns if name not in (*keys, *summed)]
-    winner = F.max(F.struct(*order, *(name for name in rest if name not in order)))
-    totals = (F.sum(name).alias(name) for name in summed)
-    return versions.groupBy(*keys).agg(*(winner[name].alias(name) for name in rest), *totals)
-
-
 def vintage_history(observations: DataFrame, revisions: DataFrame) -> DataFrame:
     """Every version of each observation, valid from its release until the next; the first has no start.
 
     Only the releases are put in order. The far more numerous observations meet them in one join.
     """
     in_order = Window.partitionBy(*OBSERVATION).orderBy("released_at")
-    releases = winners(typed_revisions(revisions), [*OBSERVATION, "released_at"]).withColumns(
+    per_release = replace(WINNERS, keys=[*OBSERVATION, "released_at"], latest=WINNERS.latest[1:])
+    releases = per_release(typed_revisions(revisions)).withColumns(
         {"release_no": F.row_number().over(in_order), "superseded_at": F.lead("released_at").over(in_order)}
     )
     originals = observations.select(*OBSERVATION, F.col("value").alias("original"))
@@ -89,22 +85,46 @@ def revised_cube(cube: DataFrame, won: DataFrame) -> DataFrame:
     return union_all([kept, restated.join(cube.drop(*_ROW_COLUMNS).distinct(), list(SERIES))])
 
 
-def rescore(
-    sources: Mapping[str, DataFrame], unrevised: DataFrame, won: DataFrame, geos: Lookup, seasonal_column: str
-) -> DataFrame:
-    """The whole index history of the given geos, with label choices, growth and moments all redone.
+def candidate_rows(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """By cube name, the raw rows whose labels could make them part of an indicator. Revisions change no label."""
+    return {
+        name: rate_rows(sources[each.table]) if each is UNEMPLOYMENT else each.select(sources[each.table]).candidates
+        for name, each in REVISABLE.items()
+    }
+
+
+def revised_indicators(candidates: Mapping[str, DataFrame], won: DataFrame, seasonal_column: str) -> list[DataFrame]:
+    """The three cube indicators after the winning revisions, with label choices and growth rates redone.
 
-    ``won`` has the winning revisions and ``unrevised`` the aligned indicators that no cube feeds, for at
-    least those geos. The ``seasonal_column`` belongs to the layout of the whole labour cube, so it is not
-    looked for again among these geos' rows.
+    The ``seasonal_column`` belongs to the whole labour cube, so it cannot be looked for among ``candidates``.
     """
     options = {UNEMPLOYMENT.name: {"seasonal_column": seasonal_column}}
-    won = materialize(geos.join(won, "left_semi"))
 
     def rebuild(cube_name: str, indicator: Indicator) -> DataFrame:
-        cube = geos.join(sources[indicator.table], "left_semi")
-        revised = revised_cube(cube, won.where(F.col("cube_name") == cube_name))
+        revised = revised_cube(candidates[cube_name], won.where(F.col("cube_name") == cube_name))
         return materialize(indicator.build(revised, **options_for(indicator, options)))
 
-    rebuilt = run_together(won.sparkSession, (partial(rebuild, *pair) for pair in REVISABLE.items()))
-    return headline_rows(score(align_inner([*rebuilt, geos.join(unrevised, "left_semi")], GEO)))
+    return run_together(won.sparkSession, (partial(rebuild, *pair) for pair in REVISABLE.items()))
+
+
+def seasonal_witnesses(cube: DataFrame) -> DataFrame:
+    """Some observations of the original labour cube that have the seasonal label in its ``seasonal_column``.
+
+    Revisions can take the label from a column but never give it to another. So as long as one witness has not
+    been withdrawn, the column is certain to stand, and the cube need not be searched again.
+    """
+    name = find_seasonal_column(cube)
+    labelled = cube.where(F.col(name).contains(SEASONALLY_ADJUSTED)).limit(_N_WITNESSES)
+    known = {"cube_name": F.lit("labour"), "date": parse_month("ref_date"), "seasonal_column": F.lit(name)}
+    return labelled.withColumns(known).select(*OBSERVATION, "seasonal_column")
+
+
+def witnessed_column(witnesses: DataFrame, revisions: DataFrame) -> str | None:
+    """The original seasonal column, unless the typed ``revisions`` withdraw all its witnesses."""
+    standing = witnesses.join(revisions.where("is_deleted"), list(OBSERVATION), "left_anti").first()
+    return standing and standing.seasonal_column
+
+
+def revised_seasonal_column(cube: DataFrame, won: DataFrame) -> str:
+    """The seasonal column of the whole labour cube after the winning revisions."""
+    return find_seasonal_column(revised_cube(cube, won.where("cube_name = 'labour'")))

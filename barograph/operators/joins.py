@@ -1,6 +1,6 @@
 """Bringing series together, and joins that stand up to a key with a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,8 +32,17 @@ def align_outer(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 
 def align_inner(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Put series side by side, on the dates that all have. A row with a null value counts as had."""
-    return align_outer(frames, keys).where(F.bit_count("present") == len(frames)).drop("present")
+    """Put series side by side, on the dates that all have. A row with a null value counts as had.
+
+    A frame without the ``keys`` is one series that all entities share. With one row per date it is no larger
+    than the calendar, so it is broadcast.
+    """
+    own = [frame for frame in frames if set(keys) <= set(frame.columns)]
+    aligned = align_outer(own, keys).where(F.bit_count("present") == len(own)).drop("present")
+    for shared in (frame for frame in frames if not set(keys) <= set(frame.columns)):
+        joined = aligned.join(F.broadcast(shared), "date")
+        aligned = joined.select(*map(column, dict.fromkeys(aligned.columns + shared.columns)))
+    return aligned
 
 
 def join_derived(
@@ -104,9 +113,14 @@ class Lookup:
         part.table = self.table.where(condition)
         return part
 
-    def prune(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows without a match if that takes no shuffle; for when a later join drops them anyway."""
-        return self.join(rows, "left_semi") if self.is_small else rows
+    def restrict(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``reduce``, which treats each key on its own, makes of the rows that have a match.
+
+        The others are dropped first where that takes no shuffle, and else once they have been reduced.
+        """
+        if self.is_small:
+            return reduce(self.join(rows, "left_semi"))
+        return self.join(materialize(reduce(rows)), "left_semi")
 
     def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] | None = None) -> DataFrame:
         """Join ``rows`` to the table: by broadcast if it is small, else salted by ``spread_by``."""

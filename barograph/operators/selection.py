@@ -74,15 +74,18 @@ def is_eligible(name: str, rule: LabelRule) -> Column:
     return column(name).isin(*rule.preferred, *rule.phrases) | contains_any(name, rule.phrases, rule.whole_words)
 
 
-def pick_labels(df: DataFrame, rules: Mapping[str, LabelRule], keys: Sequence[str]) -> DataFrame:
+def pick_labels(
+    df: DataFrame, rules: Mapping[str, LabelRule], keys: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """One row per entity with the label picked for each dimension, and its ``n_rows``.
 
     Dimensions are picked independently: the first preferred label present, else the commonest
     eligible one (ties go to the smallest), else null. A dimension that the table lacks is null.
+    If ``df`` has been reduced already, ``weight`` names the number of rows that each stands for.
     """
     present = present_columns(df, rules)
     df = df.withColumns({name: F.lit(None).cast("string") for name in rules if name not in present})
-    combinations = df.groupBy(*keys, *rules).count()
+    combinations = df.groupBy(*keys, *rules).agg(F.sum(weight or F.lit(1)).alias("count"))
     eligible = combinations.select(
         *keys, "count", *(F.when(is_eligible(name, rule), column(name)).alias(name) for name, rule in rules.items())
     )

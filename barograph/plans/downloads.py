@@ -74,15 +74,15 @@ def _ingest(
     takes only those that it does not have.
     """
     folder = output_folder(spark, output_dir)
-    seen = StoredTable(spark, f"{folder}/files_seen", "file_id bigint")
+    seen = StoredTable(spark, f"{folder}/files_seen", downloads.SEEN_SCHEMA)
     files = read_downloads(spark, data_dir).where(F.col("dataset").isin(*datasets))
-    verdicts = downloads.inspect_downloads(files, skip=seen.read())
+    verdicts, chunks = downloads.open_downloads(files, seen.read() if seen.exists else None)
     if reason is not None:
-        verdicts = verdicts.withColumn("reason", reason)
+        verdicts, chunks = verdicts.withColumn("reason", reason), chunks.withColumn("reason", reason)
 
-    chunks = downloads.unpack(files, verdicts.where(F.isnull("reason")))
-    outputs = {name: make(chunks) for name, make in tables.items()} | {"quarantine": downloads.rejected_files(verdicts)}
-    writes = (partial(add_new_rows, rows, f"{folder}/{name}", ["file_id"]) for name, rows in outputs.items())
+    usable = chunks.where(F.isnull("reason"))
+    writes = [partial(add_new_rows, make(usable), f"{folder}/{name}", ["file_id"]) for name, make in tables.items()]
+    writes.append(partial(add_new_rows, downloads.rejected_files(verdicts), f"{folder}/quarantine"))
     first_table, *_ = run_together(spark, writes)
     seen.append(verdicts)
     return first_table.read()
@@ -119,5 +119,5 @@ def ingest_sectioned_feeds(spark: SparkSession, data_dir: str, output_dir: str |
         "undated_records": undated,
     }
     lacks_date = F.when(~F.array_contains("header", "date"), "no_date_column")
-    reason = F.when(F.col("outcome") == "ok", lacks_date).otherwise(F.col("reason"))
+    reason = F.when(F.col("reason") == "missing_columns", lacks_date).otherwise(F.col("reason"))
     return _ingest(spark, data_dir, output_dir, SECTIONED_DATASETS, tables, reason)

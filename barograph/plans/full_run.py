@@ -1,23 +1,32 @@
 """The whole chain, from raw tables or raw downloads to saved indicators, indices and chart data."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.definitions import STRESS_INDEX
-from barograph.indicators.catalog import INDICATORS, UNEMPLOYMENT, Options, read_sources
+from barograph.functions.parsing import ISO_DAY
+from barograph.indicators import catalog
+from barograph.indicators.catalog import INDICATORS, UNEMPLOYMENT, VOLATILITY, Geos, Options, read_sources
+from barograph.indicators.confidence import named_by_code
 from barograph.indicators.observations import GEO
 from barograph.indicators.scoring import headline_rows
 from barograph.operators.joins import join_derived
-from barograph.operators.reshape import union_tagged
+from barograph.operators.reshape import union_all, union_tagged
 from barograph.plans.publishing import EXPORT, INDEX, PANEL, open_run, publish
 from barograph.runtime import run_together
 from barograph.sources import downloads
 from barograph.sources.landing import read_downloads
 from barograph.sources.layouts import REQUIRED_HEADERS
+from barograph.sources.tables import read_table, read_tables
 from barograph.storage.outputs import RunFolder, write_parquet
 
+# The selection that is made unless the caller makes another.
+_LARGE_COUNTRIES = "area_kind = 'country' AND population >= 1000000"
+_RECENT_START = date(2015, 1, 1)
+
 
 def stress_index_full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options | None = None
@@ -53,35 +62,91 @@ def resume_full_run(
     )
 
 
-def _geos_without_index(verdicts: DataFrame, index: DataFrame) -> DataFrame:
-    usable = F.collect_set(F.when(F.col("is_usable"), F.col("dataset")))
-    lacking = F.array_join(F.array_except(F.lit(list(REQUIRED_HEADERS)), usable), " ")
-    geos = verdicts.groupBy("geo").agg(lacking.alias("datasets_lacking"))
-    return geos.join(index.select("geo").distinct(), "geo", "left_anti").selectExpr(
-        "geo", "if(datasets_lacking = '', 'no_scored_month', 'no_usable_file') AS reason", "datasets_lacking"
-    )
+def _geos_without_index(index: DataFrame, had: DataFrame, needed: Sequence[str], reason: str) -> DataFrame:
+    """The geos of ``had`` that have no index, with the ``needed`` parts that they are ``lacking``.
+
+    ``had`` has a row for each ``part`` that a geo has, and may have rows without a part.
+    """
+    lacking = F.array_join(F.array_except(F.lit(list(needed)), F.collect_set("part")), " ")
+    lost = had.groupBy("geo").agg(lacking.alias("lacking")).join(index.select("geo").distinct(), "geo", "left_anti")
+    return lost.selectExpr("geo", f"if(lacking = '', 'no_scored_month', '{reason}') AS reason", "lacking")
+
+
+def stress_index_for_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, geos: Geos = None, start: date = _RECENT_START
+) -> DataFrame:
+    """Run everything for chosen geos from a chosen day, standardised on that period.
+
+    ``geos`` defaults to the countries of a million people or more. Saves what the full run saves, for those geos
+    alone, and the ``geos_without_index`` among them. Returns the three indices per geo and month.
+    """
+    if geos is None:
+        geos = read_table(spark, data_dir, "areas").where(_LARGE_COUNTRIES)
+    chosen, run = catalog.chosen_geos(spark, geos), RunFolder(spark, output_dir)
+    options = catalog.with_options(catalog.with_start(None, start), INDICATORS, geos=chosen)
+    publish(run, read_sources(spark, data_dir), options)
+    index, names = headline_rows(run.read(INDEX)), [indicator.name for indicator in INDICATORS]
+    had = union_all([chosen.table, union_tagged({name: run.read(name).select("geo") for name in names}, "part")])
+    run.save("geos_without_index", lambda: _geos_without_index(index, had, names, "no_indicator"), order=[])
+    return index
+
+
+def stress_index_with_shared_volatility(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run everything with one world volatility series, made of all its feed's rows, serving every geo.
+
+    Saves what the full run saves. Returns the indices with the month's volatility and the geo's z-score of it.
+    """
+    run = RunFolder(spark, output_dir)
+    publish(run, read_sources(spark, data_dir), shared=[VOLATILITY])
+    # One row per month, so no larger than the calendar.
+    scored = run.read(INDEX).join(F.broadcast(run.read(VOLATILITY.name).drop("geo")), "date")
+    return scored.select("geo", "date", VOLATILITY.column, "z_vix_stress", *STRESS_INDEX.index_columns)
+
+
+def stress_index_from_provider_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    area_codes: DataFrame | None = None,
+    day_forms: Sequence[str] = ISO_DAY,
+    feeds: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Run everything on feeds as providers send them: confidence by area code, and days in the forms given.
+
+    ``area_codes`` pairs each ``area_code`` with a ``geo``, and defaults to the folder's table of that name.
+    ``feeds`` takes the place of any of the folder's tables. Saves what the full run saves, and the
+    ``unmapped_codes``. Returns the three indices with each geo's code, the least if it has several.
+    """
+    area_codes = area_codes or read_table(spark, data_dir, "area_codes")
+    feeds = dict(feeds or {})
+    feeds |= read_tables(spark, data_dir, (each.table for each in INDICATORS if each.table not in feeds))
+    feeds["sdmx_obs"], unmapped = named_by_code(feeds["sdmx_obs"], area_codes)
+    run = RunFolder(spark, output_dir)
+    publish(run, feeds, catalog.with_options(None, catalog.MARKET_INDICATORS, day_forms=day_forms))
+    run.save("unmapped_codes", lambda: unmapped, order=None)
+    codes = area_codes.groupBy("geo").agg(F.min("area_code").alias("area_code"))
+    return run.read(INDEX).join(codes, "geo").select("geo", "date", "area_code", *STRESS_INDEX.index_columns)
 
 
 def stress_index_from_landed_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, area_codes: Mapping[str, str] | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, area_codes: DataFrame | None = None
 ) -> DataFrame:
     """Run everything from raw downloads, using each geo's newest usable file of each dataset.
 
     Saves what the full run saves, and also the ``quarantined_files`` that could not be used and the
     ``geos_without_index``, both with reasons. Returns the three indices per geo and month. Where SDMX files
-    know a geo by a code instead of its name, give it in ``area_codes``, as in ``{"Norway": "NOR"}``.
+    know a geo by a code instead of its name, pair its ``area_code`` and ``geo`` in ``area_codes``.
     """
-    files = read_downloads(spark, data_dir)
-    run = RunFolder(spark, output_dir)
-    verdicts = downloads.inspect_downloads(files)
+    opened, run = downloads.open_downloads(read_downloads(spark, data_dir)), RunFolder(spark, output_dir)
     sources, _ = run_together(
         spark,
         [
-            lambda: downloads.source_tables(files, downloads.newest_usable(verdicts), area_codes),
-            lambda: write_parquet(downloads.rejected_files(verdicts), run.path, "quarantined_files"),
+            lambda: downloads.source_tables(opened, area_codes),
+            lambda: write_parquet(downloads.rejected_files(opened.verdicts), run.path, "quarantined_files"),
         ],
     )
     publish(run, sources, {UNEMPLOYMENT.name: {"seasonal_column": "seasonal_adjustment"}})
     index = headline_rows(run.read(INDEX))
-    run.save("geos_without_index", lambda: _geos_without_index(verdicts, index), order=[])
+    had = opened.verdicts.selectExpr("geo", "if(is_usable, dataset, NULL) AS part")
+    run.save("geos_without_index", lambda: _geos_without_index(index, had, REQUIRED_HEADERS, "no_usable_file"), [])
     return index

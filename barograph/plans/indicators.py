@@ -2,15 +2,21 @@
 
 Each indicator job saves its series as CSV, in date order per geo, next to a ``<name>_findings`` list of the
 geos that came out empty and the months that were repeated. It returns ``geo``, ``date`` and one value
-column. A repeated month counts once, at its highest value.
+column. A repeated month counts once, at its highest value. ``geos`` limits a job to some geos, given by name or
+as a table; ``day_forms`` are the forms, as ``parse_date`` takes them, in which a daily feed writes its days.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barograph.definitions import HISTORY_START
+from barograph.functions.parsing import ISO_DAY
 from barograph.indicators import catalog
+from barograph.indicators.catalog import Geos
 from barograph.plans.inputs import load_panel
 from barograph.plans.publishing import PANEL, saving_indicators
 from barograph.sources.tables import read_table
@@ -18,51 +24,87 @@ from barograph.storage.outputs import RunFolder
 
 
 def _save(
-    spark: SparkSession, data_dir: str, output_dir: str | None, indicator: catalog.Indicator, **options: Any
+    spark: SparkSession, data_dir: str, output_dir: str | None, indicator: catalog.Indicator, geos: Geos, **options: Any
 ) -> DataFrame:
     sources = {indicator.table: read_table(spark, data_dir, indicator.table)}
+    options["geos"] = catalog.chosen_geos(spark, geos)
     with saving_indicators(RunFolder(spark, output_dir), sources, [indicator], {indicator.name: options}) as built:
         return built[0]
 
 
-def inflation_yoy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def inflation_yoy(spark: SparkSession, data_dir: str, output_dir: str | None = None, geos: Geos = None) -> DataFrame:
     """Percent change of each geo's freshest current all-items price index over twelve observations."""
-    return _save(spark, data_dir, output_dir, catalog.INFLATION)
+    return _save(spark, data_dir, output_dir, catalog.INFLATION, geos)
 
 
-def unemployment_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def unemployment_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, geos: Geos = None
+) -> DataFrame:
     """Each geo's headline seasonally adjusted unemployment rate, or its unadjusted one if it has no other."""
-    return _save(spark, data_dir, output_dir, catalog.UNEMPLOYMENT)
+    return _save(spark, data_dir, output_dir, catalog.UNEMPLOYMENT, geos)
 
 
-def gdp_growth_mom(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gdp_growth_mom(spark: SparkSession, data_dir: str, output_dir: str | None = None, geos: Geos = None) -> DataFrame:
     """Percent change of real, adjusted, all-industry output from one observation to the next."""
-    return _save(spark, data_dir, output_dir, catalog.GROWTH)
+    return _save(spark, data_dir, output_dir, catalog.GROWTH, geos)
 
 
-def consumer_confidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def consumer_confidence(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    geos: Geos = None,
+    start: date | None = HISTORY_START,
+) -> DataFrame:
     """Monthly consumer confidence from 1990 on, selected by its SDMX codes."""
-    return _save(spark, data_dir, output_dir, catalog.CONFIDENCE)
+    return _save(spark, data_dir, output_dir, catalog.CONFIDENCE, geos, start=start)
 
 
-def policy_rate_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def policy_rate_monthly(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    geos: Geos = None,
+    start: date | None = HISTORY_START,
+    day_forms: Sequence[str] = ISO_DAY,
+) -> DataFrame:
     """The policy rate on each month's last quoted day, from 1990 on."""
-    return _save(spark, data_dir, output_dir, catalog.POLICY_RATE)
+    return _save(spark, data_dir, output_dir, catalog.POLICY_RATE, geos, start=start, day_forms=day_forms)
 
 
-def yield_curve_slope(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def yield_curve_slope(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    geos: Geos = None,
+    start: date | None = HISTORY_START,
+    day_forms: Sequence[str] = ISO_DAY,
+) -> DataFrame:
     """Ten-year minus two-year yield on each month's last day that quotes both, from 1990 on."""
-    return _save(spark, data_dir, output_dir, catalog.YIELD_SLOPE)
+    return _save(spark, data_dir, output_dir, catalog.YIELD_SLOPE, geos, start=start, day_forms=day_forms)
 
 
-def volatility_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def volatility_monthly(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    geos: Geos = None,
+    day_forms: Sequence[str] = ISO_DAY,
+) -> DataFrame:
     """The mean volatility close of each month, null for an empty month inside a geo's history."""
-    return _save(spark, data_dir, output_dir, catalog.VOLATILITY)
+    return _save(spark, data_dir, output_dir, catalog.VOLATILITY, geos, day_forms=day_forms)
 
 
-def volatility_month_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def volatility_month_end(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    geos: Geos = None,
+    day_forms: Sequence[str] = ISO_DAY,
+) -> DataFrame:
     """The last volatility close of each month, null for an empty month inside a geo's history."""
-    return _save(spark, data_dir, output_dir, replace(catalog.VOLATILITY, name="volatility_month_end"), how="month_end")
+    indicator = replace(catalog.VOLATILITY, name="volatility_month_end")
+    return _save(spark, data_dir, output_dir, indicator, geos, how="month_end", day_forms=day_forms)
 
 
 def indicator_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barograph.analysis import charts
 from barograph.analysis.lead_lag import index_against_target
@@ -60,7 +61,7 @@ def saving_indicators(
     No file is replaced until every source has passed its checks, and all are saved when the block ends.
     """
     plans = {
-        each: in_background(run.spark, partial(each.levels, sources[each.table], **options_for(each, options)))
+        each: in_background(run.spark, partial(each.read, sources[each.table], **options_for(each, options)))
         for each in wanted
         if not (run.is_finished(each.name) and run.is_finished(_findings_name(each)))
     }
@@ -69,9 +70,10 @@ def saving_indicators(
     def compute(indicator: Indicator) -> DataFrame:
         if indicator not in plans:
             return run.read(indicator.name)
-        months = materialize(sort_by_time(indicator.derive(plans[indicator].result()), GEO))
+        levels, geos = plans[indicator].result()
+        months = materialize(sort_by_time(indicator.derive(levels), GEO))
         series = indicator.finish(months)
-        findings = partial(indicator_findings, sources[indicator.table], months, series)
+        findings = partial(indicator_findings, geos, months, series)
         results_of(plans.values())
         writes.append(in_background(run.spark, partial(run.save, indicator.name, lambda: series, order=None)))
         writes.append(in_background(run.spark, partial(run.save, _findings_name(indicator), findings)))
@@ -83,11 +85,19 @@ def saving_indicators(
         results_of(writes)
 
 
-def publish(run: RunFolder, sources: Mapping[str, DataFrame], options: Options | None = None) -> None:
-    """Save every output that is not finished yet. A finished indicator is read back, not computed again."""
+def publish(
+    run: RunFolder, sources: Mapping[str, DataFrame], options: Options | None = None, shared: Sequence[Indicator] = ()
+) -> None:
+    """Save every output that is not finished yet. A finished indicator is read back, not computed again.
+
+    A ``shared`` indicator is one series, made of all rows of its source, that serves every geo. Its source needs
+    no ``geo`` column, and it is saved under the geo ``all``.
+    """
+    sources = {**sources, **{each.table: sources[each.table].withColumn("geo", F.lit("all")) for each in shared}}
     unfinished = {name: make for name, make in SCORED_OUTPUTS.items() if not run.is_finished(name)}
     with saving_indicators(run, sources, options=options) as indicators:
         if unfinished:
-            scored = materialize(sort_by_time(score(align_inner(indicators, GEO)), GEO))
+            series = [rows.drop("geo") if each in shared else rows for each, rows in zip(INDICATORS, indicators)]
+            scored = materialize(sort_by_time(score(align_inner(series, GEO)), GEO))
             saves = (partial(run.save, name, partial(make, scored), order=None) for name, make in unfinished.items())
             run_together(run.spark, saves)

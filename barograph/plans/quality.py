@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barograph.analysis import labour, prices, quality
 from barograph.indicators.catalog import STATISTICS, build_indicators, read_sources
-from barograph.runtime import materialize
+from barograph.runtime import output_folder
 from barograph.sources.tables import read_cubes, read_table, read_tables
+from barograph.storage.outputs import write_csv
 
-_GEOS_IN_MESSAGE = 100
+_EXAMPLES_IN_MESSAGE = 20
 
 
 def raw_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,20 +16,18 @@ def raw_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.value_audit(read_sources(spark, data_dir))
 
 
-def missing_series_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def missing_series_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Every geo for which an indicator is empty, and whether the source or the selection is the cause.
 
-    With ``strict`` the job fails if there is any, counting those geos and naming the first hundred.
+    The whole report is saved as CSV. With ``strict`` the job then fails if it has any row, and says where it is.
     """
-    sources = read_sources(spark, data_dir)
-    report = quality.missing_series(sources, build_indicators(sources))
-    if not strict:
-        return report
-    report = materialize(report)
+    sources, folder, name = read_sources(spark, data_dir), output_folder(spark, output_dir), "missing_series"
+    report = write_csv(quality.missing_series(sources, build_indicators(sources)), folder, name)
     lost = report.select("geo").distinct()
-    names = [row.geo for row in lost.orderBy("geo").take(_GEOS_IN_MESSAGE)]
-    if names:
-        raise ValueError(f"{lost.count()} geos lack an indicator, among them {names}.")
+    if strict and (examples := [row.geo for row in lost.orderBy("geo").take(_EXAMPLES_IN_MESSAGE)]):
+        raise ValueError(f"{lost.count()} geos lack an indicator, such as {examples}. All are named in {folder}/{name}")
     return report
 
 

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barograph.analysis.vintages import index_vintages
 from barograph.definitions import OVERALL
 from barograph.indicators.catalog import read_sources
 from barograph.indicators.observations import cube_observations
 from barograph.indicators.revisions import vintage_history
-from barograph.runtime import materialize, output_folder, run_together
-from barograph.sources.downloads import inspect_downloads
+from barograph.runtime import output_folder
 from barograph.sources.landing import read_downloads
 from barograph.sources.layouts import CUBE_DATASETS
 from barograph.sources.tables import read_cubes, read_table
-from barograph.storage import snapshots
 from barograph.storage.cubes import IndexStore, ObservationStore
 from barograph.storage.outputs import write_parquet
+from barograph.storage.snapshots import SnapshotStore
 
 
 def merge_cube_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,20 +45,13 @@ def refresh_index_after_revisions(spark: SparkSession, data_dir: str, output_dir
     return old.join(new, ["geo", "date"], "full")
 
 
+def real_time_index_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index history as it was known at each month's end, with how far each reading has moved since its first."""
+    return index_vintages(read_sources(spark, data_dir), read_table(spark, data_dir, "cube_revisions"))
+
+
 def merge_refetched_cubes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the newest usable download of each cube, and log what every download inserted, changed and dropped."""
-    folder = output_folder(spark, output_dir)
-    files = read_downloads(spark, data_dir).where(F.col("dataset").isin(*CUBE_DATASETS))
-    usable = inspect_downloads(files).where("is_usable")
-    observations, sequence = run_together(
-        spark,
-        [
-            lambda: materialize(snapshots.snapshot_observations(files, usable)),
-            lambda: materialize(snapshots.download_sequence(usable)),
-        ],
-    )
-    writes = [
-        lambda: write_parquet(snapshots.change_log(sequence, observations), folder, "change_log"),
-        lambda: snapshots.keep_newest(folder, usable, observations),
-    ]
-    return run_together(spark, writes)[0]
+    store = SnapshotStore(spark, output_folder(spark, output_dir))
+    store.apply(read_downloads(spark, data_dir).where(F.col("dataset").isin(*CUBE_DATASETS)))
+    return store.log.read()

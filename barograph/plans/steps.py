@@ -15,7 +15,7 @@ from barograph.functions.parsing import parse_date, parse_month, safe_numeric
 from barograph.functions.text import normalize_text
 from barograph.indicators import catalog, labour, markets, output, prices
 from barograph.indicators.observations import GEO, SERIES, series_months
-from barograph.indicators.scoring import signed_components, sub_index
+from barograph.indicators.scoring import score, signed_components, sub_index
 from barograph.operators import correlation, intervals, joins, resample, reshape, schema, selection, timeseries
 from barograph.plans.inputs import load_index, load_indicator, load_panel, load_scored
 from barograph.runtime import materialize, output_folder
@@ -121,7 +121,7 @@ def closes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def picked_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline labels of each geo that has adjusted unemployment rows."""
-    return labour.headline_labels(read_table(spark, data_dir, "labour_cube"))
+    return labour.RateCells(read_table(spark, data_dir, "labour_cube")).labels
 
 
 def unemployment_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,8 +264,9 @@ def component_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_index_with_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro sub-index beside the unemployment rate of the same month."""
-    macro = sub_index(load_scored(spark, data_dir), MACRO).select("geo", "date", MACRO)
-    rates = load_indicator(spark, data_dir, catalog.UNEMPLOYMENT)
+    parts = catalog.panel_parts(catalog.read_sources(spark, data_dir))
+    macro = sub_index(score(joins.align_inner(list(parts.values()), GEO)), MACRO).select("geo", "date", MACRO)
+    rates = parts[catalog.UNEMPLOYMENT.name]
     return joins.join_derived(macro, rates, [catalog.UNEMPLOYMENT.column], GEO)
 
 

@@ -37,6 +37,10 @@ DEFAULTS = {
     # How finely a new stored table is partitioned, by time or by geo.
     "monthsPerPartition": 12,
     "geoBuckets": 16,
+    # A partition of a stored table that changes have left in more folders than this is compacted.
+    "foldersPerPartition": 8,
+    # The most bytes of files that a stream takes from one table in one batch, unless one file is larger.
+    "batchBytes": 16 * 1024**3,
 }
 
 _FOLDER_LOCK = threading.Lock()

@@ -6,28 +6,41 @@ missing value become null. Unlike the download jobs, these readers fail on a fil
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barograph.functions.parsing import MISSING_CELLS, null_if_missing
-from barograph.sources.payloads import payload_kind, position_of, record_chunks, select_cells
+from barograph.sources.payloads import decode_payloads, payload_kind, position_of, select_cells
 from barograph.storage.outputs import CSV_OPTIONS
 
 
+def _strict_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    # Spark notices a record of the wrong width only if it splits all of it, whichever columns are wanted.
+    return spark.read.options(**CSV_OPTIONS, multiLine=multi_line, mode="FAILFAST", columnPruning=False)
+
+
+def _without_marks(text: DataFrame, missing: tuple[str, ...]) -> DataFrame:
+    return text.select(*(null_if_missing(name, missing).alias(name) for name in text.columns))
+
+
 def scan_csv(
-    spark: SparkSession, path: str, missing: tuple[str, ...] = MISSING_CELLS, multi_line: bool = True
+    spark: SparkSession, path: str, missing: tuple[str, ...] = MISSING_CELLS, multi_line: bool = False
 ) -> DataFrame:
-    """CSV files that share one header. If no cell holds a line break, ``multi_line=False`` lets big files split."""
-    text = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(str(path))
-    return text.select(*(null_if_missing(name, missing).alias(name) for name in text.columns))
+    """CSV files that share one header. Another header, or a record of another width, in any file fails the job.
 
+    Large files are split over tasks. If cells hold line breaks, set ``multi_line``; each file is then one task.
+    """
+    return _without_marks(_strict_reader(spark, multi_line).csv(str(path), enforceSchema=False), missing)
 
-def scan_positional_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """CSV files whose header is ignored and whose columns are named by position. Another width fails."""
-    table = scan_csv(spark, path)
-    if len(table.columns) != len(names):
-        raise ValueError(f"Expected {len(names)} columns for {list(names)}; the columns present are {table.columns}.")
-    return table.toDF(*names)
+
+def scan_positional_csv(spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Like ``scan_csv``, but headers are ignored and columns are named by position."""
+    header = _strict_reader(spark, multi_line).csv(str(path)).columns
+    if len(header) != len(names):
+        raise ValueError(f"Expected {len(names)} columns for {list(names)}; the columns present are {header}.")
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return _without_marks(_strict_reader(spark, multi_line).csv(str(path), schema), MISSING_CELLS)
 
 
 def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
@@ -38,21 +51,29 @@ def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _named_columns(files: DataFrame, columns: Sequence[str], kind: Column, is_sectioned: bool = False) -> DataFrame:
-    chunks = record_chunks(files.withColumns({"payload_kind": kind, "is_sectioned": F.lit(is_sectioned)}))
-    return select_cells(chunks, ["path"], {name: position_of(name) for name in columns})
+    rows = decode_payloads(files.withColumns({"payload_kind": kind, "is_sectioned": F.lit(is_sectioned)}))
+    records = (
+        F.when(F.col("payload_kind") == "json", F.array(F.array().cast("array<string>")))
+        .when(F.col("outcome") == "ok", F.col("records"))
+        .otherwise(F.raise_error(F.concat_ws(": ", "path", "outcome")))
+    )
+    positions = {name: position_of(name) for name in columns}
+    return select_cells(rows.withColumn("records", records), ["path", "payload_kind"], positions)
 
 
 def scan_zip_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """``path``, ``record_no`` and the named columns of the first CSV member of each archive."""
-    return _named_columns(scan_payloads(spark, path), columns, F.lit("zip"))
+    return _named_columns(scan_payloads(spark, path), columns, F.lit("zip")).drop("payload_kind")
 
 
 def scan_mixed_payloads(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Like ``scan_zip_csv`` for a mix of archives and plain files. JSON files hold no table and are skipped."""
-    tables = scan_payloads(spark, path).where("payload_kind <> 'json'")
-    return _named_columns(tables, columns, F.col("payload_kind"))
+    """Like ``scan_zip_csv`` for a mix of archives, plain files and JSON, with each file's ``payload_kind``.
+
+    A JSON file holds no table, and is reported as one row without a ``record_no`` or cells.
+    """
+    return _named_columns(scan_payloads(spark, path), columns, F.col("payload_kind"))
 
 
 def scan_sectioned_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """``path``, ``record_no`` and the named columns of the table that follows each file's preamble."""
-    return _named_columns(scan_payloads(spark, path), columns, F.lit("csv"), is_sectioned=True)
+    return _named_columns(scan_payloads(spark, path), columns, F.lit("csv"), is_sectioned=True).drop("payload_kind")

@@ -1,11 +1,12 @@
 """From landed downloads to verdicts on them, and from the usable ones to records.
 
-Downloads are first inspected, which leaves one small row per file. Jobs choose among those rows, and
-only the chosen payloads are unpacked. A bad file therefore never stops a job or leaks half its records.
+Each payload is decoded once, where it is scanned, and never shuffled. Its records come out only after the whole
+file has passed, and carry its verdict. A bad file therefore never stops a job or leaks half its records.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from barograph.definitions import (
     SEASONALLY_ADJUSTED,
     SEX_ALIASES,
 )
-from barograph.functions.columns import any_of
 from barograph.functions.parsing import parse_date, parse_month, safe_numeric
 from barograph.functions.text import strip
-from barograph.operators.schema import select_parsed
+from barograph.operators.joins import Lookup
+from barograph.operators.reshape import union_all
+from barograph.operators.schema import require_columns, select_parsed
 from barograph.operators.selection import drop_missing, filter_since
-from barograph.runtime import materialize, materialize_table, use_all_cores
+from barograph.runtime import materialize_table, use_all_cores
 from barograph.sources.layouts import (
     CODE_HEADERS,
     CUBE_LABEL_HEADERS,
@@ -33,14 +35,13 @@ from barograph.sources.layouts import (
     check_layout,
     with_seasonal_column,
 )
-from barograph.sources.payloads import (
-    describe_payloads,
-    numbered_records,
-    payload_kind,
-    position_of,
-    record_chunks,
-    select_cells,
-)
+from barograph.sources.payloads import decode_payloads, numbered_records, payload_kind, position_of, select_cells
+
+# What identifies a download that has been handled: its id, and a hash of its geo, dataset and body.
+SEEN_SCHEMA = "file_id bigint, content_key bigint"
+_IDENTITY = ["file_id", "content_key"]
+
+COLLIDING_ID = "colliding_id"
 
 # The raw table that each dataset stands for, and that table's names for its time and value columns.
 _SOURCE_TABLES = {
@@ -61,19 +62,61 @@ _ASSUMED_LABELS = {
 }
 
 
-def inspect_downloads(files: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-    """One verdict per download: its kind, how decoding went, its header, and whether it is usable.
+class Opened(NamedTuple):
+    """One verdict per download, and the ``chunks`` of records of the readable ones, each with its file's verdict."""
+
+    verdicts: DataFrame
+    chunks: DataFrame
+
+
+def _settle_shared_ids(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Keep one of several deliveries of the same download, and reject different downloads that claim one id."""
+    arrived = rows.where("first_record_no IS NULL").select(*_IDENTITY, F.lit(True).alias("is_new"))
+    claims = (arrived if seen is None else union_all([arrived, seen.select(*_IDENTITY)])).groupBy("file_id")
+    tally = claims.agg(
+        (F.bool_or("is_new") & (F.count("*") > 1)).alias("is_shared"),
+        (F.min("content_key") < F.max("content_key")).alias("collides"),
+    )
+    if tally.where("is_shared").isEmpty():
+        return rows
+    shared = Lookup(tally.where("is_shared").drop("is_shared"), ["file_id"])
+    once = shared.join(rows, spread_by=["first_record_no"]).dropDuplicates([*_IDENTITY, "first_record_no"])
+    reason = F.when(F.col("collides"), COLLIDING_ID).otherwise(F.col("reason"))
+    judged = once.withColumns({"reason": reason, "is_usable": reason.isNull()}).drop("collides")
+    return union_all([shared.join(rows, "left_anti", ["first_record_no"]), judged])
+
 
-    Files whose ``file_id`` is in ``skip`` are not opened and get no verdict.
+def open_downloads(files: DataFrame, seen: DataFrame | None = None, with_records: bool = True) -> Opened:
+    """Decode downloads and judge them: their kind, how decoding went, their header, and whether they are usable.
+
+    Those among ``seen``, which has the columns of ``SEEN_SCHEMA``, are left out. A download whose id also belongs
+    to a different one, new or seen, gets the reason ``colliding_id``.
     """
-    files = use_all_cores(files, "file_id")
-    if skip is not None:
-        files = files.join(skip.select("file_id"), "file_id", "left_anti")
-    routed = files.withColumns(
-        {"payload_kind": payload_kind(), "is_sectioned": F.col("dataset").isin(*SECTIONED_DATASETS)}
+
+    def decode(chosen: DataFrame) -> DataFrame:
+        decoded = decode_payloads(chosen, SEASONALLY_ADJUSTED, SEASONAL_HEADERS, with_records)
+        return check_layout(with_seasonal_column(decoded))
+
+    routed = use_all_cores(files, "file_id").withColumns(
+        {
+            "content_key": F.xxhash64("geo", "dataset", "payload"),
+            "payload_kind": payload_kind(),
+            "is_sectioned": F.col("dataset").isin(*SECTIONED_DATASETS),
+        }
     )
-    described = describe_payloads(routed, SEASONALLY_ADJUSTED, SEASONAL_HEADERS)
-    return materialize(check_layout(with_seasonal_column(described)))
+    if seen is None:
+        decoded = decode(routed)
+    else:
+        unseen = routed.select(*_IDENTITY).join(seen, _IDENTITY, "left_anti")
+        decoded = Lookup(unseen, _IDENTITY).restrict(routed, decode)
+    rows = _settle_shared_ids(materialize_table(decoded), seen)
+    is_chunk = F.isnotnull("first_record_no")
+    return Opened(rows.where(~is_chunk).drop("first_record_no", "records"), rows.where(is_chunk))
+
+
+def inspect_downloads(files: DataFrame) -> DataFrame:
+    """Only the verdicts of ``open_downloads``."""
+    return open_downloads(files, with_records=False).verdicts
 
 
 def rejected_files(verdicts: DataFrame) -> DataFrame:
@@ -83,16 +126,9 @@ def rejected_files(verdicts: DataFrame) -> DataFrame:
 
 
 def newest_usable(verdicts: DataFrame) -> DataFrame:
-    """The verdict of the newest usable download per geo and dataset; ties go to the highest id."""
-    newest = F.max_by(F.struct("*"), F.struct("fetched_at", "file_id")).alias("newest")
-    return verdicts.where("is_usable").groupBy("geo", "dataset").agg(newest).select("newest.*")
-
-
-def unpack(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Chunks of the records of the ``chosen`` verdicts' files, each with what the verdict resolved."""
-    facts = ["geo", "dataset", "payload_kind", "is_sectioned", "time_column", "value_column", "seasonal_column"]
-    payloads = use_all_cores(files.select("file_id", "payload"), "file_id")
-    return record_chunks(payloads.join(chosen.select("file_id", *facts), "file_id"))
+    """The ``file_id`` of the newest usable download per geo and dataset; ties go to the highest id."""
+    newest = F.max(F.struct("fetched_at", "file_id"))["file_id"].alias("file_id")
+    return verdicts.where("is_usable").groupBy("geo", "dataset").agg(newest)
 
 
 def _label_positions() -> dict[str, Column]:
@@ -161,13 +197,18 @@ def series_quotes(records: DataFrame, start: date | None = HISTORY_START) -> Dat
     return quotes.select("file_id", "record_no", "series_id", "geo", "date", value.alias("value"))
 
 
-def source_records(chunks: DataFrame, area_codes: Mapping[str, str] | None = None) -> DataFrame:
+def source_records(chunks: DataFrame, area_codes: DataFrame | None = None) -> DataFrame:
     """The records that each download has about its own geo, as text under common column names.
 
     The time and value cells become ``time_text`` and ``value_text``, and a labour file's own seasonal
     column becomes ``seasonal_adjustment``. Absent optional columns get a label that passes their test.
-    ``area_codes`` gives the SDMX code of any geo whose code is not simply its name.
+    ``area_codes`` pairs each ``geo`` that SDMX files do not simply call by name with its ``area_code``.
     """
+    if area_codes is None:
+        chunks = chunks.withColumn("codes", F.array().cast("array<string>"))
+    else:
+        codes = require_columns(area_codes, ["area_code", "geo"]).groupBy("geo").agg(F.collect_set("area_code"))
+        chunks = Lookup(codes.toDF("geo", "codes"), ["geo"]).join(chunks, "left", ["file_id", "first_record_no"])
     is_positional, is_labour = F.col("dataset") == "volatility", F.col("dataset") == "labour"
     labels = _label_positions()
     seasonal = F.when(is_labour, position_of(F.col("seasonal_column"))).otherwise(labels["seasonal_adjustment"])
@@ -182,19 +223,17 @@ def source_records(chunks: DataFrame, area_codes: Mapping[str, str] | None = Non
     }
     assumed = {name: F.lit(label) for name, label in _ASSUMED_LABELS.items()} | dict.fromkeys(areas, F.col("geo"))
     stand_ins = F.struct(*(F.when(positions[name] < 0, value).alias(name) for name, value in assumed.items()))
-    cells = select_cells(chunks.withColumn("assumed", stand_ins), ["geo", "dataset", "assumed"], positions)
+    cells = select_cells(chunks.withColumn("assumed", stand_ins), ["geo", "dataset", "codes", "assumed"], positions)
     filled = cells.withColumns({name: F.coalesce(f"assumed.{name}", name) for name in assumed})
-    geo, area = F.col("geo"), F.col("stated_area")
-    has_own_code = any_of((geo == name) & (area == code) for name, code in (area_codes or {}).items())
-    own = filled.where((F.col("stated_geo") == geo) & ((area == geo) | has_own_code))
-    return own.drop("assumed", "record_no", *areas)
+    own = filled.where("stated_geo = geo AND (stated_area = geo OR array_contains(codes, stated_area))")
+    return own.drop("codes", "assumed", "record_no", *areas)
 
 
-def source_tables(
-    files: DataFrame, chosen: DataFrame, area_codes: Mapping[str, str] | None = None
-) -> dict[str, DataFrame]:
-    """The seven raw tables by name, as the ``chosen`` downloads give them. Each payload is unpacked once."""
-    records = materialize_table(source_records(unpack(files, chosen), area_codes), partition_by=["dataset"])
+def source_tables(opened: Opened, area_codes: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven raw tables by name, as each geo's newest usable downloads give them."""
+    newest = Lookup(newest_usable(opened.verdicts).select("file_id"), ["file_id"])
+    chunks = newest.join(opened.chunks, "left_semi", ["first_record_no"])
+    records = materialize_table(source_records(chunks, area_codes), partition_by=["dataset"])
     return {
         table: records.where(F.col("dataset") == dataset).withColumnsRenamed({"time_text": time, "value_text": value})
         for dataset, (table, time, value) in _SOURCE_TABLES.items()

@@ -1,9 +1,10 @@
 """Landed downloads, from a ``landed_files`` table or from a folder of the files themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.operators.schema import require_columns
+from barograph.runtime import small_table
 from barograph.sources.tables import read_table, table_path
 from barograph.storage.files import Location
 
@@ -12,19 +13,11 @@ DOWNLOAD_COLUMNS = ("file_id", "geo", "dataset", "source_url", "fetched_at", "ht
 _FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, geo string, dataset string"
 
 
-def read_landing_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Files saved as ``<folder>/geo=<geo>/dataset=<dataset>/<name>``, in the shape of ``landed_files``.
-
-    A file counts as a successful response of unknown content type, fetched when it was last modified.
-    A name such as ``id-17.zip`` gives it that ``file_id``; otherwise the id is a hash of its path within
-    the folder. Characters that a folder name cannot hold are percent-encoded.
-    """
-    reader = spark.readStream if streaming else spark.read
+def _as_downloads(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     stated_id = F.regexp_extract(name, r"^id-(-?\d+)(\.|$)", 1).try_cast("bigint")
-    files = reader.format("binaryFile").schema(_FOLDER_SCHEMA).load(str(folder))
     return files.select(
-        F.coalesce(stated_id, F.xxhash64("geo", "dataset", name)).alias("file_id"),
+        F.coalesce(stated_id, F.xxhash64("geo", "dataset", name, "content")).alias("file_id"),
         "geo",
         "dataset",
         F.col("path").alias("source_url"),
@@ -35,6 +28,37 @@ def read_landing_folder(spark: SparkSession, folder: str, streaming: bool = Fals
     )
 
 
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def empty_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty files of a landing folder, which Spark lists but gives no row for. Their ``fetched_at`` is null."""
+    files = spark.read.format("binaryFile").schema(_FOLDER_SCHEMA).load(str(folder))
+    listed = small_table(spark, list(zip(files.inputFiles())), "uri string")
+    paths = listed.select(F.regexp_replace(_percent_decoded(F.col("uri")), "^([^:/]+):///", "$1:/").alias("path"))
+    folders = {key: _percent_decoded(F.regexp_extract("path", f".*/{key}=([^/]*)/", 1)) for key in ("geo", "dataset")}
+    unknown = {"content": F.lit(b""), "modificationTime": F.lit(None).cast("timestamp")}
+    return _as_downloads(paths.join(files.select("path"), "path", "left_anti").withColumns(folders | unknown))
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Files saved as ``<folder>/geo=<geo>/dataset=<dataset>/<name>``, in the shape of ``landed_files``.
+
+    A file counts as a successful response of unknown content type, fetched when it was last modified.
+    A name such as ``id-17.zip`` gives it that ``file_id``. Otherwise the id is a hash of its place in the folder
+    and its content, so a download that is saved over an older one is a new file. Characters that a folder name
+    cannot hold are percent-encoded.
+    """
+    files = spark.read.format("binaryFile").schema(_FOLDER_SCHEMA).load(str(folder))
+    return _as_downloads(files).unionByName(empty_downloads(spark, folder))
+
+
+def stream_landing_folder(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """The files of a landing folder as they appear, each name once and the empty ones never."""
+    return _as_downloads(spark.readStream.load(str(folder), "binaryFile", _FOLDER_SCHEMA, **options))
+
+
 def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``landed_files`` table of a data folder. A folder without one is read as a landing folder."""
     if Location(spark, table_path(data_dir, "landed_files")).exists():

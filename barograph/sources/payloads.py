@@ -15,10 +15,10 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, islice
 from typing import BinaryIO
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from barograph.functions.parsing import null_if_missing
@@ -28,7 +28,8 @@ from barograph.functions.text import contains_phrase
 SECTION_MARKER = "OBSERVATIONS"
 
 _RECORDS_PER_CHUNK = 2_000
-_RECORDS_PER_BATCH = 20_000
+_BYTES_PER_BATCH = 4 << 20
+_BYTES_HELD = 128 << 20
 _LONGEST_CELL = 2**31 - 1
 _ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
@@ -42,18 +43,49 @@ _ARCHIVE_ERRORS = (
     ValueError,
 )
 
+_RECORDS = pa.list_(pa.list_(pa.string()))
+_FINDINGS = pa.schema(
+    {
+        "outcome": pa.string(),
+        "member_name": pa.string(),
+        "header": pa.list_(pa.string()),
+        "n_records": pa.int64(),
+        "n_hits": pa.list_(pa.int64()),
+        "first_record_no": pa.int64(),
+    }
+)
+
 
 def payload_kind() -> Column:
     """``failed``, ``json``, ``zip`` or ``csv``, from ``http_status``, ``content_type`` and ``payload``."""
-    body, status = F.col("payload").cast("string"), F.col("http_status")
+    body, status = F.col("payload"), F.col("http_status")
+    # The first byte settles nearly every body, which then need not be turned into text as a whole.
+    opens_json = F.substring(body, 1, 1).cast("string").rlike(r"[\s{]") & body.cast("string").rlike(r"^\s*+\{")
     return (
         F.when(status.isNull() | (status >= 400) | body.isNull(), "failed")
-        .when(contains_phrase("content_type", "application/json") | body.rlike(r"^\s*+\{"), "json")
-        .when(contains_phrase("content_type", "application/zip") | body.startswith("PK"), "zip")
+        .when(contains_phrase("content_type", "application/json") | opens_json, "json")
+        .when(contains_phrase("content_type", "application/zip") | (F.substring(body, 1, 2) == F.lit(b"PK")), "zip")
         .otherwise("csv")
     )
 
 
+def _records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The CSV records of some lines, without blank lines. Text after a closing quote joins its cell."""
+    last_line = None
+
+    def watched() -> Iterator[str]:
+        nonlocal last_line
+        for last_line in lines:
+            yield last_line
+        last_line = None
+
+    for record in csv.reader(watched()):
+        if last_line is None:
+            raise csv.Error("the text ends inside quotes")
+        if len(record) > 1 or last_line.strip(" \t\r\n"):
+            yield record
+
+
 class Unreadable(Exception):
     """A payload that holds no table. The message is ``bad_archive``, ``no_csv_member`` or ``bad_text``."""
 
@@ -89,7 +121,7 @@ class CsvPayload:
 
     def _checked_chunks(self) -> Iterator[list[list[str]]]:
         csv.field_size_limit(_LONGEST_CELL)
-        records = filter(None, csv.reader(self._table_lines(), strict=True))
+        records = _records(self._table_lines())
         self.header = next(records, [])
         if not self.header:
             raise csv.Error("no header")
@@ -114,76 +146,69 @@ class CsvPayload:
             raise Unreadable("bad_archive") from error
 
 
-def describe(table: CsvPayload, phrase: str = "", searched: Sequence[str] = ()) -> dict:
-    """Read a payload through, counting its records and those with ``phrase`` in each searched column."""
-    n_records, n_hits = 0, dict.fromkeys(searched, 0)
+def _decode(table: CsvPayload, phrase: str, searched: Sequence[str], with_records: bool) -> tuple[dict, Iterable]:
+    """What reading a payload through has found, and then its chunks of records if it is readable.
+
+    The chunks are held back until the last record has passed. Only a table too large for that is read twice.
+    """
+    n_records, n_hits, held, n_bytes = 0, dict.fromkeys(searched, 0), [], 0
     try:
         for chunk in table.chunks():
             n_records += len(chunk)
             for name in n_hits.keys() & table.header:
                 at = table.header.index(name)
                 n_hits[name] += sum(phrase in record[at] for record in chunk if at < len(record))
+            if with_records and n_bytes <= _BYTES_HELD:
+                held.append(pa.array([chunk], _RECORDS))
+                n_bytes += held[-1].nbytes
     except Unreadable as reason:
-        return {"outcome": str(reason), "member_name": table.member_name}
+        return {"outcome": str(reason), "member_name": table.member_name}, []
     found = {"header": table.header, "n_records": n_records, "n_hits": list(n_hits.values())}
-    return {"outcome": "ok", "member_name": table.member_name, **found}
-
-
-def describe_payloads(files: DataFrame, phrase: str = "", searched: Sequence[str] = ()) -> DataFrame:
-    """Replace ``payload`` by ``outcome``, ``member_name``, ``header``, ``n_records`` and ``n_hits``.
-
-    ``files`` also has ``payload_kind`` and ``is_sectioned``. Kinds other than ``zip`` and ``csv`` get
-    nulls. An unreadable file is an outcome, never an error.
-    """
-    schema = StructType.fromDDL(
-        "outcome string, member_name string, header array<string>, n_records bigint, n_hits array<bigint>"
-    )
-    blank = dict.fromkeys(schema.names)
-
-    @F.pandas_udf(schema)
-    def described(payloads: pd.Series, kinds: pd.Series, sectioned: pd.Series) -> pd.DataFrame:
-        rows = [
-            blank | describe(CsvPayload(payload, kind, flag), phrase, searched) if kind in ("zip", "csv") else blank
-            for payload, kind, flag in zip(payloads, kinds, sectioned)
-        ]
-        return pd.DataFrame(rows, columns=list(blank), dtype=object)
-
-    # Marked non-deterministic only so that Spark does not repeat the call for each filter on its result.
-    description = described.asNondeterministic()("payload", "payload_kind", "is_sectioned")
-    return files.withColumn("_description", description).select("*", "_description.*").drop("payload", "_description")
+    chunks = held if n_bytes <= _BYTES_HELD else (pa.array([chunk], _RECORDS) for chunk in table.chunks())
+    return {"outcome": "ok", "member_name": table.member_name, **found}, chunks
 
 
-def record_chunks(files: DataFrame) -> DataFrame:
-    """Replace the ``payload`` of readable files by rows of ``header``, ``first_record_no`` and ``records``.
+def decode_payloads(
+    files: DataFrame, phrase: str = "", searched: Sequence[str] = (), with_records: bool = True
+) -> DataFrame:
+    """Open each ``payload`` where it is scanned. ``files`` also has ``payload_kind`` and ``is_sectioned``.
 
-    ``files`` also has ``payload_kind`` and ``is_sectioned``. An unreadable file fails the job.
+    Every file gives one row with its ``outcome``, ``member_name``, ``header``, ``n_records``, and the ``n_hits``
+    of ``phrase`` in each searched column; kinds other than ``zip`` and ``csv`` get nulls. An unreadable file is
+    an outcome, never an error. A readable one also gives a copy of that row for each chunk of its ``records``,
+    which begins at ``first_record_no``.
     """
-    inputs = ["payload", "payload_kind", "is_sectioned"]
-    added = StructType.fromDDL("header array<string>, first_record_no bigint, records array<array<string>>")
-    kept = files.drop(*inputs, *added.names).schema
-    kept_names, names = kept.names, [*kept.names, *added.names]
-    types = [pa.list_(pa.string()), pa.int64(), pa.list_(pa.list_(pa.string()))]
+    kept = files.drop("payload").schema
+    kept_names, names = kept.names, [*kept.names, *_FINDINGS.names, "records"]
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple[int, dict, pa.Array]]:
+        for row, kind in enumerate(batch["payload_kind"].to_pylist()):
+            found, chunks = {}, []
+            if kind in ("zip", "csv"):
+                table = CsvPayload(batch["payload"][row].as_py(), kind, batch["is_sectioned"][row].as_py())
+                found, chunks = _decode(table, phrase, searched, with_records)
+            yield row, found, pa.nulls(1, _RECORDS)
+            for number, chunk in enumerate(chunks):
+                yield row, found | {"first_record_no": number * _RECORDS_PER_CHUNK + 1}, chunk
 
     def as_batch(source: pa.RecordBatch, pending: list[tuple]) -> pa.RecordBatch:
-        rows, *values = zip(*pending)
-        columns = [source[name].take(pa.array(rows)) for name in kept_names]
-        return pa.record_batch([*columns, *map(pa.array, values, types)], names=names)
+        rows, findings, chunks = zip(*pending)
+        facts = source.select(kept_names).take(list(rows)), pa.RecordBatch.from_pylist(findings, _FINDINGS)
+        return pa.record_batch([*facts[0].columns, *facts[1].columns, pa.concat_arrays(chunks)], names=names)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pending, n_pending = [], 0
-            for row in range(batch.num_rows):
-                table, record_no = CsvPayload(*(batch[name][row].as_py() for name in inputs)), 1
-                for chunk in table.chunks():
-                    pending.append((row, table.header, record_no, chunk))
-                    record_no, n_pending = record_no + len(chunk), n_pending + len(chunk)
-                    if n_pending >= _RECORDS_PER_BATCH:
-                        yield as_batch(batch, pending)
-                        pending, n_pending = [], 0
+            pending, n_bytes = [], 0
+            for row in rows_of(batch):
+                pending.append(row)
+                if (n_bytes := n_bytes + row[2].nbytes) >= _BYTES_PER_BATCH:
+                    yield as_batch(batch, pending)
+                    pending, n_bytes = [], 0
             if pending:
                 yield as_batch(batch, pending)
 
-    return files.select(*kept_names, *inputs).mapInArrow(unpack, StructType([*kept.toNullable(), *added]))
+    added = from_arrow_schema(_FINDINGS.append(pa.field("records", _RECORDS)))
+    return files.mapInArrow(decode, StructType([*kept.toNullable(), *added]))
 
 
 def position_of(name: str | Column) -> Column:

@@ -1,19 +1,18 @@
 """Stored cube observations, kept up by revisions or by whole new downloads, and the index built on them."""
 
 from collections.abc import Iterable, Mapping
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.definitions import STRESS_INDEX
+from barograph.indicators import revisions as revising
 from barograph.indicators.catalog import INDICATORS, UNEMPLOYMENT, panel_parts
-from barograph.indicators.labour import find_seasonal_column
 from barograph.indicators.observations import GEO, cube_observations
-from barograph.indicators.revisions import OBSERVATION, REVISABLE, rescore, typed_revisions, undated_revisions, winners
+from barograph.indicators.revisions import OBSERVATION, REVISABLE, WINNERS, typed_revisions, undated_revisions
 from barograph.indicators.scoring import headline_rows, score
 from barograph.operators.joins import Lookup, align_inner
-from barograph.operators.reshape import union_all
 from barograph.runtime import materialize, run_together
 from barograph.storage.table import BY_GEO, BY_PERIOD, StoredTable, add_new_rows
 
@@ -38,12 +37,12 @@ class ObservationStore:
     def start_from(self, cubes: Mapping[str, DataFrame]) -> None:
         """Write the cubes as first published, unless the table has been started already."""
         if not self.table.exists:
-            self.table.append(union_all([self.table.read(), cube_observations(cubes)]))
+            self.table.append(cube_observations(cubes))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply a batch of raw revisions; those without a real month go to ``quarantined_revisions``."""
         writes = [
-            lambda: self.table.merge(typed_revisions(revisions), winners),
+            lambda: self.table.merge(typed_revisions(revisions), WINNERS),
             lambda: add_new_rows(undated_revisions(revisions), f"{self.folder}/quarantined_revisions", ["revision_id"]),
         ]
         run_together(self.spark, writes)
@@ -61,8 +60,9 @@ class IndexStore:
     """The published indices, refreshed as revisions to fixed source tables come in.
 
     One revised month moves a geo's means and deviations, and so its whole history. A refresh therefore
-    rescores the geos that a batch touches, under all their revisions so far, and no others. Confidence
-    and the market series are never revised; they are stored once and their raw tables are not read again.
+    rescores the geos that a batch touches, under all their revisions so far, and no others. It reads only
+    those geos' buckets of what is stored once: the cubes' candidate rows, and the indicators that are never
+    revised. Only if revisions move the seasonal label to another column is every geo scored again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sources: Mapping[str, DataFrame]):
@@ -73,30 +73,61 @@ class IndexStore:
         self.revisions = StoredTable(spark, f"{folder}/winning_revisions", REVISION_SCHEMA, BY_GEO)
         schema = _monthly_schema(indicator.column for indicator in _UNREVISED)
         self.unrevised = StoredTable(spark, f"{folder}/unrevised_indicators", schema, BY_GEO)
-
-    @cached_property
-    def _seasonal_column(self) -> str:
-        return find_seasonal_column(self.sources[UNEMPLOYMENT.table])
+        schema = "cube_name string, geo string, vector_id bigint, date date, seasonal_column string"
+        self.witnesses = StoredTable(spark, f"{folder}/seasonal_witnesses", schema)
+        self._candidate_rows = revising.candidate_rows(sources)
+        self.candidates = {
+            name: StoredTable(spark, f"{folder}/{name}_candidates", rows.schema, BY_GEO)
+            for name, rows in self._candidate_rows.items()
+        }
 
     def publish_unrevised(self) -> None:
-        """Store the index of the original tables, and a copy that stays as it is, unless that has been done."""
-        if self.index.exists and self.first_index.exists and self.unrevised.exists:
+        """Store the index of the original tables, a copy that stays as it is, and what refreshes will need."""
+        if self.index.exists:
             return
         parts = panel_parts(self.sources)
-        index = materialize(headline_rows(score(align_inner(list(parts.values()), GEO))))
+        unrevised = align_inner([parts[indicator.name] for indicator in _UNREVISED], GEO)
+        index, scorable = run_together(
+            self.spark,
+            [
+                lambda: materialize(headline_rows(score(align_inner(list(parts.values()), GEO)))),
+                lambda: Lookup(unrevised.select("geo").distinct(), GEO),
+            ],
+        )
         contents = {
-            self.index: index,
             self.first_index: index,
-            self.unrevised: align_inner([parts[indicator.name] for indicator in _UNREVISED], GEO),
+            self.unrevised: unrevised,
+            self.witnesses: revising.seasonal_witnesses(self.sources[UNEMPLOYMENT.table]),
+            **{self.candidates[name]: scorable.join(rows, "left_semi") for name, rows in self._candidate_rows.items()},
         }
         run_together(self.spark, [partial(table.append, rows) for table, rows in contents.items() if not table.exists])
+        self.index.append(index)
+
+    def _seasonal_columns(self) -> tuple[str, str]:
+        """The seasonal column by which the stored index was scored, and the one after all revisions so far."""
+        witnesses = self.witnesses.read()
+        witnessed = revising.witnessed_column(witnesses, self.revisions.read(near=witnesses))
+        current = witnessed or revising.revised_seasonal_column(self.sources[UNEMPLOYMENT.table], self.revisions.read())
+        return self.index.note or witnessed or witnesses.first().seasonal_column, current
+
+    def rescore(self, geos: Lookup, seasonal_column: str) -> DataFrame:
+        """The whole index history of some geos, with label choices, growth and moments all redone."""
+
+        def part_of(table: StoredTable) -> DataFrame:
+            return geos.join(table.read(near=geos.table), "left_semi")
+
+        tables = [self.revisions, self.unrevised, *self.candidates.values()]
+        won, unrevised, *cubes = run_together(self.spark, (partial(part_of, table) for table in tables))
+        rebuilt = revising.revised_indicators(dict(zip(self.candidates, cubes)), materialize(won), seasonal_column)
+        return headline_rows(score(align_inner([*rebuilt, unrevised], GEO)))
 
     def refresh(self, revisions: DataFrame, batch_id: int | None = None) -> None:
         """Replace the history of every geo in a batch of raw revisions. Repeating a batch changes nothing."""
         if self.index.has_applied(batch_id):
             return
         fresh = typed_revisions(revisions)
-        find_geos = partial(Lookup, fresh.select("geo").distinct(), GEO)
-        geos, _ = run_together(self.spark, [find_geos, partial(self.revisions.merge, fresh, winners, batch_id)])
-        unrevised, won = self.unrevised.read(near=geos.table), self.revisions.read(near=geos.table)
-        self.index.replace(geos, rescore(self.sources, unrevised, won, geos, self._seasonal_column), batch_id)
+        self.revisions.merge(fresh, WINNERS, batch_id)
+        column_before, column = self._seasonal_columns()
+        affected = fresh if column == column_before else self.unrevised.read()
+        geos = Lookup(affected.select("geo").distinct(), GEO)
+        self.index.replace(geos.table, self.rescore(geos, column), batch_id, note=column)

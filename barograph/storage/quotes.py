@@ -3,18 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barograph.indicators.markets import long_quotes, undated_rows
+from barograph.operators.folding import Fold
 from barograph.runtime import run_together
 from barograph.storage.table import BY_PERIOD, StoredTable, add_new_rows
 
-
-def _latest(quotes: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("received_at", "value"))
-    return quotes.groupBy("geo", "series_name", "date").agg(
-        latest["value"].alias("value"), latest["received_at"].alias("received_at")
-    )
+_LATEST = Fold(["geo", "series_name", "date"], latest=["received_at", "value"])
 
 
 class QuoteStore:
@@ -32,7 +27,7 @@ class QuoteStore:
     def upsert(self, feeds: Mapping[str, DataFrame]) -> None:
         """Merge one batch of raw rows, given by feed name."""
         writes = [
-            lambda: self.quotes.merge(long_quotes(feeds, "received_at"), _latest),
+            lambda: self.quotes.merge(long_quotes(feeds, "received_at"), _LATEST),
             lambda: add_new_rows(undated_rows(feeds), f"{self.folder}/quarantined_quotes"),
         ]
         run_together(self.spark, writes)

@@ -1,21 +1,22 @@
 """Cubes that are downloaded whole again and again: the newest snapshot, and what each download changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barograph.operators.joins import Lookup
 from barograph.operators.ranking import banded_rank
 from barograph.operators.resample import dedupe_max
+from barograph.operators.reshape import union_all
 from barograph.operators.selection import drop_missing
+from barograph.runtime import materialize, materialize_table, run_together
 from barograph.sources import downloads
 from barograph.storage.table import BY_GEO, StoredTable
 
 _CUBE = ("geo", "dataset")
 
 
-def snapshot_observations(files: DataFrame, usable: DataFrame) -> DataFrame:
+def snapshot_observations(chunks: DataFrame) -> DataFrame:
     """One ``value`` per ``file_id``, ``vector`` and ``date`` of the usable cube downloads."""
-    records = downloads.cube_records(downloads.unpack(files, usable), labels=())
+    records = downloads.cube_records(chunks.where("is_usable"), labels=())
     return drop_missing(dedupe_max(records, "value", ["file_id", "vector"]), ["vector", "date", "value"])
 
 
@@ -53,20 +54,45 @@ def change_log(sequence: DataFrame, observations: DataFrame) -> DataFrame:
     return sequence.join(counts, "file_id", "left").fillna(0, list(tests))
 
 
-def keep_newest(folder: str, usable: DataFrame, observations: DataFrame) -> StoredTable:
-    """Make the folder's table ``snapshots`` hold the newest download of each geo and dataset.
+class SnapshotStore:
+    """The newest download of each geo and dataset in ``snapshots``, and what each changed in ``log``.
 
-    ``snapshots_applied`` lists the downloads taken, and one that is no newer than those changes nothing.
+    Downloads may be applied in any batches, in any order and any number of times, with the same result. For that
+    the observations of every download stay in ``history``: one that comes late is compared with the download
+    before it, and the download after it is compared anew.
     """
-    spark = usable.sparkSession
-    download = "geo string, dataset string, file_id bigint, fetched_at timestamp_ntz"
-    table = StoredTable(spark, f"{folder}/snapshots", f"{download}, vector string, date date, value double", BY_GEO)
-    applied = StoredTable(spark, f"{folder}/snapshots_applied", download)
 
-    age = F.struct("fetched_at", "file_id")
-    stored = applied.read().groupBy(*_CUBE).agg(F.max(age).alias("stored"))
-    newest = downloads.newest_usable(usable).join(stored, list(_CUBE), "left")
-    newer = Lookup(newest.where(F.isnull("stored") | (age > F.col("stored"))).select(*applied.schema.names), _CUBE)
-    table.replace(newer, observations.join(newer.table, "file_id"))
-    applied.append(newer.table)
-    return table
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        file, cell = "file_id bigint, geo string, dataset string", "vector string, date date, value double"
+        counts = "n_inserted bigint, n_updated bigint, n_deleted bigint, n_unchanged bigint"
+        self.log = StoredTable(spark, f"{folder}/change_log", f"{file}, previous_file_id bigint, {counts}")
+        self.snapshots = StoredTable(spark, f"{folder}/snapshots", f"{file}, {cell}", BY_GEO)
+        self.history = StoredTable(spark, f"{folder}/history", f"{file}, {cell}", BY_GEO)
+        schema = f"{file}, content_key bigint, fetched_at timestamp_ntz, is_usable boolean"
+        self.seen = StoredTable(spark, f"{folder}/files_seen", schema)
+
+    def apply(self, files: DataFrame) -> None:
+        """Take in the cube downloads not seen before. They count as seen last, so a stopped run can be repeated."""
+        verdicts, chunks = downloads.open_downloads(files, self.seen.read() if self.seen.exists else None)
+        arrived = verdicts.where("is_usable").select(*self.seen.schema.names)
+        usable = union_all([self.seen.read().where("is_usable"), arrived])
+        observations, sequence = run_together(
+            self.spark,
+            [
+                lambda: materialize_table(snapshot_observations(chunks).join(arrived, "file_id")),
+                lambda: materialize(download_sequence(usable)),
+            ],
+        )
+        overtaken = sequence.join(arrived.selectExpr("file_id AS previous_file_id"), "previous_file_id")
+        to_log = union_all([sequence.join(arrived, "file_id", "left_semi"), overtaken]).distinct()
+        compared = to_log.selectExpr("geo", "explode(array(file_id, previous_file_id)) AS file_id")
+        earlier = self.history.read(near=compared).join(compared, "file_id", "left_semi")
+        newest = downloads.newest_usable(usable).join(arrived, "file_id", "left_semi")
+        writes = [
+            lambda: self.log.replace(to_log.select("file_id"), change_log(to_log, union_all([observations, earlier]))),
+            lambda: self.snapshots.replace(newest.select(*_CUBE), observations.join(newest, "file_id", "left_semi")),
+            lambda: self.history.append(observations),
+        ]
+        run_together(self.spark, writes)
+        self.seen.append(verdicts)

@@ -1,13 +1,17 @@
 """A Parquet table that takes updates, for clusters without a transactional table format."""
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from barograph.operators.joins import Lookup
+from barograph.operators.folding import Fold
+from barograph.operators.reshape import union_all
 from barograph.runtime import DEFAULTS, setting
 from barograph.storage.files import Location
 
@@ -15,26 +19,30 @@ from barograph.storage.files import Location
 BY_PERIOD = "(year(date) * 12 + month(date) - 1) div {monthsPerPartition}"
 BY_GEO = "pmod(xxhash64(geo), {geoBuckets})"
 
+# Stored beside each row: the change that wrote it, and whether it only marks its group as replaced.
+_BOOKKEEPING = [StructField("_version", IntegerType()), StructField("_is_marker", BooleanType())]
+
 
 class StoredTable:
     """Parquet folders, and numbered manifests that say which of them make up the table.
 
-    A change writes new folders for the partitions that it touches, then publishes the next manifest
-    by one rename. Nothing is overwritten or deleted, so a change that stops half-way leaves the table
-    as it was. A manifest also records the last ``batch_id`` applied, and a replayed batch is skipped.
-    There must be only one writer at a time.
+    A change writes only its own rows, one new folder per partition, and publishes the next manifest by one
+    rename; readers fold the folders of a partition together. When a partition has more folders than
+    ``foldersPerPartition``, its newest are gathered into one, and an older one joins them only once they are as
+    large as it. So the cost of a change follows the change rather than the table.
+
+    Nothing is overwritten or deleted, and a change that stops half-way leaves the table as it was. A manifest
+    records the last ``batch_id`` applied, and a replayed batch is skipped. There must be one writer at a time.
 
-    ``partitioning`` is an SQL expression that gives a whole number from the key columns. It should
-    have a few thousand values at most; an existing table keeps the one that it was created with,
-    and needs no ``schema`` to be read.
+    ``partitioning`` is an SQL expression that gives a whole number from the key columns. It should have a few
+    thousand values at most; an existing table keeps its own, and needs no ``schema`` to be read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, partitioning: str = "0"):
         self.spark = spark
         self._folder = Location(spark, path)
-        published = [name for name in (self._folder / "_manifests").names() if name.endswith(".json")]
-        if published:
-            self._manifest = (self._folder / f"_manifests/{published[-1]}").read_json()
+        if version := self._last_version():
+            self._manifest = self._manifest_file(version).read_json()
         elif schema is None:
             raise FileNotFoundError(f"There is no stored table at {path}.")
         else:
@@ -42,51 +50,47 @@ class StoredTable:
             self._manifest = {"version": 0, "batch_id": None, "partitioning": partitioning, "folders": {}}
         schema = schema or StructType.fromJson(self._manifest["schema"])
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._manifest.setdefault("schema", self.schema.jsonValue())
+        self._stored_schema = StructType([*StructType.fromJson(self._manifest["schema"]), *_BOOKKEEPING])
 
     @property
     def exists(self) -> bool:
         """Whether anything has been published yet."""
         return self._manifest["version"] > 0
 
+    @property
+    def note(self) -> str | None:
+        """What the last ``replace`` had to say about the table's rows."""
+        return self._manifest.get("note")
+
     def has_applied(self, batch_id: int | None) -> bool:
         last = self._manifest["batch_id"]
         return batch_id is not None and last is not None and batch_id <= last
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table, or only the partitions in which the rows of ``near`` fall."""
-        return self._read(None if near is None else self._partitions_of(near))
+        folders = self._manifest["folders"]
+        if folders and near is not None:
+            wanted = {row[0] for row in near.selectExpr(self._manifest["partitioning"]).distinct().collect()}
+            folders = {name: part for name, part in folders.items() if part in wanted}
+        return self._read(folders)
 
     def as_of(self, version: int) -> DataFrame:
         """The table as its change number ``version`` left it, for as long as those folders are retained."""
-        return self._read_folders(self._manifest_file(version).read_json()["folders"])
+        return self._read(self._manifest_file(version).read_json()["folders"])
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without reading or rewriting any."""
-        if not self.has_applied(batch_id):
-            self._publish(rows, set(), batch_id)
+        """Add rows as they are."""
+        self._change(rows, batch_id)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
-        """Upsert ``changes``, which have the table's columns and are read twice.
+    def merge(self, changes: DataFrame, fold: Fold, batch_id: int | None = None) -> None:
+        """Upsert ``changes``: the table holds what ``fold`` makes of them together with all earlier rows."""
+        self._change(fold(changes), batch_id, fold=asdict(fold))
 
-        ``combine`` reduces such rows to one per key, and must give the same result in any grouping and
-        order, as a maximum or a sum does. Only the partitions that the changes fall in are rewritten.
-        """
-        if self.has_applied(batch_id):
-            return
-        touched = self._partitions_of(changes)
-        self._publish(combine(self._read(touched).unionByName(changes)), touched, batch_id)
-
-    def replace(self, groups: Lookup, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Drop the stored rows whose keys are among ``groups``, and add ``rows`` in their place."""
-        if self.has_applied(batch_id):
-            return
-        touched = self._partitions_of(groups.table)
-        kept = groups.join(self._read(touched), "left_anti")
-        self._publish(kept.unionByName(rows.select(*self.schema.names)), touched, batch_id)
-
-    def compact(self) -> None:
-        """Rewrite a table that many appends have left in many small folders."""
-        self._publish(self.read(), set(self._manifest["folders"].values()), None)
+    def replace(self, groups: DataFrame, rows: DataFrame, batch_id: int | None = None, note: str | None = None) -> None:
+        """Put ``rows`` in place of all the stored rows of some groups. ``groups`` has only their key columns."""
+        marked = union_all([rows.select(*self.schema.names), groups.withColumn("_is_marker", F.lit(True))])
+        self._change(marked, batch_id, group_keys=groups.columns, note=note)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while no writer runs."""
@@ -98,37 +102,66 @@ class StoredTable:
     def _manifest_file(self, version: int) -> Location:
         return self._folder / f"_manifests/{version:08d}.json"
 
-    def _partitions_of(self, rows: DataFrame) -> set[int]:
-        if not self._manifest["folders"]:
-            return set()
-        return {row[0] for row in rows.selectExpr(self._manifest["partitioning"]).distinct().collect()}
-
-    def _read(self, partitions: set[int] | None) -> DataFrame:
-        folders = self._manifest["folders"].items()
-        return self._read_folders(name for name, part in folders if partitions is None or part in partitions)
-
-    def _read_folders(self, names: Iterable[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}" for name in names]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).limit(0).select(*nulls)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _publish(self, rows: DataFrame, replaced: set[int], batch_id: int | None) -> None:
+    def _last_version(self) -> int:
+        """Found by doubling and halving, since a long-lived stream leaves too many manifests to list."""
+        bound = 1
+        while self._manifest_file(bound).exists():
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=lambda version: not self._manifest_file(version).exists())
+
+    def _stored_rows(self, names: Iterable[str]) -> DataFrame:
+        if paths := [f"{self._folder.path}/{name}" for name in names]:
+            return self.spark.read.schema(self._stored_schema).parquet(*paths)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
+        return self.spark.range(0).limit(0).select(*nulls)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        if fold := self._manifest.get("fold"):
+            return Fold(**fold)(rows)
+        if keys := self._manifest.get("group_keys"):
+            replaced = rows.where("_is_marker").groupBy(*keys).agg(F.max("_version").alias("_replaced_in"))
+            return rows.join(replaced, keys, "left").where("_version >= coalesce(_replaced_in, 0)")
+        return rows
+
+    def _read(self, folders: Mapping[str, int]) -> DataFrame:
+        depth = Counter(folders.values())
+        parts = [self._stored_rows(name for name, part in folders.items() if depth[part] == 1)]
+        if layered := [name for name, part in folders.items() if depth[part] > 1]:
+            parts.append(self._folded(self._stored_rows(layered)))
+        return union_all(parts).where("_is_marker IS NULL").select(*self.schema.names)
+
+    def _change(self, rows: DataFrame, batch_id: int | None, **facts: object) -> None:
+        if self.has_applied(batch_id):
+            return
+        if batch_id is not None:
+            facts["batch_id"] = batch_id
+        self._publish(rows.withColumn("_version", F.lit(self._manifest["version"] + 1)), set(), facts)
+        if due := self._folders_to_gather():
+            self._publish(self._folded(self._stored_rows(due)), due, {})
+
+    def _folders_to_gather(self) -> set[str]:
+        oldest_first, due, limit = defaultdict(list), set(), max(setting(self.spark, "foldersPerPartition"), 1)
+        for name, part in sorted(self._manifest["folders"].items()):
+            oldest_first[part].append(name)
+        for names in (names for names in oldest_first.values() if len(names) > limit):
+            sizes = [(self._folder / name).size()[1] for name in names]
+            due.update(names[next((at for at, size in enumerate(sizes) if size < sum(sizes[at + 1 :])), -2) :])
+        return due
+
+    def _publish(self, rows: DataFrame, superseded: set[str], facts: Mapping[str, object]) -> None:
         current = self._manifest
         version = current["version"] + 1
         write = f"data/{version:08d}-{uuid.uuid4().hex}"
-        placed = rows.select(*self.schema.names, F.expr(current["partitioning"]).alias("part"))
+        typed = union_all([self._stored_rows([]), rows])
+        placed = typed.select(*self._stored_schema.names, F.expr(current["partitioning"]).alias("part"))
         # Rebalancing splits a large partition over many tasks and gives a small one a single file.
         placed.hint("rebalance", "part").write.partitionBy("part").parquet((self._folder / write).path)
 
-        folders = {name: part for name, part in current["folders"].items() if part not in replaced}
+        folders = {name: part for name, part in current["folders"].items() if name not in superseded}
         for name in (self._folder / write).names():
             if name.startswith("part="):
                 folders[f"{write}/{name}"] = int(name.removeprefix("part="))
-        last_batch = current["batch_id"] if batch_id is None else batch_id
-        changed = {"version": version, "batch_id": last_batch, "schema": self.schema.jsonValue(), "folders": folders}
-        manifest = current | changed
+        manifest = current | facts | {"version": version, "folders": folders}
         self._manifest_file(version).publish_json(manifest)
         self._manifest = manifest
 

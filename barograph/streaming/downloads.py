@@ -3,20 +3,17 @@
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barograph.operators.folding import Fold
 from barograph.runtime import run_together
 from barograph.sources import downloads
-from barograph.sources.landing import read_landing_folder
+from barograph.sources.landing import empty_downloads, stream_landing_folder
 from barograph.sources.payloads import numbered_records
 from barograph.storage.table import BY_GEO, StoredTable
 from barograph.streaming.job import StreamJob
 
-
-def _fold_tallies(tallies: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in ("n_files", "n_usable", "n_records_loaded"))
-    return tallies.groupBy("geo", "dataset").agg(*totals, F.max("current").alias("current"))
+_TALLIES = Fold(["geo", "dataset"], summed=["n_files", "n_usable", "n_records_loaded"], greatest=["current"])
 
 
 class LandedFileIngest(StreamJob):
@@ -27,11 +24,11 @@ class LandedFileIngest(StreamJob):
     """
 
     inputs = ("landed_files",)
-    arrival = "fetched_at"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        schema = "file_id bigint, geo string, dataset string, is_usable boolean, header array<string>"
+        self._watched: str | None = None
+        schema = f"{downloads.SEEN_SCHEMA}, geo string, dataset string, is_usable boolean, header array<string>"
         self.files = StoredTable(spark, f"{self.folder}/files", schema)
         schema = "file_id bigint, record_no bigint, cells array<string>"
         self.records = StoredTable(spark, f"{self.folder}/records", schema)
@@ -47,14 +44,17 @@ class LandedFileIngest(StreamJob):
         self.tallies = StoredTable(spark, f"{self.folder}/tallies", schema, BY_GEO)
 
     def watch(self, landing_folder: str, **trigger: Any) -> StreamingQuery:
-        """Run on a folder into which the downloaded files themselves are dropped."""
-        return self.start(read_landing_folder(self.spark, landing_folder, streaming=True), **trigger)
+        """Run on a folder into which the downloaded files themselves are dropped, each under a new name."""
+        self._watched = landing_folder
+        return self.start(stream_landing_folder(self.spark, landing_folder, **self._source_options()), **trigger)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.files.has_applied(batch_id):
             return
-        verdicts = downloads.inspect_downloads(batch, skip=self.files.read())
-        records = numbered_records(downloads.unpack(batch, verdicts.where("is_usable")))
+        if self._watched:
+            batch = batch.unionByName(empty_downloads(batch.sparkSession, self._watched))
+        verdicts, chunks = downloads.open_downloads(batch, self.files.read() if self.files.exists else None)
+        records = numbered_records(chunks.where("is_usable"))
         tallies = verdicts.selectExpr(
             "geo",
             "dataset",
@@ -66,7 +66,7 @@ class LandedFileIngest(StreamJob):
         writes = [
             lambda: self.records.append(records, batch_id),
             lambda: self.quarantine.append(downloads.rejected_files(verdicts), batch_id),
-            lambda: self.tallies.merge(tallies, _fold_tallies, batch_id),
+            lambda: self.tallies.merge(tallies, _TALLIES, batch_id),
         ]
         run_together(self.spark, writes)
         self.files.append(verdicts, batch_id)

@@ -1,19 +1,16 @@
 """What all streaming jobs share: their inbox, their saved progress, and backfilling from an archive."""
 
-import math
 from abc import ABC, abstractmethod
-from functools import partial
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barograph.operators.reshape import union_tagged
-from barograph.runtime import output_folder, run_together
-from barograph.sources.arrivals import load_number
-from barograph.sources.tables import read_tables, table_path
+from barograph.runtime import output_folder, setting
+from barograph.sources.tables import table_path
 from barograph.storage.files import Location
-from barograph.storage.outputs import write_parquet
 
 SCHEMAS = {
     "policy_daily": (
@@ -41,7 +38,6 @@ class StreamJob(ABC):
     """
 
     inputs: tuple[str, ...]
-    arrival = "received_at"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -55,67 +51,39 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say about all input so far."""
 
-    def read_inbox(self, inbox: str, **options: Any) -> DataFrame:
-        """The Parquet files arriving under ``<inbox>/<table>``, as one stream that names the table in ``feed``.
-
-        ``options`` go to Spark's file source; ``maxBytesPerTrigger`` limits the size of a batch.
-        """
-        options = {"recursiveFileLookup": True, **options}
-        return union_tagged({name: self._read(name, f"{inbox}/{name}", **options) for name in self.inputs}, "feed")
+    def read_inbox(self, inbox: str) -> DataFrame:
+        """The Parquet files arriving under ``<inbox>/<table>``, as one stream that names the table in ``feed``."""
+        return self._read({name: f"{inbox}/{name}" for name in self.inputs})
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Run the job from its saved progress: until the stream is drained, or on the ``trigger`` given."""
         writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    def backfill(self, data_dir: str, n_loads: int = 3) -> DataFrame:
-        """Send a data folder's tables through the stream in about ``n_loads`` batches, and return the result.
+    def backfill(self, data_dir: str) -> DataFrame:
+        """Stream a data folder's tables where they lie, until all their files are taken in; return the result.
 
-        Tables of many files are streamed where they lie, and a later call takes in the files added since.
-        Tables of too few files to make batches from are first cut up by time of arrival. Either way, a
-        backfill that is interrupted goes on where it was.
+        A later call takes in the files added since, and one that was interrupted goes on where it was.
         """
+        for name in self.inputs:
+            if not Location(self.spark, table_path(data_dir, name)).exists():
+                raise FileNotFoundError(f"{data_dir} has no table {name}.")
         record = Location(self.spark, f"{self.folder}/_backfill.json")
-        n_files = {name: Location(self.spark, table_path(data_dir, name)).size()[0] for name in self.inputs}
         if not record.exists():
-            is_cut = min(n_files.values()) <= n_loads
-            if is_cut:
-                self._cut_into_loads(data_dir, n_loads)
-            record.publish_json({"data_dir": str(data_dir), "n_cut_loads": n_loads if is_cut else 0})
-        begun = record.read_json()
-        if begun["data_dir"] != str(data_dir):
-            raise ValueError(f"{self.folder} already holds another backfill, of {begun['data_dir']}.")
-
-        if begun["n_cut_loads"]:
-            self._deliver_loads(begun["n_cut_loads"])
-        else:
-            streams = {
-                name: self._read(name, table_path(data_dir, name), maxFilesPerTrigger=math.ceil(count / n_loads))
-                for name, count in n_files.items()
-            }
-            self.start(union_tagged(streams, "feed")).awaitTermination()
+            record.publish_json({"data_dir": str(data_dir)})
+        if (begun := record.read_json()["data_dir"]) != str(data_dir):
+            raise ValueError(f"{self.folder} already holds another backfill, of {begun}.")
+        # The braces make each path a pattern, and only a pattern lets a stream read a table that is one file.
+        self.start(self._read({name: table_path(data_dir, f"{{{name}}}") for name in self.inputs})).awaitTermination()
         return self.result()
 
-    def _read(self, name: str, path: str, **options: Any) -> DataFrame:
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
-
-    def _cut_into_loads(self, data_dir: str, n_loads: int) -> None:
-        tables = read_tables(self.spark, data_dir, self.inputs)
-        load = load_number(tables.values(), self.arrival, n_loads)
-        writes = (
-            partial(write_parquet, table.withColumn("load", load), f"{self.folder}/waiting", name, ["load"])
-            for name, table in tables.items()
-        )
-        run_together(self.spark, writes)
-
-    def _deliver_loads(self, n_loads: int) -> None:
-        """Move the waiting loads into the job's own inbox one by one, restarting the stream for each."""
-        waiting, inbox = Location(self.spark, f"{self.folder}/waiting"), Location(self.spark, f"{self.folder}/inbox")
-        for name in self.inputs:
-            (inbox / name).make_folder()
-        stream = self.read_inbox(inbox.path)
-        for number in range(n_loads):
-            for load in (f"{name}/load={number}" for name in self.inputs):
-                if (waiting / load).exists():
-                    (waiting / load).move_to(inbox / load)
-            self.start(stream).awaitTermination()
+    def _source_options(self) -> dict[str, Any]:
+        # Left to itself, Spark passes over a new file whose time stamp is a week older than the newest it has seen.
+        return {"maxBytesPerTrigger": setting(self.spark, "batchBytes"), "maxFileAge": "36500d"}
+
+    def _read(self, paths: Mapping[str, str]) -> DataFrame:
+        def files(name: str) -> DataFrame:
+            reader = self.spark.readStream.options(recursiveFileLookup=True, **self._source_options())
+            return reader.schema(SCHEMAS[name]).parquet(paths[name])
+
+        return union_tagged({name: files(name) for name in paths}, "feed")

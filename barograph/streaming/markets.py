@@ -1,15 +1,14 @@
 """Streams of daily market quotes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barograph.analysis.markets import BASELINE_DAYS, volatility_spikes
-from barograph.functions.months import month_start
 from barograph.functions.parsing import parse_date
-from barograph.indicators.catalog import POLICY_RATE, VOLATILITY, YIELD_SLOPE
-from barograph.indicators.markets import policy_quotes, volatility_quotes, yield_quotes
+from barograph.indicators.catalog import MARKET_INDICATORS
+from barograph.indicators.markets import MONTH_FACTS, dated, in_month, month_facts, month_values, volatility_quotes
+from barograph.operators.folding import Fold
 from barograph.operators.joins import Lookup
-from barograph.operators.resample import dedupe_max
 from barograph.operators.reshape import union_all
 from barograph.runtime import materialize, run_together
 from barograph.sources.tables import FEED_SERIES
@@ -17,24 +16,6 @@ from barograph.storage.table import BY_PERIOD, StoredTable
 from barograph.streaming.job import StreamJob
 
 
-def _in_month(quotes: DataFrame, **facts: Column) -> DataFrame:
-    return quotes.select("geo", month_start("date").alias("date"), *(fact.alias(name) for name, fact in facts.items()))
-
-
-def _dated(*values: str) -> Column:
-    """A quote in a form whose maximum is the month's closing quote."""
-    return F.struct(F.col("date").alias("day"), *values)
-
-
-def _fold_months(months: DataFrame) -> DataFrame:
-    """Combine partial facts about a month: counts and sums add up, and the latest quote stands."""
-    additive = ("n_closes", "vix_sum")
-    facts = [name for name in months.columns if name not in ("geo", "date")]
-    return months.groupBy("geo", "date").agg(
-        *((F.sum if name in additive else F.max)(name).alias(name) for name in facts)
-    )
-
-
 class VolatilityMonthly(StreamJob):
     """Keeps the count, sum and last close of each geo's months."""
 
@@ -46,8 +27,9 @@ class VolatilityMonthly(StreamJob):
         self.months = StoredTable(spark, f"{self.folder}/months", schema, BY_PERIOD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts = {"n_closes": F.lit(1), "vix_sum": F.col("value"), "closing": _dated("value")}
-        self.months.merge(_in_month(volatility_quotes(batch), **facts), _fold_months, batch_id)
+        facts = {"n_closes": F.lit(1), "vix_sum": F.col("value"), "closing": dated("value")}
+        fold = Fold(["geo", "date"], summed=["n_closes", "vix_sum"], greatest=["closing"])
+        self.months.merge(in_month(volatility_quotes(batch), **facts), fold, batch_id)
 
     def result(self) -> DataFrame:
         return self.months.read().selectExpr(
@@ -69,28 +51,19 @@ class FinancialPanel(StreamJob):
         super().__init__(spark, folder)
         schema = (
             "geo string, date date, policy struct<day: date, value: double>, "
-            "yields struct<day: date, yld_2y: double, yld_10y: double>, n_closes bigint, vix_sum double"
+            "yields struct<day: date, yld_2y: double, yld_10y: double>, "
+            "n_closes bigint, vix_sum double, vix_low double, vix_high double"
         )
         self.panel = StoredTable(spark, f"{self.folder}/panel", schema, BY_PERIOD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        policy, yields, volatility = (batch.where(F.col("feed") == name) for name in self.inputs)
-        facts = [
-            _in_month(policy_quotes(policy), policy=_dated("value")),
-            _in_month(yield_quotes(yields), yields=_dated("yld_2y", "yld_10y")),
-            _in_month(volatility_quotes(volatility), n_closes=F.lit(1), vix_sum=F.col("value")),
-        ]
-        self.panel.merge(union_all(facts), _fold_months, batch_id)
+        feeds = (batch.where(F.col("feed") == name) for name in self.inputs)
+        self.panel.merge(month_facts(*feeds), MONTH_FACTS, batch_id)
 
     def result(self) -> DataFrame:
-        return self.panel.read().selectExpr(
-            "geo",
-            "date",
-            f"policy.value AS {POLICY_RATE.column}",
-            f"yields.yld_10y - yields.yld_2y AS {YIELD_SLOPE.column}",
-            f"vix_sum / n_closes AS {VOLATILITY.column}",
-            "policy IS NOT NULL AND yields IS NOT NULL AND n_closes IS NOT NULL AS is_complete",
-        )
+        values = (value.alias(indicator.column) for indicator, value in zip(MARKET_INDICATORS, month_values()))
+        is_complete = F.expr("policy IS NOT NULL AND yields IS NOT NULL AND n_closes IS NOT NULL")
+        return self.panel.read().select("geo", "date", *values, is_complete.alias("is_complete"))
 
 
 class VolatilitySpikes(StreamJob):
@@ -139,7 +112,7 @@ class VolatilitySpikes(StreamJob):
             self.spark,
             [
                 lambda: Lookup(quotes.select(*self._YEAR).distinct(), self._YEAR),
-                lambda: self.closes.merge(quotes, lambda rows: dedupe_max(rows, "vix", self._YEAR), batch_id),
+                lambda: self.closes.merge(quotes, Fold([*self._YEAR, "date"], greatest=["vix"]), batch_id),
             ],
         )
         sizes = self._closes_of(touched).groupBy(*self._YEAR).agg(F.count("*").alias("n_days"))
@@ -147,8 +120,8 @@ class VolatilitySpikes(StreamJob):
         stale = needed.where("is_stale")
         spikes = volatility_spikes(self._closes_of(needed)).withColumn("year", F.year("date"))
         writes = [
-            lambda: self.years.replace(stale, stale.table, batch_id),
-            lambda: self.alerts.replace(stale, stale.join(spikes, "left_semi"), batch_id),
+            lambda: self.years.merge(stale.table, Fold(self._YEAR, greatest=["n_days"]), batch_id),
+            lambda: self.alerts.replace(stale.table.select(*self._YEAR), stale.join(spikes, "left_semi"), batch_id),
         ]
         run_together(self.spark, writes)
 
@@ -166,6 +139,8 @@ class FeedHealth(StreamJob):
     inputs = tuple(FEED_SERIES)
     _QUOTE = ("feed", "geo", "date", "texts")
     _COUNTS = ("n_rows", "n_bad_date", "n_new", "n_late")
+    _EARLIEST = Fold(_QUOTE, least=["first_day"])
+    _ADDED_UP = Fold(["feed", "received_day"], summed=_COUNTS)
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -174,20 +149,13 @@ class FeedHealth(StreamJob):
         schema = ", ".join(["feed string", "received_day date", *(f"{name} bigint" for name in self._COUNTS)])
         self.counts = StoredTable(spark, f"{self.folder}/counts", schema, "year(received_day)")
 
-    def _earliest(self, quotes: DataFrame) -> DataFrame:
-        return quotes.groupBy(*self._QUOTE).agg(F.min("first_day").alias("first_day"))
-
-    def _added_up(self, counts: DataFrame) -> DataFrame:
-        totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self._COUNTS)
-        return counts.groupBy("feed", "received_day").agg(*totals)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.quotes.has_applied(batch_id):
             return
         texts = F.to_json(F.array("obs_date", *(name for series in FEED_SERIES.values() for name in series)))
         rows = batch.withColumns({"date": parse_date("obs_date"), "texts": texts, "day": F.to_date("received_at")})
         arrivals = rows.selectExpr("feed", "day AS received_day", "1 AS n_rows", "int(date IS NULL) AS n_bad_date")
-        seen = self._earliest(rows.withColumnRenamed("day", "first_day").where(F.isnotnull("date")))
+        seen = self._EARLIEST(rows.withColumnRenamed("day", "first_day").where(F.isnotnull("date")))
         known = self.quotes.read(near=rows).withColumnRenamed("first_day", "known_day")
         news = materialize(seen.join(known, list(self._QUOTE), "left").where("coalesce(first_day < known_day, true)"))
         moves = (
@@ -195,8 +163,8 @@ class FeedHealth(StreamJob):
             .where(F.isnotnull("received_day"))
             .selectExpr("feed", "received_day", "n_new", "if(date < received_day, n_new, 0) AS n_late")
         )
-        self.counts.merge(union_all([arrivals, moves]), self._added_up, batch_id)
-        self.quotes.merge(news.drop("known_day"), self._earliest, batch_id)
+        self.counts.merge(union_all([arrivals, moves]).fillna(0), self._ADDED_UP, batch_id)
+        self.quotes.merge(news.drop("known_day"), self._EARLIEST, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read().selectExpr(

@@ -1,12 +1,13 @@
 """Streams of revisions to the statistical cubes."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.indicators.catalog import read_sources
-from barograph.indicators.revisions import typed_revisions, undated_revisions, winners
+from barograph.indicators.revisions import WINNERS, typed_revisions, undated_revisions
 from barograph.runtime import materialize, run_together
 from barograph.storage.cubes import REVISION_SCHEMA, IndexStore
 from barograph.storage.table import BY_PERIOD, StoredTable
@@ -29,16 +30,13 @@ class RevisionUpsert(StreamJob):
             return
         delivered = typed_revisions(batch)
         fresh = materialize(delivered.distinct().join(self.seen.read(near=delivered), "revision_id", "left_anti"))
-
-        def tally(rows: DataFrame) -> DataFrame:
-            return winners(rows, summed=["n_revisions"])
-
+        tally = replace(WINNERS, summed=["n_revisions"])
         writes = [
             lambda: self.latest.merge(fresh.withColumn("n_revisions", F.lit(1)), tally, batch_id),
             lambda: self.quarantine.append(undated_revisions(batch), batch_id),
         ]
         run_together(self.spark, writes)
-        self.seen.merge(fresh.select("revision_id", "date"), lambda ids: ids, batch_id)
+        self.seen.append(fresh, batch_id)
 
     def result(self) -> DataFrame:
         return self.latest.read()

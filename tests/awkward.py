@@ -149,7 +149,8 @@ class World:
     def geos(self):
         for number, geo in enumerate(ODD_NAMES):
             swing = 1 if number % 3 else -1
-            self.country(geo, range(-8 + number, 36), swing, bloc=["all", "North"][number > 1], population=number * 70)
+            bloc = ["all", "North"][number > 1]
+            self.country(geo, range(-8 + number, 36), swing, bloc=bloc, population=number * 500_000)
         self.country("Plain", bloc="North")
         for name in (
             "cpi_cube", "labour_cube", "gdp_cube", "sdmx_obs", "policy_daily", "yields_daily", "volatility_daily"
@@ -321,6 +322,9 @@ class World:
             ("volatility", b"x,x\n2020-01-01,.\n2020-01-02,N/A\n2020-01-03,7\n" + b"9" * 200_000),
             ("volatility", b"a,b,c\n2020-01-01,1,2\n"),
             ("volatility", b"OBSERVATIONS\n2020-01-01\n"),
+            ("volatility", b'd,v\r2020-01-01,1\r \t\r"2020-"01-02,"2"5\n" "\na"b,"c"d"\n'),
+            ("volatility", b'd,v\n2020-01-01,"1\n \n'),
+            ("policy", b"about\rOBSERVATIONS\rdate,V39079\r2020-01-01,1\r"),
             ("weather", b"date,rain\n2020-01-01,1\n"),
         ]:
             self.land("Damaged", dataset, payload)

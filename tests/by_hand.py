@@ -37,7 +37,7 @@ NEEDS = {
     "policy": ["date", "STATIC_ATABLE_V39079/V39079"],
     "yields": ["date", "BD.CDN.10YR.DQ.YLD", "BD.CDN.2YR.DQ.YLD"],
 }
-CELL = re.compile(r'(?:"((?:[^"]|"")*)"|(?!")([^,\n]*?))(,|\r?\n|\Z)')
+CELL = re.compile(r'(?:"((?:[^"]|"")*)")?(?!")([^,\r\n]*)(,|\r\n?|\n|\Z)')
 
 
 def number(text):
@@ -64,10 +64,10 @@ def split_csv(text):
         cell = CELL.match(text, at)
         if not cell:
             raise ValueError("unclosed quote")
-        record.append(cell[2] if cell[1] is None else cell[1].replace('""', '"'))
+        record.append((cell[1] or "").replace('""', '"') + cell[2])
         at = cell.end()
         if cell[3] != ",":
-            records += [] if record == [""] and cell[1] is None else [record]
+            records += [] if len(record) == 1 and cell[1] is None and not cell[2].strip(" \t") else [record]
             record = []
     return records
 
@@ -108,7 +108,7 @@ class Download:
                 return "bad_archive"
         try:
             text = body.decode().removeprefix("\ufeff")
-            marker = re.search(r'(?im)^[ \t]*"*OBSERVATIONS"*[ \t\r]*$\n?', text)
+            marker = re.search(r'(?i)(?<![^\r\n])[ \t]*"*OBSERVATIONS"*[ \t]*(\r\n?|\n|\Z)', text)
             if self.dataset in ("policy", "yields") and marker and marker.end() < len(text):
                 text = text[marker.end() :]
             header, *records = split_csv(text)

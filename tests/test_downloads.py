@@ -1,13 +1,14 @@
 """The download jobs against a file-by-file version, and their quarantines and reruns."""
 
 from collections import defaultdict
+from dataclasses import asdict
 
 import pytest
 
 from barograph.plain_sql import plain_sql
 from barograph.plans import downloads, full_run, revisions
-from barograph.sources import csv_files
-from barograph.sources.downloads import inspect_downloads, source_tables
+from barograph.sources import csv_files, payloads
+from barograph.sources.downloads import open_downloads, source_tables
 from barograph.sources.landing import read_downloads
 from barograph.storage.table import StoredTable
 from barograph.streaming.downloads import LandedFileIngest, stream_landed_file_ingest
@@ -138,14 +139,13 @@ def test_refetched_cubes_are_compared_and_the_newest_is_kept(spark, data_dir, tm
         counts = len(new) - len(same), same.count(False), len(old) - len(same), same.count(True)
         log.append((file.file_id, file.geo, file.dataset, previous_id, *counts))
         current[file.geo, file.dataset] = file.file_id, new
-    assert_same_rows(revisions.merge_refetched_cubes(spark, data_dir, tmp_path / "out"), log)
+    assert_same_rows(revisions.merge_refetched_cubes(spark, data_dir), log)
 
-    older = [
-        {name: getattr(file, name) for name in file.__dataclass_fields__} for file in by_hand.downloads(data_dir)[:60]
-    ]
-    revisions.merge_refetched_cubes(
-        spark, awkward.write_tables(tmp_path / "older", {"landed_files": older}), tmp_path / "out"
-    )
+    files = [asdict(file) for file in by_hand.downloads(data_dir)]
+    for part, some in enumerate([files[1::2], files[::2], files[:60]]):
+        folder = awkward.write_tables(tmp_path / f"part{part}", {"landed_files": some})
+        piecemeal = revisions.merge_refetched_cubes(spark, folder, tmp_path / "out")
+    assert_same_rows(piecemeal, log)
     table = stored(
         spark, tmp_path / "out", "snapshots", "geo string, dataset string, vector string, date date, value double"
     )
@@ -225,10 +225,41 @@ def test_a_landing_folder_serves_in_place_of_the_table(spark, tmp_path):
     assert_same_rows(stored(spark, tmp_path / "out", "quarantine", "reason string"), [("wrong_width",)])
 
 
-def test_a_geo_may_go_by_a_code_in_sdmx_files(spark, tmp_path):
+def test_a_download_saved_over_another_is_loaded_too(spark, tmp_path):
+    for close in (b"11", b"12", b"12"):
+        landing = drop(tmp_path / "landing", {"geo=A/dataset=volatility/latest.csv": b"d,v\n2020-01-02," + close})
+        loaded = downloads.ingest_positional_feeds(spark, landing, tmp_path / "out")
+    assert_same_rows(loaded.select("vix"), [(11.0,), (12.0,)])
+
+
+def test_colliding_ids_and_empty_files_are_quarantined(spark, tmp_path):
+    body, names = b"d,v\n2020-01-02,11\n", ["A/id-1.csv", "B/id-1.csv", "A/id-2.csv", "A/id-2.copy"]
+    for files in (dict.fromkeys(names, body) | {"C%2FD +é/none yet": b""}, {"B/id-2.csv": body}):
+        placed = {f"geo={name.replace('/', '/dataset=volatility/')}": content for name, content in files.items()}
+        loaded = downloads.ingest_positional_feeds(spark, drop(tmp_path / "landing 1", placed), tmp_path / "out")
+    assert_same_rows(loaded.select("file_id", "geo"), [(2, "A")])
+    assert_same_rows(
+        stored(spark, tmp_path / "out", "quarantine", "geo string, reason string"),
+        [*((geo, "colliding_id") for geo in "ABB"), ("C/D +é", "bad_text")],
+    )
+
+
+@pytest.mark.parametrize(
+    ("body", "records"),
+    [
+        (b"a,b\r1,x\ry", [["1", "x"], ["y"]]),
+        (b'a,b\n"x"y,2"\n', [["xy", '2"']]),
+        (b'a,b\n \t\n" "\n"x\n \n",\n', [[" "], ["x\n \n", ""]]),
+    ],
+)
+def test_lone_returns_text_after_quotes_and_blank_lines(body, records):
+    assert list(payloads.CsvPayload(body, "csv", is_sectioned=False).chunks()) == [records]
+
+
+def test_a_geo_may_go_by_a_code_in_sdmx_files(spark, table, tmp_path):
     drop(tmp_path, {"geo=Northland/dataset=confidence/a.csv": b"REF_AREA,TIME,Value\nNRD,2020-01,1\nSUD,2020-01,2\n"})
-    files = read_downloads(spark, tmp_path)
-    tables = source_tables(files, inspect_downloads(files), {"Northland": "NRD", "Southland": "SUD"})
+    codes = table("geo string, area_code string", [("Northland", "NRD"), ("Southland", "SUD")])
+    tables = source_tables(open_downloads(read_downloads(spark, tmp_path)), codes)
     assert rows_of(tables["sdmx_obs"].select("geo", "freq", "obs_value")) == [("Northland", "M", "1")]
 
 
@@ -238,19 +269,39 @@ def test_a_folder_without_downloads_is_refused(spark, tmp_path):
 
 
 def test_a_landing_folder_can_be_watched(spark, tmp_path):
-    for name in ("id-1", "id-2"):
-        landing = drop(tmp_path / "landing", {f"geo=A/dataset=volatility/{name}": b"d,v\n2020-01-02,11\n"})
+    for name, body in [("id-1", b"d,v\n2020-01-02,11\n"), ("id-3", b""), ("id-2", b"d,v\n2020-01-02,11\n")]:
+        landing = drop(tmp_path / "landing", {f"geo=A/dataset=volatility/{name}": body})
         job = LandedFileIngest(spark, tmp_path / "out")
         job.watch(landing).awaitTermination()
-    assert_same_rows(job.result(), [("A", "volatility", 2, 2, 2, 2, 1)])
+    assert_same_rows(job.result(), [("A", "volatility", 3, 2, 2, 2, 1)])
+    assert_same_rows(job.quarantine.read().select("file_id", "reason"), [(3, "bad_text")])
 
 
 def test_plain_csv_keeps_text_and_drops_missing_marks(spark, tmp_path):
     drop(tmp_path, {"a.csv": b'month,a.b\n2020-01,NA\n"x,\n""y""", NA\n'})
-    assert_same_rows(csv_files.scan_csv(spark, tmp_path), [("2020-01", None), ('x,\n"y"', " NA")])
+    assert_same_rows(csv_files.scan_csv(spark, tmp_path, multi_line=True), [("2020-01", None), ('x,\n"y"', " NA")])
     assert csv_files.scan_positional_csv(spark, tmp_path, ["date", "vix"]).columns == ["date", "vix"]
     with pytest.raises(ValueError, match=r"present are \['month', 'a.b'\]"):
         csv_files.scan_positional_csv(spark, tmp_path, ["date"])
+    with pytest.raises(Exception, match="a.csv"):
+        csv_files.scan_csv(spark, tmp_path).collect()
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_another_header_or_width_in_any_file_fails(spark, tmp_path, multi_line):
+    drop(tmp_path, {"usual.csv": b"a,b\n" + b"1,2\n" * 9, "swapped.csv": b"b,a\n3,4\n"})
+    assert csv_files.scan_positional_csv(spark, tmp_path, ["x", "y"], multi_line).count() == 10
+    with pytest.raises(Exception, match="swapped.csv"):
+        csv_files.scan_csv(spark, tmp_path, multi_line=multi_line).collect()
+    drop(tmp_path, {"wide.csv": b"a,b,c\n5,6,7\n"})
+    with pytest.raises(Exception, match="wide.csv"):
+        csv_files.scan_positional_csv(spark, tmp_path, ["x", "y"], multi_line).select("y").collect()
+
+
+def test_a_large_csv_file_is_split_over_tasks(spark, tmp_path, settings):
+    with settings({"spark.sql.files.maxPartitionBytes": "10k"}):
+        rows = csv_files.scan_csv(spark, drop(tmp_path, {"a.csv": b"a,b\n" + b"1,2\n" * 10_000}))
+        assert rows_of(rows.selectExpr("spark_partition_id() AS n").selectExpr("count(*)", "max(n)")) == [(10_000, 3)]
 
 
 def test_file_readers_follow_each_files_own_header(spark, tmp_path):
@@ -258,10 +309,12 @@ def test_file_readers_follow_each_files_own_header(spark, tmp_path):
     drop(tmp_path, {"plain": b"a\n3\n", "envelope": b' {"status": "SUCCESS"}'})
     assert_same_rows(csv_files.scan_zip_csv(spark, tmp_path / "zips", ["a", "b"]).drop("path"), [(1, "2", "1")])
     mixed = csv_files.scan_mixed_payloads(spark, tmp_path, ["a", "b"]).drop("path")
-    assert_same_rows(mixed, [(1, "2", "1"), (1, "3", None)])
+    assert_same_rows(mixed, [("zip", 1, "2", "1"), ("csv", 1, "3", None), ("json", None, None, None)])
 
 
-def test_sectioned_reader_skips_preambles_and_numbers_long_files(spark, tmp_path):
+@pytest.mark.parametrize("bytes_held", [1 << 27, 1])
+def test_sectioned_reader_skips_preambles_and_numbers_long_files(spark, tmp_path, monkeypatch, bytes_held):
+    monkeypatch.setattr(payloads, "_BYTES_HELD", bytes_held)
     drop(
         tmp_path,
         {"a": b'\xef\xbb\xbfabout\r\n"observations"\r\nx.y\r\n' + b"".join(b"%d\r\n" % n for n in range(1, 45_001))},

@@ -162,9 +162,56 @@ def test_a_geo_with_an_empty_selection_is_reported(spark, tmp_path):
     assert findings == [["Food only", "empty_selection", "", ""]]
 
 
-def test_strict_mode_names_the_geos_lost(spark, awkward_dir):
-    with pytest.raises(ValueError, match="geos lack an indicator.*Antiquity"):
-        quality.missing_series_report(spark, awkward_dir, strict=True)
+def test_strict_mode_saves_every_geo_lost_and_fails(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "_EXAMPLES_IN_MESSAGE", 1)
+    with pytest.raises(ValueError, match=f"geos lack an indicator.*Antiquity.*{tmp_path}/missing_series"):
+        quality.missing_series_report(spark, awkward_dir, tmp_path, strict=True)
+    saved = [(*row[:3], int(row[3])) for _, *rows in csv_files(tmp_path / "missing_series") for row in rows]
+    assert_same_rows(saved, run_sql(awkward_dir, plain_sql("missing_series_report"))[1])
+
+
+def test_a_selection_is_standardised_on_its_period_and_saves_only_its_geos(spark, awkward_dir, tmp_path):
+    geos = ["Plain", "Plain", "Fixed rate", "Town", "plain"]
+    result = full_run.stress_index_for_selection(spark, awkward_dir, tmp_path, geos, start=date(2021, 1, 1))
+    shortened = f"SELECT * FROM ({plain_sql('indicator_panel')}) WHERE date >= '2021-01-01'"
+    scored = plain_sql("overall_index", indicator_panel=shortened)
+    assert_matches_sql(result, awkward_dir, f"SELECT geo, date, COLUMNS('_index$') FROM ({scored}) WHERE geo = 'Plain'")
+
+    saved = {out.name: [row for _, *rows in csv_files(out) for row in rows] for out in tmp_path.iterdir()}
+    assert {row[0] for rows in saved.values() for row in rows} == set(geos)
+    reasons = {geo: reason for geo, reason, _ in saved["geos_without_index"]}
+    assert reasons == {"Fixed rate": "no_scored_month", "Town": "no_indicator", "plain": "no_indicator"}
+
+
+def test_a_shared_volatility_feed_needs_no_geo(spark, awkward_dir, tmp_path):
+    tables = {name: rows for name, rows in awkward.tables().items() if name != "volatility_daily"}
+    read_table(spark, awkward_dir, "volatility_daily").drop("geo").write.parquet(f"{tmp_path}/volatility_daily.parquet")
+    result = full_run.stress_index_with_shared_volatility(spark, awkward.write_tables(tmp_path, tables))
+    assert_matches_sql(result, awkward_dir, plain_sql("stress_index_with_shared_volatility"))
+
+
+def test_provider_feeds_are_named_by_the_mapping_alone(spark, table, awkward_dir, tmp_path):
+    sources = catalog.read_sources(spark, awkward_dir)
+    day_first = F.regexp_replace("obs_date", r"(\d{4})-(\d\d)-(\d\d)", "$3.$2.$1")
+    feeds = {
+        "sdmx_obs": sources["sdmx_obs"].where("ref_area IN ('Plain', 'NA')").replace("Plain", "PLN", "ref_area"),
+        "yields_daily": sources["yields_daily"].withColumn("obs_date", day_first),
+    }
+    codes = table("area_code string, geo string", [("PLN", "Plain"), ("PLN", "Plain"), ("PLN", "Twin"), ("na", "NA")])
+    forms = ["yyyy-MM-dd", "dd.MM.yyyy"]
+    result = full_run.stress_index_from_provider_feeds(spark, awkward_dir, tmp_path, codes, forms, feeds)
+    indices = f"SELECT geo, date, 'PLN' AS area_code, COLUMNS('_index$') FROM ({plain_sql('overall_index')})"
+    assert_matches_sql(result, awkward_dir, f"{indices} WHERE geo IN ('Plain', 'Twin')")
+    assert [row[0] for _, *rows in csv_files(tmp_path / "unmapped_codes") for row in rows] == ["NA"]
+
+
+def test_the_command_line_takes_geos_and_a_start(spark, awkward_dir, tmp_path, settings):
+    with settings({"spark.sql.session.timeZone": "UTC"}):
+        main(["policy_rate_monthly", awkward_dir, str(tmp_path), "--geo=NA", "--geo=Plain", "--start=2023-02-02"])
+    saved = [tuple(row[:2]) for _, *rows in csv_files(tmp_path / "policy_rate_monthly") for row in rows]
+    assert_same_rows(saved, [("NA", "2023-02-01"), ("Plain", "2023-02-01")])
+    with pytest.raises(SystemExit):
+        main(["inflation_yoy", awkward_dir, "--start=2023-02-02"])
 
 
 def test_every_cube_row_is_either_typed_or_quarantined(spark, awkward_dir, tmp_path):

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from barograph import runtime
-from barograph.indicators import catalog, scoring
+from barograph.indicators import catalog, labour, scoring
 from barograph.jobs import JOBS
 from barograph.operators.joins import salted_join
 from barograph.plain_sql import plain_sql
 from barograph.plans import inputs
-from tests.support import assert_matches_sql
+from barograph.sources import downloads
+from tests import awkward
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 NOTHING_IS_SMALL = {
     "spark.barograph.broadcastBytes": "-1",
@@ -32,9 +34,27 @@ def plan_of(capsys, settings):
     return explain
 
 
+@pytest.fixture
+def staged_plans(monkeypatch, plan_of):
+    """Collects the plans of the tables that a module computes into the shared folder."""
+
+    def watch(module):
+        plans, stage = [], module.materialize_table
+        monkeypatch.setattr(module, "materialize_table", lambda df: plans.append(plan_of(df)) or stage(df))
+        return plans
+
+    return watch
+
+
+@pytest.mark.parametrize("sizes", [{}, NOTHING_IS_SMALL], ids=["small", "large"])
 @pytest.mark.parametrize("indicator", catalog.INDICATORS, ids=lambda indicator: indicator.name)
-def test_raw_rows_are_combined_by_month_before_their_first_shuffle(spark, awkward_dir, plan_of, indicator):
-    plan = plan_of(inputs.load_indicator(spark, awkward_dir, indicator))
+def test_raw_rows_are_combined_by_month_before_their_first_shuffle(
+    spark, awkward_dir, plan_of, staged_plans, settings, indicator, sizes
+):
+    staged = staged_plans(labour)
+    with settings(sizes):
+        last = plan_of(inputs.load_indicator(spark, awkward_dir, indicator))
+    (plan,) = (each for each in [*staged, last] if f"{indicator.table}.parquet" in each)
     first_shuffle, below = plan.rpartition("Exchange hashpartitioning")[2].split("\n")[:2]
     # Where days are cut to months, Spark shows the month as a grouping expression.
     assert ("date#" if indicator.select else "_groupingexpression#") in first_shuffle and "partial_" in below
@@ -53,6 +73,31 @@ def test_aligning_and_scoring_share_one_shuffle(spark, awkward_dir, plan_of):
     assert plan.count("Exchange") == plan.count("Window [") == 1 and not UNSCALABLE.search(plan)
 
 
+def test_the_parts_of_the_panel_are_the_same_at_any_size(spark, awkward_dir, settings):
+    sources = catalog.read_sources(spark, awkward_dir)
+    with settings(NOTHING_IS_SMALL):
+        large = catalog.panel_parts(sources)
+    for name, part in catalog.panel_parts(sources).items():
+        assert_same_rows(large[name], rows_of(part))
+
+
+def test_payloads_of_many_files_are_decoded_once_and_never_shuffled(spark, tmp_path, plan_of, staged_plans, settings):
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    for part in range(n_files):
+        rows = awkward.tables()["landed_files"][part::n_files]
+        awkward.write_table(tmp_path / f"{part}.parquet", "landed_files", rows)
+    staged = staged_plans(downloads)
+    with settings(NOTHING_IS_SMALL | {"spark.sql.files.maxPartitionBytes": "4m"}):
+        records = downloads.cube_records(downloads.open_downloads(spark.read.parquet(str(tmp_path))).chunks)
+        plans = "".join([*staged, plan_of(records)])
+    assert plans.count("MapInArrow") == 1 and "Exchange" not in plans
+
+
+def test_percentile_sketches_are_merged_by_lanes_first(spark, awkward_dir, plan_of):
+    shuffles = re.findall("Exchange .*", plan_of(JOBS["approx_volatility_percentiles"](spark, awkward_dir)))
+    assert ["_lane" in shuffle for shuffle in shuffles] == [False, True]
+
+
 def test_a_hot_key_is_spread_over_all_tasks(spark, settings):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     with settings(NOTHING_IS_SMALL):
