@@ -11,7 +11,8 @@ from barograph.llm.suffix_dedup import find_repeats
 from barograph.llm.tokenizing import read_tokenizer
 from barograph.llm.url_filter import judge_urls
 from barograph.runtime import output_folder, small_table
-from barograph.sources.tables import read_table
+from barograph.sources.tables import read_table, table_path
+from barograph.storage.files import Location
 
 # The host, path and verdict of each URL rule.
 URL_RULES = (
@@ -28,9 +29,18 @@ TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4096, 2
 VECTOR_SCALE, QUERY_EVERY, N_NEIGHBOURS = 256, 50, 5
 TOXIC_FROM = 0.3
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt over all cores if they are too few for the scan to split them that finely."""
+    documents, n_cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    _, n_bytes = Location(spark, table_path(data_dir, "documents")).size()
+    return documents.repartition(n_cores, "doc_id") if n_bytes < n_cores * _SMALLEST_SPLIT_BYTES else documents
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _documents(spark, data_dir).select("doc_id", "text")
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -129,7 +139,7 @@ def language_prototypes(documents: DataFrame) -> language_id.Prototypes:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language and its score, and whether it was held out of the learning."""
-    prototypes = language_prototypes(read_table(spark, data_dir, "documents"))
+    prototypes = language_prototypes(_documents(spark, data_dir))
     predicted = language_id.identify_languages(_texts(spark, data_dir), prototypes)
     return predicted.select("doc_id", _in_fold(0, 5).alias("held_out"), "lang_pred", "score")
 

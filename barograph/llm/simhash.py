@@ -184,4 +184,4 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.col("id").isNull(), "id", "key"))
     keepers = members.groupBy("root").agg(first["key"].alias(key))
     keyed = documents.withColumn(key, row_key(id_column, text_column))
-    return keyed.join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)

@@ -180,7 +180,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     headers = stash(records.select(*_HEADERS.names))
     order = [F.col("page_id").isNull().alias("lacks_id"), "page_id", "captured_at", "archive", "record_no"]
-    first = F.min(F.struct(*order, "record_id", "url", "stored_bytes")).alias("original")
+    first = F.min(F.struct(*order, "record_id", "url", "stored_bytes")).dropFields("lacks_id").alias("original")
     originals = headers.where("record_type = 'response'").groupBy("payload_digest").agg(first)
     return salted_join(headers, originals, ["payload_digest"], ["archive", "record_no"], "left")
 

@@ -51,14 +51,14 @@ def by_hand(rows, items, window=10):
         yield doc_id, len(words), len(hit), sorted(map(str, found - {None}))
 
 
-def test_the_job_matches_brute_force_on_the_sample(spark, sample_dir, sample_rows, plan_of):
+def test_the_job_matches_brute_force_on_the_sample(spark, sample_dir, sample_rows):
     found = by_hand(sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text"))
     expected = [
         (doc_id, n_words, n_hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), n_hit > 0)
         for doc_id, n_words, n_hit, items in found
     ]
     leaks = jobs.benchmark_leaks(spark, sample_dir)
-    assert any(row[-1] for row in expected) and "Exchange" not in plan_of(leaks)
+    assert any(row[-1] for row in expected)
     assert_same_rows(leaks, expected)
 
 
@@ -74,11 +74,11 @@ def test_short_shared_and_odd_items_in_any_number_of_shards(table, documents, sh
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), by_hand(rows, items))
 
 
-def test_spans_are_cut_and_mostly_leaked_documents_dropped(table, documents):
+def test_spans_are_cut_and_mostly_leaked_documents_dropped(table, documents, plan_of):
     benchmark = Benchmark(table(ITEMS, [(1, "what is the answer here")]), window=3)
     rows = documents([(1, "Ünder a tree: What is THE answer? Nobody knew."), (2, "so is the answer"), *ODD_ROWS])
     cleaned = decontaminate(rows, benchmark)
-    assert cleaned.columns == rows.columns
+    assert cleaned.columns == rows.columns and "Exchange" not in plan_of(cleaned)
     assert_same_rows(cleaned.select("doc_id", "text"), [(1, "Ünder a tree: ? Nobody knew."), *ODD_ROWS])
     assert decontaminate(rows.limit(0), benchmark).isEmpty()
     assert_same_rows(decontaminate(rows, Benchmark(table(ITEMS, []))), rows_of(rows))
