@@ -16,6 +16,9 @@ from barograph.llm.simhash import drop_near_duplicates
 from barograph.llm.suffix_dedup import remove_repeats
 from barograph.sources.tables import read_table
 
+# Fifty words of five bytes each, so that any longer passage of ordinary prose counts as a repeat.
+MIN_PASSAGE_BYTES = 250
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if the table has it, into line with texts that may have been cut."""
@@ -40,11 +43,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of a repeated passage, and drop the documents that this leaves blank.
+    """Cut every occurrence of a repeated passage of over fifty words, and drop the documents that this leaves blank.
 
     Null, empty and short texts stay as they are. Repeated rows that are long enough cancel each other.
     """
-    return _recounted(remove_repeats(docs, jobs.MIN_REPEAT_BYTES))
+    return _recounted(remove_repeats(docs, MIN_PASSAGE_BYTES))
 
 
 def cut_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
