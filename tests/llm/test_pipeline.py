@@ -22,7 +22,7 @@ def with_columns(rows):
 
 
 def test_each_stage_removes_its_fault_and_nothing_else(spark, documents, data_folder):
-    original, passage = prose("original", 3000), prose("passage", 80)
+    original, passage = prose("original", 3000), prose("passage", 51)
     clean = {n: prose(n, 100) for n in range(20)} | {20: original}
     planted = {
         30: "12345",
