@@ -24,6 +24,7 @@ LONGEST_WINDOW = _TILE_BYTES // 4
 _MIXER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 4 << 20
 _SEGMENTS_PER_BATCH = 8192
+_SEGMENTS = "core long, key struct<high: long, low: long>, start long, n_windows long, anchor long, bytes binary"
 
 
 class _Cuts(NamedTuple):
@@ -115,7 +116,7 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
     """The segments of ``texts`` (``key``, binary ``text``) whose core occurs more than once.
 
     No other segment can hold a repeated window. Returns ``core``, ``key``, the segment's ``start`` in its text,
-    the offset of its ``anchor`` from that start, and its ``bytes``.
+    its ``n_windows``, the offset of its ``anchor`` from its start, and its ``bytes``.
     """
 
     def copy_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,6 +134,7 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
                         "core": _cores(cuts.joined, anchors, window),
                         "key": batch["key"].take(text_nos),
                         "start": starts - cuts.text_starts[text_nos],
+                        "n_windows": cuts.n_windows[chosen],
                         "anchor": anchors - starts,
                         "bytes": pa.array([cuts.joined[start:end] for start, end in bounds], pa.binary()),
                     }
@@ -143,7 +145,7 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
     return (
         texts.join(_lone_segments(texts, window), "key", "left")
         .where(F.coalesce("n_lone_windows", F.lit(0)) < n_windows)
-        .mapInArrow(copy_out, "core long, key struct<high: long, low: long>, start long, anchor long, bytes binary")
+        .mapInArrow(copy_out, _SEGMENTS)
     )
 
 
@@ -153,14 +155,15 @@ def narrowed(segments: DataFrame, window: int, n_windows: int) -> DataFrame:
     Windows are grouped by their distance from the anchor, so equal windows still get equal cores. With one
     window per part, the core is the whole window.
     """
-    anchor, last_window = F.col("anchor"), F.octet_length("bytes") - window
+    anchor, last_window = F.col("anchor"), F.col("n_windows") - 1
     steps = F.sequence(F.floor((anchor - last_window) / n_windows), F.floor(anchor / n_windows))
     nearest = anchor - F.col("step") * n_windows
     first, last = F.greatest(nearest - n_windows + 1, F.lit(0)), F.least(nearest, last_window)
-    return segments.withColumn("step", F.explode(steps)).select(
-        F.xxhash64(F.substring("bytes", (nearest + 1).cast("int"), window - n_windows + 1)).alias("core"),
-        "key",
-        (F.col("start") + first).alias("start"),
-        (anchor - first).alias("anchor"),
-        F.substring("bytes", (first + 1).cast("int"), (last - first + window).cast("int")).alias("bytes"),
-    )
+    part = {
+        "core": F.xxhash64(F.substring("bytes", (nearest + 1).cast("int"), window - n_windows + 1)),
+        "start": F.col("start") + first,
+        "n_windows": last - first + 1,
+        "anchor": anchor - first,
+        "bytes": F.substring("bytes", (first + 1).cast("int"), (last - first + window).cast("int")),
+    }
+    return segments.withColumn("step", F.explode(steps)).withColumns(part).drop("step")

@@ -11,24 +11,6 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def merged(spans: Column) -> Column:
-    """The maximal runs that overlapping or touching spans make, in order."""
-
-    def merge(all_spans: pa.Array) -> pa.Array:
-        results = []
-        for ordered in all_spans.to_pylist():
-            joined = []
-            for span in ordered:
-                if joined and span["start"] <= joined[-1]["end"]:
-                    joined[-1]["end"] = max(joined[-1]["end"], span["end"])
-                else:
-                    joined.append(span)
-            results.append(joined)
-        return pa.array(results, ARROW_SPANS)
-
-    return F.arrow_udf(merge, SPANS)(F.sort_array(spans))
-
-
 def covered_bytes(spans: Column) -> Column:
     """The total length of spans that do not overlap."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

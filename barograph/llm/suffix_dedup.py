@@ -2,7 +2,8 @@
 
 No machine can sort the suffixes of a whole corpus. So texts are cut into segments such that equal windows meet
 (see ``segments``), Spark deals the segments into collections of bounded size, and tasks sort each collection's
-suffixes column by column (see ``collection_bwt``). Repeats are read off the common prefixes and the transform.
+suffixes column by column (see ``collection_bwt``). The common prefixes and the transform tell which windows
+have no twin. Only those are reported, so no verdict ever has to be carried back to a crowd of copies.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barograph.functions.columns import column
@@ -18,7 +19,7 @@ from barograph.llm import collection_bwt
 from barograph.llm.batches import offsets_of, runs, whole_groups
 from barograph.llm.frames import row_key, spare_name, stash, text_bytes
 from barograph.llm.segments import LONGEST_WINDOW, narrowed, shared_segments
-from barograph.llm.spans import SPANS, merged, without_spans
+from barograph.llm.spans import SPANS, without_spans
 from barograph.llm.task_files import scratch_folder
 from barograph.operators.joins import Lookup
 from barograph.operators.reshape import union_all
@@ -55,8 +56,8 @@ def _repeated_windows(
     return is_repeated
 
 
-def _repeats_in(collection: pa.RecordBatch, window: int, files: fs.FileSystem) -> pa.RecordBatch:
-    """The spans that the repeated windows of a collection of segments cover in their texts."""
+def _unique_in(collection: pa.RecordBatch, window: int, files: fs.FileSystem) -> pa.RecordBatch:
+    """The runs of windows that occur only once in a collection of segments, by their starts in their texts."""
     # Every anchor is moved to the start of a symbol, so that equal windows are cut into symbols alike.
     width = min(_SYMBOL_BYTES, window // 2)
     indents = -collection["anchor"].to_numpy() % width
@@ -69,52 +70,75 @@ def _repeats_in(collection: pa.RecordBatch, window: int, files: fs.FileSystem) -
     n_windows = sizes - indents - window + 1
     layout = np.column_stack([indents, n_windows, lengths * width - indents - n_windows])
     is_window = np.repeat(np.tile([False, True, False], len(layout)), layout.ravel())
-    starts, ends = runs(_repeated_windows(collection_bwt.build(symbols, lengths, files), symbols, is_window, window))
+    is_repeated = _repeated_windows(collection_bwt.build(symbols, lengths, files), symbols, is_window, window)
+    is_repeated |= np.repeat(collection["n_copies"].to_numpy() > 1, lengths * width)
+    starts, ends = runs(is_window & ~is_repeated)
 
     offsets = offsets_of(lengths * width)[:-1]
     owners = np.searchsorted(offsets, starts, "right") - 1
     shift = (collection["start"].to_numpy() - offsets - indents)[owners]
-    key = collection["key"].take(owners)
-    return pa.record_batch({"key": key, "start": starts + shift, "end": ends + shift + window - 1})
+    return pa.record_batch({"key": collection["key"].take(owners), "start": starts + shift, "n_windows": ends - starts})
 
 
 def _search(segments: DataFrame, window: int) -> DataFrame:
-    """The ``key``, ``start`` and ``end`` of the repeats among segments of which no core has too many."""
+    """The runs of unique windows (``key``, ``start``, ``n_windows``) among segments of which no core has too many."""
     work_folder = shared_folder(segments.sparkSession)
 
     def search_collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in whole_groups(batches, "core", _COLLECTION_BYTES // window):
             with scratch_folder(work_folder) as files:
-                repeats = _repeats_in(collection, window, files)
-            yield repeats
+                unique = _unique_in(collection, window, files)
+            yield unique
 
     by_core = segments.repartition("core").sortWithinPartitions("core")
-    return by_core.mapInArrow(search_collections, "key struct<high: long, low: long>, start long, end long")
+    return by_core.mapInArrow(search_collections, "key struct<high: long, low: long>, start long, n_windows long")
 
 
-def _repeats(segments: DataFrame, window: int, core_limit: int) -> DataFrame:
-    """Like ``_search``, for any segments.
+def _uncrowded(segments: DataFrame, window: int, core_limit: int) -> DataFrame:
+    """The same windows in segments of which no core has more than ``core_limit``.
 
-    The segments of a crowded core are counted by content. Those with copies are repeated from end to end; one
-    of each kind is narrowed and dealt anew, until no core is crowded or a core is a whole window.
+    Of the equal segments of a crowded core, one stands for all its ``n_copies``. If the core is still crowded,
+    its segments are narrowed and merged again, until at last a core is a whole window and so has one segment.
     """
-    searchable, copied, n_windows = [], [], window
-    while n_windows:
+    settled, widths = [], [window]
+    while widths[-1] > 1:
+        widths.append(max(widths[-1] // _NARROWING, 1))
+    segments = segments.withColumn("n_copies", F.lit(1).cast("long"))
+    for n_windows in widths:
         crowded = Lookup(segments.groupBy("core").count().where(F.col("count") > core_limit), ["core"])
         if crowded.table.isEmpty():
             break
-        searchable.append(crowded.join(segments, "left_anti", ["key", "start"]))
-        crowd = crowded.join(segments, "left_semi", ["key", "start"]).withColumn("content", F.sha2("bytes", 256))
-        example = F.min(F.struct(*segments.columns)).alias("example")
-        kinds = stash(crowd.groupBy("content").agg(F.count("*").alias("n_copies"), example))
-        with_copies = Lookup(kinds.where("n_copies > 1").select("content"), ["content"])
-        copies = with_copies.join(crowd, "left_semi", ["key", "start"])
-        copied.append(copies.selectExpr("key", "start", "start + octet_length(bytes) AS end"))
-        segments = kinds.select("example.*")
-        n_windows = max(n_windows // _NARROWING, 1) if n_windows > 1 else 0
-        if n_windows:
-            segments = narrowed(segments, window, n_windows)
-    return union_all([_search(union_all([*searchable, segments]), window), *copied])
+        settled.append(crowded.join(segments, "left_anti", ["key", "start"]))
+        crowd = crowded.join(segments, "left_semi", ["key", "start"])
+        parts = narrowed(crowd, window, n_windows) if n_windows < window else crowd
+        example = F.min(F.struct(*parts.drop("n_copies").columns)).alias("example")
+        kinds = parts.groupBy(F.sha2("bytes", 256)).agg(example, F.sum("n_copies").alias("n_copies"))
+        segments = stash(kinds.select("example.*", "n_copies"))
+    return union_all([*settled, segments])
+
+
+def _covered_spans(shared: DataFrame, unique: DataFrame, window: int) -> DataFrame:
+    """Per ``key``, the maximal ``spans`` of the bytes in windows that are ``shared`` but not ``unique``."""
+
+    def edges(windows: DataFrame, sign: int) -> DataFrame:
+        return windows.selectExpr("key.*", f"stack(2, start, {sign}, start + n_windows, {-sign}) AS (start, step)")
+
+    in_order = Window.partitionBy("key").orderBy("start")
+    return (
+        union_all([edges(shared, 1), edges(unique, -1)])
+        .groupBy("high", "low", "start")
+        .agg(F.sum("step").alias("step"))
+        .where("step <> 0")
+        .withColumn("key", F.struct("high", "low"))
+        .withColumns({"depth": F.sum("step").over(in_order), "end": F.lead("start").over(in_order) + window - 1})
+        .where("depth > 0")
+        .withColumn("follows_gap", F.col("start") > F.lag("end").over(in_order))
+        .withColumn("span_no", F.count_if("follows_gap").over(in_order))
+        .groupBy("key", "span_no")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
 
 
 def find_repeats(
@@ -138,9 +162,9 @@ def find_repeats(
         raise ValueError(f"min_bytes must be from 2 to {LONGEST_WINDOW}.")
     key, found = row_key(id_column, text_column), spare_name(documents, "_found")
     texts = documents.select(key.alias("key"), text_bytes(text_column).alias("text"))
-    repeats = _repeats(stash(shared_segments(texts, min_bytes)), min_bytes, core_limit)
-    listed = repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    spans = stash(listed.select(F.struct("key", merged(F.col("spans")).alias("spans")).alias(found)))
+    shared = stash(shared_segments(texts, min_bytes))
+    unique = _search(_uncrowded(shared, min_bytes, core_limit), min_bytes)
+    spans = stash(_covered_spans(shared, unique, min_bytes).select(F.struct("key", "spans").alias(found)))
     return (
         documents.join(spans, key == F.col(found)["key"], "left")
         .withColumn(spans_column, F.coalesce(F.col(found)["spans"], F.array().cast(SPANS)))
