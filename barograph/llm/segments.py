@@ -4,6 +4,9 @@ Every window picks an *anchor*: the short string inside it with the least hash,
 choice depends on the window alone, so equal windows pick the same anchor at the same offset. A *segment* is a
 run of windows that pick one occurrence of an anchor, and its ``core`` is a hash of bytes that all of them
 hold. Each window lies in exactly one segment, and equal windows lie in segments with equal cores.
+
+Text that repeats with a short period would give one segment per period. Equal segments in a row are therefore
+kept as the first of them and their ``n_copies``.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,7 +27,10 @@ LONGEST_WINDOW = _TILE_BYTES // 4
 _MIXER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 4 << 20
 _SEGMENTS_PER_BATCH = 8192
-_SEGMENTS = "core long, key struct<high: long, low: long>, start long, n_windows long, anchor long, bytes binary"
+_SEGMENTS = (
+    "core long, key struct<high: long, low: long>, "
+    "start long, n_windows long, n_copies long, anchor long, bytes binary"
+)
 
 
 class _Cuts(NamedTuple):
@@ -36,6 +42,7 @@ class _Cuts(NamedTuple):
     starts: np.ndarray
     n_windows: np.ndarray
     anchors: np.ndarray
+    n_copies: np.ndarray
 
 
 def _anchor_bytes(window: int) -> int:
@@ -56,6 +63,14 @@ def _pick_anchors(tile: np.ndarray, window: int) -> np.ndarray:
     return least.astype(np.uint16)
 
 
+def _unlike_the_last(joined: bytes, starts: np.ndarray, n_windows: np.ndarray, window: int) -> np.ndarray:
+    """The numbers of the segments that are not copies of one that directly precedes them in their text."""
+    alike = np.flatnonzero((np.diff(starts) == n_windows[1:]) & (np.diff(n_windows) == 0)) + 1
+    bounds = zip(starts[alike - 1].tolist(), starts[alike].tolist(), (n_windows[alike] + window - 1).tolist())
+    is_copy = [joined[last : last + size] == joined[start : start + size] for last, start, size in bounds]
+    return np.delete(np.arange(len(starts)), alike[np.array(is_copy, bool)])
+
+
 def _cut(texts: pa.Array, window: int) -> _Cuts:
     """The segments of texts that each have at least one window."""
     parts = texts.to_pylist()
@@ -73,9 +88,11 @@ def _cut(texts: pa.Array, window: int) -> _Cuts:
     edges = distinct(np.concatenate([changes[np.diff(anchors, prepend=-1) != 0], text_starts, window_ends]))
     text_nos = np.searchsorted(text_starts, edges[:-1], "right") - 1
     inside = edges[:-1] < window_ends[text_nos]
-    starts = edges[:-1][inside]
+    text_nos, starts, n_windows = text_nos[inside], edges[:-1][inside], np.diff(edges)[inside]
     anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
-    return _Cuts(joined, text_starts, text_nos[inside], starts, np.diff(edges)[inside], anchors)
+    kept = _unlike_the_last(joined, starts, n_windows, window)
+    n_copies = np.diff(kept, append=len(starts))
+    return _Cuts(joined, text_starts, text_nos[kept], starts[kept], n_windows[kept], anchors[kept], n_copies)
 
 
 def _cut_batches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[tuple[pa.RecordBatch, _Cuts]]:
@@ -97,13 +114,14 @@ def _lone_segments(texts: DataFrame, window: int) -> DataFrame:
         for batch, cuts in _cut_batches(batches, window):
             high, low = batch["key"].take(cuts.text_nos).flatten()
             core, start = _cores(cuts.joined, cuts.anchors, window), cuts.starts - cuts.text_starts[cuts.text_nos]
-            yield pa.record_batch({"core": core, "high": high, "low": low, "start": start, "n": cuts.n_windows})
+            place = {"high": high, "low": low, "start": start, "n": cuts.n_windows}
+            yield pa.record_batch({"core": core, "n_copies": cuts.n_copies, **place})
 
     # A core that occurs once has only one place to report, so no list of a frequent core's places is ever made.
     return (
-        texts.mapInArrow(list_cores, "core long, high long, low long, start long, n long")
+        texts.mapInArrow(list_cores, "core long, n_copies long, high long, low long, start long, n long")
         .groupBy("core")
-        .agg(F.count("*").alias("n_places"), *(F.min(name).alias(name) for name in ("high", "low", "start", "n")))
+        .agg(F.sum("n_copies").alias("n_places"), *(F.min(name).alias(name) for name in ("high", "low", "start", "n")))
         .where("n_places = 1")
         .select(F.struct("high", "low").alias("key"), "start", "n")
         .repartition("key")
@@ -116,7 +134,7 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
     """The segments of ``texts`` (``key``, binary ``text``) whose core occurs more than once.
 
     No other segment can hold a repeated window. Returns ``core``, ``key``, the segment's ``start`` in its text,
-    its ``n_windows``, the offset of its ``anchor`` from its start, and its ``bytes``.
+    its ``n_windows`` and ``n_copies``, the offset of its ``anchor`` from its start, and its ``bytes``.
     """
 
     def copy_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +153,7 @@ def shared_segments(texts: DataFrame, window: int) -> DataFrame:
                         "key": batch["key"].take(text_nos),
                         "start": starts - cuts.text_starts[text_nos],
                         "n_windows": cuts.n_windows[chosen],
+                        "n_copies": cuts.n_copies[chosen],
                         "anchor": anchors - starts,
                         "bytes": pa.array([cuts.joined[start:end] for start, end in bounds], pa.binary()),
                     }

@@ -103,7 +103,6 @@ def _uncrowded(segments: DataFrame, window: int, core_limit: int) -> DataFrame:
     settled, widths = [], [window]
     while widths[-1] > 1:
         widths.append(max(widths[-1] // _NARROWING, 1))
-    segments = segments.withColumn("n_copies", F.lit(1).cast("long"))
     for n_windows in widths:
         crowded = Lookup(segments.groupBy("core").count().where(F.col("count") > core_limit), ["core"])
         if crowded.table.isEmpty():
@@ -125,7 +124,7 @@ def _covered_spans(shared: DataFrame, unique: DataFrame, window: int) -> DataFra
 
     in_order = Window.partitionBy("key").orderBy("start")
     return (
-        union_all([edges(shared, 1), edges(unique, -1)])
+        union_all([edges(shared.withColumn("n_windows", F.expr("n_windows * n_copies")), 1), edges(unique, -1)])
         .groupBy("high", "low", "start")
         .agg(F.sum("step").alias("step"))
         .where("step <> 0")

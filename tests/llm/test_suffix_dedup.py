@@ -16,6 +16,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barograph.llm import collection_bwt, jobs, suffix_dedup
+from barograph.llm.frames import row_key, text_bytes
+from barograph.llm.segments import shared_segments
 from barograph.llm.suffix_dedup import find_repeats, remove_repeats
 from barograph.llm.task_files import locate, scratch_folder
 from barograph.runtime import shared_folder
@@ -101,6 +103,13 @@ def test_a_passage_in_every_document_never_crowds_one_task(documents, monkeypatc
     assert 1 < max(crowds) <= 8
 
 
+def test_periodic_text_makes_few_segments(documents):
+    rows = [(1, "z" * 90_000), (2, f"{prose(1, 70)} {'spam ham ' * 9000}{prose(2, 70)}")]
+    texts = documents(rows).select(row_key("doc_id", "text").alias("key"), text_bytes("text").alias("text"))
+    assert shared_segments(texts, 400).count() < 9
+    assert_finds_repeats(documents, rows, 400)
+
+
 def test_removal_keeps_columns_and_whole_characters(documents, table):
     passage = prose("passage", 9, "a b c")
     rows = [(1, f"aé{passage}é!"), (2, f"bĩ{passage}è?"), (3, f" {passage}"), (4, None), (5, ""), (6, "clean")]
