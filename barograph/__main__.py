@@ -3,29 +3,31 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barograph.jobs import JOBS
 from barograph.runtime import session_builder
 from barograph.storage.outputs import write_parquet
 
+Job = Callable[..., DataFrame]
+
 # The options that are handed to a job, which must have a parameter of the same name.
 _JOB_OPTIONS = ("geos", "start", "day_forms", "strict")
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="barograph",
-        description="Build monthly economic indicators and stress indices on Spark.",
+        description="Run one job on Spark over a folder of tables.",
         epilog="jobs:\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="folder of raw Parquet tables, or a landing folder")
     parser.add_argument(
         "output_dir", metavar="OUTPUT_DIR", nargs="?", help="where to save; if left out, show some rows"
@@ -43,10 +45,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def run(
-    spark: SparkSession, name: str, data_dir: str, output_dir: str | None, keep_result: bool = False, **options: Any
+    spark: SparkSession, job: Job, data_dir: str, output_dir: str | None, keep_result: bool = False, **options: Any
 ) -> None:
     """Run a job. One that saves nothing by itself has its result saved as Parquet under its own name."""
-    job = JOBS[name]
+    name = job.__name__
     if output_dir is None:
         job(spark, data_dir, **options).show(truncate=40)
     elif "output_dir" in inspect.signature(job).parameters:
@@ -57,16 +59,16 @@ def run(
         write_parquet(job(spark, data_dir, **options), output_dir, name)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
-    if unknown := options.keys() - inspect.signature(JOBS[arguments.job]).parameters.keys():
+    if unknown := options.keys() - inspect.signature(jobs[arguments.job]).parameters.keys():
         parser.error(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("barograph").setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
-    run(spark, arguments.job, arguments.data_dir, arguments.output_dir, arguments.keep_result, **options)
+    run(spark, jobs[arguments.job], arguments.data_dir, arguments.output_dir, arguments.keep_result, **options)
 
 
 if __name__ == "__main__":
