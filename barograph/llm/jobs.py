@@ -150,3 +150,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = toxicity.labelled_examples(documents, read_table(spark, data_dir, "labels").where(~held_out))
     scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(examples), TOXIC_FROM)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        repeated_substrings,
+        license_notices,
+        benchmark_leaks,
+        packed_sequences,
+        archived_pages,
+        simhash_groups,
+        nearest_vectors,
+        predicted_languages,
+        toxicity_scores,
+    )
+}
