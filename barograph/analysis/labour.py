@@ -10,9 +10,10 @@ from barograph.functions.text import contains_phrase, equals_any
 from barograph.indicators.catalog import UNEMPLOYMENT
 from barograph.indicators.labour import RateCells
 from barograph.indicators.observations import GEO, SERIES, series_months
-from barograph.operators.joins import join_derived
+from barograph.operators.joins import join_derived, salted_join
 from barograph.operators.ranking import band_of, banded_rank
 from barograph.operators.timeseries import in_date_order, zscore
+from barograph.runtime import materialize_table
 
 # The wordings of a series that is published without seasonal adjustment.
 UNADJUSTED = ("Unadjusted", "Not seasonally adjusted")
@@ -40,8 +41,10 @@ def series_zscores(cube: DataFrame) -> DataFrame:
 def gaps_to_headline(cube: DataFrame, unemployment: DataFrame) -> DataFrame:
     """Every adjusted unemployment breakdown beside its geo's headline rate, ranked within the month."""
     is_rate = contains_phrase("characteristic", UNEMPLOYMENT_RATE) & ~contains_phrase("statistic", "error")
-    rates = series_months(cube.where(is_rate & equals_any("data_type", SEASONALLY_ADJUSTED)))
-    ranked = banded_rank(rates, ["geo", "date"], band_of(-F.col("value"), _RATE_BAND), [F.desc("value")], "rate_rank")
+    rates = materialize_table(series_months(cube.where(is_rate & equals_any("data_type", SEASONALLY_ADJUSTED))))
+    tied, band = rates.groupBy("geo", "date", "value").count(), band_of(-F.col("value"), _RATE_BAND)
+    ranks = banded_rank(tied, ["geo", "date"], band, [F.desc("value")], "rate_rank", weight="count")
+    ranked = salted_join(rates, ranks, ["geo", "date", "value"], ["vector_id"])
     return join_derived(ranked, unemployment, [UNEMPLOYMENT.column], GEO, "left").select(
         *SERIES,
         "date",

@@ -36,16 +36,25 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k:
 
 
 def banded_rank(
-    df: DataFrame, keys: Sequence[str], band: Column, order: Sequence[ColumnOrName], name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    band: Column,
+    order: Sequence[ColumnOrName],
+    name: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add each row's rank by ``order`` in its group; ties share a rank.
 
-    ``band`` must never fall along that order. ``df`` is read twice.
+    ``band`` must never fall along that order. ``df`` is read twice. Where very many rows may tie, reduce them
+    to one each beforehand, and name their number as ``weight``.
     """
     bands = [*keys, "_band"]
-    banded = df.withColumn("_band", band)
-    offsets = banded.groupBy(*bands).count().select(*bands, _total_before("count", keys, "_band").alias("_offset"))
-    within = banded.withColumn(name, F.rank().over(Window.partitionBy(*bands).orderBy(*order)))
+    banded = df.withColumns({"_band": band, "_weight": column(weight) if weight else F.lit(1)})
+    sizes = banded.groupBy(*bands).agg(F.sum("_weight").alias("_size"))
+    offsets = sizes.select(*bands, _total_before("_size", keys, "_band").alias("_offset"))
+    in_order = Window.partitionBy(*bands).orderBy(*order)
+    rank = F.sum("_weight").over(in_order) - F.col("_weight") + 1 if weight else F.rank().over(in_order)
+    within = banded.withColumn(name, rank)
     return within.join(offsets, bands).select(*df.columns, (F.col(name) + F.col("_offset")).alias(name))
 
 
