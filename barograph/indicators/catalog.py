@@ -53,6 +53,9 @@ class Indicator:
             levels, all_geos = geos.restrict(require_columns(source, GEO), resample) if geos else resample(source), None
         return levels, geos.table if geos else all_geos or confidence.with_geo(source)
 
+    def levels(self, source: DataFrame, **options: Any) -> DataFrame:
+        return self.read(source, **options)[0]
+
     def derive(self, levels: DataFrame) -> DataFrame:
         """Add the indicator's own column to its levels."""
         if self.growth_over:
@@ -65,7 +68,7 @@ class Indicator:
 
     def build(self, source: DataFrame, **options: Any) -> DataFrame:
         """The indicator, straight from its raw table."""
-        return self.finish(self.derive(self.read(source, **options)[0]))
+        return self.finish(self.derive(self.levels(source, **options)))
 
 
 INFLATION = Indicator(
