@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from barograph.functions.columns import column
 from barograph.llm.batches import Words, folding, runs, text_udf
 from barograph.llm.frames import fold_shards, spare_name, text_bytes, with_fields
-from barograph.llm.spans import ARROW_SPANS, SPANS, without_spans
+from barograph.llm.spans import ARROW_SPANS, SPANS, cut_out
 from barograph.llm.suffix_automaton import SuffixAutomaton
 
 # Words are made of ASCII letters and digits and of everything beyond ASCII.
 _NORMALISING = folding(byte for byte in range(128) if not chr(byte).isalnum())
 
 _FINDINGS = ("n_words", "n_hit", "item_ids", "hit_spans")
-_FINDINGS_TYPE = f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, hit_spans: {SPANS}>"
+_FINDINGS_TYPE = f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, hit_spans: {SPANS}, rest: binary>"
 _TEXT_BYTES_AT_ONCE = 4 << 20
 
 
@@ -49,7 +49,7 @@ def _compile(items: list[Row], window: int) -> tuple[list[bytes], int, tuple]:
 
 
 def _scan(texts: pa.Array, earlier: pa.Array, compiled: tuple, window: int) -> pa.Array:
-    """The findings for some texts, together with the ``earlier`` ones from other shards."""
+    """The findings for some texts, together with the ``earlier`` ones from other shards, and what is not hit."""
     vocabulary, shortest, tables = compiled
     automaton, words = SuffixAutomaton(*tables), Words.of(texts, _NORMALISING)
     # Each text is followed by a word that is never known or hit, so that no run reaches into the next.
@@ -77,14 +77,11 @@ def _scan(texts: pa.Array, earlier: pa.Array, compiled: tuple, window: int) -> p
     starts, ends = runs(is_hit)
     text_nos = np.searchsorted(first_slots, starts, "right") - 1
     edges = np.array([words.starts[starts - text_nos], words.ends[ends - text_nos - 1]]) - words.text_starts[text_nos]
-    spans = pa.StructArray.from_arrays(list(edges), type=ARROW_SPANS.value_type)
-    findings = [
-        words.counts,
-        np.bincount(text_nos, ends - starts, len(texts)).astype(np.int64),
-        pa.array([sorted(names - {None}) for names in item_ids], pa.list_(pa.string())),
-        pa.ListArray.from_arrays(np.searchsorted(starts, first_slots), spans),
-    ]
-    return pa.StructArray.from_arrays(findings, _FINDINGS)
+    pairs = pa.StructArray.from_arrays(list(edges), type=ARROW_SPANS.value_type)
+    spans = pa.ListArray.from_arrays(np.searchsorted(starts, first_slots), pairs)
+    n_hit = np.bincount(text_nos, ends - starts, len(texts)).astype(np.int64)
+    listed = pa.array([sorted(names - {None}) for names in item_ids], pa.list_(pa.string()))
+    return pa.StructArray.from_arrays([words.counts, n_hit, listed, spans, cut_out(texts, spans)], [*_FINDINGS, "rest"])
 
 
 def _with_findings(documents: DataFrame, benchmark: Benchmark, text_column: str, name: str) -> DataFrame:
@@ -123,11 +120,10 @@ def decontaminate(
     empty ones among them, stay exactly as they are.
     """
     name = spare_name(documents, "_found")
-    n_words, n_hit, _, spans = (F.col(name)[field] for field in _FINDINGS)
-    rest = without_spans(text_bytes(text_column), spans, whole_characters=False).cast("string")
+    n_words, n_hit, rest = (F.col(name)[field] for field in ("n_words", "n_hit", "rest"))
     return (
         _with_findings(documents, benchmark, text_column, name)
         .where(n_hit <= max_coverage * n_words)
-        .withColumn(text_column, F.when(n_hit == 0, column(text_column)).otherwise(rest))
+        .withColumn(text_column, F.when(n_hit == 0, column(text_column)).otherwise(rest.cast("string")))
         .drop(name)
     )

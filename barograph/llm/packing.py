@@ -18,7 +18,7 @@ from barograph.llm.batches import slices
 from barograph.llm.frames import spare_name, stash, valid_text
 from barograph.llm.tokenizing import Encoder
 
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 3 << 20
 _SEQUENCES_PER_SHARD = 1 << 32
 
 
@@ -98,6 +98,9 @@ def cut_pieces(
                 n_seen[doc_id] += 1
             rows, *columns = map(pa.array, zip(*pieces))
             yield pa.record_batch([some["doc_id"].take(rows), *columns], names=names)
+        # The worker outlives the task, and would otherwise sit on the memory of the vocabulary.
+        del encode
+        pa.default_memory_pool().release_unused()
 
     kinds = [texts.dtypes[0][1], "long", "long", "long", "long", "binary"]
     return texts.mapInArrow(cut, ", ".join(map(" ".join, zip(names, kinds))))

@@ -1,5 +1,7 @@
 """Cutting byte ranges out of texts."""
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,21 +18,23 @@ def covered_bytes(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def without_spans(text: Column, spans: Column, whole_characters: bool) -> Column:
-    """The bytes of ``text`` outside ordered, disjoint spans. Texts without spans are not sent to Python.
+def cut_out(texts: pa.Array, all_spans: pa.Array, whole_characters: bool = False) -> pa.Array:
+    """The bytes of each text outside its ordered, disjoint spans; null for a text that has none.
 
     With ``whole_characters``, what is left of a character that a span cuts through goes too.
     """
+    results = []
+    for text, spans in zip(texts, all_spans.to_pylist()):
+        if not spans:
+            results.append(None)
+            continue
+        whole, edges = text.as_py(), [0, *(edge for span in spans for edge in (span["start"], span["end"])), None]
+        parts = [whole[start:end] for start, end in zip(edges[::2], edges[1::2])]
+        results.append(b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts))
+    return pa.array(results, pa.binary())
 
-    def cut(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
-        results = []
-        for whole, removed in zip(texts.to_pylist(), all_spans.to_pylist()):
-            edges = [0, *(edge for span in removed for edge in (span["start"], span["end"])), len(whole)]
-            parts = [whole[start:end] for start, end in zip(edges[::2], edges[1::2])]
-            if whole_characters:
-                parts = [part.decode(errors="ignore").encode() for part in parts]
-            results.append(b"".join(parts) if removed else None)
-        return pa.array(results, pa.binary())
 
+def without_spans(text: Column, spans: Column, whole_characters: bool) -> Column:
+    """What ``cut_out`` leaves of a binary column. Texts without spans stay whole, and are not sent to Python."""
     touched = F.when(F.size(spans) > 0, text).otherwise(F.lit(b""))
-    return F.coalesce(text_udf(cut, "binary")(touched, spans), text)
+    return F.coalesce(text_udf(partial(cut_out, whole_characters=whole_characters), "binary")(touched, spans), text)
