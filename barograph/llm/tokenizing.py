@@ -1,6 +1,8 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary, encoding each distinct word only once."""
 
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +16,11 @@ _ID_LISTS = pa.large_list(pa.uint32())
 _TEXTS_PER_CALL = 128
 _WORDS_REMEMBERED = 2_000_000
 
-# A text on which a tokenizer shows whether white space only parts words, or is encoded itself.
-_SPACING_PROBE = " It's  a\ttest ,\n\n42 é!\r\n"
+# Most words are Latin letters, perhaps with some signs behind them. Normalising them changes only their case.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!-/:-@]*)$"
+
+# A text on which a tokenizer shows whether it minds white space, case, or the signs that follow a word.
+_PROBE = " It's  a\tTEST, (of) ÉTÉ!?\n\n42 naïve's e\u0301.\r\n"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -23,46 +28,89 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def _remembering(encode: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Like ``encode``, but only the strings that it has not met before are encoded, and each once."""
+    known, known_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+
+    def look_up(strings: pa.Array) -> pa.Array:
+        nonlocal known, known_ids
+        if len(known) > _WORDS_REMEMBERED:
+            known, known_ids = known[:0], known_ids[:0]
+        coded = strings.dictionary_encode()
+        # The known strings are looked up among the present ones, which are fewer and so quicker to index.
+        present_as = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[present_as[present_as >= 0]] = np.flatnonzero(present_as >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, encode(new)])
+        return known_ids.take(places).take(coded.indices)
+
+    return look_up
+
+
+def _one_by_one(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    parts = [pa.array([], _ID_LISTS)]
+    for top in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[top : top + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        parts.append(pa.array([each.ids for each in encodings], _ID_LISTS))
+    return pa.concat_arrays(parts)
+
+
+def _regrouped(lists: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """Join the lists of ids, so many at a time."""
+    return pa.LargeListArray.from_arrays(lists.offsets.take(offsets_of(sizes)), lists.values)
+
+
+def _by_words(tokenizer: Tokenizer, word_end: str) -> Callable[[pa.Array], pa.Array]:
+    """An encoder for a tokenizer that ignores case and white space, and marks the last token of each word."""
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
+
+    @_remembering
+    def encode_letters(runs: pa.Array) -> pa.Array:
+        """Runs of letters are encoded many to a line, which is several times quicker, and parted at the marks."""
+        cuts = np.append(np.arange(0, len(runs), _TEXTS_PER_CALL), len(runs))
+        lines = pc.binary_join(pa.LargeListArray.from_arrays(cuts, runs), pa.scalar(" ", pa.large_string()))
+        ids = _one_by_one(tokenizer, lines).flatten()
+        ends = np.append(0, np.flatnonzero(ends_word[ids.to_numpy()]) + 1)
+        return pa.LargeListArray.from_arrays(ends[offsets_of(pc.binary_length(runs).to_numpy() > 0)], ids)
+
+    encode_others = _remembering(partial(_one_by_one, tokenizer))
+
+    @_remembering
+    def encode_words(words: pa.Array) -> pa.Array:
+        letters, signs = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        halves = [encode_letters(pc.utf8_lower(letters).fill_null("")), encode_others(pc.coalesce(signs, words))]
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        return _regrouped(pa.concat_arrays(halves).take(in_turn), np.full(len(words), 2))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        return _regrouped(encode_words(words.flatten()), words.value_lengths().to_numpy())
+
+    return encode
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens, truncation or padding.
 
-    Where white space only parts words, a text's ids are those of its words, and so are looked up.
+    Where a text's ids are simply those of its words, they are looked up; any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words, self._spellings = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
-        whole, split = (self._encode(pa.array(texts)).flatten() for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._goes_by_word = whole == split
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], _ID_LISTS)]
-        for top in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[top : top + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encodings], _ID_LISTS))
-        return pa.concat_arrays(parts)
-
-    def _spell(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, of which only those not met before are encoded."""
-        if len(self._words) > _WORDS_REMEMBERED:
-            self._words, self._spellings = self._words[:0], self._spellings[:0]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._spellings = pa.concat_arrays([self._spellings, self._encode(words.take(new))])
-        return self._spellings.take(places)
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = partial(_one_by_one, tokenizer)
+        if word_end := getattr(tokenizer.model, "end_of_word_suffix", None):
+            probes = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+            if (by_words := _by_words(tokenizer, word_end))(probes) == self._encode(probes):
+                self._encode = by_words
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        if not self._goes_by_word:
-            return [ids.values.to_numpy() for ids in self._encode(texts)]
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-        coded = words.flatten().dictionary_encode()
-        spelled = self._spell(coded.dictionary).take(coded.indices)
-        text_ends = spelled.offsets.to_numpy()[offsets_of(words.value_lengths().to_numpy())]
-        return np.split(spelled.values.to_numpy(), text_ends[1:-1])
+        ids = self._encode(texts)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])

@@ -61,6 +61,7 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name, monkeypatch):
     parts = [*" \t\n\x0b\x1c\x85\xa0\u2003\u0301\u030c'sSdJÉΣ7.,!😀", "<|endoftext|>", "<|ENDOFTEXT|>", "Word", "ab"]
     chance = np.random.default_rng(3)
     texts = ["".join(chance.choice(parts, size)) for size in chance.integers(0, 12, 3000)]
+    texts += [f"{each} x{each} {each}x Ab{each}{each}." for each in map(chr, range(0x250))]
     encode = Encoder(read_tokenizer(name))
     found = [ids.tolist() for top in range(0, len(texts), 20) for ids in encode(pa.array(texts[top : top + 20]))]
     assert found == whole_text_ids(read_tokenizer(name), texts)
