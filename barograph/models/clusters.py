@@ -28,19 +28,18 @@ class Regime:
     n_points: int
 
 
-def _distances(regimes: list[Regime]) -> str:
-    """SQL for the array of a point's distances from the centres."""
+def _distances(regimes: list[Regime]) -> Column:
+    """For each regime in turn, a point's ``distance`` from its centre, and its ``label``."""
 
     def distance(centre: tuple[float, ...]) -> str:
-        gaps = (f"({axis} - {coordinate!r}D)" for axis, coordinate in zip(_AXES, centre))
-        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+        return f"sqrt({' + '.join(f'pow({axis} - {coordinate!r}D, 2)' for axis, coordinate in zip(_AXES, centre))})"
 
-    return f"CAST(array({', '.join(distance(regime.centre) for regime in regimes)}) AS array<double>)"
+    pairs = ", ".join(f"struct({distance(regime.centre)}, {label})" for label, regime in enumerate(regimes))
+    return F.expr(f"array({pairs})").cast("array<struct<distance: double, label: int>>")
 
 
 def _nearest(regimes: list[Regime]) -> Column:
-    distances = _distances(regimes)
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
+    return F.array_min(_distances(regimes))
 
 
 def _quantile_groups(points: DataFrame, k: int) -> Column:
@@ -52,7 +51,8 @@ def _quantile_groups(points: DataFrame, k: int) -> Column:
 def _summarise(points: DataFrame, labels: Column, earlier_labels: Column) -> tuple[dict[int, Regime], int]:
     """The regime of each label, and how many points had another label before."""
     rows = (
-        points.withColumns({"label": labels, "has_moved": labels != earlier_labels})
+        points.withColumn("label", labels)
+        .withColumn("has_moved", F.col("label") != earlier_labels)
         .groupBy("label")
         .agg(F.avg(OVERALL), F.array(*map(F.avg, _AXES)), F.count("*"), F.count_if("has_moved"))
         .collect()
@@ -63,7 +63,7 @@ def _summarise(points: DataFrame, labels: Column, earlier_labels: Column) -> tup
 
 def _with_spare_centre(points: DataFrame, regimes: list[Regime]) -> list[Regime]:
     """Add a centre at the point furthest from all others, unless every point already sits on one."""
-    remoteness = F.array_min(F.expr(_distances(regimes)))
+    remoteness = _nearest(regimes)["distance"]
     remote = points.withColumn("remoteness", remoteness).where(F.col("remoteness") > _SAME_POINT)
     spare = remote.orderBy(F.desc("remoteness"), *_AXES).select(OVERALL, *_AXES).take(1)
     return [*regimes, *(Regime(row[0], tuple(row[1:]), 0) for row in spare)]
@@ -79,7 +79,7 @@ def _fit(points: DataFrame, k: int, tolerance: float) -> tuple[Column, dict[int,
         centres = list(regimes.values())
         if len(centres) < k:
             centres = _with_spare_centre(points, centres)
-        next_labels = _nearest(centres)
+        next_labels = _nearest(centres)["label"]
         next_regimes, n_moved = _summarise(points, next_labels, labels)
         if len(centres) == len(regimes) and n_moved <= tolerance * n_points:
             break
@@ -99,7 +99,7 @@ def stress_regimes(index: DataFrame, k: int = 4, tolerance: float = 0.005) -> tu
     calmest_first = sorted(regimes, key=regimes.get)
     ordered = [regimes[label] for label in calmest_first]
     regime = F.array_position(F.lit(calmest_first).cast("array<int>"), labels).cast("int")
-    distance = F.get(F.expr(_distances(ordered)), F.col("regime") - 1)
+    distance = F.get(_distances(ordered), F.col("regime") - 1)["distance"]
     assigned = points.withColumn("regime", regime).select("geo", "date", OVERALL, "regime", distance.alias("distance"))
 
     rows = [(number, each.n_points, each.mean_index, *each.centre) for number, each in enumerate(ordered, start=1)]
