@@ -20,8 +20,3 @@ def column(source: ColumnOrName) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and so true if there are none."""
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True where some condition holds, and so false if there are none."""
-    return reduce(operator.or_, list(conditions) or [F.lit(False)])
