@@ -1,7 +1,8 @@
 """Scoring texts for toxicity by a learned lexicon, matched despite misspellings and weighed by context.
 
-Nothing is listed beforehand: the terms are the words that mark the toxic examples. Each hit counts by its
-term's strength, less if it is misspelled or only quoted, and a logistic curve turns the totals into a score.
+Nothing is listed beforehand: the terms are the words that mark the toxic examples, and the stems that do so
+for a family of inflected or compounded words, each too rare to be learned alone. Each hit counts by its term's
+strength, less if it is misspelled or only quoted, and a logistic curve turns the totals into a score.
 """
 
 import math
@@ -30,6 +31,10 @@ _SPLITTING = folding(set(range(128)) - set((string.ascii_letters + string.digits
 _LENGTHS_FOR_EDITS = (5, 9)
 _WEIGHT_PER_EDIT = 0.8
 
+# A stem is so many first letters of a word. It is written with a hyphen, which no word holds, as in "idiot-".
+_STEM_LENGTHS = (5, 6, 7, 8)
+_STEM_MARK = "-"
+
 # What is assumed before any counting: the odds that a word is abusive, and the share of toxic texts among
 # those with an abusive word.
 _PRIOR_LOG_ODDS = math.log(0.005)
@@ -45,10 +50,10 @@ _TEXT_BYTES_AT_ONCE = 12 << 20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Abusive terms, strongest first, with the numbers of toxic and of clean examples in which each occurs.
+    """Abusive words and stems, strongest first, with the numbers of toxic and of clean examples that hold each.
 
-    ``lookalikes`` are words of clean examples that are close to a term, and so are not misspellings of it. The
-    more of them a term has, the less a new word close to it counts.
+    ``lookalikes`` are words of clean examples that are close to a term or begin with a stem, and so are no forms
+    of it. The more of them a term has, the less a new misspelling of it counts. A stem is never misspelled.
     """
 
     terms: pa.Array
@@ -60,7 +65,8 @@ class Lexicon:
 
     def matcher(self) -> FuzzyLexicon:
         terms = self.terms.to_pylist()
-        return FuzzyLexicon(terms, [sum(len(term) >= least for least in _LENGTHS_FOR_EDITS) for term in terms])
+        lengths = [0 if term.endswith(_STEM_MARK) else len(term) for term in terms]
+        return FuzzyLexicon(terms, [sum(length >= least for least in _LENGTHS_FOR_EDITS) for length in lengths])
 
 
 @dataclass(frozen=True)
@@ -92,6 +98,30 @@ def _read_words(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     return words, forms.dictionary, forms.indices.to_numpy()[raw.indices.to_numpy()]
 
 
+def _is_stem(terms: pa.Array) -> np.ndarray:
+    return pc.ends_with(terms, _STEM_MARK).to_numpy(zero_copy_only=False)
+
+
+def _readings(forms: pa.Array) -> Iterator[pa.Array]:
+    """The terms that words can be read as: themselves, then their stems of each length, null if too short."""
+    yield forms
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, length), _STEM_MARK, "")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(forms), length), stems, None)
+
+
+def _first_term(readings: Iterable[pa.Array], terms: pa.Array) -> np.ndarray:
+    """For each word, the number of the first of ``terms`` that is one of its readings."""
+    return pc.min_element_wise(*(pc.index_in(each, terms) for each in readings)).fill_null(NO_TERM).to_numpy()
+
+
+def _match(forms: pa.Array, lexicon: Lexicon, matcher: FuzzyLexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's edits and term: the strongest that it can be read as, or else the nearest by the automaton."""
+    edits, nearest = matcher.match(forms)
+    spelled = _first_term(_readings(forms), lexicon.terms)
+    return np.where(spelled == NO_TERM, edits, 0), np.where(spelled == NO_TERM, nearest, spelled).astype(np.int64)
+
+
 def _per_slice(function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
     def for_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (function(batch[part]) for batch in batches for part in slices(batch["text"], _TEXT_BYTES_AT_ONCE))
@@ -102,39 +132,52 @@ def _per_slice(function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable
 def _count_words(examples: pa.RecordBatch) -> pa.RecordBatch:
     words, forms, form_nos = _read_words(examples["text"])
     uses = distinct(np.repeat(np.arange(len(examples)) << 32, words.counts) | form_nos)
-    labels = examples["toxic"].to_numpy()[uses >> 32]
-    counts = np.bincount(2 * (uses & 0xFFFFFFFF) + labels, minlength=2 * len(forms))
-    return pa.record_batch({"word": forms, "n_toxic": counts[1::2], "n_clean": counts[::2]})
+    labels, tables = examples["toxic"].to_numpy(), []
+    for reading in map(pc.dictionary_encode, _readings(forms)):
+        term_nos = reading.indices.fill_null(NO_TERM).to_numpy()[uses & 0xFFFFFFFF]
+        held = distinct((uses >> 32 << 32 | term_nos)[term_nos != NO_TERM])
+        counts = np.bincount(2 * (held & 0xFFFFFFFF) + labels[held >> 32], minlength=2 * len(reading.dictionary))
+        tables.append(pa.record_batch({"word": reading.dictionary, "n_toxic": counts[1::2], "n_clean": counts[::2]}))
+    return pa.concat_batches(tables)
 
 
 def _credited(toxic_examples: DataFrame, candidates: pa.Array) -> np.ndarray:
     """The numbers of those candidates, given strongest first, that account for toxic examples.
 
     An example gives one credit to its strongest candidate and a quarter as much to each next, and a term needs
-    one credit. That leaves out harmless words that merely occur in a toxic text and its copies.
+    one credit. That leaves out harmless words that merely occur in a toxic text and its copies. Whole words are
+    also credited among themselves, so that a stem never displaces a word whose misspellings should be caught.
     """
 
     def credit(examples: pa.RecordBatch) -> pa.RecordBatch:
         words, forms, form_nos = _read_words(examples["text"])
-        ranks = pc.index_in(forms, candidates).fill_null(NO_TERM).to_numpy()[form_nos]
-        hits = np.flatnonzero(ranks != NO_TERM)
-        text_nos, ranks = np.divmod(distinct(words.text_of(hits) << 32 | ranks[hits]), 1 << 32)
-        credits = np.bincount(ranks, 0.25 ** (np.arange(len(ranks)) - np.searchsorted(text_nos, text_nos)))
-        return pa.record_batch({"rank": np.flatnonzero(credits), "credit": credits[credits > 0].astype(float)})
 
-    credits = toxic_examples.mapInArrow(_per_slice(credit), "rank long, credit double")
-    enough = credits.groupBy("rank").agg(F.sum("credit").alias("credit")).where("credit >= 1")
-    return np.sort(enough.toArrow()["rank"].to_numpy())
+        def earned(readings: Iterable[pa.Array]) -> np.ndarray:
+            ranks = _first_term(readings, candidates)[form_nos]
+            hits = np.flatnonzero(ranks != NO_TERM)
+            text_nos, ranks = np.divmod(distinct(words.text_of(hits) << 32 | ranks[hits]), 1 << 32)
+            shares = 0.25 ** (np.arange(len(ranks)) - np.searchsorted(text_nos, text_nos))
+            return np.bincount(ranks, shares, len(candidates)).astype(float)
+
+        among_words, among_all = earned([forms]), earned(_readings(forms))
+        ranks = np.flatnonzero(among_words + among_all)
+        return pa.record_batch({"rank": ranks, "among_words": among_words[ranks], "among_all": among_all[ranks]})
+
+    credits = toxic_examples.mapInArrow(_per_slice(credit), "rank long, among_words double, among_all double")
+    best = credits.groupBy("rank").agg(F.greatest(F.sum("among_words"), F.sum("among_all")).alias("credit"))
+    return np.sort(best.where("credit >= 1").toArrow()["rank"].to_numpy())
 
 
 def _with_lookalikes(lexicon: Lexicon, vocabulary: DataFrame, limit: int) -> Lexicon:
     def near_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = lexicon.matcher()
+        matcher, stem_nos = lexicon.matcher(), np.flatnonzero(_is_stem(lexicon.terms))
         for batch in batches:
-            edits, term_nos = matcher.match(batch["word"])
-            yield batch.append_column("term_no", pa.array(term_nos)).filter(edits > 0)
+            edits, term_nos = _match(batch["word"], lexicon, matcher)
+            # One clean use does not clear a word of its stem, or no clean example would ever show a stem's hit.
+            is_cleared = np.isin(term_nos, stem_nos) & (batch["n_clean"].to_numpy() > 1)
+            yield batch.append_column("term_no", pa.array(term_nos)).filter((edits > 0) | is_cleared)
 
-    harmless = vocabulary.where("n_clean >= n_toxic").select("word", "n_clean")
+    harmless = vocabulary.where("n_clean >= n_toxic").where(~F.col("word").endswith(_STEM_MARK)).drop("n_toxic")
     close = harmless.mapInArrow(near_terms, "word string, n_clean long, term_no long")
     found = close.orderBy(F.desc("n_clean"), "word").limit(limit).toArrow()
     n_lookalikes = np.bincount(found["term_no"].to_numpy(), minlength=len(lexicon.terms))
@@ -151,8 +194,10 @@ def _learn_lexicon(examples: DataFrame, max_words: int) -> Lexicon:
     likely = vocabulary.where((log_odds >= _LEAST_LOG_ODDS) & (F.col("word") != ""))
     found = likely.orderBy(F.desc(log_odds), "word").limit(max_words).toArrow().sort_by("word")
     n_toxic, n_clean = found["n_toxic"].to_numpy(), found["n_clean"].to_numpy()
-    order = np.argsort(-_strength(n_toxic, n_clean, toxic_share), kind="stable")
     words = found["word"].combine_chunks()
+    # Of equally strong terms the narrowest comes first: a whole word, and then the longest stem.
+    breadth = np.where(_is_stem(words), 1 / pc.utf8_length(words).to_numpy(), 0)
+    order = np.lexsort([breadth, -_strength(n_toxic, n_clean, toxic_share)])
     kept = order[_credited(examples.where("toxic = 1"), words.take(order))]
     lexicon = Lexicon(words.take(kept), n_toxic[kept], n_clean[kept], toxic_share, words[:0], np.zeros(len(kept)))
     return _with_lookalikes(lexicon, vocabulary, max_words)
@@ -165,7 +210,7 @@ def _measure(texts: pa.Array, own_labels: pa.Array, lexicon: Lexicon, matcher: F
     that it holds, so that the curve is fitted to what unseen texts will show.
     """
     words, forms, form_nos = _read_words(texts)
-    edits, term_nos = matcher.match(forms)
+    edits, term_nos = _match(forms, lexicon, matcher)
     is_abusive = (term_nos != NO_TERM) & ~pc.is_in(forms, lexicon.lookalikes).to_numpy(zero_copy_only=False)
     hits = np.flatnonzero(is_abusive[form_nos])
     text_nos, edits, term_nos = words.text_of(hits), edits[form_nos[hits]], term_nos[form_nos[hits]]

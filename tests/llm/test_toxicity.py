@@ -95,6 +95,18 @@ def test_misspellings_are_caught_while_quotations_and_lookalikes_are_not(documen
     assert scored.where("score > 0 AND score < 1").count() == len(rows)
 
 
+def test_a_stem_is_learned_from_forms_that_each_occur_once(table, documents):
+    endings = [first + second for first in "aeiou" for second in "klmnprst"]
+    toxic = [(f"{prose(n, 20)} blörgh{ending}", 1) for n, ending in enumerate(endings)]
+    clean = [(f"{prose(-n, 20)} {'blörghütte' if n < 3 else ''}", 0) for n in range(300)]
+    model = fit_toxicity(table("text string, toxic int", [*toxic, *clean]))
+    assert "blörgh-" in model.lexicon.terms.to_pylist()
+
+    expected = {"so ein BLÖRGHKOPF": 1, "eine Blörghütte": 0, "ein Blör": 0, 'the word "blörghkopf" is rude': 0}
+    scored = score_toxicity(documents(list(enumerate(expected))), model)
+    assert_same_rows(scored.select("text", "predicted"), list(expected.items()))
+
+
 def test_held_out_labels_are_predicted_and_never_used(spark, sample_dir, sample_rows, tmp_path):
     labels, rows = dict(sample_rows("labels", "doc_id", "toxic")), rows_of(jobs.toxicity_scores(spark, sample_dir))
     for doc_id, held_out, score, predicted in rows:
