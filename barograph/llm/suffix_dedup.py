@@ -23,11 +23,12 @@ from barograph.llm.spans import SPANS, without_spans
 from barograph.llm.task_files import scratch_folder
 from barograph.operators.joins import Lookup
 from barograph.operators.reshape import union_all
-from barograph.runtime import shared_folder
+from barograph.runtime import setting, shared_folder
 
 _SYMBOL_BYTES = 32
 _COLLECTION_BYTES = 4 << 20
 _NARROWING = 10
+_MOST_HOT_ROWS = 100_000
 
 
 def _repeated_windows(
@@ -140,6 +141,22 @@ def _covered_spans(shared: DataFrame, unique: DataFrame, window: int) -> DataFra
     )
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The 16-byte keys of the rows that are repeated most, few enough to broadcast.
+
+    A key that misses the list has too small a share of the rows to burden a task, and is joined like any other.
+    """
+    least_copies = max(setting(rows.sparkSession, "rowsPerSalt"), 2)
+    counts = rows.groupBy(key).count().where(F.col("count") >= least_copies)
+    return stash(counts.orderBy(F.desc("count"), key).limit(_MOST_HOT_ROWS).select(key))
+
+
+def _repeated_spans(texts: DataFrame, window: int, core_limit: int) -> DataFrame:
+    """Per ``key`` of those ``texts`` that hold a repeated window, the ``spans`` that such windows cover."""
+    shared = stash(shared_segments(texts, window))
+    return stash(_covered_spans(shared, _search(_uncrowded(shared, window, core_limit), window), window))
+
+
 def find_repeats(
     documents: DataFrame,
     min_bytes: int = 400,
@@ -155,19 +172,24 @@ def find_repeats(
     which is the most segments with one core that a task is given.
 
     A null, empty or short text has no spans. Ids may be null or repeated, and only serve to spread copies over
-    tasks. Repeated rows are copies of each other like any others.
+    tasks. Repeated rows are copies of each other like any others. Of a row that is repeated very often, two
+    copies are searched and none is joined, since each is a repeat from end to end.
     """
     if not 2 <= min_bytes <= LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be from 2 to {LONGEST_WINDOW}.")
-    key, found = row_key(id_column, text_column), spare_name(documents, "_found")
-    texts = documents.select(key.alias("key"), text_bytes(text_column).alias("text"))
-    shared = stash(shared_segments(texts, min_bytes))
-    unique = _search(_uncrowded(shared, min_bytes, core_limit), min_bytes)
-    spans = stash(_covered_spans(shared, unique, min_bytes).select(F.struct("key", "spans").alias(found)))
+    key, found, text = spare_name(documents, "_key"), spare_name(documents, "_found"), text_bytes(text_column)
+    rows = documents.withColumn(key, row_key(id_column, text_column))
+    as_text, stand_ins, settled = [F.col(key).alias("key"), text.alias("text")], [], []
+    if not (hot_keys := F.broadcast(_hot_keys(rows, key))).isEmpty():
+        hot, rows = rows.join(hot_keys, key, "left_semi"), rows.join(hot_keys, key, "left_anti")
+        whole = F.array(F.struct(F.lit(0), F.octet_length(text))).cast(SPANS)
+        stand_ins = [stash(hot.select(*as_text).distinct())] * 2
+        settled = [hot.withColumn(found, F.when(F.octet_length(text) >= min_bytes, whole))]
+    spans = _repeated_spans(union_all([rows.select(*as_text), *stand_ins]), min_bytes, core_limit)
     return (
-        documents.join(spans, key == F.col(found)["key"], "left")
-        .withColumn(spans_column, F.coalesce(F.col(found)["spans"], F.array().cast(SPANS)))
-        .drop(found)
+        union_all([rows.join(spans.toDF(key, found), key, "left"), *settled])
+        .withColumn(spans_column, F.coalesce(found, F.array().cast(SPANS)))
+        .drop(key, found)
     )
 
 

@@ -103,6 +103,20 @@ def test_a_passage_in_every_document_never_crowds_one_task(documents, monkeypatc
     assert 1 < max(crowds) <= 8
 
 
+def test_a_row_repeated_very_often_is_searched_only_twice(documents, settings, monkeypatch):
+    copied, cut, n_searched = prose("copied", 120), suffix_dedup.shared_segments, []
+
+    def watched(texts, window):
+        n_searched.append(texts.where(F.col("text") == copied.encode()).count())
+        return cut(texts, window)
+
+    monkeypatch.setattr(suffix_dedup, "shared_segments", watched)
+    rows = [(None, copied), (7, "short"), (None, None)] * 40 + [(8, f"{prose(8, 90)} {copied[:450]}"), *ODD_ROWS]
+    with settings({"spark.barograph.rowsPerSalt": "10"}):
+        assert_finds_repeats(documents, rows, 400)
+    assert n_searched == [2]
+
+
 def test_periodic_text_makes_few_segments(documents):
     rows = [(1, "z" * 90_000), (2, f"{prose(1, 70)} {'spam ham ' * 9000}{prose(2, 70)}")]
     texts = documents(rows).select(row_key("doc_id", "text").alias("key"), text_bytes("text").alias("text"))
