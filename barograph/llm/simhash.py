@@ -145,16 +145,20 @@ def link_fingerprints(prints: DataFrame, settings: SimHash) -> DataFrame:
 
 
 def _with_roots(documents: DataFrame, settings: SimHash, id_column: str, text_column: str) -> DataFrame:
-    """Each document's ``id``, ``key`` and ``fingerprint``, and the ``root`` fingerprint of its group."""
+    """Each document's ``id``, ``key`` and ``fingerprint``, and the ``root`` fingerprint of its group.
+
+    ``row_no`` lets joins spread even rows that are equal. It is stored first, so a retried task sees the same.
+    """
     prints = stash(
         documents.select(
             column(id_column).alias("id"),
             row_key(id_column, text_column).alias("key"),
             fingerprint(text_column, settings.shingle_words).alias("fingerprint"),
+            F.monotonically_increasing_id().alias("row_no"),
         )
     )
     roots = component_roots(link_fingerprints(prints, settings)).withColumnRenamed("node", "fingerprint")
-    rooted = Lookup(roots, ["fingerprint"]).join(prints, "left", ["key"])
+    rooted = Lookup(roots, ["fingerprint"]).join(prints, "left", ["row_no"])
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
@@ -168,7 +172,7 @@ def near_duplicate_groups(
     """
     members = _with_roots(documents, settings, id_column, text_column)
     groups = members.groupBy("root").agg(F.min("id").alias("least_id"), F.count("*").alias("n_members"))
-    named = Lookup(groups.where("n_members > 1").drop("n_members"), ["root"]).join(members, "left", ["key"])
+    named = Lookup(groups.where("n_members > 1").drop("n_members"), ["root"]).join(members, "left", ["row_no"])
     return named.select(F.col("id").alias(id_column), "fingerprint", F.coalesce("least_id", "id").alias("component_id"))
 
 

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from barograph.llm import jobs
 from barograph.llm.components import LINKS, component_roots
@@ -79,6 +80,15 @@ def test_components_of_chains_and_stars_spread_over_tasks(table, settings):
     assert_same_rows(roots, [(node, root) for node, root in least.items() if node > root])
 
 
+def test_equal_rows_are_spread_over_tasks_when_nothing_is_broadcast(documents, settings):
+    rows = [(None, prose("copied", 9))] * 400 + [(5, prose("copied", 9)), *ODD_ROWS]
+    salted = {"spark.barograph.broadcastBytes": "-1", "spark.barograph.rowsPerSalt": "10"}
+    with settings(MANY_TASKS | salted | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(near_duplicate_groups(documents(rows)).withColumn("task", F.spark_partition_id()))
+    assert_same_rows([(doc_id, own % 2**64, least) for doc_id, own, least, _ in found], by_hand(rows))
+    assert np.bincount([task for *_, task in found]).max() < len(rows) / 2
+
+
 def test_exactly_one_row_of_each_group_stays(documents):
     text = prose("base", 3000)
     rows = documents([(None, text), (7, edited(text, 1)), (3, edited(text, 2)), (3, edited(text, 2)), *ODD_ROWS])
