@@ -58,15 +58,25 @@ def shared_correlations(seekers: pd.DataFrame, candidates: pd.DataFrame) -> tupl
     return n_shared.astype("int64"), without_self(np.where(is_enough, correlations, np.nan), seekers, candidates)
 
 
-def _closest_in_tile(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    n_shared, correlations = shared_correlations(seekers, candidates)
+def _shortlist(
+    geos: pd.Series, peers: pd.Series, n_shared: np.ndarray, correlations: np.ndarray, k: int
+) -> pd.DataFrame:
     rows, columns = best_per_row(correlations, k)
-    pairs = {"geo": seekers["geo"].to_numpy()[rows], "peer_geo": candidates["geo"].to_numpy()[columns]}
+    pairs = {"geo": geos.to_numpy()[rows], "peer_geo": peers.to_numpy()[columns]}
     return pd.DataFrame({**pairs, "n_months": n_shared[rows, columns], "correlation": correlations[rows, columns]})
 
 
+def _closest_in_tile(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` closest geos on the other side for the geos of both sides, from one matrix of correlations."""
+    n_shared, correlations = shared_correlations(seekers, candidates)
+    found = _shortlist(seekers["geo"], candidates["geo"], n_shared, correlations, k)
+    if candidates is seekers:
+        return found
+    return pd.concat([found, _shortlist(candidates["geo"], seekers["geo"], n_shared.T, correlations.T, k)])
+
+
 def _links_in_tile(seekers: pd.DataFrame, candidates: pd.DataFrame, min_correlation: float) -> pd.DataFrame:
-    """Each linked geo with its number of links as a seeker, and the first seeker that it is connected to."""
+    """Each linked geo with its number of links in the tile, and the first seeker that it is connected to."""
     is_link = shared_correlations(seekers, candidates)[1] >= min_correlation
     unlinked = len(seekers)
     seeker_roots, previous = np.arange(unlinked), None
@@ -77,18 +87,18 @@ def _links_in_tile(seekers: pd.DataFrame, candidates: pd.DataFrame, min_correlat
 
     names = seekers["geo"].to_numpy()
     down, across = is_link.any(axis=1), is_link.any(axis=0)
+    n_links_across = is_link.sum(axis=0) * (candidates is not seekers)
     return pd.DataFrame(
         {
             "node": np.concatenate([names[down], candidates["geo"].to_numpy()[across]]),
             "target": names[np.concatenate([seeker_roots[down], candidate_roots[across]])],
-            "n_links": np.concatenate([is_link.sum(axis=1)[down], np.zeros(across.sum(), "int64")]),
+            "n_links": np.concatenate([is_link.sum(axis=1)[down], n_links_across[across]]),
         }
     )
 
 
 def _bloc_members(paths: DataFrame, areas: DataFrame) -> DataFrame:
-    members = paths.join(areas.where(F.isnotnull("bloc")).select("geo", "bloc"), "geo")
-    return members.withColumn("is_seeker", F.explode(F.lit([True, False])))
+    return paths.join(areas.where(F.isnotnull("bloc")).select("geo", "bloc"), "geo")
 
 
 def closest_peers(index: DataFrame, areas: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:

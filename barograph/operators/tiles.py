@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.months import month_number
@@ -67,25 +67,22 @@ def compare_in_tiles(
     schema: str,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Call ``compare(seekers, candidates)`` so that each seeker meets each candidate of its group once.
+    """Deal each group into blocks, and call ``compare`` once for every two blocks and once for each block alone.
 
-    ``is_seeker`` tells the two kinds of row apart; both arrive sorted by geo. ``paths`` is read twice.
+    A block alone is passed as the same object on both sides. Blocks arrive sorted by geo. ``paths`` is read twice.
     """
-    is_seeker = F.col("is_seeker")
-    n_blocks = paths.groupBy(group).agg(
-        F.ceil(F.count_if(is_seeker) / block_size).alias("n_down"),
-        F.ceil(F.count_if(~is_seeker) / block_size).alias("n_across"),
+    n_blocks = paths.groupBy(group).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    dealt = (
+        Lookup(n_blocks, [group])
+        .join(paths, spread_by=["geo"])
+        .withColumn("block", F.pmod(F.xxhash64("geo"), "n_blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumns({"down": F.least("block", "other"), "across": F.greatest("block", "other")})
     )
-    sized = Lookup(n_blocks.where("n_down > 0 AND n_across > 0"), [group]).join(paths, spread_by=["geo"])
 
-    def blocks(is_own_side: Column, count: str) -> Column:
-        own = F.array(F.pmod(F.xxhash64("geo"), F.col(count)))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0).cast("long"), F.col(count) - 1)))
+    def run(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+        _, down, across = key
+        blocks = dict(iter(tile.sort_values("geo").groupby("block")))
+        return compare(blocks[down], blocks[across]) if down in blocks and across in blocks else pd.DataFrame()
 
-    def run(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("geo")
-        seekers, candidates = tile[tile["is_seeker"]], tile[~tile["is_seeker"]]
-        return compare(seekers, candidates) if len(seekers) and len(candidates) else pd.DataFrame()
-
-    tiles = sized.withColumn("down", blocks(is_seeker, "n_down")).withColumn("across", blocks(~is_seeker, "n_across"))
-    return tiles.groupBy(group, "down", "across").applyInPandas(run, schema)
+    return dealt.groupBy(group, "down", "across").applyInPandas(run, schema)
