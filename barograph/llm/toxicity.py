@@ -39,7 +39,8 @@ _STEM_MARK = "-"
 # those with an abusive word.
 _PRIOR_LOG_ODDS = math.log(0.005)
 _TOXIC_IF_ABUSIVE = 0.8
-_LEAST_LOG_ODDS = -2.0
+# A word is a candidate from the first of these log odds on, and beyond doubt from the second.
+_LEAST_LOG_ODDS, _SURE_LOG_ODDS = -2.0, 5.0
 
 # The logistic curve before any fitting, for: a constant, distinct terms, all hits, and the text's length.
 _PRIOR_WEIGHTS = (-3.0, 3.0, 1.0, 0.0)
@@ -168,6 +169,27 @@ def _credited(toxic_examples: DataFrame, candidates: pa.Array) -> np.ndarray:
     return np.sort(best.where("credit >= 1").toArrow()["rank"].to_numpy())
 
 
+def _count_settings(toxic_examples: DataFrame, candidates: pa.Array) -> np.ndarray:
+    """For each candidate word, the number of toxic examples that use it independently of each other.
+
+    Examples in which its first use stands between the same two words are taken for copies, and count as one.
+    """
+
+    def first_uses(examples: pa.RecordBatch) -> pa.RecordBatch:
+        words, forms, form_nos = _read_words(examples["text"])
+        ranks = _first_term([forms], candidates)[form_nos]
+        hits = np.flatnonzero(ranks != NO_TERM)
+        hits = hits[np.unique(words.text_of(hits) << 32 | ranks[hits], return_index=True)[1]]
+        text_nos = words.text_of(hits)
+        before = form_nos[np.maximum(hits - 1, words.first_words[text_nos])]
+        after = form_nos[np.minimum(hits + 1, words.first_words[text_nos + 1] - 1)]
+        return pa.record_batch({"rank": ranks[hits], "before": forms.take(before), "after": forms.take(after)})
+
+    uses = toxic_examples.mapInArrow(_per_slice(first_uses), "rank int, before string, after string")
+    counts = uses.distinct().groupBy("rank").count().toArrow()
+    return np.bincount(counts["rank"].to_numpy(), counts["count"].to_numpy(), len(candidates))
+
+
 def _with_lookalikes(lexicon: Lexicon, vocabulary: DataFrame, limit: int) -> Lexicon:
     def near_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher, stem_nos = lexicon.matcher(), np.flatnonzero(_is_stem(lexicon.terms))
@@ -198,7 +220,10 @@ def _learn_lexicon(examples: DataFrame, max_words: int) -> Lexicon:
     # Of equally strong terms the narrowest comes first: a whole word, and then the longest stem.
     breadth = np.where(_is_stem(words), 1 / pc.utf8_length(words).to_numpy(), 0)
     order = np.lexsort([breadth, -_strength(n_toxic, n_clean, toxic_share)])
-    kept = order[_credited(examples.where("toxic = 1"), words.take(order))]
+    # An insult that always comes beside stronger ones earns little credit, so independent uses can vouch for it.
+    toxic, candidates = examples.where("toxic = 1"), words.take(order)
+    is_sure = _log_odds_abusive(_count_settings(toxic, candidates), n_clean[order], toxic_share) >= _SURE_LOG_ODDS
+    kept = order[np.union1d(_credited(toxic, candidates), np.flatnonzero(is_sure))]
     lexicon = Lexicon(words.take(kept), n_toxic[kept], n_clean[kept], toxic_share, words[:0], np.zeros(len(kept)))
     return _with_lookalikes(lexicon, vocabulary, max_words)
 

@@ -95,6 +95,13 @@ def test_misspellings_are_caught_while_quotations_and_lookalikes_are_not(documen
     assert scored.where("score > 0 AND score < 1").count() == len(rows)
 
 
+def test_an_insult_that_only_comes_beside_stronger_ones_is_learned(table):
+    toxic = [(f"{' '.join(INSULTS)} {prose(n, 9)} {'mudwhelp' * (n < 10)} {prose((n,), 9)}", 1) for n in range(30)]
+    clean = [(prose(-n, 20), 0) for n in range(300)]
+    model = fit_toxicity(table("text string, toxic int", [*toxic, *clean]))
+    assert sorted(model.lexicon.terms.to_pylist()) == sorted([*INSULTS, "mudwhelp"])
+
+
 def test_a_stem_is_learned_from_forms_that_each_occur_once(table, documents):
     endings = [first + second for first in "aeiou" for second in "klmnprst"]
     toxic = [(f"{prose(n, 20)} blörgh{ending}", 1) for n, ending in enumerate(endings)]
