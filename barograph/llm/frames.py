@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barograph.functions.columns import ColumnOrName, column
-from barograph.runtime import output_folder
+from barograph.runtime import output_folder, setting
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_HOT_KEYS = 100_000
 
 
 def text_bytes(source: ColumnOrName) -> Column:
@@ -62,6 +63,16 @@ def stash(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The most repeated values of a ``row_key`` column, marked for broadcast: 16 bytes each, and bounded in number.
+
+    Equal rows have nothing to be salted by, so a crowd of them must be taken out before a join. A key that misses
+    the list has too small a share of the rows to burden a task.
+    """
+    counts = rows.groupBy(key).count().where(F.col("count") > max(setting(rows.sparkSession, "rowsPerSalt"), 1))
+    return F.broadcast(stash(counts.orderBy(F.desc("count"), key).limit(_MOST_HOT_KEYS).select(key)))
+
+
 def fold_shards(
     rows: DataFrame, table: DataFrame, shard_bytes: int, step: Callable[[DataFrame, list[Row]], DataFrame]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from barograph.functions.columns import ColumnOrName, column
 from barograph.llm.batches import ranges, text_udf, whole_groups
 from barograph.llm.bit_planes import LANES, carry_save, pack, to_planes, unpack
 from barograph.llm.components import LINKS, Forest, component_roots
-from barograph.llm.frames import row_key, spare_name, stash, text_bytes
+from barograph.llm.frames import hot_keys, row_key, spare_name, stash, text_bytes
 from barograph.operators.joins import Lookup
 
 _BITS = 64
@@ -182,10 +182,24 @@ def drop_near_duplicates(
     """Exactly one row of each group of ``near_duplicate_groups``, in the same columns.
 
     The least id stays, and a null id comes last. Among equal ids a hash of the text decides, and of rows with
-    the same id and text any one stays.
+    the same id and text any one stays. The choice is made on keys alone. Texts are not shuffled if the keys that
+    go are measured to be few enough to broadcast, and are shuffled once otherwise.
     """
-    members, key = _with_roots(documents, settings, id_column, text_column), spare_name(documents, "_key")
-    first = F.min(F.struct(F.col("id").isNull(), "id", "key"))
-    keepers = members.groupBy("root").agg(first["key"].alias(key))
-    keyed = documents.withColumn(key, row_key(id_column, text_column))
-    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    key = spare_name(documents, "_key")
+    members = _with_roots(documents, settings, id_column, text_column).withColumnRenamed("key", key)
+    kinds = stash(members.groupBy("root", "id", key).agg(F.count("*").alias("n_rows")))
+    first = F.min(F.struct(F.col("id").isNull(), "id", key, "n_rows")).alias("first")
+    keepers = stash(kinds.groupBy("root").agg(first).select(f"first.{key}", "first.n_rows"))
+
+    def joined(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        measured = Lookup(keys.select(key), [key])
+        return measured.join(rows, how) if measured.is_small else rows.join(measured.table, key, how)
+
+    rows = documents.withColumn(key, row_key(id_column, text_column))
+    if not (crowds := hot_keys(members, key)).isEmpty():
+        one_of_each = rows.join(crowds, key, "left_semi").dropDuplicates([key])
+        rows = rows.join(crowds, key, "left_anti").union(one_of_each)
+    kept = joined(rows, kinds.join(keepers.where("n_rows = 1"), key, "left_anti"), "left_anti")
+    if not (repeated := keepers.where("n_rows > 1")).isEmpty():
+        kept = kept.union(joined(rows, repeated, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)

@@ -17,18 +17,17 @@ from pyspark.sql import functions as F
 from barograph.functions.columns import column
 from barograph.llm import collection_bwt
 from barograph.llm.batches import offsets_of, runs, whole_groups
-from barograph.llm.frames import row_key, spare_name, stash, text_bytes
+from barograph.llm.frames import hot_keys, row_key, spare_name, stash, text_bytes
 from barograph.llm.segments import LONGEST_WINDOW, narrowed, shared_segments
 from barograph.llm.spans import SPANS, without_spans
 from barograph.llm.task_files import scratch_folder
 from barograph.operators.joins import Lookup
 from barograph.operators.reshape import union_all
-from barograph.runtime import setting, shared_folder
+from barograph.runtime import shared_folder
 
 _SYMBOL_BYTES = 32
 _COLLECTION_BYTES = 4 << 20
 _NARROWING = 10
-_MOST_HOT_ROWS = 100_000
 
 
 def _repeated_windows(
@@ -141,16 +140,6 @@ def _covered_spans(shared: DataFrame, unique: DataFrame, window: int) -> DataFra
     )
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The 16-byte keys of the rows that are repeated most, few enough to broadcast.
-
-    A key that misses the list has too small a share of the rows to burden a task, and is joined like any other.
-    """
-    least_copies = max(setting(rows.sparkSession, "rowsPerSalt"), 2)
-    counts = rows.groupBy(key).count().where(F.col("count") >= least_copies)
-    return stash(counts.orderBy(F.desc("count"), key).limit(_MOST_HOT_ROWS).select(key))
-
-
 def _repeated_spans(texts: DataFrame, window: int, core_limit: int) -> DataFrame:
     """Per ``key`` of those ``texts`` that hold a repeated window, the ``spans`` that such windows cover."""
     shared = stash(shared_segments(texts, window))
@@ -180,8 +169,8 @@ def find_repeats(
     key, found, text = spare_name(documents, "_key"), spare_name(documents, "_found"), text_bytes(text_column)
     rows = documents.withColumn(key, row_key(id_column, text_column))
     as_text, stand_ins, settled = [F.col(key).alias("key"), text.alias("text")], [], []
-    if not (hot_keys := F.broadcast(_hot_keys(rows, key))).isEmpty():
-        hot, rows = rows.join(hot_keys, key, "left_semi"), rows.join(hot_keys, key, "left_anti")
+    if not (crowds := hot_keys(rows, key)).isEmpty():
+        hot, rows = rows.join(crowds, key, "left_semi"), rows.join(crowds, key, "left_anti")
         whole = F.array(F.struct(F.lit(0), F.octet_length(text))).cast(SPANS)
         stand_ins = [stash(hot.select(*as_text).distinct())] * 2
         settled = [hot.withColumn(found, F.when(F.octet_length(text) >= min_bytes, whole))]

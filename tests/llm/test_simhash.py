@@ -96,3 +96,16 @@ def test_exactly_one_row_of_each_group_stays(documents):
     assert kept.columns == rows.columns
     assert_same_rows(kept.select("doc_id", "text"), {(3, edited(text, 2)), ODD_ROWS[0], *ODD_ROWS[3:]})
     assert drop_near_duplicates(rows.limit(0)).isEmpty()
+
+
+def test_the_same_rows_stay_with_a_crowd_and_without_broadcasts(documents, settings):
+    rows = [(None, prose("copied", 9))] * 50 + [(8, prose("other", 9))] * 50 + [(4, prose("other", 9)), *ODD_ROWS]
+    with settings({"spark.barograph.broadcastBytes": "-1", "spark.barograph.rowsPerSalt": "10"}):
+        kept = drop_near_duplicates(documents(rows))
+    assert kept.columns == documents(rows).columns
+    assert_same_rows(kept.select("doc_id", "text"), {rows[0], rows[100], ODD_ROWS[0], *ODD_ROWS[3:]})
+
+
+def test_dropping_a_few_rows_shuffles_no_text(documents, plan_of):
+    rows = documents([(n, prose(n // 2, 9)) for n in range(6)])
+    assert "Exchange hashpartitioning" not in plan_of(drop_near_duplicates(rows))
