@@ -46,7 +46,7 @@ _LEAST_LOG_ODDS, _SURE_LOG_ODDS = -2.0, 5.0
 _PRIOR_WEIGHTS = (-3.0, 3.0, 1.0, 0.0)
 _USUAL_WORDS = 300
 
-_TEXT_BYTES_AT_ONCE = 12 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 
 
 @dataclass(frozen=True)
