@@ -14,7 +14,7 @@ from barograph.operators.intervals import interval_end, join_intervals, mark_cov
 from barograph.operators.ranking import exact_median, roc_summary
 from barograph.operators.reshape import unpivot_long
 from barograph.operators.selection import drop_missing
-from barograph.runtime import materialize
+from barograph.runtime import materialize, materialize_table
 
 
 def stress_by_recession(index: DataFrame, recessions: DataFrame, lead_in: int = 12) -> DataFrame:
@@ -54,8 +54,12 @@ def event_study(index: DataFrame, recessions: DataFrame, reach: int = MAX_LAG) -
     cell = ["series", "offset_months"]
     offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("offset_months")
     events = proper_intervals(recessions).select("geo", month_start("start_date").alias("start")).distinct()
-    wanted = events.select("geo", "start", offsets).withColumn("date", F.add_months("start", "offset_months"))
-    found = materialize(wanted.join(index, ["geo", "date"]).select("offset_months", *STRESS_INDEX.index_columns))
+    # The calendar bounds a geo's starts. The hint keeps Spark from broadcasting them on the word of a small file.
+    starts = events.groupBy("geo").agg(F.collect_list(month_number("start")).alias("starts")).hint("merge")
+    months = index.withColumn("month", month_number("date")).join(starts, "geo")
+    paired = months.withColumn("start", F.explode("starts")).withColumn("offset_months", F.expr("int(month - start)"))
+    in_reach = paired.where(F.abs("offset_months") <= abs(reach))
+    found = materialize_table(in_reach.select("offset_months", *STRESS_INDEX.index_columns))
     readings = unpivot_long(found, ["offset_months"], STRESS_INDEX.index_columns)
 
     summary = readings.groupBy(*cell).agg(
