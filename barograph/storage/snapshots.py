@@ -77,10 +77,12 @@ class SnapshotStore:
         verdicts, chunks = downloads.open_downloads(files, self.seen.read() if self.seen.exists else None)
         arrived = verdicts.where("is_usable").select(*self.seen.schema.names)
         usable = union_all([self.seen.read().where("is_usable"), arrived])
+        # Spark sizes the observations by their packed chunks, and without the hint may broadcast them all.
+        owners = arrived.select("file_id", *_CUBE).hint("merge")
         observations, sequence = run_together(
             self.spark,
             [
-                lambda: materialize_table(snapshot_observations(chunks).join(arrived, "file_id")),
+                lambda: materialize_table(snapshot_observations(chunks).join(owners, "file_id")),
                 lambda: materialize(download_sequence(usable)),
             ],
         )

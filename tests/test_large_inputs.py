@@ -6,6 +6,8 @@ import pytest
 
 from barograph.analysis import recessions
 from barograph.definitions import STRESS_INDEX
+from barograph.jobs import JOBS
+from barograph.storage import snapshots
 from tests.support import month, rows_of
 
 
@@ -38,3 +40,9 @@ def test_the_months_around_recessions_are_never_broadcast(table, calls_of):
     study = recessions.event_study(index, dated, reach=1).select("offset_months", "n_events", "median_value")
     assert set(rows_of(study)) == {(-1, 1, 3.0), (0, 2, 2.5), (1, 2, 3.5)}
     assert "Broadcast" not in plan_text(*staged)
+
+
+def test_downloaded_observations_are_never_broadcast(spark, awkward_dir, calls_of):
+    staged = calls_of(snapshots, "materialize_table")
+    assert not JOBS["merge_refetched_cubes"](spark, awkward_dir).isEmpty()
+    assert re.search(r"\w+Join", plan_text(*staged))[0] == "SortMergeJoin"
