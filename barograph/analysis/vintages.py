@@ -1,7 +1,8 @@
 """The index as it was known at the end of each month in which revisions arrived.
 
 A geo in one vintage is treated as an entity of its own, so that the ordinary indicators and scoring apply. Raw
-rows are copied per vintage only for revised geos; all else is reduced to months first.
+rows are copied per vintage only for revised geos; all else is reduced to months first. Geos without volatility
+rows can have no index in any vintage, so their statistics are dropped before anything is copied.
 """
 
 from collections import defaultdict
@@ -15,13 +16,20 @@ from pyspark.sql import functions as F
 from barograph.definitions import OVERALL
 from barograph.functions.months import month_start
 from barograph.indicators import revisions as revising
-from barograph.indicators.catalog import CONFIDENCE, MARKET_INDICATORS, UNEMPLOYMENT
+from barograph.indicators.catalog import (
+    CONFIDENCE,
+    MARKET_INDICATORS,
+    POLICY_RATE,
+    UNEMPLOYMENT,
+    VOLATILITY,
+    YIELD_SLOPE,
+)
 from barograph.indicators.markets import MONTH_FACTS, month_facts, month_values
 from barograph.indicators.observations import GEO
 from barograph.indicators.scoring import headline_rows, score
 from barograph.operators.joins import Lookup, align_inner
 from barograph.operators.resample import fill_calendar
-from barograph.operators.reshape import union_all
+from barograph.operators.reshape import by_entity, union_all
 from barograph.operators.selection import drop_missing
 from barograph.runtime import materialize, run_together
 
@@ -30,24 +38,36 @@ def _with_arrival(rows: DataFrame) -> DataFrame:
     return rows.withColumn("known_from", month_start("received_at"))
 
 
-def _per_vintage(rows: DataFrame, vintages: Sequence[date]) -> DataFrame:
-    """A copy of each row for every vintage from its ``known_from``, if it has one, with the vintage in ``geo``."""
+def _copied(rows: DataFrame, vintages: Sequence[date]) -> DataFrame:
+    """A copy of each row for every ``vintage_month`` from its ``known_from``, if it has one."""
     months = F.lit([vintage.isoformat() for vintage in vintages]).cast("array<date>")
     copies = rows.withColumn("vintage_month", F.explode(months))
     if "known_from" in rows.columns:
         copies = copies.where("known_from <= vintage_month")
-    return copies.withColumn("geo", F.struct("vintage_month", "geo")).drop("vintage_month", "known_from")
+    return copies.drop("known_from")
+
+
+def _vintage_in_geo(copies: DataFrame) -> DataFrame:
+    return copies.withColumn("geo", F.struct("vintage_month", "geo")).drop("vintage_month")
+
+
+def _per_vintage(rows: DataFrame, vintages: Sequence[date]) -> DataFrame:
+    return _vintage_in_geo(_copied(rows, vintages))
 
 
 def _markets(sources: Mapping[str, DataFrame], vintages: Sequence[date]) -> list[DataFrame]:
     quotes = month_facts(*(_with_arrival(sources[each.table]) for each in MARKET_INDICATORS), kept=["known_from"])
     by_arrival = replace(MONTH_FACTS, keys=[*MONTH_FACTS.keys, "known_from"])(quotes)
     values = (value.alias(each.column) for each, value in zip(MARKET_INDICATORS, month_values()))
-    months = materialize(MONTH_FACTS(_per_vintage(by_arrival, vintages)).select("geo", "date", *values))
-    policy, slope, volatility = (
-        drop_missing(months, [each.column]).select("geo", "date", each.column) for each in MARKET_INDICATORS
+    # The copies are made after the shuffle, and folded where they are.
+    copies = _copied(by_entity(by_arrival, GEO), vintages)
+    known = replace(MONTH_FACTS, keys=[*MONTH_FACTS.keys, "vintage_month"])(copies)
+    months = materialize(_vintage_in_geo(known).select("geo", "date", *values))
+    rates, volatility = (
+        drop_missing(months, names).select("geo", "date", *names)
+        for names in ([POLICY_RATE.column, YIELD_SLOPE.column], [VOLATILITY.column])
     )
-    return [policy, slope, fill_calendar(volatility, GEO)]
+    return [rates, fill_calendar(volatility, GEO)]
 
 
 def _by_seasonal_column(cube: DataFrame, revisions: DataFrame, vintages: Sequence[date]) -> dict[str, Sequence[date]]:
@@ -61,10 +81,10 @@ def _by_seasonal_column(cube: DataFrame, revisions: DataFrame, vintages: Sequenc
 
 
 def _cube_indicators(
-    sources: Mapping[str, DataFrame], revisions: DataFrame, seasonal_column: str, vintages: Sequence[date]
+    candidates: Mapping[str, DataFrame], revisions: DataFrame, seasonal_column: str, vintages: Sequence[date]
 ) -> DataFrame:
     """The three cube indicators side by side, in vintages that share a seasonal column."""
-    revised_geos, candidates = Lookup(revisions.select("geo").distinct(), GEO), revising.candidate_rows(sources)
+    revised_geos = Lookup(revisions.select("geo").distinct(), GEO)
 
     def unrevised() -> DataFrame:
         cubes = {name: revised_geos.join(rows, "left_anti") for name, rows in candidates.items()}
@@ -88,13 +108,18 @@ def index_vintages(sources: Mapping[str, DataFrame], raw_revisions: DataFrame) -
     arrived = _with_arrival(raw_revisions)
     vintages = sorted(row.known_from for row in arrived.select("known_from").dropna().distinct().collect())
     revisions = materialize(revising.typed_revisions(arrived, "known_from"))
+    quoted_geos = Lookup(sources[VOLATILITY.table].select("geo").distinct(), GEO)
+
+    def quoted(rows: DataFrame) -> DataFrame:
+        return quoted_geos.join(rows, "left_semi")
 
     def statistics() -> DataFrame:
         groups = _by_seasonal_column(sources[UNEMPLOYMENT.table], revisions, vintages)
-        return union_all(_cube_indicators(sources, revisions, *group) for group in groups.items())
+        candidates = {name: quoted(rows) for name, rows in revising.candidate_rows(sources).items()}
+        return union_all(_cube_indicators(candidates, quoted(revisions), *group) for group in groups.items())
 
     cubes, markets = run_together(revisions.sparkSession, [statistics, lambda: _markets(sources, vintages)])
-    confidence = _per_vintage(CONFIDENCE.build(sources[CONFIDENCE.table]), vintages)
+    confidence = _per_vintage(quoted(CONFIDENCE.build(sources[CONFIDENCE.table])), vintages)
     readings = headline_rows(score(align_inner([cubes, confidence, *markets], GEO))).select("geo.*", "date", OVERALL)
     first_reading = F.first(OVERALL).over(Window.partitionBy("geo", "date").orderBy("vintage_month"))
     return readings.withColumn("change_since_first", F.col(OVERALL) - first_reading)

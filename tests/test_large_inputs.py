@@ -4,13 +4,21 @@ import re
 
 import pytest
 
-from barograph.analysis import recessions
+from barograph.analysis import recessions, vintages
 from barograph.definitions import STRESS_INDEX
 from barograph.jobs import JOBS
+from barograph.sources.tables import read_table
 from barograph.storage import snapshots
 from tests.support import month, rows_of
 
 
+@pytest.fixture
+def tiny_tasks(settings):
+    """Makes the small test tables count as large."""
+    with settings({"spark.barograph.taskBytes": "500", "spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -46,3 +54,21 @@ def test_downloaded_observations_are_never_broadcast(spark, awkward_dir, calls_o
     staged = calls_of(snapshots, "materialize_table")
     assert not JOBS["merge_refetched_cubes"](spark, awkward_dir).isEmpty()
     assert re.search(r"\w+Join", plan_text(*staged))[0] == "SortMergeJoin"
+
+
+def test_geos_without_markets_are_not_copied_into_vintages(spark, awkward_dir, calls_of):
+    aligned = calls_of(vintages, "align_inner")
+    JOBS["real_time_index_vintages"](spark, awkward_dir)
+    quoted = set(rows_of(read_table(spark, awkward_dir, "volatility_daily").select("geo")))
+    assert set(rows_of(read_table(spark, awkward_dir, "labour_cube").select("geo"))) - quoted
+    assert all(set(rows_of(frame.select("geo.geo"))) <= quoted for frame in aligned[-1])
+
+
+def test_large_tables_are_read_in_small_splits_without_changing_the_session(spark, awkward_dir, settings):
+    whole = read_table(spark, awkward_dir, "labour_cube")
+    with settings({"spark.barograph.taskBytes": "100"}):
+        before = spark.conf.getAll
+        split = read_table(spark, awkward_dir, "labour_cube")
+        assert split.sparkSession is spark and spark.conf.getAll == before
+    assert split.rdd.getNumPartitions() > 20 * whole.rdd.getNumPartitions()
+    assert split.schema == whole.schema and rows_of(split) == rows_of(whole)
