@@ -18,7 +18,7 @@ from barograph.indicators.labour import find_seasonal_column, rate_rows
 from barograph.indicators.observations import SERIES
 from barograph.operators.folding import Fold
 from barograph.operators.reshape import union_all
-from barograph.operators.schema import require_columns
+from barograph.operators.schema import require_columns, select_parsed
 from barograph.operators.selection import drop_missing
 from barograph.runtime import materialize, run_together
 
@@ -76,9 +76,15 @@ def revised_cube(cube: DataFrame, won: DataFrame) -> DataFrame:
 
     A winner removes its series' rows of that month. Unless it is a withdrawal, it adds one row under each
     set of labels that the series has had, so a revision to an unknown series adds nothing.
+
+    Only rows of a month that some winner names are shuffled to meet the winners. The calendar bounds those months.
     """
     month = [*SERIES, "date"]
-    kept = cube.withColumn("date", parse_month("ref_date")).join(won.select(*month), month, "left_anti").drop("date")
+    dated = select_parsed(cube.drop("date"), "*", date=parse_month("ref_date"))
+    revised_months = F.broadcast(won.select("date").distinct())
+    contested = dated.join(revised_months, "date", "left_semi")
+    unbeaten = contested.join(won.select(*month).hint("merge"), month, "left_anti")
+    kept = union_all([dated.join(revised_months, "date", "left_anti"), unbeaten]).drop("date")
     restated = won.where("NOT is_deleted").select(
         *SERIES, F.date_format("date", "yyyy-MM").alias("ref_date"), F.col("value").cast("string").alias("obs_value")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barograph.definitions import STRESS_INDEX
 from barograph.indicators import revisions as revising
-from barograph.indicators.catalog import INDICATORS, UNEMPLOYMENT, panel_parts
+from barograph.indicators.catalog import INDICATORS, UNEMPLOYMENT, build_indicators, panel_parts
 from barograph.indicators.observations import GEO, cube_observations
 from barograph.indicators.revisions import OBSERVATION, REVISABLE, WINNERS, typed_revisions, undated_revisions
 from barograph.indicators.scoring import headline_rows, score
@@ -82,25 +82,27 @@ class IndexStore:
         }
 
     def publish_unrevised(self) -> None:
-        """Store the index of the original tables, a copy that stays as it is, and what refreshes will need."""
+        """Store the index of the original tables, a copy that stays as it is, and what refreshes will need.
+
+        The index is made from the stored candidates, so the cubes of geos that cannot be scored are never reduced.
+        """
         if self.index.exists:
             return
-        parts = panel_parts(self.sources)
-        unrevised = align_inner([parts[indicator.name] for indicator in _UNREVISED], GEO)
-        index, scorable = run_together(
-            self.spark,
-            [
-                lambda: materialize(headline_rows(score(align_inner(list(parts.values()), GEO)))),
-                lambda: Lookup(unrevised.select("geo").distinct(), GEO),
-            ],
-        )
+        unrevised = materialize(align_inner(list(panel_parts(self.sources, wanted=_UNREVISED).values()), GEO))
+        scorable = Lookup(unrevised.select("geo").distinct(), GEO)
         contents = {
-            self.first_index: index,
             self.unrevised: unrevised,
             self.witnesses: revising.seasonal_witnesses(self.sources[UNEMPLOYMENT.table]),
             **{self.candidates[name]: scorable.join(rows, "left_semi") for name, rows in self._candidate_rows.items()},
         }
         run_together(self.spark, [partial(table.append, rows) for table, rows in contents.items() if not table.exists])
+
+        cubes = {indicator.table: self.candidates[name].read() for name, indicator in REVISABLE.items()}
+        options = {UNEMPLOYMENT.name: {"seasonal_column": self.witnesses.read().first().seasonal_column}}
+        statistics = build_indicators(cubes, options, list(REVISABLE.values()))
+        index = materialize(headline_rows(score(align_inner([*statistics.values(), unrevised], GEO))))
+        if not self.first_index.exists:
+            self.first_index.append(index)
         self.index.append(index)
 
     def _seasonal_columns(self) -> tuple[str, str]:

@@ -6,10 +6,11 @@ import pytest
 
 from barograph.analysis import recessions, vintages
 from barograph.definitions import STRESS_INDEX
+from barograph.indicators.revisions import revised_cube
 from barograph.jobs import JOBS
 from barograph.sources.tables import read_table
 from barograph.storage import snapshots
-from tests.support import month, rows_of
+from tests.support import assert_same_rows, month, rows_of
 
 
 @pytest.fixture
@@ -72,3 +73,15 @@ def test_large_tables_are_read_in_small_splits_without_changing_the_session(spar
         assert split.sparkSession is spark and spark.conf.getAll == before
     assert split.rdd.getNumPartitions() > 20 * whole.rdd.getNumPartitions()
     assert split.schema == whole.schema and rows_of(split) == rows_of(whole)
+
+
+def test_rows_of_unrevised_months_are_not_shuffled(spark, table, settings):
+    months = "date_format(add_months('2020-01-01', int(id)), 'yyyy-MM') AS ref_date"
+    cube = spark.range(500).selectExpr("string(id % 2) AS geo", "id % 2 AS vector_id", months, "'1.0' AS obs_value")
+    schema = "geo string, vector_id bigint, date date, is_deleted boolean, value double"
+    won = table(schema, [("0", 0, month(1), False, 2.0), ("1", 1, month(2), True, None)])
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        revised = revised_cube(cube, won)
+        assert_same_rows(map(tuple, revised.collect()), [("0", 0, "2020-01", "2.0"), *rows_of(cube)[2:]])
+    ran = spark._jvm.PythonSQLUtils.explainString(revised._jdf.queryExecution(), "formatted")
+    assert max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", ran))) < 50
