@@ -8,9 +8,10 @@ from barograph.analysis import recessions, vintages
 from barograph.definitions import STRESS_INDEX
 from barograph.indicators.revisions import revised_cube
 from barograph.jobs import JOBS
+from barograph.plain_sql import plain_sql
 from barograph.sources.tables import read_table
 from barograph.storage import snapshots
-from tests.support import assert_same_rows, month, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, month, rows_of
 
 
 @pytest.fixture
@@ -85,3 +86,14 @@ def test_rows_of_unrevised_months_are_not_shuffled(spark, table, settings):
         assert_same_rows(map(tuple, revised.collect()), [("0", 0, "2020-01", "2.0"), *rows_of(cube)[2:]])
     ran = spark._jvm.PythonSQLUtils.explainString(revised._jdf.queryExecution(), "formatted")
     assert max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", ran))) < 50
+
+
+def shuffle_widths(df):
+    """The number of partitions of each shuffle, from the last to the first."""
+    return [int(width) for width in re.findall(r"Exchange \w+partitioning\(.*, (\d+)\), [A-Z]", plan_text(df))]
+
+
+def test_indicators_are_aligned_in_more_tasks_as_they_grow(spark, awkward_dir, tiny_tasks):
+    coverage = JOBS["panel_coverage"](spark, awkward_dir)
+    assert shuffle_widths(coverage)[0] > 2
+    assert_matches_sql(coverage, awkward_dir, plain_sql("panel_coverage"))
