@@ -6,6 +6,7 @@ import pytest
 
 from barograph.analysis import recessions, vintages
 from barograph.definitions import STRESS_INDEX
+from barograph.indicators import labour
 from barograph.indicators.revisions import revised_cube
 from barograph.jobs import JOBS
 from barograph.plain_sql import plain_sql
@@ -97,3 +98,10 @@ def test_indicators_are_aligned_in_more_tasks_as_they_grow(spark, awkward_dir, t
     coverage = JOBS["panel_coverage"](spark, awkward_dir)
     assert shuffle_widths(coverage)[0] > 2
     assert_matches_sql(coverage, awkward_dir, plain_sql("panel_coverage"))
+
+
+def test_labour_cells_are_reduced_in_more_tasks_as_the_cube_grows(spark, awkward_dir, tiny_tasks, calls_of):
+    staged = calls_of(labour, "materialize_table")
+    labels = labour.RateCells(read_table(spark, awkward_dir, "labour_cube")).labels
+    assert min(shuffle_widths(*staged)) > 2 and labels.sparkSession is spark
+    assert_matches_sql(labels, awkward_dir, plain_sql("picked_labels"))
