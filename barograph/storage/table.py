@@ -3,7 +3,7 @@
 import uuid
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +87,13 @@ class StoredTable:
         """Upsert ``changes``: the table holds what ``fold`` makes of them together with all earlier rows."""
         self._change(fold(changes), batch_id, fold=asdict(fold))
 
+    def merge_folded(self, changes: DataFrame, fold: Fold, batch_id: int, first: Callable[[DataFrame], None]) -> None:
+        """Like ``merge``, for changes that have one row per key already. They are written from where they are.
+
+        Before they are published, ``first`` is given them as written, with any further columns that they have.
+        """
+        self._change(changes, batch_id, is_placed=True, first=first, fold=asdict(fold))
+
     def replace(self, groups: DataFrame, rows: DataFrame, batch_id: int | None = None, note: str | None = None) -> None:
         """Put ``rows`` in place of all the stored rows of some groups. ``groups`` has only their key columns."""
         marked = union_all([rows.select(*self.schema.names), groups.withColumn("_is_marker", F.lit(True))])
@@ -130,14 +137,25 @@ class StoredTable:
             parts.append(self._folded(self._stored_rows(layered)))
         return union_all(parts).where("_is_marker IS NULL").select(*self.schema.names)
 
-    def _change(self, rows: DataFrame, batch_id: int | None, **facts: object) -> None:
+    def _change(
+        self,
+        rows: DataFrame,
+        batch_id: int | None,
+        is_placed: bool = False,
+        first: Callable[[DataFrame], None] | None = None,
+        **facts: object,
+    ) -> None:
         if self.has_applied(batch_id):
             return
         if batch_id is not None:
             facts["batch_id"] = batch_id
-        self._publish(rows.withColumn("_version", F.lit(self._manifest["version"] + 1)), set(), facts)
+        further = [name for name in rows.columns if name not in self._stored_schema.names] if first else []
+        write = self._write(rows.withColumn("_version", F.lit(self._manifest["version"] + 1)), is_placed, further)
+        if first:
+            first(self.spark.read.schema(rows.schema).parquet((self._folder / write).path).select(*rows.columns))
+        self._publish(write, set(), facts)
         if due := self._folders_to_gather():
-            self._publish(self._folded(self._stored_rows(due)), due, {})
+            self._publish(self._write(self._folded(self._stored_rows(due))), due, {})
 
     def _folders_to_gather(self) -> set[str]:
         oldest_first, due, limit = defaultdict(list), set(), max(setting(self.spark, "foldersPerPartition"), 1)
@@ -148,15 +166,21 @@ class StoredTable:
             due.update(names[next((at for at, size in enumerate(sizes) if size < sum(sizes[at + 1 :])), -2) :])
         return due
 
-    def _publish(self, rows: DataFrame, superseded: set[str], facts: Mapping[str, object]) -> None:
+    def _write(self, rows: DataFrame, is_placed: bool = False, further: Sequence[str] = ()) -> str:
+        """Write the folders of the next change, and return the name of the folder that holds them."""
+        write = f"data/{self._manifest['version'] + 1:08d}-{uuid.uuid4().hex}"
+        partitioning = self._manifest["partitioning"]
+        typed = union_all([self._stored_rows([]), rows])
+        placed = typed.select(*self._stored_schema.names, *further, F.expr(partitioning).alias("part"))
+        if not is_placed:
+            # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+            placed = placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet((self._folder / write).path)
+        return write
+
+    def _publish(self, write: str, superseded: set[str], facts: Mapping[str, object]) -> None:
         current = self._manifest
         version = current["version"] + 1
-        write = f"data/{version:08d}-{uuid.uuid4().hex}"
-        typed = union_all([self._stored_rows([]), rows])
-        placed = typed.select(*self._stored_schema.names, F.expr(current["partitioning"]).alias("part"))
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet((self._folder / write).path)
-
         folders = {name: part for name, part in current["folders"].items() if name not in superseded}
         for name in (self._folder / write).names():
             if name.startswith("part="):

@@ -11,6 +11,7 @@ from barograph.operators.folding import Fold
 from barograph.operators.joins import Lookup
 from barograph.operators.reshape import union_all
 from barograph.runtime import materialize, run_together
+from barograph.sizing import tasks_for
 from barograph.sources.tables import FEED_SERIES
 from barograph.storage.table import BY_PERIOD, StoredTable
 from barograph.streaming.job import StreamJob
@@ -141,6 +142,7 @@ class FeedHealth(StreamJob):
     _COUNTS = ("n_rows", "n_bad_date", "n_new", "n_late")
     _EARLIEST = Fold(_QUOTE, least=["first_day"])
     _ADDED_UP = Fold(["feed", "received_day"], summed=_COUNTS)
+    _QUOTES_PER_TASK = 750_000
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -154,17 +156,31 @@ class FeedHealth(StreamJob):
             return
         texts = F.to_json(F.array("obs_date", *(name for series in FEED_SERIES.values() for name in series)))
         rows = batch.withColumns({"date": parse_date("obs_date"), "texts": texts, "day": F.to_date("received_at")})
-        arrivals = rows.selectExpr("feed", "day AS received_day", "1 AS n_rows", "int(date IS NULL) AS n_bad_date")
-        seen = self._EARLIEST(rows.withColumnRenamed("day", "first_day").where(F.isnotnull("date")))
-        known = self.quotes.read(near=rows).withColumnRenamed("first_day", "known_day")
-        news = materialize(seen.join(known, list(self._QUOTE), "left").where("coalesce(first_day < known_day, true)"))
-        moves = (
-            news.selectExpr("feed", "date", "stack(2, first_day, 1, known_day, -1) AS (received_day, n_new)")
-            .where(F.isnotnull("received_day"))
-            .selectExpr("feed", "received_day", "n_new", "if(date < received_day, n_new, 0) AS n_late")
-        )
-        self.counts.merge(union_all([arrivals, moves]).fillna(0), self._ADDED_UP, batch_id)
-        self.quotes.merge(news.drop("known_day"), self._EARLIEST, batch_id)
+        days = materialize(rows.groupBy("feed", "day", "date").agg(F.count("*").alias("n_rows")))
+        arrivals = days.selectExpr("feed", "day AS received_day", "n_rows", "if(date IS NULL, n_rows, 0) AS n_bad_date")
+
+        def count(news: DataFrame) -> None:
+            moves = (
+                news.selectExpr("feed", "date", "stack(2, first_day, 1, known_day, -1) AS (received_day, n_new)")
+                .where(F.isnotnull("received_day"))
+                .selectExpr("feed", "received_day", "n_new", "if(date < received_day, n_new, 0) AS n_late")
+            )
+            self.counts.merge(union_all([arrivals, moves]).fillna(0), self._ADDED_UP, batch_id)
+
+        self.quotes.merge_folded(self._news(rows, days), self._EARLIEST, batch_id, first=count)
+
+    def _news(self, rows: DataFrame, days: DataFrame) -> DataFrame:
+        """The quotes that are new or earlier than their ``known_day``. One shuffle brings all copies together."""
+        delivered = rows.where(F.isnotnull("date")).selectExpr(*self._QUOTE, "day AS first_day", "true AS is_delivered")
+        stored = self.quotes.read(near=days).withColumnRenamed("first_day", "known_day")
+        # One row per quoted day, so no larger than the calendar.
+        known = stored.join(F.broadcast(days.select("date").distinct()), "date", "left_semi")
+        n_tasks = (days.agg(F.sum("n_rows")).first()[0] or 0) // self._QUOTES_PER_TASK + tasks_for(stored)
+        copies = union_all([delivered, known])
+        width = [n_tasks] if n_tasks > self.spark.sparkContext.defaultParallelism else []
+        together = Fold(self._QUOTE, least=["first_day", "known_day"], greatest=["is_delivered"])
+        quotes = together(copies.repartition(*width, "geo", "date"))
+        return quotes.where("is_delivered AND coalesce(first_day < known_day, true)").drop("is_delivered")
 
     def result(self) -> DataFrame:
         return self.counts.read().selectExpr(

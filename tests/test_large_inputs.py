@@ -1,6 +1,7 @@
 """Jobs keep what they broadcast, shuffle and hold in one task small as their tables grow."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
@@ -12,6 +13,9 @@ from barograph.jobs import JOBS
 from barograph.plain_sql import plain_sql
 from barograph.sources.tables import read_table
 from barograph.storage import snapshots
+from barograph.storage.table import StoredTable
+from barograph.streaming import markets
+from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, month, rows_of
 
 
@@ -105,3 +109,18 @@ def test_labour_cells_are_reduced_in_more_tasks_as_the_cube_grows(spark, awkward
     labels = labour.RateCells(read_table(spark, awkward_dir, "labour_cube")).labels
     assert min(shuffle_widths(*staged)) > 2 and labels.sparkSession is spark
     assert_matches_sql(labels, awkward_dir, plain_sql("picked_labels"))
+
+
+def test_quotes_reach_their_table_in_one_shuffle_without_a_staged_copy(spark, tmp_path, calls_of):
+    job = markets.FeedHealth(spark, tmp_path / "out")
+    staged, written = calls_of(markets, "materialize"), calls_of(job.quotes, "_change")
+    for day in (3, 2):
+        quote = {"geo": "A", "obs_date": "2020-01-02", "received_at": datetime(2020, 1, day)}
+        for name in job.inputs:
+            awkward.write_table(tmp_path / name / f"{day}.parquet", name, [quote, quote])
+        job.start(job.read_inbox(tmp_path)).awaitTermination()
+    counts = [(date(2020, 1, 2), 2, 0, 1, 1, 0), (date(2020, 1, 3), 2, 0, 0, 2, 0)]
+    assert_same_rows(job.result(), [(name, *row) for name in job.inputs for row in counts])
+    assert StoredTable(spark, tmp_path / "out/quotes").read().count() == len(job.inputs)
+    assert not any("texts" in frame.columns for frame in staged)
+    assert [len(re.findall("Exchange hashpartitioning.*geo#", plan_text(rows))) for rows in written] == [1, 1]
