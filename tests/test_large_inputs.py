@@ -124,3 +124,10 @@ def test_quotes_reach_their_table_in_one_shuffle_without_a_staged_copy(spark, tm
     assert StoredTable(spark, tmp_path / "out/quotes").read().count() == len(job.inputs)
     assert not any("texts" in frame.columns for frame in staged)
     assert [len(re.findall("Exchange hashpartitioning.*geo#", plan_text(rows))) for rows in written] == [1, 1]
+
+
+def test_series_are_standardised_after_one_shuffle_that_follows_the_cube(spark, awkward_dir, tiny_tasks):
+    scores = JOBS["labour_series_zscores"](spark, awkward_dir)
+    (width,) = shuffle_widths(scores)
+    assert width > 2
+    assert_matches_sql(scores, awkward_dir, plain_sql("labour_series_zscores"))
