@@ -37,7 +37,7 @@ class ObservationStore:
     def start_from(self, cubes: Mapping[str, DataFrame]) -> None:
         """Write the cubes as first published, unless the table has been started already."""
         if not self.table.exists:
-            self.table.append(cube_observations(cubes))
+            self.table.append(cube_observations(cubes, by_time=True), is_placed=True)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply a batch of raw revisions; those without a real month go to ``quarantined_revisions``."""

@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 from barograph.operators.folding import Fold
 from barograph.operators.reshape import union_all
 from barograph.runtime import DEFAULTS, setting
+from barograph.sizing import read_series, scaled_out
 from barograph.storage.files import Location
 
 # Partitionings. Fresh data falls in few periods; a geo's whole history falls in one bucket.
@@ -79,9 +80,9 @@ class StoredTable:
         """The table as its change number ``version`` left it, for as long as those folders are retained."""
         return self._read(self._manifest_file(version).read_json()["folders"])
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows as they are."""
-        self._change(rows, batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None, is_placed: bool = False) -> None:
+        """Add rows as they are. ``is_placed`` says that each task holds few partitions, which saves a shuffle."""
+        self._change(rows, batch_id, is_placed)
 
     def merge(self, changes: DataFrame, fold: Fold, batch_id: int | None = None) -> None:
         """Upsert ``changes``: the table holds what ``fold`` makes of them together with all earlier rows."""
@@ -118,13 +119,13 @@ class StoredTable:
 
     def _stored_rows(self, names: Iterable[str]) -> DataFrame:
         if paths := [f"{self._folder.path}/{name}" for name in names]:
-            return self.spark.read.schema(self._stored_schema).parquet(*paths)
+            return read_series(self.spark, paths, self._stored_schema)
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
         return self.spark.range(0).limit(0).select(*nulls)
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         if fold := self._manifest.get("fold"):
-            return Fold(**fold)(rows)
+            return Fold(**fold)(scaled_out(rows, fold["keys"]))
         if keys := self._manifest.get("group_keys"):
             replaced = rows.where("_is_marker").groupBy(*keys).agg(F.max("_version").alias("_replaced_in"))
             return rows.join(replaced, keys, "left").where("_version >= coalesce(_replaced_in, 0)")

@@ -11,8 +11,9 @@ from barograph.indicators import labour
 from barograph.indicators.revisions import revised_cube
 from barograph.jobs import JOBS
 from barograph.plain_sql import plain_sql
-from barograph.sources.tables import read_table
+from barograph.sources.tables import read_cubes, read_table
 from barograph.storage import snapshots
+from barograph.storage.cubes import ObservationStore
 from barograph.storage.table import StoredTable
 from barograph.streaming import markets
 from tests import awkward
@@ -131,3 +132,14 @@ def test_series_are_standardised_after_one_shuffle_that_follows_the_cube(spark,
     (width,) = shuffle_widths(scores)
     assert width > 2
     assert_matches_sql(scores, awkward_dir, plain_sql("labour_series_zscores"))
+
+
+def test_cubes_are_stored_after_one_shuffle(spark, awkward_dir, tmp_path, tiny_tasks, monkeypatch):
+    cubes, store, written = read_cubes(spark, awkward_dir), ObservationStore(spark, tmp_path), []
+    frame = type(cubes["cpi"])
+    writer_of = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: written.append(rows) or writer_of(rows)))
+    store.start_from(cubes)
+    assert plan_text(*written).count("Exchange") == 1
+    store.merge(read_table(spark, awkward_dir, "cube_revisions"))
+    assert_matches_sql(store.read(), awkward_dir, plain_sql("merge_cube_revisions"))
