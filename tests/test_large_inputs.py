@@ -6,7 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from barograph.analysis import recessions, vintages
-from barograph.definitions import STRESS_INDEX
+from barograph.definitions import PROVIDER_DAY_FORMS, STRESS_INDEX
+from barograph.functions.parsing import parse_date
 from barograph.indicators import labour
 from barograph.indicators.revisions import revised_cube
 from barograph.jobs import JOBS
@@ -143,3 +144,10 @@ def test_cubes_are_stored_after_one_shuffle(spark, awkward_dir, tmp_path, tiny_t
     assert plan_text(*written).count("Exchange") == 1
     store.merge(read_table(spark, awkward_dir, "cube_revisions"))
     assert_matches_sql(store.read(), awkward_dir, plain_sql("merge_cube_revisions"))
+
+
+def test_days_that_begin_with_the_year_are_not_taken_apart(spark, table):
+    day = parse_date("text", forms=PROVIDER_DAY_FORMS[:2])
+    texts = ["\t2020/02/29 23:59:59 ", "2020-02-29 00:00:00", "2021/02/29", "2020/02-29", "2020/02/29 24:00:00"]
+    assert rows_of(table("text string", zip(texts)).select(day)) == [(date(2020, 2, 29),)] * 2 + [(None,)] * 3
+    assert plan_text(spark.range(1).selectExpr("string(id) AS text").select(day.alias("day"))).count("trim(") == 2
