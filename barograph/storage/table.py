@@ -19,6 +19,7 @@ from barograph.storage.files import Location
 # Partitionings. Fresh data falls in few periods; a geo's whole history falls in one bucket.
 BY_PERIOD = "(year(date) * 12 + month(date) - 1) div {monthsPerPartition}"
 BY_GEO = "pmod(xxhash64(geo), {geoBuckets})"
+UNPARTITIONED = "0"
 
 # Stored beside each row: the change that wrote it, and whether it only marks its group as replaced.
 _BOOKKEEPING = [StructField("_version", IntegerType()), StructField("_is_marker", BooleanType())]
@@ -39,7 +40,9 @@ class StoredTable:
     thousand values at most; an existing table keeps its own, and needs no ``schema`` to be read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, partitioning: str = "0"):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, partitioning: str = UNPARTITIONED
+    ):
         self.spark = spark
         self._folder = Location(spark, path)
         if version := self._last_version():
@@ -176,7 +179,11 @@ class StoredTable:
         if not is_placed:
             # Rebalancing splits a large partition over many tasks and gives a small one a single file.
             placed = placed.hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet((self._folder / write).path)
+        if partitioning == UNPARTITIONED:
+            # A partitioned write would first sort each task's rows, and so hold them all.
+            placed.drop("part").write.parquet((self._folder / f"{write}/part={UNPARTITIONED}").path)
+        else:
+            placed.write.partitionBy("part").parquet((self._folder / write).path)
         return write
 
     def _publish(self, write: str, superseded: set[str], facts: Mapping[str, object]) -> None:
@@ -184,7 +191,9 @@ class StoredTable:
         version = current["version"] + 1
         folders = {name: part for name, part in current["folders"].items() if name not in superseded}
         for name in (self._folder / write).names():
-            if name.startswith("part="):
+            # Only an unpartitioned write leaves a folder without rows.
+            may_be_empty = current["partitioning"] == UNPARTITIONED
+            if name.startswith("part=") and not (may_be_empty and self._stored_rows([f"{write}/{name}"]).isEmpty()):
                 folders[f"{write}/{name}"] = int(name.removeprefix("part="))
         manifest = current | facts | {"version": version, "folders": folders}
         self._manifest_file(version).publish_json(manifest)

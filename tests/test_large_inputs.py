@@ -151,3 +151,12 @@ def test_days_that_begin_with_the_year_are_not_taken_apart(spark, table):
     texts = ["\t2020/02/29 23:59:59 ", "2020-02-29 00:00:00", "2021/02/29", "2020/02-29", "2020/02/29 24:00:00"]
     assert rows_of(table("text string", zip(texts)).select(day)) == [(date(2020, 2, 29),)] * 2 + [(None,)] * 3
     assert plan_text(spark.range(1).selectExpr("string(id) AS text").select(day.alias("day"))).count("trim(") == 2
+
+
+def test_an_unpartitioned_table_is_written_without_a_sort(spark, tmp_path, calls_of):
+    rows = StoredTable(spark, tmp_path, "id bigint")
+    sorting_writers = calls_of(type(spark.range(0).write), "partitionBy")
+    for n_rows in (3, 0):
+        rows.append(spark.range(n_rows))
+    assert not sorting_writers and len(rows.read().inputFiles()) == 1
+    assert_same_rows(StoredTable(spark, tmp_path).read(), [(0,), (1,), (2,)])
