@@ -9,6 +9,7 @@ from barograph.analysis import recessions, vintages
 from barograph.definitions import PROVIDER_DAY_FORMS, STRESS_INDEX
 from barograph.functions.parsing import parse_date
 from barograph.indicators import labour
+from barograph.indicators.catalog import INFLATION, UNEMPLOYMENT
 from barograph.indicators.revisions import revised_cube
 from barograph.jobs import JOBS
 from barograph.plain_sql import plain_sql
@@ -160,3 +161,9 @@ def test_an_unpartitioned_table_is_written_without_a_sort(spark, tmp_path, calls
         rows.append(spark.range(n_rows))
     assert not sorting_writers and len(rows.read().inputFiles()) == 1
     assert_same_rows(StoredTable(spark, tmp_path).read(), [(0,), (1,), (2,)])
+
+
+def test_the_nowcast_and_its_choices_of_series_use_more_tasks_as_tables_grow(spark, awkward_dir, tiny_tasks):
+    choices = [each.levels(read_table(spark, awkward_dir, each.table)) for each in (INFLATION, UNEMPLOYMENT)]
+    for rows in (*choices, JOBS["ragged_edge_nowcast"](spark, awkward_dir)):
+        assert shuffle_widths(rows)[0] > 2
